@@ -1,0 +1,61 @@
+"""The transportation problem, for the small summaries that Spark aggregations leave."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+_NOISE = 1e-12
+
+
+def best_shipments(worth: np.ndarray, supply: Sequence[int], capacity: Sequence[int]) -> np.ndarray:
+    """Whole amounts from each source (row) to each sink (column) with the highest total worth.
+
+    Supply may stay unshipped, and a worth of minus infinity forbids a route. Everything starts at
+    its best sink; overfull sinks then shed their excess along the cheapest chain of moves, which
+    is the successive-shortest-path method on a graph of sinks only.
+    """
+    worth = np.column_stack([worth, np.zeros(len(worth))])
+    shipped = np.zeros(worth.shape, dtype=np.int64)
+    shipped[np.arange(len(worth)), worth.argmax(axis=1)] = supply
+    room = np.array([*capacity, sum(supply) + 1]) - shipped.sum(axis=0)
+
+    # loss[a, b] is the least worth given up by moving a unit from a to b, of source mover[a, b].
+    loss = np.full((len(room), len(room)), np.inf)
+    mover = np.zeros(loss.shape, dtype=np.int64)
+    changed = range(len(capacity))
+    while room.min() < 0:
+        for sink in changed:
+            held = np.flatnonzero(shipped[:, sink])
+            losses = worth[held, sink, None] - worth[held]
+            loss[sink] = losses.min(axis=0, initial=np.inf)
+            if len(held):
+                mover[sink] = held[losses.argmin(axis=0)]
+        chain = _cheapest_chain(loss, room.argmin(), room > 0)
+        moves = [(mover[a, b], a, b) for a, b in zip(chain, chain[1:])]
+        amount = min(-room[chain[0]], room[chain[-1]], *(shipped[row, a] for row, a, _ in moves))
+        for row, a, b in moves:
+            shipped[row, a] -= amount
+            shipped[row, b] += amount
+        room[chain[0]] += amount
+        room[chain[-1]] -= amount
+        changed = [sink for sink in chain if sink < len(capacity)]
+    return shipped[:, :-1]
+
+
+def _cheapest_chain(loss: np.ndarray, start: int, has_room: np.ndarray) -> list[int]:
+    """Bellman-Ford: the sinks on the cheapest way from `start` to one that has room."""
+    distance = np.where(np.arange(len(loss)) == start, 0.0, np.inf)
+    came_from = np.full(len(loss), start)
+    while True:
+        through = distance[:, None] + loss
+        shorter = through.min(axis=0) < distance - _NOISE
+        if not shorter.any():
+            break
+        distance[shorter] = through.min(axis=0)[shorter]
+        came_from[shorter] = through.argmin(axis=0)[shorter]
+    chain = [np.where(has_room, distance, np.inf).argmin()]
+    while chain[0] != start:
+        chain.insert(0, came_from[chain[0]])
+    return chain
