@@ -66,9 +66,11 @@ def column_stats(
     """
     numeric = set(numeric_features(features))
     cells = array_of(f"double({identifier(name) if name in numeric else 'NULL'})" for name in names)
+    # From a plain `posexplode` Catalyst infers a filter on the whole array, and the constraints it
+    # then derives double with every column. The outer form, the same for a full array, has none.
     melted = (
         features.selectExpr(*by, f"CAST({cells} AS array<double>) AS cells")
-        .selectExpr(*by, "posexplode(cells) AS (feature_no, cell)")
+        .selectExpr(*by, "posexplode_outer(cells) AS (feature_no, cell)")
         .selectExpr(*by, "feature_no", f"{nan_to_null('cell')} AS value")
     )
     stats = aggregate(melted, [*by, "feature_no"], *figures)

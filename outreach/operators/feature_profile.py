@@ -65,7 +65,7 @@ def correlation_matrix(labelled: DataFrame, n: int = 20) -> DataFrame:
     cells = (
         labelled.where("label_channel IS NOT NULL")
         .selectExpr(f"CAST({standardized} AS array<double>) AS z")
-        .selectExpr("z", "posexplode(z) AS (a, z_a)")
+        .selectExpr("z", "posexplode_outer(z) AS (a, z_a)")
     )
     products = array_of(f"sum(z_a * z[{b}]) / (count(*) - 1)" for b in range(len(top)))
     pairs = aggregate(cells, ["a"], f"CAST({products} AS array<double>) AS r")
