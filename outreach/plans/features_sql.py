@@ -65,22 +65,23 @@ _TOUCHPOINT_COLUMNS = {
     "tp_{}_count": "count(*) {only}",
     "tp_{}_clicks": "count(CASE touchpoint_type WHEN 'click' THEN 1 END) {only}",
     "tp_{}_impressions": "count(CASE touchpoint_type WHEN 'impression' THEN 1 END) {only}",
-    "tp_{}_revenue": "sum(nullif(revenue_attributed, 'NaN')) {only}",
+    "tp_{}_revenue": "sum(if(isnan(revenue_attributed), NULL, revenue_attributed)) {only}",
     "tp_{}_click_rate": "avg(CASE touchpoint_type WHEN 'click' THEN 1 ELSE 0 END) {only}",
 }
 _MOMENTUM_COLUMNS = {
     "trend_{}_momentum": "avg((touchpoint_timestamp >= last_day - 29 + TIME '23:59:59')::INT) {only}"
 }
+_ENGAGEMENT = "avg(if(isnan(engagement_score), NULL, engagement_score)) {only}"
 _SESSION_COLUMNS = {
     "sess_{}_count": "count(*) {only}",
-    "sess_{}_avg_engagement": "avg(nullif(engagement_score, 'NaN')) {only}",
+    "sess_{}_avg_engagement": _ENGAGEMENT,
     "sess_{}_avg_duration": "avg(session_duration_seconds) {only}",
-    "sess_{}_bounce_rate": "avg(nullif(bounce_rate, 'NaN')) {only}",
-    "sess_{}_weighted_eng": "count(*) {only} * avg(nullif(engagement_score, 'NaN')) {only}",
+    "sess_{}_bounce_rate": "avg(if(isnan(bounce_rate), NULL, bounce_rate)) {only}",
+    "sess_{}_weighted_eng": "count(*) {only} * " + _ENGAGEMENT,
 }
 _SOCIAL_COLUMNS = {
     "social_{}_count": "count(*) {only}",
-    "social_{}_avg_sentiment": "avg(nullif(sentiment_score, 'NaN')) {only}",
+    "social_{}_avg_sentiment": "avg(if(isnan(sentiment_score), NULL, sentiment_score)) {only}",
 }
 _TOUCHPOINTS = ("marketing_touchpoints", "touchpoint_timestamp")
 _SESSIONS = ("web_sessions", "session_start_timestamp")
@@ -93,11 +94,12 @@ _SOCIAL = _per_customer(
     "social_media_engagement", "engagement_timestamp", _each("platform", PLATFORMS, _SOCIAL_COLUMNS)
 )
 _VIDEO = "FILTER (lower(content_type) = 'video' OR lower(engagement_type) = 'watch')"
+_COMPLETION = "avg(if(isnan(completion_percentage), NULL, completion_percentage))"
 _CONTENT = _per_customer(
     "content_engagement",
     "engagement_timestamp",
     f"""coalesce(sum(time_spent_seconds) {_VIDEO}, 0)::BIGINT AS content_video_watch_seconds,
-    {_clean(f"avg(nullif(completion_percentage, 'NaN')) {_VIDEO}")} AS content_video_completion_avg,
+    {_clean(f"{_COMPLETION} {_VIDEO}")} AS content_video_completion_avg,
     count(*) {_VIDEO} AS content_video_count,
     {_each("content_type", CONTENT_TYPES, {"content_{}_interactions": "count(*) {only}"})}""",
 )
@@ -107,7 +109,7 @@ WITH totals AS (
         count(*) FILTER (event_type = 'sent') AS sent,
         count(*) FILTER (event_type = 'opened') AS opened,
         sum(open_count)::BIGINT AS opens, sum(click_count)::BIGINT AS clicks,
-        median(nullif(time_to_open_minutes, 'NaN')) AS own
+        median(if(isnan(time_to_open_minutes), NULL, time_to_open_minutes)) AS own
     FROM email_engagement
     JOIN ({FEATURE_WINDOWS}) ON event_timestamp::DATE BETWEEN first_day AND last_day
     WHERE customer_id IS NOT NULL GROUP BY ALL
@@ -138,8 +140,9 @@ FEATURE_TABLE = _joined(
 
 _NUMBERS = f"COLUMNS(* EXCLUDE (split_name, customer_id, {', '.join(CATEGORICAL_FEATURES)}))"
 NUMERIC_CELLS = f"""
+WITH wide AS MATERIALIZED ({FEATURE_TABLE})
 SELECT split_name, customer_id, feature_name, x::DOUBLE AS x
-FROM (UNPIVOT ({FEATURE_TABLE}) ON {_NUMBERS} INTO NAME feature_name VALUE x)
+FROM (UNPIVOT wide ON {_NUMBERS} INTO NAME feature_name VALUE x)
 """
 
 FEATURE_METADATA = f"""

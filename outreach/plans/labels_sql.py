@@ -8,7 +8,7 @@ SELECT touchpoint_id AS id, 'touchpoint' AS kind, customer_id, channel, received
 FROM marketing_touchpoints
 UNION ALL
 SELECT session_id, 'session', customer_id, channel, received_at,
-    session_start_timestamp, NULL, nullif(engagement_score, 'NaN')
+    session_start_timestamp, NULL, if(isnan(engagement_score), NULL, engagement_score)
 FROM web_sessions
 """
 

@@ -20,7 +20,7 @@ CHANNEL_VOLUME_REVENUE = """
 SELECT *, (row_number() OVER (ORDER BY n_touchpoints DESC, channel))::INT AS volume_rank,
     (row_number() OVER (ORDER BY round(revenue, 2) DESC, channel))::INT AS revenue_rank
 FROM (SELECT channel, count(*) AS n_touchpoints,
-          coalesce(sum(nullif(revenue_attributed, 'NaN')), 0) AS revenue
+          coalesce(sum(if(isnan(revenue_attributed), NULL, revenue_attributed)), 0) AS revenue
       FROM marketing_touchpoints WHERE channel IS NOT NULL GROUP BY channel)
 """
 
@@ -39,7 +39,7 @@ ENGAGEMENT_BY_CHANNEL = """
 SELECT *, (row_number() OVER (ORDER BY round(avg_engagement, 9) DESC NULLS LAST, channel))::INT
     AS rank_no
 FROM (SELECT channel, count(*) AS n_sessions,
-          avg(nullif(engagement_score, 'NaN')) AS avg_engagement,
+          avg(if(isnan(engagement_score), NULL, engagement_score)) AS avg_engagement,
           avg(session_duration_seconds) AS avg_duration
       FROM web_sessions WHERE channel IS NOT NULL GROUP BY channel)
 """
@@ -96,10 +96,13 @@ QUALIFY rank_no <= 20
 
 FEATURE_CORRELATION_MATRIX = f"""
 WITH cells AS MATERIALIZED (
-    FROM ({_LABELLED_CELLS}) SEMI JOIN ({TOP_VARIANCE_FEATURES}) USING (feature_name)
+    SELECT customer_id, feature_name, x
+    FROM (SELECT *, var_samp(x) OVER (PARTITION BY feature_name) AS spread
+          FROM ({_LABELLED_CELLS}) WHERE varies)
+    QUALIFY dense_rank() OVER (ORDER BY spread DESC, feature_name) <= 20
 )
 SELECT a.feature_name AS feature_a, b.feature_name AS feature_b,
-    nullif(corr(a.x, b.x), 'NaN') AS correlation
+    if(isnan(corr(a.x, b.x)), NULL, corr(a.x, b.x)) AS correlation
 FROM cells a JOIN cells b USING (customer_id) GROUP BY ALL
 """
 

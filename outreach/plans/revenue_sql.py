@@ -46,7 +46,7 @@ SELECT campaign_id, count(touchpoint_id) AS n_touchpoints,
     count(*) FILTER (touchpoint_type = 'click') AS n_clicks,
     count(*) FILTER (touchpoint_type = 'form_submit') AS n_form_submits,
     count(DISTINCT customer_id) AS n_customers,
-    coalesce(sum(nullif(revenue_attributed, 'NaN')), 0) AS revenue,
+    coalesce(sum(if(isnan(revenue_attributed), NULL, revenue_attributed)), 0) AS revenue,
     n_clicks / greatest(n_touchpoints, 1) AS click_rate,
     CASE WHEN budget > 0 THEN revenue / budget END AS revenue_per_budget
 FROM campaigns_meta LEFT JOIN (SELECT DISTINCT * FROM marketing_touchpoints) USING (campaign_id)

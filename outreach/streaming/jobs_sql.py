@@ -6,8 +6,8 @@ from outreach.plans.targeting_sql import ACTIVE_CUSTOMERS
 from outreach.vocabulary import CHANNELS
 
 STREAM_SESSION_INGEST = """
-SELECT DISTINCT * REPLACE (nullif(engagement_score, 'NaN') AS engagement_score,
-                           nullif(bounce_rate, 'NaN') AS bounce_rate),
+SELECT DISTINCT * REPLACE (if(isnan(engagement_score), NULL, engagement_score) AS engagement_score,
+                           if(isnan(bounce_rate), NULL, bounce_rate) AS bounce_rate),
     session_start_timestamp::DATE AS event_date
 FROM web_sessions WHERE customer_id IS NOT NULL AND session_start_timestamp IS NOT NULL
 """
@@ -15,7 +15,7 @@ FROM web_sessions WHERE customer_id IS NOT NULL AND session_start_timestamp IS N
 STREAM_DAILY_CHANNEL_ACTIVITY = """
 SELECT touchpoint_timestamp::DATE AS event_date, channel, count(*) AS n_touchpoints,
     count(*) FILTER (touchpoint_type = 'click') AS n_clicks,
-    coalesce(sum(nullif(revenue_attributed, 'NaN')), 0) AS revenue
+    coalesce(sum(if(isnan(revenue_attributed), NULL, revenue_attributed)), 0) AS revenue
 FROM marketing_touchpoints WHERE touchpoint_timestamp IS NOT NULL AND channel IS NOT NULL
 GROUP BY ALL
 """

@@ -1,0 +1,28 @@
+from itertools import product
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from outreach.operators.transport import best_shipments
+
+WORTH = st.sampled_from([-np.inf, 0.1, 0.2, 0.35, 0.5, 0.9])
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    worth=st.lists(st.tuples(WORTH, WORTH, WORTH), min_size=3, max_size=3),
+    supply=st.tuples(*[st.integers(0, 2)] * 3),
+    capacity=st.tuples(*[st.integers(0, 3)] * 3),
+)
+def test_shipments_are_as_good_as_the_best_of_all_assignments(worth, supply, capacity):
+    units = [row for row, amount in zip(worth, supply) for _ in range(amount)]
+    best = max(
+        sum(unit[sink] for unit, sink in zip(units, choice) if sink is not None)
+        for choice in product([None, 0, 1, 2], repeat=len(units))
+        if all(choice.count(sink) <= room for sink, room in enumerate(capacity))
+    )
+    shipped = best_shipments(np.array(worth), supply, capacity)
+    assert (shipped.sum(axis=0) <= capacity).all() and (shipped.sum(axis=1) <= supply).all()
+    assert shipped[shipped > 0] @ np.array(worth)[shipped > 0] == pytest.approx(best)
