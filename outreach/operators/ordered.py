@@ -27,9 +27,6 @@ _MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
-# How two partial results of an aggregate combine. Either may be null, meaning "no rows".
-_MERGE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -46,6 +43,15 @@ class Running:
             clauses.append("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         return f"{self.function}({value}) OVER ({' '.join(clauses)})"
 
+    def merge(self, inside: str, carried: str) -> str:
+        """Combine the result within a slice with that over slice totals. Null means "no rows"."""
+        if self.direction is None:
+            # The totals of all slices, where there are any, already cover the row's own.
+            inside, carried = f"coalesce({carried}, {inside})", "NULL"
+        if self.function == "sum":
+            return f"coalesce({inside}, 0) + coalesce({carried}, 0)"
+        return f"{'greatest' if self.function == 'max' else 'least'}({inside}, {carried})"
+
 
 def before(function: str, value: str) -> Running:
     """Aggregate the earlier rows of the group."""
@@ -101,27 +107,26 @@ class OrderedGroups:
         inside = (f"{c.over(c.value, keys, self.order)} AS inside_{n}" for n, c in columns.items())
         scanned = sliced.selectExpr("*", *inside)
         if self._cuts:
-            outside = F.broadcast(self._other_slices(rows, columns))
-            scanned = left_join_null_safe(scanned, outside, keys)
+            carried = F.broadcast(self._carried(rows, columns))
+            scanned = left_join_null_safe(scanned, carried, keys)
         merged = (
-            _MERGE[c.function].format(f"inside_{n}", f"outside_{n}" if self._cuts else "NULL")
-            + f" AS {n}"
+            c.merge(f"inside_{n}", f"carried_{n}" if self._cuts else "NULL") + f" AS {n}"
             for n, c in columns.items()
         )
         return scanned.selectExpr(*(name for name in sliced.columns if name != "slice_no"), *merged)
 
-    def _other_slices(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """One row per slice of a large group, with what the group's other slices contribute."""
+    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """One row per slice of a large group, with the aggregates over its slices' totals."""
         totals = aggregate(
             self.assign(rows.where(self._is_large())),
             [*self.by, "slice_no"],
             *(f"{c.function}({c.value}) AS total_{n}" for n, c in columns.items()),
         )
-        outside = (
-            f"{c.over(f'total_{n}', self.by, ['slice_no'])} AS outside_{n}"
+        carried = (
+            f"{c.over(f'total_{n}', self.by, ['slice_no'])} AS carried_{n}"
             for n, c in columns.items()
         )
-        return totals.selectExpr(*self.by, "slice_no", *outside)
+        return totals.selectExpr(*self.by, "slice_no", *carried)
 
     def _is_large(self) -> str:
         return one_of(self._group_hash, sorted({cut.group_hash for cut in self._cuts}))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outreach.sources.storage import finished_folders, write_table
 
@@ -40,8 +41,10 @@ class KeyedTable:
     def read_last_touched(self, group: Sequence[str]) -> DataFrame:
         """The current rows of every `group`, a part of the key, that the last upsert touched."""
         folders = self._live_folders()
-        touched = self._scan(folders[-1:]).where(f"row_version = {self.version()}").select(*group)
-        return self._current(self._scan(folders).join(touched, list(group), "left_semi"), folders)
+        last = self._scan(folders[-1:]).where(f"row_version = {self.version()}").alias("last")
+        same = F.expr(" AND ".join(f"stored.{name} <=> last.{name}" for name in group))
+        touched = self._scan(folders).alias("stored").join(last, same, "left_semi")
+        return self._current(touched, folders)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Update or insert `rows`. Returns False, changing nothing, if `version` is not new."""

@@ -44,7 +44,8 @@ def arrow_table(columns: dict[str, str], rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     columns = dict(column.split() for column in schema.split(","))
-    return spark.createDataFrame(arrow_table(columns, [dict(zip(columns, row)) for row in rows]))
+    table = arrow_table(columns, [dict(zip(columns, row)) for row in rows])
+    return spark.createDataFrame(table, schema)
 
 
 def write_raw(folder: Path, table: Table, columns: str, rows: list[tuple]) -> None:
@@ -83,5 +84,5 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         return rows.sort_values(exact, ignore_index=True)
 
     pd.testing.assert_frame_equal(ordered(actual), ordered(expected), rtol=1e-9, atol=1e-9)
-    nulls = [[table[name].null_count for name in actual.column_names] for table in (actual, expected)]
-    assert nulls[0] == nulls[1]
+    for name in actual.column_names:
+        assert actual[name].null_count == expected[name].null_count, name

@@ -25,8 +25,14 @@ def test_job_matches_its_sql(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["email_features", "session_channel_transitions", "multi_touch_attribution"]
+    "name",
+    [
+        "channel_target_lists",
+        "email_features",
+        "multi_touch_attribution",
+        "session_channel_transitions",
+    ],
 )
-def test_slicing_the_shared_account_changes_nothing(spark, small_slices, name):
+def test_slicing_large_groups_changes_nothing(spark, small_slices, name):
     folder = data_dir("sf0.001")
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
