@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
-        command.add_argument("--save", help="write the result here as Parquet instead of showing it")
+        command.add_argument("--save", help="write the result here as Parquet; do not show it")
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter, hints[parameter.name])

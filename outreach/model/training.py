@@ -80,7 +80,8 @@ class TrainingSet:
         self.settings = settings
 
         def deal_folds() -> tuple[DataFrame, list]:
-            targets = materialize(trainable_labels(features, labels, settings.confident_only), "ids")
+            targets = trainable_labels(features, labels, settings.confident_only)
+            targets = materialize(targets, "targets")
             dealt = stratified_folds(
                 targets, "customer_id", "label_channel", settings.n_folds, settings.seed
             )

@@ -158,6 +158,7 @@ def bootstrap_interval(
     chances = np.array([top1, top3 - top1, n - top3]) / n
     rates = np.random.default_rng(seed).multinomial(n, chances, resamples).cumsum(axis=1) / n
     lower, upper = np.quantile(rates, [(1 - level) / 2, (1 + level) / 2], axis=0).tolist()
+    hit_counts = {"accuracy": "top1", "top3_accuracy": "top3"}
     intervals = (
         struct_of(
             metric=literal(metric),
@@ -166,7 +167,7 @@ def bootstrap_interval(
             ci_lower=literal(low),
             ci_upper=literal(high),
         )
-        for metric, hits, low, high in zip(("accuracy", "top3_accuracy"), ("top1", "top3"), lower, upper)
+        for (metric, hits), low, high in zip(hit_counts.items(), lower, upper)
     )
     return counts.selectExpr(rows_of(intervals))
 

@@ -144,7 +144,9 @@ FEATURES: Sequence[Feature] = (
         Feature("session", "sess_{key}_avg_engagement", "double", "engagement_{key}"),
         Feature("session", "sess_{key}_avg_duration", "double", "seconds_{key}"),
         Feature("session", "sess_{key}_bounce_rate", "double", "bounce_{key}"),
-        Feature("session", "sess_{key}_weighted_eng", "double", "sessions_{key} * engagement_{key}"),
+        Feature(
+            "session", "sess_{key}_weighted_eng", "double", "sessions_{key} * engagement_{key}"
+        ),
     ),
     Feature("email", "email_open_rate", "double", "try_divide(emails_opened, emails_sent)"),
     Feature("email", "email_click_rate", "double", "try_divide(email_clicks, emails_sent)"),

@@ -123,7 +123,7 @@ def signal_lifts(labelled: DataFrame, signals: Mapping[str, str] = TELLTALE_SIGN
 
 
 def drift(features: DataFrame, train: str = "train", holdout: str = "holdout") -> DataFrame:
-    """How far each feature's mean moved between two windows, in standard deviations of the first."""
+    """How far each feature's mean moved between two windows, in deviations of the first."""
     per_split = column_stats(
         features,
         numeric_features(features),

@@ -12,7 +12,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from outreach.functions.numeric import is_finite, share_of_total
-from outreach.functions.sql import aggregate, array_of, literal, lookup, one_of, small_table, struct_of
+from outreach.functions.sql import (
+    aggregate,
+    array_of,
+    literal,
+    lookup,
+    one_of,
+    small_table,
+    struct_of,
+)
 from outreach.operators.joins import fill_grid
 from outreach.operators.ordered import OrderedGroups, after, before
 from outreach.sources.schemas import SESSIONS, TOUCHPOINTS, EventLog
@@ -53,8 +61,8 @@ def attribute_revenue(
     untraceable = priced.where(f"NOT ({traceable})").selectExpr("order_value", "0 AS n_touches")
 
     def credit(channel: str, first: str, last: str, linear: str) -> str:
-        shares = {"first_touch_revenue": first, "last_touch_revenue": last, "linear_revenue": linear}
-        sums = {name: f"coalesce(sum(order_value * {s}), 0)" for name, s in shares.items()}
+        shares = {"first_touch": first, "last_touch": last, "linear": linear}
+        sums = {f"{n}_revenue": f"coalesce(sum(order_value * {s}), 0)" for n, s in shares.items()}
         return struct_of(channel=literal(channel), **sums)
 
     credits = [
@@ -68,7 +76,8 @@ def attribute_revenue(
     ]
     credits.append(credit("Unattributed", *["int(n_touches = 0)"] * 3))
     every_order = touched.unionByName(untraceable, allowMissingColumns=True)
-    return aggregate(every_order, [], f"{array_of(credits)} AS credits").selectExpr("inline(credits)")
+    totals = aggregate(every_order, [], f"{array_of(credits)} AS credits")
+    return totals.selectExpr("inline(credits)")
 
 
 def removal_effects(touchpoints: DataFrame) -> DataFrame:

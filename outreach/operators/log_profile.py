@@ -44,11 +44,12 @@ def column_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         "sum(n * length(value)) AS n_chars",
     )
     names = ["table_name", "column_name", "column_no"]
+    n_chars = "IF(is_text, n_chars, NULL) AS n_chars"
     return (
         small_table(values.sparkSession, ["column_id", *names, "is_text"], columns)
         .join(figures, "column_id", "left")
         .fillna(0)
-        .selectExpr(*names, "n_rows", "n_null", "n_distinct", "IF(is_text, n_chars, NULL) AS n_chars")
+        .selectExpr(*names, "n_rows", "n_null", "n_distinct", n_chars)
     )
 
 
@@ -144,7 +145,7 @@ def approximate_reach(contacts: DataFrame) -> DataFrame:
 def audit_logs(
     read: Callable[[Table], DataFrame], logs: Sequence[EventLog] = EVENT_LOGS
 ) -> DataFrame:
-    """Per log, the rows that features ignore or count twice, and the size of its busiest account."""
+    """Per log, the rows that features ignore or count twice, and the busiest account's rows."""
     events = _stack_logs(read, logs)
     ids = aggregate(events, ["table_name"], "count(DISTINCT event_id) AS n_ids")
     per_customer = aggregate(

@@ -81,7 +81,8 @@ def explain_scores(features: DataFrame, weights: RuleWeights = DEFAULT_WEIGHTS)
         terms = (f"{name} * {literal(share)}" for name, share in zip(_FEATURES_OF[channel], shares))
         return struct_of(channel=literal(channel), **dict(zip(_SIGNALS, terms)))
 
-    rows = scale_signals(features).selectExpr(*customer_key(features), rows_of(map(parts, CHANNELS)))
+    per_channel = rows_of(map(parts, CHANNELS))
+    rows = scale_signals(features).selectExpr(*customer_key(features), per_channel)
     return rows.selectExpr("*", f"{' + '.join(_SIGNALS)} AS score")
 
 

@@ -28,14 +28,15 @@ def resample(
     if size < 0 or (size > 0 and n_rows == 0):
         raise ValueError(f"Cannot draw {size} rows from {n_rows}")
     position = random_position("id", seed, str(max(n_rows, 1)))
-    draws = rows.sparkSession.range(1, size + 1).selectExpr("id AS draw_no", f"{position} AS row_no")
+    numbers = rows.sparkSession.range(1, size + 1)
+    draws = numbers.selectExpr("id AS draw_no", f"{position} AS row_no")
     return draws.join(number_rows(rows, [], [key]), "row_no").select("draw_no", *rows.columns)
 
 
 def stratified_folds(
     rows: DataFrame, key: str, stratum: str, n_folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `fold_no` from 1: each stratum is shuffled and dealt out, so its folds differ by 1 at most."""
+    """Add `fold_no` from 1: each stratum is shuffled and dealt out evenly over the folds."""
     if n_folds < 2:
         raise ValueError(f"At least two folds are needed, got {n_folds}")
     shuffled = rows.selectExpr("*", f"{random_bits(key, seed)} AS lot")
@@ -49,7 +50,8 @@ def channel_mix(customers: DataFrame, touchpoints: DataFrame, group: str) -> Dat
     """Per group of customers, `weights`: their touchpoints on each channel, or 1 each if none."""
     indexes = range(len(CHANNELS))
     counts = (f"count_if(channel = {literal(CHANNELS[i])}) AS n_{i}" for i in indexes)
-    members = customers.join(aggregate(touchpoints, ["customer_id"], *counts), "customer_id", "left")
+    per_customer = aggregate(touchpoints, ["customer_id"], *counts)
+    members = customers.join(per_customer, "customer_id", "left")
     totals = array_of(f"coalesce(sum(n_{i}), 0)" for i in indexes)
     weights = f"IF(array_max({totals}) > 0, {totals}, array_repeat(1L, {len(CHANNELS)}))"
     return aggregate(members, [group], f"{weights} AS weights")

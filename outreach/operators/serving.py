@@ -36,7 +36,7 @@ def customer_cards(
 
 
 def probability_rows(predictions: DataFrame) -> DataFrame:
-    """One row per customer and channel with the probability in percent, ranked without a shuffle."""
+    """Per customer and channel, the probability in percent, ranked without a shuffle."""
     entries = array_of(
         struct_of(negated=f"-{round_half_even(f'100 * {column}', 2)}", channel=literal(channel))
         for channel, column in PROBABILITY_COLUMNS.items()
@@ -50,7 +50,7 @@ def probability_rows(predictions: DataFrame) -> DataFrame:
 
 def with_activity(features: DataFrame) -> DataFrame:
     """Add `is_active`: whether the customer had any touchpoint or session on a listed channel."""
-    counts = (f"{log}_{column_key(channel)}_count" for log in ("tp", "sess") for channel in CHANNELS)
+    counts = (f"{log}_{column_key(name)}_count" for log in ("tp", "sess") for name in CHANNELS)
     total = " + ".join(["0", *(name for name in counts if name in features.columns)])
     return features.selectExpr("*", f"{total} > 0 AS is_active")
 

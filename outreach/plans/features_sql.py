@@ -38,7 +38,8 @@ def _each(column: str, names: tuple[str, ...], templates: dict[str, str]) -> str
 
 def _recency(table: str, time: str, source: str) -> str:
     days = f"coalesce(last_day - (max({time}) {{only}})::DATE, 153)"
-    columns = {f"recency_{{}}_{source}_days": days, f"recency_{{}}_{source}_inv": f"1 / (1 + {days})"}
+    prefix = f"recency_{{}}_{source}"
+    columns = {f"{prefix}_days": days, f"{prefix}_inv": f"1 / (1 + {days})"}
     return _per_customer(table, time, _each("channel", CHANNELS, columns))
 
 
@@ -68,9 +69,8 @@ _TOUCHPOINT_COLUMNS = {
     "tp_{}_revenue": "sum(if(isnan(revenue_attributed), NULL, revenue_attributed)) {only}",
     "tp_{}_click_rate": "avg(CASE touchpoint_type WHEN 'click' THEN 1 ELSE 0 END) {only}",
 }
-_MOMENTUM_COLUMNS = {
-    "trend_{}_momentum": "avg((touchpoint_timestamp >= last_day - 29 + TIME '23:59:59')::INT) {only}"
-}
+_IS_RECENT = "touchpoint_timestamp >= last_day - 29 + TIME '23:59:59'"
+_MOMENTUM_COLUMNS = {"trend_{}_momentum": f"avg(({_IS_RECENT})::INT) {{only}}"}
 _ENGAGEMENT = "avg(if(isnan(engagement_score), NULL, engagement_score)) {only}"
 _SESSION_COLUMNS = {
     "sess_{}_count": "count(*) {only}",
@@ -167,7 +167,8 @@ UNION ALL
 SELECT split_name, 'max_channel_recency', max(max_value)::BIGINT, max(max_value) <= 155
 FROM kept WHERE regexp_matches(feature_name, '_(tp|sess)_days$') GROUP BY split_name
 UNION ALL
-SELECT split_name, 'columns_' || word, count(*) FILTER (starts_with(feature_name, word || '_')), true
+SELECT split_name, 'columns_' || word,
+    count(*) FILTER (starts_with(feature_name, word || '_')), true
 FROM (SELECT *, unnest(['tp', 'sess', 'email', 'social', 'content', 'recency', 'trend']) AS word
       FROM kept)
 GROUP BY split_name, word

@@ -31,7 +31,7 @@ _READ_OPTIONS = {
     "positiveInf": "inf",
     "negativeInf": "-inf",
     # A bare empty field is always null. Naming a non-character here keeps `""` as empty text.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 
@@ -55,7 +55,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.text(path).first()
     if first is None:
         raise ValueError(f"The CSV at {path} has no header")
-    return next(csv.reader([first.value.removeprefix("﻿")]))
+    return next(csv.reader([first.value.removeprefix("\ufeff")]))
 
 
 def read_csv_by_name(

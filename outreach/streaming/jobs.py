@@ -12,7 +12,6 @@ from outreach.functions.sql import aggregate, one_of
 from outreach.model import ChannelModel
 from outreach.operators import features, labels, rule
 from outreach.operators.log_profile import daily_activity
-from outreach.operators.serving import with_activity
 from outreach.periods import HOLDOUT, TRAIN, DateWindow
 from outreach.plans.workspace import Workspace
 from outreach.session import in_parallel
@@ -115,15 +114,16 @@ def stream_rule_recommendations(
     out_dir = out_dir or scratch_path(spark, "live_recommendations")
     tables, names = RawTables(spark, data_dir), rule.SIGNAL_FEATURES
     if not is_finished(spark, f"{out_dir}/maxima"):
-        signals = features.build_features(tables.read, scale_window, names)
-        write_table(rule.signal_maxima(signals), f"{out_dir}/maxima")
+        history = features.build_features(tables.read, scale_window, names)
+        write_table(rule.signal_maxima(history), f"{out_dir}/maxima")
     maxima = spark.read.parquet(f"{out_dir}/maxima")
     table = KeyedTable(spark, f"{out_dir}/recommendations", ["customer_id"])
 
     def rescore(totals: DataFrame, batch_id: int) -> None:
-        known = totals.join(tables.read(CUSTOMERS), "customer_id", "left_semi")
-        active = with_activity(features.apply_formulas(known, window, names)).where("is_active")
-        ranked = rule.recommend(active, maxima=maxima).selectExpr(
+        active = totals.where("n_in_window > 0")
+        known = active.join(tables.read(CUSTOMERS), "customer_id", "left_semi")
+        signals = features.apply_formulas(known, window, names)
+        ranked = rule.recommend(signals, maxima=maxima).selectExpr(
             "customer_id",
             *rule.RANK_COLUMNS[:3],
             f"{rule.score_of('rank_1')} AS top_score",
@@ -137,8 +137,9 @@ def stream_rule_recommendations(
         for log in (TOUCHPOINTS, SESSIONS)
     )
     running_totals = aggregate(
-        touched.unionByName(visited, allowMissingColumns=True),
+        touched.unionByName(visited, allowMissingColumns=True).where(one_of("channel", CHANNELS)),
         ["customer_id"],
+        "count(coalesce(tp_channel, sess_channel)) AS n_in_window",
         *features.total_expressions(TOUCHPOINTS, names),
         *features.total_expressions(SESSIONS, names),
     )
