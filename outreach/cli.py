@@ -29,6 +29,7 @@ from outreach.plans import (
     targeting,
 )
 from outreach.session import build_session
+from outreach.sources.schemas import EXPORTED_TABLES, Table
 from outreach.sources.storage import write_table
 from outreach.streaming import Pace
 from outreach.streaming import jobs as streams
@@ -40,6 +41,7 @@ _READERS: dict[type, Callable[[str], object]] = {
     date: date.fromisoformat,
     DateWindow: DateWindow.parse,
     Split: Split.parse,
+    Table: lambda name: {table.name: table for table in EXPORTED_TABLES}[name],
     ModelSettings: lambda text: ModelSettings(**json.loads(text)),
     RuleWeights: lambda text: RuleWeights(**json.loads(text)),
     Pace: lambda text: Pace(**json.loads(text)),

@@ -20,11 +20,11 @@ from outreach.operators.joins import left_join_null_safe
 
 # Session setting: groups of up to about this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.outreach.minSliceRows"
-_MIN_SLICE_ROWS = 50_000
+_MIN_SLICE_ROWS = 25_000
 
 # These bound the sample, the list of cuts and the broadcast table of slice totals.
 _MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 16
 
 

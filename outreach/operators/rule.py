@@ -108,11 +108,12 @@ def scale_signals(features: DataFrame, maxima: DataFrame | None = None) -> DataF
 
 def rank_channels(scaled: DataFrame, weights: str, places: int = len(CHANNELS)) -> DataFrame:
     """Add unrounded scores and ranks. `weights` is an array expression, so it may vary by row."""
-    each = [f"{weights}[{index}]" for index in range(len(_SIGNALS))]
+    # Values that Spark knows are never null compile to a fraction of the code.
+    each = [f"coalesce({weights}[{index}], 0)" for index in range(len(_SIGNALS))]
 
     def score(channel: str) -> str:
         terms = (f"{name} * {weight}" for name, weight in zip(_FEATURES_OF[channel], each))
-        return f"({' + '.join(terms)}) / ({' + '.join(each)}) AS {SCORE_COLUMNS[channel]}"
+        return f"{ratio(' + '.join(terms), ' + '.join(each))} AS {SCORE_COLUMNS[channel]}"
 
     scored = scaled.selectExpr("*", *map(score, CHANNELS)).drop(*SIGNAL_FEATURES)
     return rank_columns(scored, SCORE_COLUMNS, places, SCORE_TOLERANCE)

@@ -6,10 +6,9 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from outreach.functions.sql import literal, one_of
+from outreach.functions.sql import aggregate, literal, one_of
 from outreach.operators import label_reports
 from outreach.operators.histograms import grouped_histogram
 from outreach.operators.labels import (
@@ -44,11 +43,10 @@ def write_labels(
     spark: SparkSession, data_dir: str, window: DateWindow, out_path: str
 ) -> DataFrame:
     """Write one window's labels as CSV, sorted by customer, and log how many are doubtful."""
-    counts = Observation()
-    figures = map(F.expr, ["count(*) AS n", "count_if(low_confidence) AS n_low"])
     labels = build_labels(RawTables(spark, data_dir), window).orderBy("customer_id")
-    stored = write_csv(labels.observe(counts, *figures), out_path)
-    log.info("%s: %s labels, %s low-confidence", window, counts.get["n"], counts.get["n_low"])
+    stored = write_csv(labels, out_path)
+    counts = aggregate(stored, [], "count(*)", "count_if(low_confidence)").first()
+    log.info("%s: %s labels, %s low-confidence", window, *counts)
     return stored
 
 

@@ -33,6 +33,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split stages whose code the JVM would never compile, unless a limit is set.
+
+    HotSpot only interprets methods over 8,000 bytes, and Spark's default lets them grow to eight
+    times that. Stages with a column per channel and signal pass the mark and run many times slower.
+    """
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8000")
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

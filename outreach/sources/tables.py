@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import nan_to_null
+from outreach.session import keep_generated_code_compilable
 from outreach.sources.csv_files import read_csv_by_name
 from outreach.sources.schemas import CSV_COLUMN_NAMES, CSV_FILE_NAMES, Table
 from outreach.sources.storage import exists, is_folder
@@ -26,6 +27,9 @@ class RawTables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        keep_generated_code_compilable(self.spark)
+
     def read(self, table: Table) -> DataFrame:
         """Read a table from Parquet if it is there, and otherwise from CSV."""
         path = self.parquet_path(table)

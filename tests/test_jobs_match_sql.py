@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,12 +19,25 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, name):
+def compare(spark, name):
     folder = data_dir("sf0.001")
     assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side: on small tables a job is mostly planning."""
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, spark, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -34,5 +48,4 @@ def test_job_matches_its_sql(spark, name):
     ],
 )
 def test_slicing_large_groups_changes_nothing(spark, small_slices, name):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+    compare(spark, name)

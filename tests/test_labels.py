@@ -1,6 +1,6 @@
 import pytest
 
-from outreach import TRAIN
+from outreach import TRAIN, DateWindow
 from outreach.plans.labels import late_label_merge, monthly_label_backfill, write_labels
 from outreach.sources.schemas import SESSIONS, TOUCHPOINTS
 from tests.support import by_key, write_raw
@@ -50,6 +50,10 @@ def test_hand_computed_labels(spark, folder, tmp_path, caplog):
     assert "7 labels, 2 low-confidence" in caplog.text
 
 
+def test_a_window_without_events_has_no_labels(spark, folder, tmp_path):
+    assert write_labels(spark, folder, DateWindow.parse("2020-01"), f"{tmp_path}/none").isEmpty()
+
+
 def test_late_events_correct_only_their_customers_and_only_once(spark, folder, tmp_path):
     merged = by_key(late_label_merge(spark, folder, str(tmp_path)))
     changes = {c: tuple(row)[-2:] for c, row in merged.items() if row.change_kind != "unchanged"}
