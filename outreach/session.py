@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One run generates more than the default 100 classes, and its stages reuse one another's.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
