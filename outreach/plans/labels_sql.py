@@ -19,7 +19,8 @@ SELECT strftime(ts, '%Y-%m') AS label_month, customer_id, channel, count(*) AS n
     coalesce(sum(CASE touchpoint_type WHEN 'form_submit' THEN 4 WHEN 'click' THEN 3
         WHEN 'email_open' THEN 2 WHEN 'email_sent' THEN 0.5e0 ELSE 1 END)
         FILTER (kind = 'touchpoint'), 0) AS tp_score,
-    coalesce(2 * count(*) FILTER (kind = 'session') + avg(engagement) / 20, 0) AS sess_score,
+    if(NOT isnan(avg(engagement)), 2 * count(*) FILTER (kind = 'session') + avg(engagement) / 20, 0)
+        AS sess_score,
     tp_score + sess_score AS total_score,
     ['none', 'tp_only', 'sess_only', 'combined']
         [1 + (tp_score > 0)::INT + 2 * (sess_score > 0)::INT] AS evidence_source
@@ -44,10 +45,10 @@ QUALIFY row_number() OVER best = 1
 def histogram_of(values: str, bins: int) -> str:
     """Equal-width bins of a query with the columns `label_group` and `x`."""
     return f"""
-WITH points AS MATERIALIZED ({values}), ranges AS (
+WITH points AS MATERIALIZED (FROM ({values}) WHERE isfinite(x)), ranges AS (
     SELECT label_group, min(x) - if(min(x) = max(x), 0.5e0, 0) AS low,
         max(x) + if(min(x) = max(x), 0.5e0, 0) AS high
-    FROM points WHERE x IS NOT NULL GROUP BY label_group
+    FROM points GROUP BY label_group
 ), bins AS (
     SELECT label_group, bin_no::INT AS bin_no, low + bin_no * (high - low) / {bins} AS lower_edge,
         low + (bin_no + 1) * (high - low) / {bins} AS upper_edge

@@ -12,7 +12,7 @@ def _millionths(amount: str) -> str:
 def _value_fields(totals: str) -> str:
     return f"""
 SELECT customer_id, coalesce(n, 0) AS total_orders, coalesce(millionths / 1e6, 0) AS total_revenue,
-    coalesce(round_even(millionths / (nullif(n, 0) * 1e4), 0) / 100, 0) AS avg_order_value,
+    if(n > 0, coalesce(round_even(millionths / (n * 1e4), 0) / 100, 0), 0) AS avg_order_value,
     if(latest < acquisition_date, acquisition_date + INTERVAL 1 DAY, latest) AS last_purchase_date,
     coalesce(latest < acquisition_date, false) AS date_moved
 FROM ({totals})

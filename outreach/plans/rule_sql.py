@@ -23,7 +23,7 @@ def signals_before(month: str) -> str:
 SELECT customer_id, channel, count(*) {touches} AS tp_count,
     count(*) FILTER (touchpoint_type = 'click') AS tp_clicks,
     count(*) FILTER (kind = 'session') AS sess_count,
-    coalesce(sess_count * avg(engagement), 0) AS sess_eng,
+    if(isfinite(avg(engagement)), sess_count * avg(engagement), 0) AS sess_eng,
     1 / (1 + ({last_day} - coalesce((max(ts) {touches})::DATE, {first_day} - 1))) AS recency,
     coalesce(avg((ts >= {last_day} - 29 + TIME '23:59:59')::INT) {touches}, 0) AS momentum
 FROM (SELECT customer_id, unnest({list(CHANNELS)}) AS channel FROM customers)

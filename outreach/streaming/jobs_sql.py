@@ -24,7 +24,7 @@ STREAM_CUSTOMER_SIGNALS = f"""
 SELECT customer_id, channel, count(*) FILTER (kind = 'touchpoint') AS tp_count,
     count(*) FILTER (touchpoint_type = 'click') AS tp_clicks,
     count(*) FILTER (kind = 'session') AS sess_count,
-    coalesce(sess_count * avg(engagement), 0) AS sess_weighted_eng,
+    if(isfinite(avg(engagement)), sess_count * avg(engagement), 0) AS sess_weighted_eng,
     max(ts) FILTER (kind = 'touchpoint') AS last_touchpoint,
     max(ts) FILTER (kind = 'session') AS last_session
 FROM ({CONTACTS}) WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND channel IN {CHANNELS}
