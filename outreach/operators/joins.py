@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate, small_table
+from outreach.session import shuffle_partitions
 
 # Session setting: lookup tables up to this many bytes are broadcast.
 MAX_LOOKUP_BYTES_SETTING = "spark.outreach.maxLookupBytes"
@@ -16,6 +17,18 @@ _MAX_LOOKUP_BYTES = 32 * 1024 * 1024
 _SALTS = 64
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether `table` may be broadcast."""
+    limit = int(table.sparkSession.conf.get(MAX_LOOKUP_BYTES_SETTING, str(_MAX_LOOKUP_BYTES)))
+    size = aggregate(table, [], "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark `table` for a broadcast join if it is measured to be small, and else for a shuffle."""
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
+
+
 def left_join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join in which a null key matches a null key."""
     renames = {key: f"other_{key}" for key in on}
@@ -30,15 +43,33 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: st
     The table is measured first, so it should be cheap to compute. A small one is broadcast. A large
     one is repeated per salt, and `row_id` spreads the rows of each key over the salts.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES_SETTING, str(_MAX_LOOKUP_BYTES)))
-    size = aggregate(table, [], "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
+    if is_small(table):
         return left_join_null_safe(rows, F.broadcast(table), on)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {_SALTS})) AS salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     return left_join_null_safe(salted, repeated.hint("merge"), [*on, "salt"]).drop("salt")
 
 
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join a `table` of any size on a key that a large share of `rows` may have in common.
+
+    `row_id` spreads the rows of each key over salts, and a row of `table` is repeated only for the
+    salts in use, so a rare key costs one copy. `keys` is a cheaper source of the keys and ids of
+    `rows`, if there is one.
+    """
+    salt = f"int(pmod(xxhash64({row_id}), {shuffle_partitions(rows.sparkSession)})) AS salt"
+    used = (rows if keys is None else keys).selectExpr(*on, salt).distinct()
+    repeated = used.join(table, list(on))
+    return rows.selectExpr("*", salt).join(repeated, [*on, "salt"], how).drop("salt")
+
+
 def fill_grid(rows: DataFrame, axes: Mapping[str, Sequence], zeros: Sequence[str]) -> DataFrame:
     """Give a report exactly one row per combination of the constants in `axes`.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,8 +47,13 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
         spark.conf.set(setting, "8000")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]

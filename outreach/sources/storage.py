@@ -6,13 +6,18 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Restarts tell finished output from half-written output by Spark's `_SUCCESS` marker.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The scratch folders made so far in the innermost `scratch_scope`.
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -68,15 +73,32 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path inside a new folder under `spark.checkpoint.dir`.
 
-    That new folder, and nothing else, is removed when the application ends.
+    That new folder, and nothing else, is removed when the enclosing `scratch_scope` or else the
+    application ends.
     """
     folder = f"{_shared_folder(spark)}/outreach-{uuid.uuid4().hex}"
     files, located = _locate(spark, folder)
     files.mkdirs(located)
     files.deleteOnExit(located)
+    _SCOPE.get([]).append(folder)
     return f"{folder}/{name}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block on leaving it. Save results before that."""
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            files, located = _locate(spark, folder)
+            files.cancelDeleteOnExit(located)
+            files.delete(located, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
@@ -93,6 +115,24 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_table(rows, scratch_path(rows.sparkSession, name), partition_by)
 
 
+def materialize_result(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `job` returns, and remove the intermediate tables that it made on the way."""
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        return write_table(job(), path)
+
+
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the part files that a write has just put in `folder`."""
+    files, located = _locate(spark, folder)
+    for entry in files.listStatus(located):
+        name = entry.getPath().getName()
+        if name.endswith(old):
+            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not files.rename(entry.getPath(), renamed):
+                raise OSError(f"Could not rename {folder}/{name}")
+
+
 def write_json(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
     """Write one small JSON object, such as settings or metrics, to the file `path`."""
     files, located = _locate(spark, path)
