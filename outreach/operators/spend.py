@@ -4,32 +4,30 @@ A budget buys a number of seats. A seat is worth the model's probability that it
 on the campaign's channel, and only members of the campaign's audience may take it. Campaigns with
 the same audience and channel are interchangeable, so their seats form one pool.
 
-Spark groups customers with nearly equal probabilities into profiles, whose number does not grow
-with the customer base. Sharing profiles among pools is a small transportation problem that is
-solved exactly, and Spark then deals the customers of each profile out according to that plan.
+Customers choose among the pools open to them, each by their own probabilities, at prices that make
+demand fit the seats (see `prices`). Such an assignment is the best possible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from outreach.functions.sql import aggregate, array_of, literal, one_of
+from outreach.functions.draws import random_fraction
+from outreach.functions.sql import aggregate, array_of, literal, one_of, struct_of
 from outreach.operators.campaigns import CAMPAIGN_AUDIENCE, CUSTOMER_AUDIENCE, EVERYONE
 from outreach.operators.joins import join_lookup
-from outreach.operators.ordered import OrderedGroups, before, number_rows
+from outreach.operators.ordered import OrderedGroups, after, before, number_rows
+from outreach.operators.prices import NO_POOL, best_offer, clearing_prices, measure_demand
 from outreach.operators.serving import PROBABILITY_COLUMNS
-from outreach.operators.transport import best_shipments
 from outreach.periods import DateWindow
 from outreach.sources.storage import materialize
 from outreach.vocabulary import CHANNELS, CHANNELS_A_TO_Z
 
-# The plan is solved in memory; larger problems are refused rather than cut down.
-MAX_POOLS = 2_000
-MAX_PLAN_CELLS = 20_000_000
+# Predictions state probabilities in steps of this size.
+_PROBABILITY_STEP = 1e-4
 
 
 def cost_per_customer(campaigns: DataFrame, touchpoints: DataFrame) -> float | None:
@@ -45,46 +43,37 @@ def running_during(campaigns: DataFrame, window: DateWindow) -> DataFrame:
     return campaigns.where(f"({over}) IS NOT TRUE")
 
 
-def assign_campaigns(
-    predictions: DataFrame, campaigns: DataFrame, cost: float, resolution: float = 0.02
-) -> DataFrame:
+def assign_campaigns(predictions: DataFrame, campaigns: DataFrame, cost: float) -> DataFrame:
     """One row per customer who gets a seat. `predictions` must carry `customer_segment`.
 
-    Customers share a profile if their audience and two best channels agree and the probabilities
-    of those differ by less than `resolution`. Within a pool, the likeliest customers go to the
-    campaigns that the planner rates highest. No campaign ever exceeds its budget.
+    Within a pool, the likeliest customers go to the campaigns that the planner rates highest. No
+    campaign ever exceeds its budget.
     """
     if not cost > 0:
         raise ValueError(f"The cost per customer must be above 0, got {cost}")
+    key = ["audience", "channel"]
     seats = materialize(_seats(campaigns, cost), "seats")
-    sizes = aggregate(seats, ["audience", "channel"], "sum(n_seats) AS n_seats")
-    pools = _all_rows(sizes, MAX_POOLS, "audiences; plan fewer campaigns at a time")
-    audiences = sorted({pool.audience for pool in pools})
-    customers = materialize(_with_profile(predictions, audiences, resolution), "profiles")
-
-    numbered = number_rows(customers.drop("audience"), ["profile"], ["customer_id"])
-    pooled = _deal(numbered, _plan_quotas(customers, pools), ["profile"]).selectExpr(
-        "customer_id", "audience", "channel", "chances[channel_no] AS expected_engagement"
+    pools = number_rows(aggregate(seats, key, "sum(n_seats) AS n_seats"), [], key)
+    pools = materialize(pools.selectExpr(*key, "int(row_no - 1) AS pool", "n_seats"), "pools")
+    supply = np.array([size for _, size in sorted(pools.select("pool", "n_seats").collect())])
+
+    customers = materialize(
+        _offers(predictions, pools, len(supply)).repartition("customer_id"), "offers"
     )
-    pooled = materialize(pooled.selectExpr("*", "-expected_engagement AS negated"), "pooled")
-    queued = number_rows(pooled, ["audience", "channel"], ["negated", "customer_id"])
-    return _deal(queued, seats.drop("n_seats"), ["audience", "channel"]).selectExpr(
+    prices = clearing_prices(partial(measure_demand, customers), supply)
+    choices = customers.selectExpr("customer_id", f"inline(array({best_offer(prices)}))")
+    takers = choices.where(f"pool != {NO_POOL}").selectExpr("*", "-engagement AS negated")
+    queued = number_rows(materialize(takers, "takers"), ["pool"], ["negated", "customer_id"])
+    return _deal(queued, join_lookup(seats, pools.drop("n_seats"), key, "campaign_id")).selectExpr(
         "customer_id",
-        "campaign_id",
-        "channel",
-        "expected_engagement",
+        "seat.campaign_id",
+        "seat.channel",
+        "engagement AS expected_engagement",
         f"{literal(float(cost))} AS cost",
-        "budget AS campaign_budget",
+        "seat.budget AS campaign_budget",
     )
 
 
-def _all_rows(summary: DataFrame, limit: int, advice: str) -> list[Row]:
-    rows = summary.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"Too many {advice}")
-    return sorted(rows)
-
-
 def _seats(campaigns: DataFrame, cost: float) -> DataFrame:
     """Each campaign's seats, and the number `up_to` of its last when its pool fills in order."""
     funded = campaigns.where(one_of("channel", CHANNELS)).selectExpr(
@@ -102,48 +91,44 @@ def _seats(campaigns: DataFrame, cost: float) -> DataFrame:
     )
 
 
-def _with_profile(predictions: DataFrame, audiences: Sequence[str], resolution: float) -> DataFrame:
-    targeted = f"IF({one_of(CUSTOMER_AUDIENCE, audiences)}, {CUSTOMER_AUDIENCE}, '{EVERYONE}')"
-    step = literal(float(resolution))
-    levels = f"floor(confidence / {step}), floor((confidence - margin) / {step})"
-    return predictions.selectExpr(
+def _offers(predictions: DataFrame, pools: DataFrame, n_pools: int) -> DataFrame:
+    """Each customer's `offers`: no seat, or one in a pool for everyone or for their segment.
+
+    A random trifle on each worth lets prices tell equal customers apart. Any better assignment
+    could be reached by moving at most one customer per pool, whose trifles add up to less than one
+    step of probability, so they never hide it.
+    """
+    channel_no = f"array_position({literal(CHANNELS_A_TO_Z)}, channel) - 1 AS channel_no"
+    lists = aggregate(pools, ["audience"], f"collect_list(struct(pool, {channel_no})) AS open")
+    customers = predictions.selectExpr(
         "customer_id",
-        f"{targeted} AS audience",
-        f"concat_ws('/', rank_1, rank_2, {levels}, {targeted}) AS profile",
+        f"{CUSTOMER_AUDIENCE} AS own",
+        f"'{EVERYONE}' AS common",
         f"{array_of(PROBABILITY_COLUMNS.values())} AS chances",
     )
-
-
-def _plan_quotas(customers: DataFrame, pools: Sequence[Row]) -> DataFrame:
-    """For each profile, the pools its customers go to, each `up_to` a running number of them."""
-    means = array_of(f"round(avg(chances[{index}]), 9)" for index in range(len(CHANNELS)))
-    summary = aggregate(customers, ["profile", "audience"], "count(*) AS n", f"{means} AS chances")
-    limit = MAX_PLAN_CELLS // (len(pools) + len(CHANNELS))
-    profiles = _all_rows(summary, limit, "customer profiles; use a coarser resolution")
-
-    channel_nos = [CHANNELS_A_TO_Z.index(pool.channel) for pool in pools]
-    worth = np.empty((len(profiles), len(pools)))
-    for row, profile in enumerate(profiles):
-        is_open = [pool.audience in (EVERYONE, profile.audience) for pool in pools]
-        worth[row] = np.where(is_open, np.take(profile.chances, channel_nos), -np.inf)
-    shipped = best_shipments(worth, [p.n for p in profiles], [pool.n_seats for pool in pools])
-
-    rows, columns = np.nonzero(shipped)
-    quotas = {
-        "profile": pa.array([profiles[row].profile for row in rows], pa.string()),
-        "up_to": pa.array(shipped.cumsum(axis=1)[rows, columns], pa.int64()),
-        "audience": pa.array([pools[column].audience for column in columns], pa.string()),
-        "channel": pa.array([pools[column].channel for column in columns], pa.string()),
-        "channel_no": pa.array([channel_nos[column] for column in columns], pa.int32()),
-    }
-    return customers.sparkSession.createDataFrame(pa.table(quotas))
-
-
-def _deal(numbered: DataFrame, shares: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each customer the first of their key's `shares` whose `up_to` reaches their `row_no`."""
-    fields = ", ".join(["up_to", *(name for name in shares.columns if name not in (*key, "up_to"))])
-    lists = aggregate(shares, key, f"sort_array(collect_list(struct({fields}))) AS shares")
-    dealt = join_lookup(numbered, lists, key, "customer_id").selectExpr(
-        *numbered.columns, "inline(slice(filter(shares, share -> share.up_to >= row_no), 1, 1))"
+    for audience in ("own", "common"):
+        open_pools = lists.toDF(audience, f"{audience}_pools")
+        customers = join_lookup(customers, open_pools, [audience], "customer_id")
+    largest = literal(_PROBABILITY_STEP / (n_pools + 1))
+    trifle = f"{random_fraction('customer_id, p.pool', 0)} * {largest}"
+    chance = "coalesce(chances[p.channel_no], 0)"
+    offer = struct_of(pool="p.pool", worth=f"{chance} + {trifle}", engagement=chance)
+    nothing = struct_of(pool=str(NO_POOL), worth="0D", engagement="0D")
+    offers = f"transform(flatten(array_compact(array(own_pools, common_pools))), p -> {offer})"
+    return customers.selectExpr("customer_id", f"array_append({offers}, {nothing}) AS offers")
+
+
+def _deal(queued: DataFrame, seats: DataFrame) -> DataFrame:
+    """Give each customer the `seat` of the first campaign whose `up_to` reaches their `row_no`."""
+    ends = seats.selectExpr(
+        "pool",
+        "up_to AS row_no",
+        "true AS is_end",
+        "struct(up_to, campaign_id, channel, budget) AS own",
+    )
+    customers = queued.selectExpr("pool", "row_no", "false AS is_end", "customer_id", "engagement")
+    queue = materialize(customers.unionByName(ends, allowMissingColumns=True), "queue")
+    dealt = OrderedGroups(queue, ["pool"], ["row_no", "is_end"]).scan(
+        queue, seat=after("min", "own")
     )
-    return dealt.drop("up_to", "row_no", "group_size")
+    return dealt.where("NOT is_end AND seat IS NOT NULL")
