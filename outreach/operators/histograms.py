@@ -12,7 +12,7 @@ from outreach.functions.sql import aggregate, array_of, literal
 
 
 def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
-    """Count the finite values in `bins` equal bins from their minimum to their maximum."""
+    """Count the values in `bins` equal bins from their minimum to their maximum."""
     return grouped_histogram(rows, value, bins, {"all": "true"}).drop("label_group")
 
 
@@ -22,20 +22,25 @@ def grouped_histogram(
     """A histogram, over its own range, for each non-empty group. `rows` is read twice.
 
     `groups` maps names to conditions, which may overlap. A bin holds its lower edge, and the last
-    also its upper. A range without width is widened by 0.5 each way. Empty bins are listed.
+    also its upper. A range without width is widened by 0.5 each way. Empty bins are listed. The
+    range is that of the finite values, or around 0 without any; infinities count in the end bins.
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, got {bins}")
     memberships = array_of(f"IF({test}, {literal(name)}, NULL)" for name, test in groups.items())
     values = rows.selectExpr(f"explode({memberships}) AS label_group", f"double({value}) AS value")
-    values = values.where(f"label_group IS NOT NULL AND {is_finite('value')}")
+    values = values.where("label_group IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
 
-    padding = f"IF(max(value) - min(value) <= {TOLERANCE}, 0.5D, 0D)"
+    least, most = (
+        f"coalesce({end}(value) FILTER (WHERE {is_finite('value')}), 0)" for end in ("min", "max")
+    )
+    padding = f"IF({most} - {least} <= {TOLERANCE}, 0.5D, 0D)"
     ranges = aggregate(
-        values, ["label_group"], f"min(value) - {padding} AS low", f"max(value) + {padding} AS high"
+        values, ["label_group"], f"{least} - {padding} AS low", f"{most} + {padding} AS high"
     ).selectExpr("*", f"(high - low) / {bins} AS width")
 
-    bin_no = f"int(least(floor((value - low + {TOLERANCE}) / width), {bins - 1}))"
+    within = "least(greatest(value, low), high)"
+    bin_no = f"int(least(floor(({within} - low + {TOLERANCE}) / width), {bins - 1}))"
     # `ranges` has at most one row per named group.
     binned = values.join(F.broadcast(ranges), "label_group").selectExpr("*", f"{bin_no} AS bin_no")
     filled = aggregate(

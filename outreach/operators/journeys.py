@@ -24,6 +24,7 @@ from outreach.functions.sql import (
 from outreach.operators.joins import fill_grid
 from outreach.operators.ordered import OrderedGroups, after, before
 from outreach.sources.schemas import SESSIONS, TOUCHPOINTS, EventLog
+from outreach.sources.storage import materialize
 from outreach.vocabulary import CHANNELS, CHANNELS_A_TO_Z
 
 DEFAULT_LOOKBACK_HOURS = 720
@@ -143,7 +144,8 @@ def _timelines(events: DataFrame, log: EventLog, *extra: str) -> tuple[DataFrame
         "channel",
         *extra,
     )
-    return usable.distinct(), OrderedGroups(usable, ["customer_id"], ["event_time", "event_id"])
+    stored = materialize(usable.distinct(), "timelines")
+    return stored, OrderedGroups(stored, ["customer_id"], ["event_time", "event_id"])
 
 
 def _touches_per_order(orders: DataFrame, contacts: DataFrame, lookback_hours: int) -> DataFrame:
@@ -170,14 +172,12 @@ def _touches_per_order(orders: DataFrame, contacts: DataFrame, lookback_hours: i
     marks = orders.selectExpr(
         "customer_id", f"inline({array_of(ends)})", "order_id AS event_id", "order_value"
     )
-
-    def with_marks(rows: DataFrame) -> DataFrame:
-        return rows.unionByName(marks, allowMissingColumns=True)
+    marked = touches.distinct().unionByName(marks, allowMissingColumns=True)
+    marked = materialize(marked, "timelines")
 
     # Time and channel share one number, so that `min` and `max` also settle ties alphabetically.
-    timelines = OrderedGroups(with_marks(touches), ["customer_id"], ["instant", "kind", "event_id"])
-    scanned = timelines.scan(
-        with_marks(touches.distinct()),
+    scanned = OrderedGroups(marked, ["customer_id"], ["instant", "kind", "event_id"]).scan(
+        marked,
         next_touch=after("min", f"instant * {_N_CHANNELS} + channel_no"),
         last_touch=before("max", f"instant * {_N_CHANNELS} - channel_no"),
         **{f"seen_{number}": before("sum", f"int(channel_no = {number})") for number in numbers},

@@ -7,13 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from outreach.functions.numeric import share_of_total
+from outreach.functions.numeric import TOLERANCE
 from outreach.functions.sql import aggregate, array_of, identifier, literal, one_of, small_table
 from outreach.functions.text import month_text
 from outreach.operators.joins import fill_grid
-from outreach.operators.ranking import rank_rows
+from outreach.operators.ranking import rank_all
 from outreach.periods import DateWindow, in_windows
 from outreach.sources.schemas import CUSTOMERS, EVENT_LOGS, EventLog, Table
+from outreach.sources.storage import materialize
 from outreach.vocabulary import CHANNELS
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
@@ -56,8 +57,9 @@ def column_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def value_counts(rows: DataFrame, column: str, count_name: str = "n") -> DataFrame:
     """Rows per non-null value of a category column, with their share and rank."""
     counts = aggregate(rows.where(f"{column} IS NOT NULL"), [column], f"count(*) AS {count_name}")
-    shares = counts.selectExpr("*", f"{share_of_total(count_name)} AS share")
-    return rank_rows(shares, count_name, column)
+    counts = materialize(counts, "counts")
+    total = aggregate(counts, [], f"coalesce(sum({count_name}), 1)").first()[0]
+    return rank_all(counts.selectExpr("*", f"{count_name} / {total} AS share"), count_name, column)
 
 
 def channel_totals(touchpoints: DataFrame) -> DataFrame:
@@ -68,11 +70,8 @@ def channel_totals(touchpoints: DataFrame) -> DataFrame:
         "count(*) AS n_touchpoints",
         "coalesce(sum(revenue_attributed), 0) AS revenue",
     )
-    return totals.selectExpr(
-        "*",
-        "row_number() OVER (ORDER BY n_touchpoints DESC, channel) AS volume_rank",
-        "row_number() OVER (ORDER BY rint(revenue * 100) DESC, channel) AS revenue_rank",
-    )
+    ranked = rank_all(materialize(totals, "totals"), "n_touchpoints", "channel", "volume_rank")
+    return rank_all(ranked, "rint(revenue * 100)", "channel", "revenue_rank")
 
 
 def daily_activity(touchpoints: DataFrame) -> DataFrame:
@@ -91,14 +90,12 @@ def monthly_trend(touchpoints: DataFrame) -> DataFrame:
     """Touchpoints for every month and every channel that occur, with gaps as 0."""
     dated = touchpoints.where("touchpoint_timestamp IS NOT NULL AND channel IS NOT NULL")
     months = dated.selectExpr("trunc(date(touchpoint_timestamp), 'month') AS month", "channel")
-    counts = aggregate(months, ["month", "channel"], "count(*) AS n")
+    counts = materialize(aggregate(months, ["month", "channel"], "count(*) AS n"), "counts")
+    calendar = literal(aggregate(counts, [], "collect_set(month)").first()[0])
     series = aggregate(
-        counts.selectExpr("*", "collect_set(month) OVER () AS months"),
-        ["channel"],
-        "any_value(months) AS months",
-        "map_from_entries(collect_list(struct(month, n))) AS counts",
+        counts, ["channel"], "map_from_entries(collect_list(struct(month, n))) AS counts"
     )
-    return series.selectExpr("*", "explode(months) AS month").selectExpr(
+    return series.selectExpr("*", f"explode(CAST({calendar} AS array<date>)) AS month").selectExpr(
         f"{month_text('month')} AS event_month",
         "channel",
         "coalesce(try_element_at(counts, month), 0) AS n_touchpoints",
@@ -114,7 +111,7 @@ def session_quality(sessions: DataFrame) -> DataFrame:
         "avg(engagement_score) AS avg_engagement",
         "avg(session_duration_seconds) AS avg_duration",
     )
-    return rank_rows(means, "avg_engagement", "channel")
+    return rank_all(materialize(means, "means"), "avg_engagement", "channel", tolerance=TOLERANCE)
 
 
 def approximate_reach(contacts: DataFrame) -> DataFrame:

@@ -10,22 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.sql import aggregate, array_of, literal, one_of
+from outreach.functions.sql import aggregate
 from outreach.operators.joins import left_join_null_safe
+from outreach.session import shuffle_partitions
+from outreach.sources.storage import materialize
 
 # Session setting: groups of up to about this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.outreach.minSliceRows"
 _MIN_SLICE_ROWS = 25_000
 
-# These bound the sample, the list of cuts and the broadcast table of slice totals.
+# These bound the sample, and the broadcast tables of cuts and of slice totals.
 _MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 16
+# A row finds its slice through a tree of cuts with so many branches per node.
+_FAN_OUT = 16
 
 
 @dataclass(frozen=True)
@@ -79,10 +82,9 @@ class OrderedGroups:
         self.by = list(by)
         self.order = list(order)
         self._group_hash = f"xxhash64({', '.join(['0', *by])})"
-        self._sort_key = f"struct({self._group_hash} AS group_hash, {', '.join(order)})"
-        keys = like.selectExpr(f"{self._sort_key} AS sort_key")
-        self._key_type = keys.schema["sort_key"].dataType.simpleString()
-        self._cuts = _sample_cuts(keys)
+        self._sort_key = f"struct({', '.join(order)})"
+        keys = like.selectExpr(f"{self._group_hash} AS group_hash", f"{self._sort_key} AS cut")
+        self._cuts, self._most_cuts = _sample_cuts(keys)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates. `order` must tell the rows of a group apart."""
@@ -90,35 +92,46 @@ class OrderedGroups:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `slice_no`, which never falls along a group's order."""
-        return rows.selectExpr("*", f"{self._slice_no()} AS slice_no")
+        sliced = self._hashed(rows).selectExpr("*", "0 AS slice_no")
+        strides = (_FAN_OUT**level for level in reversed(range(self._most_cuts.bit_length())))
+        for stride in (stride for stride in strides if stride <= self._most_cuts):
+            beyond = f"cut_no % {stride * _FAN_OUT}"
+            level = self._cuts.where(f"cut_no % {stride} = 0 AND {beyond} > 0")
+            level = level.selectExpr("*", f"cut_no - {beyond} AS slice_no")
+            node = ["group_hash", "slice_no"]
+            nodes = aggregate(level, node, "sort_array(collect_list(cut)) AS borders")
+            advanced = F.expr(f"slice_no + {stride} * {self._borders_passed(0, _FAN_OUT)}")
+            sliced = sliced.join(F.broadcast(nodes), node, "left")
+            sliced = sliced.withColumn("slice_no", advanced).drop("borders")
+        return sliced.select(*rows.columns, "slice_no")
 
     def spread(self, parents: DataFrame) -> DataFrame:
         """Repeat a table with one row per group once per slice, to join it without a hot key."""
-        slices: dict[int, list[int]] = {}
-        for number, cut in enumerate(self._cuts):
-            slices.setdefault(cut.group_hash, [number]).append(number + 1)
-        cases = " ".join(f"WHEN {group} THEN {literal(own)}" for group, own in slices.items())
-        slice_no = f"explode(CASE {self._group_hash} {cases} ELSE array(0) END)" if cases else "0"
-        return parents.selectExpr("*", f"{slice_no} AS slice_no")
+        if not self._most_cuts:
+            return parents.selectExpr("*", "0 AS slice_no")
+        counted = self._hashed(parents).join(self._large_groups(), "group_hash", "left")
+        slice_no = "explode(sequence(0, coalesce(n_cuts, 0))) AS slice_no"
+        return counted.selectExpr(*parents.columns, slice_no)
 
     def scan_sliced(self, sliced: DataFrame, rows: DataFrame, **columns: Running) -> DataFrame:
         """Like `scan`, for `assign(rows)` after it was joined to something."""
-        keys = [*self.by, "slice_no"] if self._cuts else self.by
+        keys = [*self.by, "slice_no"] if self._most_cuts else self.by
         inside = (f"{c.over(c.value, keys, self.order)} AS inside_{n}" for n, c in columns.items())
         scanned = sliced.selectExpr("*", *inside)
-        if self._cuts:
+        if self._most_cuts:
             carried = F.broadcast(self._carried(rows, columns))
             scanned = left_join_null_safe(scanned, carried, keys)
         merged = (
-            c.merge(f"inside_{n}", f"carried_{n}" if self._cuts else "NULL") + f" AS {n}"
+            c.merge(f"inside_{n}", f"carried_{n}" if self._most_cuts else "NULL") + f" AS {n}"
             for n, c in columns.items()
         )
         return scanned.selectExpr(*(name for name in sliced.columns if name != "slice_no"), *merged)
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per slice of a large group, with the aggregates over its slices' totals."""
+        large = self._hashed(rows).join(self._large_groups(), "group_hash", "left_semi")
         totals = aggregate(
-            self.assign(rows.where(self._is_large())),
+            self.assign(large.drop("group_hash")),
             [*self.by, "slice_no"],
             *(f"{c.function}({c.value}) AS total_{n}" for n, c in columns.items()),
         )
@@ -128,35 +141,39 @@ class OrderedGroups:
         )
         return totals.selectExpr(*self.by, "slice_no", *carried)
 
-    def _is_large(self) -> str:
-        return one_of(self._group_hash, sorted({cut.group_hash for cut in self._cuts}))
-
-    def _slice_no(self) -> str:
-        """The number of cuts at or before the row, found by binary search."""
-        if not self._cuts:
-            return "0"
-        structs = (f"struct({', '.join(map(literal, cut))})" for cut in self._cuts)
-        cuts = f"sort_array(CAST({array_of(structs)} AS array<{self._key_type}>))"
-        steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-        advance = f"IF(get({cuts}, passed + step - 1) <= {self._sort_key}, passed + step, passed)"
-        search = f"aggregate({literal(steps)}, 0, (passed, step) -> {advance})"
-        return f"IF({self._is_large()}, {search}, 0)"
-
-
-def _sample_cuts(keys: DataFrame) -> list[Row]:
-    """Sorted keys that cut the large groups into slices of about equal size."""
-    settings = keys.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._group_hash} AS group_hash")
+
+    def _large_groups(self) -> DataFrame:
+        return F.broadcast(aggregate(self._cuts, ["group_hash"], "max(cut_no) AS n_cuts"))
+
+    def _borders_passed(self, low: int, high: int) -> str:
+        """A binary search for the number of `borders` at or before the row."""
+        if high - low == 1:
+            return str(low)
+        middle = (low + high) // 2
+        more, fewer = self._borders_passed(middle, high), self._borders_passed(low, middle)
+        return f"IF(get(borders, {middle - 1}) <= {self._sort_key}, {more}, {fewer})"
+
+
+def _sample_cuts(keys: DataFrame) -> tuple[DataFrame | None, int]:
+    """Keys that cut the large groups into slices of about equal size, and the most in one group."""
+    spark = keys.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     n_rows = keys.count()
     if n_rows <= min_rows:
-        return []
-    slice_rows = max(min_rows, n_rows / min(_MAX_SLICES, partitions * _SLICES_PER_PARTITION))
+        return None, 0
+    slices = min(_MAX_SLICES, shuffle_partitions(spark) * _SLICES_PER_PARTITION)
+    slice_rows = max(min_rows, n_rows / slices)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = keys.sample(fraction=stride / slice_rows, seed=0)
-    in_order = aggregate(sample, [], "sort_array(collect_list(sort_key))").first()[0]
-    groups = (list(group) for _, group in groupby(in_order, lambda key: key.group_hash))
-    return [cut for group in groups for cut in group[stride::stride]]
+    cuts = (
+        keys.sample(fraction=stride / slice_rows, seed=0)
+        .selectExpr("*", "row_number() OVER (PARTITION BY group_hash ORDER BY cut) - 1 AS place")
+        .where(f"place > 0 AND place % {stride} = 0")
+        .selectExpr("group_hash", "cut", f"int(place DIV {stride}) AS cut_no")
+    )
+    cuts = materialize(cuts, "cuts")
+    return cuts, aggregate(cuts, [], "coalesce(max(cut_no), 0)").first()[0]
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

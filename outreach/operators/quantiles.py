@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from outreach.functions.sql import aggregate, literal
 from outreach.operators.joins import left_join_null_safe
 from outreach.operators.ordered import OrderedGroups, before, overall
+from outreach.sources.storage import materialize
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"p25": Fraction(1, 4), "p50": MEDIAN, "p75": Fraction(3, 4)}
@@ -30,10 +31,9 @@ def exact_quantiles(
     """
     values = rows.selectExpr(*by, f"double({value}) AS value", f"{weight} AS weight")
     values = values.where("value IS NOT NULL")
-    placed = OrderedGroups(values, by, ["value"]).scan(
-        aggregate(values, [*by, "value"], "sum(weight) AS weight"),
-        n_lower=before("sum", "weight"),
-        n_values=overall("sum", "weight"),
+    counts = materialize(aggregate(values, [*by, "value"], "sum(weight) AS weight"), "values")
+    placed = OrderedGroups(counts, by, ["value"]).scan(
+        counts, n_lower=before("sum", "weight"), n_values=overall("sum", "weight")
     )
     return aggregate(placed, by, *(f"{_quantile(p)} AS {name}" for name, p in quantiles.items()))
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from outreach.functions.numeric import TOLERANCE
 from outreach.functions.sql import array_of, literal
+from outreach.operators.ordered import OrderedGroups, before, number_rows
+from outreach.sources.storage import materialize
 
 
 def rank_rows(
@@ -16,7 +18,7 @@ def rank_rows(
     """Number the rows of each group from 1 by `value`, highest first and nulls last.
 
     Values within `TOLERANCE` tie and follow `tie_break`. A group goes to one task, so this is for
-    rows already aggregated to channels or features; see `ordered.number_rows` for anything larger.
+    rows already aggregated to channels or features; see `rank_all` for anything larger.
     """
     partition = f"PARTITION BY {', '.join(by)}" if by else ""
     best_first = f"OVER ({partition} ORDER BY {value} DESC NULLS LAST, {tie_break})"
@@ -29,6 +31,22 @@ def rank_rows(
     )
 
 
+def rank_all(
+    rows: DataFrame, value: str, tie_break: str, name: str = "rank_no", tolerance: float = 0.0
+) -> DataFrame:
+    """Like `rank_rows` for one group of any size. `rows` is read repeatedly, so store it first."""
+    keyed = rows.selectExpr("*", f"({value}) IS NULL AS is_missing", f"-({value}) AS negated")
+    order = ["is_missing", "negated", tie_break]
+    if tolerance:
+        best_first = OrderedGroups(keyed, [], order)
+        keyed = best_first.scan(keyed, higher=before("max", "negated"))
+        keyed = keyed.selectExpr("*", f"IF(negated - higher > {tolerance}, 1, 0) AS step")
+        keyed = best_first.scan(keyed, steps=before("sum", "step"))
+        keyed = materialize(keyed.selectExpr("*", "steps + step AS tier"), "tiers")
+        order = ["is_missing", "tier", tie_break]
+    return number_rows(keyed, [], order).selectExpr(*rows.columns, f"int(row_no) AS {name}")
+
+
 def top_rows(rows: DataFrame, value: str, tie_break: str, n: int) -> DataFrame:
     """The `n` rows with the highest `value`, led by `rank_no`. Only equal values tie."""
     rank_no = f"row_number() OVER (ORDER BY {value} DESC NULLS LAST, {tie_break}) AS rank_no"

@@ -7,10 +7,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from outreach.operators.joins import MAX_LOOKUP_BYTES_SETTING, join_lookup
+from outreach.operators.joins import MAX_LOOKUP_BYTES_SETTING, join_lookup, join_salted
 from outreach.operators.ordered import OrderedGroups, after, before, overall
 from outreach.operators.quantiles import exact_quantiles, quantile_edges
-from tests.support import by_key, frame
+from outreach.operators.ranking import rank_all, rank_rows
+from outreach.plans import profiling, revenue
+from tests.support import by_key, data_dir, frame, physical_plan
 
 
 def skewed_rows():
@@ -65,3 +67,27 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed):
     finally:
         spark.conf.unset(MAX_LOOKUP_BYTES_SETTING)
     assert Counter(r.name for r in broadcast.values()) == {"busy": 600, "nobody": 200, None: 200}
+
+
+def test_a_salted_join_equals_a_plain_one(spark, skewed):
+    names = frame(
+        spark, "g string, name string", [("hot", "busy"), ("g1", "rare"), ("no", "unused")]
+    )
+    salted = join_salted(skewed, names, ["g"], "id", "left")
+    assert by_key(salted, "id") == by_key(skewed.join(names, "g", "left"), "id")
+
+
+def test_ranking_in_slices_equals_ranking_in_one_task(skewed):
+    values = skewed.selectExpr("id", "IF(g IS NULL, NULL, round(x) + x * 1e-12) AS x")
+    ranked = rank_all(values, "x", "id", tolerance=1e-9)
+    assert by_key(ranked, "id") == by_key(rank_rows(values, "x", "id"), "id")
+
+
+def test_sliced_jobs_read_their_logs_once(spark, small_slices):
+    """The one read is the write of a stored table, so no log is left in the final plan."""
+    for job in (revenue.multi_touch_attribution, revenue.session_channel_transitions):
+        plan = physical_plan(job(spark, data_dir("sf0.001")))
+        assert "timelines" in plan and "web_sessions" not in plan and "touchpoints" not in plan
+    assert "SinglePartition" not in physical_plan(
+        profiling.monthly_channel_trend(spark, data_dir("sf0.001"))
+    )
