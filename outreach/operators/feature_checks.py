@@ -14,6 +14,7 @@ from outreach.functions.sql import (
     identifier,
     literal,
     one_of,
+    small_table,
     struct_of,
 )
 from outreach.functions.text import matches
@@ -54,7 +55,13 @@ def numeric_features(features: DataFrame) -> list[str]:
 
 
 def categorical_features(features: DataFrame) -> list[str]:
-    return [name for name in features.columns if name in CATEGORICAL_FEATURES]
+    return [
+        name
+        for name, dtype in features.dtypes
+        if name in CATEGORICAL_FEATURES or (
+            dtype in ("string", "boolean") and name not in NOT_FEATURES
+        )
+    ]
 
 
 def column_stats(
@@ -74,7 +81,7 @@ def column_stats(
         .selectExpr(*by, "feature_no", f"{nan_to_null('cell')} AS value")
     )
     stats = aggregate(melted, [*by, "feature_no"], *figures)
-    name = f"string({literal(list(names))}[feature_no]) AS feature_name"
+    name = f"string(get({literal(list(names))}, feature_no)) AS feature_name"
     return stats.selectExpr(*by, name, *stats.columns[len(by) + 1 :])
 
 
@@ -112,7 +119,10 @@ def drop_constant_columns(features: DataFrame) -> DataFrame:
 
 
 def quality_checks(features: DataFrame, n_customers: int, windows: Windows) -> DataFrame:
-    """One row per window and check, measured as if constant columns had been dropped."""
+    """One row per window and check, measured as if constant columns had been dropped.
+
+    A window of which the table has no row at all is listed too, and fails its row count.
+    """
     split = split_key(features)
     columns = column_stats(
         features,
@@ -121,9 +131,12 @@ def quality_checks(features: DataFrame, n_customers: int, windows: Windows) -> D
         "count(*) AS n_rows",
         "count_if(value IS NULL) AS n_missing",
         f"count_if(NOT {is_finite('value')}) AS n_infinite",
-        "max(value) AS max_value",
-        "count(value) = count(*) AND min(value) = max(value) AS is_constant",
+        f"max(value) FILTER (WHERE {is_finite('value')}) AS max_value",
+        f"count_if({is_finite('value')}) = count(*) AND min(value) = max(value) AS is_constant",
     ).selectExpr("*", "feature_name != 'customer_id' AND NOT is_constant AS remains")
+    if split:
+        expected = small_table(features.sparkSession, split, zip(windows))
+        columns = columns.unionByName(expected, allowMissingColumns=True)
 
     def observed(figure: str, which: str = "true") -> str:
         return f"coalesce(try_cast({figure} FILTER (WHERE remains AND {which}) AS bigint), 0)"
@@ -150,7 +163,7 @@ def quality_checks(features: DataFrame, n_customers: int, windows: Windows) -> D
 def require_passed(checks: DataFrame) -> None:
     """Stop, naming every failed check, unless all of `quality_checks` passed."""
     name = f"concat_ws(' ', {', '.join([*split_key(checks), 'check_name'])})"
-    failed = checks.where("NOT passed").selectExpr(name, "observed").collect()
+    failed = checks.where("passed IS NOT TRUE").selectExpr(name, "observed").collect()
     if failed:
         listed = ", ".join(f"{check} (observed {figure})" for check, figure in sorted(failed))
         raise FeatureCheckError(f"Feature checks failed: {listed}")

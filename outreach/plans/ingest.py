@@ -20,12 +20,14 @@ def raw_csv_load(
     data_dir: str,
     out_dir: str | None = None,
     tables: Sequence[Table] = EXPORTED_TABLES,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV exports into Parquet tables, and report the shape of what was stored.
 
-    Earlier tables in `out_dir` are replaced, but only once every export has been found.
+    Earlier tables in `out_dir` are replaced, but only once every export has been found. Declare
+    `single_line` if no field holds a line break, and a large file is read by many tasks.
     """
-    exports = RawTables(spark, data_dir)
+    exports = RawTables(spark, data_dir, single_line)
     target = RawTables(spark, out_dir or scratch_path(spark, "tables"))
     loaded = in_parallel(spark, (partial(exports.read_export, table) for table in tables))
     writes = (partial(write_table, rows, target.parquet_path(t)) for t, rows in zip(tables, loaded))

@@ -23,6 +23,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One run generates more than the default 100 classes, and its stages reuse one another's.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # HotSpot only interprets methods over 8,000 bytes, and Spark's default lets them grow to eight
+    # times that. Stages with a column per channel and signal would run many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep state per customer, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -36,17 +44,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split stages whose code the JVM would never compile, unless a limit is set.
-
-    HotSpot only interprets methods over 8,000 bytes, and Spark's default lets them grow to eight
-    times that. Stages with a column per channel and signal pass the mark and run many times slower.
-    """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "8000")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

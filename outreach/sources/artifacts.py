@@ -4,34 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.sources.csv_files import read_csv_by_name
+from outreach.operators.feature_catalog import FEATURES
+from outreach.sources.csv_files import infer_types, read_csv_by_name, read_header
 from outreach.sources.storage import exists, first_data_file
-from outreach.vocabulary import CATEGORICAL_FEATURES, CHANNELS
+from outreach.vocabulary import CHANNELS, column_key
 
-# In CSV, every column of a stored result is a double except these.
 _TEXT_COLUMNS = (
     "split_name",
     "customer_id",
     "channel",
-    "direction",
     "label_channel",
     "label_source",
-    "feature_name",
-    "dtype",
-    *CATEGORICAL_FEATURES,
     *(f"rank_{place}" for place in range(1, len(CHANNELS) + 1)),
 )
+_SCORES = (f"{kind}_{column_key(channel)}" for kind in ("score", "prob") for channel in CHANNELS)
 _COLUMN_TYPES = {
+    **{feature.name: feature.dtype for feature in FEATURES},
     **dict.fromkeys(_TEXT_COLUMNS, "string"),
-    **dict.fromkeys(("low_confidence", "is_categorical", "is_kept"), "boolean"),
+    **dict.fromkeys(("label_score", "confidence", "margin", *_SCORES), "double"),
+    "low_confidence": "boolean",
     "n_interactions": "bigint",
 }
+_INFERRED_TYPES = {
+    **dict.fromkeys(("int", "bigint"), "bigint"),
+    **dict.fromkeys(("double", "decimal"), "double"),
+    "boolean": "boolean",
+}
 
 
 def read_artifact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored result from Parquet, or from CSV with its booleans and numbers typed."""
+    """Read a stored result from Parquet or CSV.
+
+    In CSV, known columns have their usual types, and others are numbers, booleans or text as their
+    values suggest. A count that was written with decimals, NaN or infinities is read as a double.
+    """
     if not exists(spark, path):
         raise FileNotFoundError(f"No stored table at {path}")
     if (first_data_file(spark, path) or "").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_csv_by_name(spark, path, _COLUMN_TYPES, otherwise="double")
+    types = dict(_COLUMN_TYPES)
+    unsure = [name for name in read_header(spark, path) if types.get(name) in (None, "bigint")]
+    for name, found in infer_types(spark, path).items() if unsure else ():
+        if name in unsure and (dtype := _INFERRED_TYPES.get(found.partition("(")[0])):
+            types[name] = dtype
+    return read_csv_by_name(spark, path, types)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from outreach.functions.sql import identifier
 from outreach.sources.storage import MARK_SUCCESS, exists
 
+# Session setting: "true" declares, for all jobs, that no CSV field holds a line break.
+SINGLE_LINE_SETTING = "spark.outreach.singleLineCsv"
+
 # Quotes are doubled, as in RFC 4180, and white space is data.
 _DIALECT = {
     "header": "true",
@@ -26,7 +29,6 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": "true",
     "mode": "FAILFAST",
     "positiveInf": "inf",
     "negativeInf": "-inf",
@@ -40,13 +42,31 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such CSV file or folder: {path}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def _reader(spark: SparkSession, path: str, single_line: bool) -> DataFrameReader:
+    _require(spark, path)
+    return spark.read.options(**_READ_OPTIONS, multiLine=not single_line)
+
+
+def _declared_single_line(spark: SparkSession) -> bool:
+    return spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, single_line: bool = False
+) -> DataFrame:
     """Read a file, or a folder of files, whose columns are those of `schema` in that order.
 
-    Quoted fields may hold line breaks, so files are not split: large tables need many files.
+    Quoted fields may hold line breaks, so each file is one task, unless the caller or the session
+    declares that every row is a `single_line`.
     """
-    _require(spark, path)
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return _reader(spark, path, single_line or _declared_single_line(spark)).csv(path, schema)
+
+
+def infer_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """The narrowest type that all values of each column have. Reads the whole table."""
+    return dict(
+        _reader(spark, path, _declared_single_line(spark)).csv(path, inferSchema=True).dtypes
+    )
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -59,12 +79,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, types: Mapping[str, str], otherwise: str = "string"
+    spark: SparkSession, path: str, types: Mapping[str, str], single_line: bool = False
 ) -> DataFrame:
-    """Read whichever columns the header names, with their declared `types`, in any order."""
+    """Read whichever columns the header names, in any order, with their `types` or as text."""
     header = read_header(spark, path)
-    schema = ", ".join(f"{identifier(name)} {types.get(name, otherwise)}" for name in header)
-    return read_csv(spark, path, schema)
+    schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in header)
+    return read_csv(spark, path, schema, single_line)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import nan_to_null
-from outreach.session import keep_generated_code_compilable
 from outreach.sources.csv_files import read_csv_by_name
 from outreach.sources.schemas import CSV_COLUMN_NAMES, CSV_FILE_NAMES, Table
 from outreach.sources.storage import exists, is_folder
@@ -21,14 +20,13 @@ class RawTables:
     """A folder holding `<table>.parquet` or `<table>.csv`, each one file or a folder of files.
 
     Tables are read with their declared schemas, and NaN becomes null on the way in, so aggregates
-    downstream skip both alike.
+    downstream skip both alike. Declare `single_line_csv` if no CSV field holds a line break, and a
+    large file is read by many tasks.
     """
 
     spark: SparkSession
     folder: str
-
-    def __post_init__(self) -> None:
-        keep_generated_code_compilable(self.spark)
+    single_line_csv: bool = False
 
     def read(self, table: Table) -> DataFrame:
         """Read a table from Parquet if it is there, and otherwise from CSV."""
@@ -44,7 +42,8 @@ class RawTables:
         path = self.csv_path(table)
         renames = {old: new for old, new in CSV_COLUMN_NAMES.items() if new in table.columns}
         types = {**table.columns, **{old: table.columns[new] for old, new in renames.items()}}
-        rows = read_csv_by_name(self.spark, path, types).withColumnsRenamed(renames)
+        rows = read_csv_by_name(self.spark, path, types, self.single_line_csv)
+        rows = rows.withColumnsRenamed(renames)
         absent = set(table.columns) - set(rows.columns)
         if absent - _OPTIONAL_COLUMNS:
             raise ValueError(f"{path} lacks the columns {sorted(absent - _OPTIONAL_COLUMNS)}")
