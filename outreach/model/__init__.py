@@ -1,7 +1,7 @@
 """The next-channel classifier, on Spark MLlib."""
 
 from outreach.model.classifier import ChannelModel
-from outreach.model.settings import DEFAULT_SETTINGS, FULL_SIZE, ModelSettings
+from outreach.model.settings import FULL_SIZE, QUICK_FOREST, ModelSettings
 from outreach.model.training import TrainingSet
 
-__all__ = ["DEFAULT_SETTINGS", "FULL_SIZE", "ChannelModel", "ModelSettings", "TrainingSet"]
+__all__ = ["FULL_SIZE", "QUICK_FOREST", "ChannelModel", "ModelSettings", "TrainingSet"]

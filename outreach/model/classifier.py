@@ -6,18 +6,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import round_half_even
-from outreach.model.encoding import FeatureEncoding
-from outreach.model.learners import STAGE_TYPES, apply_stages
+from outreach.model.encoding import SHARES_SCHEMA, FeatureEncoding
+from outreach.model.learners import STAGE_TYPES, Stage, apply_stages, load_stage, save_stage
 from outreach.model.settings import ModelSettings
 from outreach.operators.ranking import rank_columns
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.periods import customer_key
 from outreach.session import in_parallel
-from outreach.sources.storage import read_json, write_json
+from outreach.sources.storage import read_record, write_record, write_table
 from outreach.vocabulary import CHANNELS_A_TO_Z
 
 
@@ -27,23 +26,26 @@ class ModelNotTrainedError(RuntimeError):
 
 @dataclass(frozen=True)
 class ChannelModel:
-    """Fitted MLlib stages with all that is needed to apply them. `TrainingSet.fit` makes one."""
+    """Fitted stages with all that is needed to apply them. `TrainingSet.fit` makes one."""
 
-    stages: Sequence[Model]
+    stages: Sequence[Stage]
     encoding: FeatureEncoding
     settings: ModelSettings
-    metrics: Mapping[str, float] = field(default_factory=dict)
+    metrics: Mapping[str, object] = field(default_factory=dict)
+
+    def chances(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in `keep`, and the array `chances` of the channels from A to Z."""
+        vectors = self.encoding.vectorize(features, keep)
+        return apply_stages(self.stages, vectors).select(*keep, "chances")
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Every row's three likeliest channels and all probabilities. Needs no shuffle.
+        """Every row's three likeliest channels and all probabilities.
 
         `confidence` is the highest probability and `margin` its lead over the second. Channels are
         ranked first, ties alphabetically, and figures rounded afterwards.
         """
-        key = customer_key(features)
-        vectors = self.encoding.vectorize(features, key)
-        columns = PROBABILITY_COLUMNS.values()
-        chances = apply_stages(self.stages, self.settings.learner, vectors).selectExpr(
+        key, columns = customer_key(features), PROBABILITY_COLUMNS.values()
+        chances = self.chances(features, key).selectExpr(
             *key, *(f"chances[{index}] AS {name}" for index, name in enumerate(columns))
         )
         return rank_columns(chances, PROBABILITY_COLUMNS, places=3).selectExpr(
@@ -58,36 +60,39 @@ class ChannelModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in `folder`. Until the last step it does not count as saved."""
-        write_json(spark, _manifest_path(folder), {})
-        writes = (
-            partial(stage.write().overwrite().save, stage_path(folder, number))
+        write_record(spark, _manifest_path(folder), {})
+        writes = [
+            partial(save_stage, spark, stage, stage_path(folder, number))
             for number, stage in enumerate(self.stages)
+        ]
+        in_parallel(
+            spark, [*writes, partial(write_table, self.encoding.shares, _shares_path(folder))]
         )
-        in_parallel(spark, writes)
         manifest = {
             "classes": CHANNELS_A_TO_Z,
             "feature_names": self.encoding.feature_names,
-            "encoding": asdict(self.encoding),
+            "numeric": self.encoding.numeric,
+            "categorical": self.encoding.categorical,
             "settings": asdict(self.settings),
             "metrics": self.metrics,
         }
-        write_json(spark, _manifest_path(folder), manifest)
+        write_record(spark, _manifest_path(folder), manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChannelModel:
         manifest = read_manifest(spark, folder)
         settings = ModelSettings(**manifest["settings"])
         loads = (
-            partial(stage_type.load, stage_path(folder, number))
+            partial(load_stage, spark, stage_type, stage_path(folder, number))
             for number, stage_type in enumerate(STAGE_TYPES[settings.learner])
         )
-        encoding = FeatureEncoding(**manifest["encoding"])
-        return cls(in_parallel(spark, loads), encoding, settings, manifest["metrics"])
+        stages = in_parallel(spark, loads)
+        return cls(stages, read_encoding(spark, folder), settings, manifest["metrics"])
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:
-    """A saved model's classes, inputs, category codes, settings and metrics."""
-    manifest = read_json(spark, _manifest_path(folder))
+    """A saved model's classes, inputs, settings and metrics."""
+    manifest = read_record(spark, _manifest_path(folder))
     if not manifest:
         raise ModelNotTrainedError(f"There is no trained model in {folder}; train one first")
     if tuple(manifest["classes"]) != CHANNELS_A_TO_Z:
@@ -95,11 +100,17 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
     return manifest
 
 
-def record_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, float]) -> None:
-    """Add figures that were measured later to a saved model."""
+def read_encoding(spark: SparkSession, folder: str) -> FeatureEncoding:
+    manifest = read_manifest(spark, folder)
+    shares = spark.read.schema(SHARES_SCHEMA).parquet(_shares_path(folder))
+    return FeatureEncoding(manifest["numeric"], manifest["categorical"], shares)
+
+
+def record_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, object]) -> None:
+    """Add figures that were measured later to a saved model. A stop leaves it as it was."""
     manifest = read_manifest(spark, folder)
     manifest["metrics"].update(metrics)
-    write_json(spark, _manifest_path(folder), manifest)
+    write_record(spark, _manifest_path(folder), manifest)
 
 
 def stage_path(folder: str, number: int) -> str:
@@ -107,4 +118,8 @@ def stage_path(folder: str, number: int) -> str:
 
 
 def _manifest_path(folder: str) -> str:
-    return f"{folder}/model.json"
+    return f"{folder}/model"
+
+
+def _shares_path(folder: str) -> str:
+    return f"{folder}/categories"

@@ -1,46 +1,78 @@
-"""Turn feature rows into the vectors that a model reads, the same way in training and in use."""
+"""Turn feature rows into the vectors that a model reads, the same way in training and in use.
+
+A category is encoded by how the training customers who have it spread over the classes. That takes
+the same few positions however many values there are, and the values stay in a table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outreach.functions.draws import random_position
 from outreach.functions.numeric import finite_or_zero
 from outreach.functions.sql import aggregate, array_of, identifier, literal
-from outreach.operators.feature_checks import categorical_features, varying_features
-from outreach.session import in_parallel
-
-# A category column gets an indicator for each of its most frequent values. Rarer, unseen and null
-# values all switch none of them on, and so form one more category.
-MAX_CATEGORIES = 64
+from outreach.model.settings import N_CLASSES
+from outreach.operators.joins import is_small, join_lookup
+
+SHARES_SCHEMA = "category_no int, value string, part int, shares array<array<float>>"
+
+# Training customers are dealt into parts, and each is encoded from the labels of the other parts.
+_PARTS = 5
+_PART = f"int({random_position('customer_id', 0, str(_PARTS))})"
+# Shares start from so many customers per class, so a rare or unseen value says next to nothing.
+_PRIOR_ROWS = 1
+
+
+def class_shares(labelled: DataFrame, categorical: Sequence[str], n_folds: int) -> DataFrame:
+    """Per category value, its class `shares`: from all folds, and then without each in turn.
+
+    Part 0 counts all of `labelled`; each other `part` leaves its own customers out. No encoding
+    of a row therefore depends on its own label, or on that of a fold which is being scored.
+    """
+    values = f"CAST({array_of(f'string({identifier(n)})' for n in categorical)} AS array<string>)"
+    cells = labelled.selectExpr(
+        f"posexplode({values}) AS (category_no, value)", f"{_PART} AS own", "fold_no", "label_index"
+    )
+    counts = aggregate(cells, cells.columns, "count(*) AS n")
+    counts = counts.selectExpr("*", f"explode(sequence(0, {_PARTS})) AS part").where("part != own")
+    listed = aggregate(
+        counts,
+        ["category_no", "value", "part"],
+        "collect_list(struct(fold_no, label_index, n)) AS cells",
+    )
+
+    def rows(prior: int, which: str) -> str:
+        counted = f"IF(c.fold_no != fold AND {which}, c.n, 0)"
+        return f"aggregate(cells, {prior}L, (n, c) -> n + {counted})"
+
+    share = f"{rows(_PRIOR_ROWS, 'c.label_index = k')} / {rows(_PRIOR_ROWS * N_CLASSES, 'true')}"
+    per_class = f"transform(sequence(0, {N_CLASSES - 1}), k -> float(round({share}, 2)))"
+    shares = f"transform(sequence(0, {n_folds}), fold -> {per_class}) AS shares"
+    return listed.selectExpr("category_no", "value", "part", shares)
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """The numeric inputs of a model, and the coded values of each categorical input."""
+    """A model's numeric and categorical inputs, and the stored `class_shares` of the latter."""
 
     numeric: Sequence[str]
-    categories: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def fit(cls, features: DataFrame) -> FeatureEncoding:
-        """Choose the inputs: no ids, no label fields and no numbers that are constant."""
-        steps = [lambda: varying_features(features), lambda: _frequent_values(features)]
-        return cls(*in_parallel(features.sparkSession, steps))
+    categorical: Sequence[str]
+    shares: DataFrame
 
     @property
     def feature_names(self) -> list[str]:
-        return [*self.numeric, *self.categories]
+        return [*self.numeric, *self.categorical]
 
     @property
     def slots(self) -> list[str]:
         """The feature behind each position of the vector."""
-        indicators = (name for name, values in self.categories.items() for _ in values)
-        return [*self.numeric, *indicators]
+        return [*self.numeric, *(name for name in self.categorical for _ in range(N_CLASSES))]
 
     def align(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Exactly the model's inputs, in order. An absent number is 0, an absent category null."""
@@ -52,31 +84,45 @@ class FeatureEncoding:
         return features.selectExpr(
             *keep,
             *(column(name, "0D") for name in self.numeric),
-            *(column(name, "string(NULL)") for name in self.categories),
+            *(column(name, "string(NULL)") for name in self.categorical),
         )
 
     def vectorize(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in `keep`, and the vector `inputs`.
+        """The columns in `keep`, which include `customer_id`, and the vector `inputs`."""
+        return self.look_up(features, keep).select(*keep, self.vector())
+
+    def look_up(
+        self, features: DataFrame, keep: Sequence[str], training: bool = False
+    ) -> DataFrame:
+        """The columns in `keep`, and those from which `vector` is built. Null is a category too.
 
         Numbers pass through single precision, which drops the last-bit noise of distributed sums,
         so that the same data gives the same model.
         """
-        numbers = (finite_or_zero(f"float({identifier(name)})") for name in self.numeric)
-        indicators = (
-            f"float({identifier(name)} <=> {literal(value)})"
-            for name, values in self.categories.items()
-            for value in values
+        numbers = array_of(finite_or_zero(f"float({identifier(name)})") for name in self.numeric)
+        rows = self.align(features, keep).selectExpr(
+            *keep,
+            f"CAST({numbers} AS array<float>) AS numbers",
+            f"{_PART if training else 0} AS part",
+            *(
+                f"string({identifier(name)}) AS value_{k}"
+                for k, name in enumerate(self.categorical)
+            ),
+        )
+        for k in range(len(self.categorical)):
+            own = self.shares.where(f"category_no = {k} AND (part > 0) = {training}")
+            own = own.selectExpr(f"value AS value_{k}", "part", f"shares AS shares_{k}")
+            rows = join_lookup(rows, own, [f"value_{k}", "part"], "customer_id", self._is_small)
+        return rows.select(*keep, "numbers", *(f"shares_{k}" for k in range(len(self.categorical))))
+
+    def vector(self, without_fold: int = 0) -> Column:
+        unseen = f"array_repeat(float({literal(round(1 / N_CLASSES, 2))}), {N_CLASSES})"
+        shares = (
+            f"coalesce(shares_{k}[{without_fold}], {unseen})" for k in range(len(self.categorical))
         )
-        cells = F.expr(f"CAST({array_of([*numbers, *indicators])} AS array<double>)")
-        return self.align(features, keep).select(*keep, array_to_vector(cells).alias("inputs"))
-
-
-def _frequent_values(features: DataFrame) -> dict[str, list[str]]:
-    names = categorical_features(features)
-    if not names:
-        return {}
-    values = features.unpivot([], names, "name", "value").where("value IS NOT NULL")
-    place = "row_number() OVER (PARTITION BY name ORDER BY n DESC, value) AS place"
-    counts = aggregate(values, ["name", "value"], "count(*) AS n").selectExpr("*", place)
-    frequent = counts.where(f"place <= {MAX_CATEGORIES}").collect()
-    return {name: sorted(row.value for row in frequent if row.name == name) for name in names}
+        cells = f"CAST(concat({', '.join(['numbers', *shares])}) AS array<double>)"
+        return array_to_vector(F.expr(cells)).alias("inputs")
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return is_small(self.shares)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.functions.sql import aggregate, literal
-from outreach.model.classifier import read_manifest, stage_path
-from outreach.model.encoding import FeatureEncoding
-from outreach.model.learners import STAGE_TYPES
+from outreach.functions.sql import aggregate, literal, small_table
+from outreach.functions.trees import splits_of
+from outreach.model.boosting import BoostedTrees
+from outreach.model.classifier import read_encoding, read_manifest, stage_path
+from outreach.model.learners import load_stage
 from outreach.operators.joins import fill_grid
 from outreach.operators.ranking import top_rows
 from outreach.vocabulary import CHANNELS, column_key
@@ -21,26 +22,16 @@ _NODES = "nodeData struct<gain: double, rawCount: bigint, split: struct<featureI
 
 
 def feature_importance(spark: SparkSession, model_dir: str, n: int = 30) -> DataFrame:
-    """The `n` inputs with the highest gain: the drop in impurity times the rows, over all splits.
-
-    MLlib's own importances are rescaled tree by tree and count no splits, so this adds up the
-    nodes of the saved trees instead.
-    """
-    manifest = read_manifest(spark, model_dir)
-    learner, encoding = manifest["settings"]["learner"], FeatureEncoding(**manifest["encoding"])
+    """The `n` inputs with the highest gain, which is the improvement from all splits on them."""
+    learner = read_manifest(spark, model_dir)["settings"]["learner"]
     if learner == "neural":
         raise ValueError("Only tree models have feature importances")
-    paths = (f"{stage_path(model_dir, no)}/data" for no in range(len(STAGE_TYPES[learner])))
-    splits = (
-        spark.read.schema(_NODES)
-        .parquet(*paths)
-        .where("nodeData.split.featureIndex >= 0")
-        .selectExpr(
-            f"get({literal(encoding.slots)}, nodeData.split.featureIndex) AS feature_name",
-            "nodeData.gain * nodeData.rawCount AS gain",
-        )
+    encoding = read_encoding(spark, model_dir)
+    slots = (_forest_gains if learner == "forest" else _boosted_gains)(
+        spark, stage_path(model_dir, 0)
     )
-    totals = aggregate(splits, ["feature_name"], "sum(gain) AS gain", "count(*) AS n_splits")
+    named = slots.selectExpr("*", f"get({literal(encoding.slots)}, slot) AS feature_name")
+    totals = aggregate(named, ["feature_name"], "sum(gain) AS gain", "sum(n_splits) AS n_splits")
     inputs = fill_grid(totals, {"feature_name": encoding.feature_names}, ["gain", "n_splits"])
     cases = (f"WHEN startswith(feature_name, '{p}') THEN '{name}'" for p, name in FAMILIES.items())
     family = f"CASE {' '.join(cases)} ELSE 'Profile' END AS family"
@@ -62,3 +53,23 @@ def gain_by_channel(importance: DataFrame) -> DataFrame:
     return fill_grid(totals, groups, ["n_features", "total_gain"]).selectExpr(
         "channel_group", "n_features", "total_gain", "coalesce(names, array()) AS feature_names"
     )
+
+
+def _forest_gains(spark: SparkSession, path: str) -> DataFrame:
+    """MLlib's own importances are rescaled tree by tree and count no splits, so read the nodes."""
+    return (
+        spark.read.schema(_NODES)
+        .parquet(f"{path}/data")
+        .select("nodeData.*")
+        .selectExpr("split.featureIndex AS slot", "gain * rawCount AS gain", "1 AS n_splits")
+        .where("slot >= 0")
+    )
+
+
+def _boosted_gains(spark: SparkSession, path: str) -> DataFrame:
+    gains: dict[int, list[float]] = {0: []}
+    for tree in load_stage(spark, BoostedTrees, path).trees:
+        for split in splits_of(tree):
+            gains.setdefault(split.feature, []).append(split.gain)
+    rows = ((slot, float(sum(own)), len(own)) for slot, own in gains.items())
+    return small_table(spark, ["slot", "gain", "n_splits"], rows)

@@ -1,4 +1,4 @@
-"""The three kinds of classifier, each fitted by MLlib into a list of stages.
+"""The three kinds of classifier, each fitted with MLlib into a list of stages.
 
 Training rows have `customer_id`, the vector `inputs`, `label_index` and `weight`.
 """
@@ -6,12 +6,9 @@ Training rows have `customer_id`, the vector `inputs`, `label_index` and `weight
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
@@ -19,114 +16,73 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.draws import random_fraction
-from outreach.functions.numeric import ratio
-from outreach.functions.sql import array_of
-from outreach.model.settings import ModelSettings
-from outreach.session import in_parallel
-from outreach.vocabulary import CHANNELS_A_TO_Z
+from outreach.model.boosting import BoostedTrees, fit_boosted
+from outreach.model.settings import CLASS_METADATA, N_CLASSES, ModelSettings
+from outreach.sources.storage import read_json, write_json
 
-N_CLASSES = len(CHANNELS_A_TO_Z)
+Stage = Model | BoostedTrees
 
 # The fitted stages of each learner, in the order in which they apply.
 STAGE_TYPES = {
+    "boosted": [BoostedTrees],
     "forest": [RandomForestClassificationModel],
-    "boosted": [GBTClassificationModel] * N_CLASSES,
     "neural": [StandardScalerModel, MultilayerPerceptronClassificationModel],
 }
 
 _STOPPING_SHARE = 0.1
 
 
-def fit_stages(rows: DataFrame, settings: ModelSettings, stop_early: bool = False) -> list[Model]:
-    """Fit the learner that `settings` names. Only boosting has a use for `stop_early`."""
+def fit_stages(rows: DataFrame, settings: ModelSettings, stop_early: bool = False) -> list[Stage]:
+    """Fit the learner that `settings` names.
+
+    Only boosting has a use for `stop_early`: it then watches its loss on a tenth of the rows.
+    """
     if settings.learner == "forest":
         return [_fit_forest(rows, settings)]
     if settings.learner == "neural":
         return _fit_network(rows, settings)
-    n_rounds = _rounds_worth_keeping(rows, settings) if stop_early else settings.n_rounds
-    return _fit_boosted(rows, settings, n_rounds)
+    watched = f"{random_fraction('customer_id', settings.seed + 1)} < {_STOPPING_SHARE}"
+    return [fit_boosted(rows, settings, watched if stop_early else "false")]
 
 
-def apply_stages(stages: Sequence[Model], learner: str, rows: DataFrame) -> DataFrame:
+def apply_stages(stages: Sequence[Stage], rows: DataFrame) -> DataFrame:
     """Add `chances`: an array of one probability per class, summing to 1."""
     for stage in stages:
         rows = stage.transform(rows)
-    if learner != "boosted":
-        return rows.withColumn("chances", vector_to_array("probability"))
-    classes = range(N_CLASSES)
-    rows = rows.withColumns({f"yes_{k}": vector_to_array(f"probability_{k}")[1] for k in classes})
-    total = " + ".join(f"yes_{k}" for k in classes)
-    chances = array_of(ratio(f"yes_{k}", total, 1 / N_CLASSES) for k in classes)
-    return rows.selectExpr("*", f"{chances} AS chances")
-
-
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The number of rounds at the lowest loss seen before `patience` rounds bring no better one."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = index
-        elif index - best >= patience:
-            break
-    return best + 1
-
-
-def _tree_options(settings: ModelSettings) -> dict[str, object]:
-    fraction = settings.feature_fraction
-    return {
-        "featuresCol": "inputs",
-        "weightCol": "weight",
-        "predictionCol": "",
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_rows_per_leaf,
-        "subsamplingRate": settings.row_fraction,
-        "featureSubsetStrategy": "sqrt" if fraction is None else str(float(fraction)),
-        "seed": settings.seed,
-    }
-
-
-def _fit_forest(rows: DataFrame, settings: ModelSettings) -> Model:
-    # Declaring the classes keeps a probability for channels that have no training row.
-    classes = {"ml_attr": {"type": "nominal", "vals": list(CHANNELS_A_TO_Z)}}
-    forest = RandomForestClassifier(
-        labelCol="label_index", numTrees=settings.n_rounds, **_tree_options(settings)
-    )
-    return forest.setRawPredictionCol("").fit(rows.withMetadata("label_index", classes))
-
-
-def _is_class(rows: DataFrame, class_no: int) -> DataFrame:
-    return rows.selectExpr("inputs", "weight", f"double(label_index = {class_no}) AS label")
+    return rows.withColumn("chances", vector_to_array("probability"))
 
 
-def _fit_boosted(rows: DataFrame, settings: ModelSettings, n_rounds: int) -> list[Model]:
-    """MLlib boosts two classes only, so each channel is fitted against the rest, side by side."""
+def save_stage(spark: SparkSession, stage: Stage, path: str) -> None:
+    if isinstance(stage, BoostedTrees):
+        write_json(spark, f"{path}.json", stage.to_json())
+    else:
+        stage.write().overwrite().save(path)
 
-    def fit(class_no: int) -> Model:
-        booster = GBTClassifier(
-            maxIter=n_rounds, stepSize=settings.learning_rate, **_tree_options(settings)
-        )
-        booster.setRawPredictionCol("").setProbabilityCol(f"probability_{class_no}")
-        return booster.fit(_is_class(rows, class_no))
 
-    return in_parallel(rows.sparkSession, [partial(fit, k) for k in range(N_CLASSES)])
+def load_stage(spark: SparkSession, stage_type: type[Stage], path: str) -> Stage:
+    if stage_type is BoostedTrees:
+        return BoostedTrees.from_json(read_json(spark, f"{path}.json"))
+    return stage_type.load(path)
 
 
-def _rounds_worth_keeping(rows: DataFrame, settings: ModelSettings) -> int:
-    """Find where log loss stops improving on a part of `rows` that a trial fit does not see.
-
-    MLlib's own early stopping gives up at the first round without progress, so the trial runs to
-    the end and the patience rule is applied to its loss curve.
-    """
-    held_out = f"{random_fraction('customer_id', settings.seed + 1)} < {_STOPPING_SHARE}"
-    watched = rows.where(held_out)
-    if watched.isEmpty():
-        return settings.n_rounds
-    trial = _fit_boosted(rows.where(f"NOT ({held_out})"), settings, settings.n_rounds)
-    curves = [stage.evaluateEachIteration(_is_class(watched, k)) for k, stage in enumerate(trial)]
-    return best_round([sum(losses) for losses in zip(*curves)], settings.patience)
+def _fit_forest(rows: DataFrame, settings: ModelSettings) -> Model:
+    forest = RandomForestClassifier(
+        featuresCol="inputs",
+        labelCol="label_index",
+        weightCol="weight",
+        predictionCol="",
+        rawPredictionCol="",
+        numTrees=settings.n_rounds,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        subsamplingRate=settings.row_fraction,
+        featureSubsetStrategy=settings.feature_subset,
+        seed=settings.seed,
+    )
+    return forest.fit(rows.withMetadata("label_index", CLASS_METADATA))
 
 
 def _fit_network(rows: DataFrame, settings: ModelSettings) -> list[Model]:

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-LEARNERS = ("forest", "boosted", "neural")
+from outreach.vocabulary import CHANNELS_A_TO_Z
+
+LEARNERS = ("boosted", "forest", "neural")
+N_CLASSES = len(CHANNELS_A_TO_Z)
+# Declaring the classes to MLlib keeps a probability for channels that have no training row.
+CLASS_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CHANNELS_A_TO_Z)}}
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Settings of a fit. Override any of them by keyword, or with `dataclasses.replace`.
+    """Settings of a fit, by default the boosted model at full size. Override any by keyword.
 
-    The default is a random forest, which grows all its trees in the same few passes over the data.
-    Boosting is somewhat more accurate, but takes those passes per round and channel.
+    Boosting takes several passes over the data per round. A forest grows all its trees in those
+    few passes, and is somewhat less accurate.
     """
 
-    learner: str = "forest"
-    # Trees in a forest, boosting rounds, or optimizer steps of the network.
-    n_rounds: int = 40
-    max_leaves: int = 128
+    learner: str = "boosted"
+    # Boosting rounds, trees in a forest, or optimizer steps of the network.
+    n_rounds: int = 300
+    max_leaves: int = 31
     min_rows_per_leaf: int = 20
     row_fraction: float = 0.8
     # Share of the inputs tried at each split; None is the square root of their number.
-    feature_fraction: float | None = None
+    feature_fraction: float | None = 0.8
     learning_rate: float = 0.05
+    l2: float = 0.1
     # Boosting rounds without a better held-out log loss after which a validated fit ends.
     patience: int = 50
     hidden_units: int = 16
@@ -34,24 +40,25 @@ class ModelSettings:
     def __post_init__(self) -> None:
         if self.learner not in LEARNERS:
             raise ValueError(f"The learner must be one of {LEARNERS}, got '{self.learner}'")
-        if self.n_rounds < 1 or self.max_leaves < 2:
-            raise ValueError("A model needs at least one round and two leaves")
+        if self.n_rounds < 1 or self.max_leaves < 2 or self.patience < 1:
+            raise ValueError("A model needs at least one round, one of patience and two leaves")
 
     @property
     def max_depth(self) -> int:
-        """MLlib limits trees by depth: the least that has room for `max_leaves`."""
+        """MLlib limits trees by depth. Boosted trees are grown past `max_leaves` and pruned to it.
+
+        A forest's are not pruned, so they stop at the last depth that cannot exceed it.
+        """
+        if self.learner == "forest":
+            return self.max_leaves.bit_length() - 1
         return (self.max_leaves - 1).bit_length()
 
+    @property
+    def feature_subset(self) -> str:
+        return "sqrt" if self.feature_fraction is None else str(float(self.feature_fraction))
+
 
-DEFAULT_SETTINGS = ModelSettings()
+FULL_SIZE = ModelSettings()
 
-# The full-size boosted model, for when accuracy matters more than training time.
-FULL_SIZE = ModelSettings(
-    learner="boosted",
-    n_rounds=300,
-    learning_rate=0.05,
-    max_leaves=31,
-    min_rows_per_leaf=20,
-    row_fraction=0.8,
-    feature_fraction=0.8,
-)
+# A model that fits in seconds, for a first look at new data.
+QUICK_FOREST = ModelSettings("forest", n_rounds=40, max_leaves=128, feature_fraction=None)

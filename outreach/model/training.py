@@ -14,11 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from outreach.functions.sql import aggregate, lookup, one_of, small_table
+from outreach.model.boosting import fit_boosted
 from outreach.model.classifier import ChannelModel
-from outreach.model.encoding import FeatureEncoding
+from outreach.model.encoding import FeatureEncoding, class_shares
 from outreach.model.learners import apply_stages, fit_stages
-from outreach.model.settings import DEFAULT_SETTINGS, ModelSettings
-from outreach.operators.feature_checks import NOT_FEATURES
+from outreach.model.settings import FULL_SIZE, ModelSettings
+from outreach.operators.feature_checks import NOT_FEATURES, categorical_features, varying_features
 from outreach.operators.labels import confident
 from outreach.operators.sampling import stratified_folds
 from outreach.session import in_parallel
@@ -26,6 +27,7 @@ from outreach.sources.storage import materialize
 from outreach.vocabulary import CHANNELS_A_TO_Z
 
 _CLASS_NUMBERS = {channel: number for number, channel in enumerate(CHANNELS_A_TO_Z)}
+_KEPT = ["customer_id", "fold_no", "label_index"]
 
 
 class FoldScore(NamedTuple):
@@ -74,45 +76,58 @@ class TrainingSet:
     """
 
     def __init__(
-        self, features: DataFrame, labels: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
+        self, features: DataFrame, labels: DataFrame, settings: ModelSettings = FULL_SIZE
     ) -> None:
         self.spark = features.sparkSession
         self.settings = settings
 
-        def deal_folds() -> tuple[DataFrame, list]:
+        categorical = categorical_features(features)
+
+        def label_rows() -> tuple[DataFrame, list, DataFrame]:
             targets = trainable_labels(features, labels, settings.confident_only)
             targets = materialize(targets, "targets")
             dealt = stratified_folds(
                 targets, "customer_id", "label_channel", settings.n_folds, settings.seed
             )
-            return dealt, aggregate(dealt, ["fold_no", "label_channel"], "count(*)").collect()
+            rows = training_rows(features, dealt)
+            count_cells = aggregate(dealt, ["fold_no", "label_channel"], "count(*)").collect
+            shares = class_shares(rows, categorical, settings.n_folds)
+            return rows, *in_parallel(
+                self.spark, [count_cells, partial(materialize, shares, "shares")]
+            )
 
-        steps = [partial(FeatureEncoding.fit, features), deal_folds]
-        self.encoding, (targets, self._cell_sizes) = in_parallel(self.spark, steps)
-        self.n_rows = sum(self._class_sizes().values())
+        steps = [partial(varying_features, features), label_rows]
+        numeric, (labelled, self._cell_sizes, shares) = in_parallel(self.spark, steps)
+        self.encoding = FeatureEncoding(numeric, categorical, shares)
+        self.n_rows = sum(self.class_sizes().values())
         if self.n_rows == 0:
             raise ValueError("No customer has both features and a label to train on")
-
-        keep = ["customer_id", "fold_no", "label_index"]
-        self._vectors = (
-            self.encoding.vectorize(training_rows(features, targets), keep)
+        self._rows = (
+            self.encoding.look_up(labelled, _KEPT, training=True)
             .repartition(_partitions(self.n_rows), "customer_id")
             .sortWithinPartitions("customer_id")
         )
 
     def __enter__(self) -> TrainingSet:
-        self._vectors.persist().count()
+        self._rows.persist().count()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._vectors.unpersist()
+        self._rows.unpersist()
 
     def fit(self, settings: ModelSettings | None = None) -> ChannelModel:
         """Fit on all rows, without early stopping."""
         settings = settings or self.settings
-        stages = fit_stages(with_balanced_weights(self._vectors, self._class_sizes()), settings)
+        stages = fit_stages(self._vectors(), settings)
         return ChannelModel(stages, self.encoding, settings, {"n_train": self.n_rows})
 
+    def boost_until_best(self, fold_no: int = 1) -> ChannelModel:
+        """Boost on the other folds, stop by the loss on this one, and keep the best round."""
+        settings = replace(self.settings, learner="boosted")
+        stage = fit_boosted(self._vectors(fold_no), settings, f"fold_no = {fold_no}")
+        n_train = self.class_sizes(fold_no).total()
+        return ChannelModel([stage], self.encoding, settings, {"n_train": n_train})
+
     def cross_validate(self, settings: ModelSettings | None = None) -> list[FoldScore]:
         """Score each fold with a model that has seen none of its rows, not even to stop early."""
         folds = sorted({fold_no for fold_no, _, _ in self._cell_sizes})
@@ -133,7 +148,10 @@ class TrainingSet:
     def search(self, n_rounds: Sequence[int], max_leaves: Sequence[int]) -> DataFrame:
         """Cross-validate every combination on the same folds. The smallest wins a tie."""
         grid = list(product(sorted(n_rounds), sorted(max_leaves)))
-        candidates = (replace(self.settings, n_rounds=n, max_leaves=leaves) for n, leaves in grid)
+        candidates = [replace(self.settings, n_rounds=n, max_leaves=leaves) for n, leaves in grid]
+        depths = {candidate.max_depth for candidate in candidates}
+        if self.settings.learner == "forest" and len(depths) < len(max_leaves):
+            raise ValueError(f"A forest's trees are the same for some of {max_leaves} leaves")
         spreads = [accuracy_spread(self.cross_validate(candidate)) for candidate in candidates]
         best = max(range(len(grid)), key=lambda index: spreads[index][0])
         rows = [(i + 1, *grid[i], *spreads[i], i == best) for i in range(len(grid))]
@@ -142,21 +160,26 @@ class TrainingSet:
         report = small_table(self.spark, [*sizes, *figures], rows)
         return report.selectExpr(*sizes, f"{self.n_rows}L AS n_train", *figures)
 
-    def _class_sizes(self, without_fold: int | None = None) -> Counter[int]:
+    def class_sizes(self, without_fold: int = 0) -> Counter[int]:
+        """Training rows per class number."""
         sizes: Counter[int] = Counter()
         for fold_no, channel, size in sorted(self._cell_sizes):
             if fold_no != without_fold:
                 sizes[_CLASS_NUMBERS[channel]] += size
         return sizes
 
+    def _vectors(self, without_fold: int = 0) -> DataFrame:
+        """All rows, encoded and weighted from the labels outside that fold."""
+        vectors = self._rows.select(*_KEPT, self.encoding.vector(without_fold))
+        return with_balanced_weights(vectors, self.class_sizes(without_fold))
+
     def _score_fold(self, fold_no: int, settings: ModelSettings) -> FoldScore:
-        others = self._vectors.where(f"fold_no != {fold_no}")
-        weighted = with_balanced_weights(others, self._class_sizes(without_fold=fold_no))
-        stages = fit_stages(weighted, settings, stop_early=True)
-        scored = apply_stages(stages, settings.learner, self._vectors.where(f"fold_no = {fold_no}"))
+        vectors = self._vectors(fold_no)
+        stages = fit_stages(vectors.where(f"fold_no != {fold_no}"), settings, stop_early=True)
+        scored = apply_stages(stages, vectors.where(f"fold_no = {fold_no}"))
         is_hit = "array_position(chances, array_max(chances)) - 1 = label_index"
         n_test, hits = aggregate(scored, [], "count(*)", f"count_if({is_hit})").first()
-        n_rounds = stages[0].getNumTrees if settings.learner == "boosted" else settings.n_rounds
+        n_rounds = len(stages[0].trees) if settings.learner == "boosted" else settings.n_rounds
         return FoldScore(fold_no, n_test, n_rounds, hits / n_test)
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import finite_or_zero
 from outreach.functions.sql import aggregate, literal
@@ -58,7 +59,7 @@ class Activity:
     usual_minutes: str
 
     def features_for(self, customers: DataFrame) -> DataFrame:
-        """The feature rows of `customers`, which may be a stream."""
+        """The feature rows of `customers`."""
         table = for_each_window(customers, self.windows)
         key = customer_key(table)
         for totals in self.totals:
@@ -68,6 +69,15 @@ class Activity:
         table = table.selectExpr("*", *unpacked, f"{self.usual_minutes} AS usual_minutes")
         return apply_formulas(table, self.windows, self.names)
 
+    def merged(self) -> Activity:
+        """The same totals in one table, with a row for every customer that any log knows."""
+        key = self.totals[0].columns[:-1]
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self.totals)
+        logs = stacked.columns[len(key) :]
+        table = aggregate(stacked, key, *(f"first({log}, true) AS {log}" for log in logs))
+        packed = f"struct({', '.join(f'{log}.*' for log in logs)}) AS activity"
+        return replace(self, totals=[table.selectExpr(*key, packed)])
+
 
 def build_features(
     read: Callable[[Table], DataFrame],
@@ -143,6 +153,15 @@ def apply_formulas(
     return dated.selectExpr(*customer_key(totals), *values)
 
 
+def values_without_events(spark: SparkSession, log: EventLog, window: DateWindow) -> dict:
+    """The features drawn from `log`, with their values for a customer who has no rows in it."""
+    totals = TOTALS[log.name].keys()
+    names = [feature.name for feature in FEATURES if totals & _formula_inputs([feature.name])]
+    missing = (f"double(NULL) AS {name}" for name in (*totals, "median_minutes", "usual_minutes"))
+    nobody = spark.sql(f"SELECT '' AS customer_id, {', '.join(missing)}")
+    return apply_formulas(nobody, window, names).drop("customer_id").first().asDict()
+
+
 def _value(feature: Feature) -> str:
     if feature.dtype == "bigint":
         return f"bigint(coalesce({feature.formula}, 0))"
@@ -164,6 +183,8 @@ def _formula_inputs(names: Collection[str] | None) -> set[str]:
 
 def _momentum_start(window: DateWindow, days: int) -> datetime:
     """The period runs from the last second of its first day to the end of the window."""
+    if days < 1:
+        raise ValueError(f"Momentum needs at least one day, got {days}")
     return datetime.combine(window.last_day - timedelta(days - 1), time(23, 59, 59))
 
 

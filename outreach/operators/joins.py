@@ -37,13 +37,16 @@ def left_join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str]) ->
     return joined.drop(*renames.values())
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, small: bool | None = None
+) -> DataFrame:
     """Left-join `table` on a key, such as a segment, that many of `rows` share. Nulls match.
 
-    The table is measured first, so it should be cheap to compute. A small one is broadcast. A large
-    one is repeated per salt, and `row_id` spreads the rows of each key over the salts.
+    The table is measured first, unless `is_small` has told already whether it is `small`. A small
+    one is broadcast. A large one is repeated per salt, and `row_id` spreads the rows of each key
+    over the salts.
     """
-    if is_small(table):
+    if is_small(table) if small is None else small:
         return left_join_null_safe(rows, F.broadcast(table), on)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {_SALTS})) AS salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")

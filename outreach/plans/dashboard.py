@@ -35,6 +35,7 @@ def end_to_end_run(
     stages and redoes half-written ones.
     """
     run = Workspace(spark, data_dir, workspace, settings, train, holdout)
+    run.plan_both_splits()
 
     def checked_features(split: Split) -> DataFrame:
         run_checks(run.tables, run.features(split), split.features)

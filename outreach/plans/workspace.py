@@ -12,19 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.sql import small_table
-from outreach.model import DEFAULT_SETTINGS, ChannelModel, ModelSettings, TrainingSet
+from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet
 from outreach.model.classifier import ModelNotTrainedError, read_manifest, record_metrics
 from outreach.model.training import accuracy_spread
 from outreach.operators import evaluation, rule
 from outreach.operators.budget import compare_strategies
 from outreach.operators.features import build_features
-from outreach.periods import HOLDOUT, TRAIN, Split
+from outreach.periods import HOLDOUT, TRAIN, Split, feature_windows
 from outreach.plans.labels import write_labels
 from outreach.plans.rule import write_rule_metrics
 from outreach.session import in_parallel
 from outreach.sources.artifacts import read_artifact
 from outreach.sources.csv_files import write_csv
-from outreach.sources.storage import is_finished, read_json, scratch_path, write_json, write_table
+from outreach.sources.storage import (
+    is_finished,
+    materialize,
+    read_json,
+    scratch_path,
+    write_json,
+    write_table,
+)
 from outreach.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
@@ -64,9 +71,10 @@ class Workspace:
         self.folder = folder or scratch_path(spark, "workspace")
         self._locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
         self._stored: dict[str, DataFrame] = {}
+        self._both_due = False
 
         started = read_json(spark, f"{self.folder}/run.json")
-        earlier = started or _run_record(data_dir, TRAIN, HOLDOUT, DEFAULT_SETTINGS)
+        earlier = started or _run_record(data_dir, TRAIN, HOLDOUT, FULL_SIZE)
         self.settings = settings or ModelSettings(**earlier["settings"])
         self.train = train or Split.parse(earlier["train"])
         self.holdout = holdout or Split.parse(earlier["holdout"])
@@ -83,9 +91,17 @@ class Workspace:
     def model_dir(self) -> str:
         return f"{self.folder}/model"
 
+    def plan_both_splits(self) -> None:
+        """Announce that both feature tables will be asked for, so that one scan serves both."""
+        paths = (f"{self.folder}/features_{split.name}" for split in (self.train, self.holdout))
+        self._both_due = not any(is_finished(self.spark, path) for path in paths)
+
     def features(self, split: Split) -> DataFrame:
         def build(path: str) -> DataFrame:
-            return write_table(build_features(self.tables.read, split.features), path)
+            if not self._both_due:
+                return write_table(build_features(self.tables.read, split.features), path)
+            both = self._features_of_both()
+            return write_table(both.where(both.split_name == split.name).drop("split_name"), path)
 
         return self._stage(f"features_{split.name}", build)
 
@@ -131,9 +147,14 @@ class Workspace:
                 self._train(validate, fit=metrics is None)
         return self.model_dir
 
+    def model_and_holdout(self, cross_validated: bool = False) -> list:
+        """The trained model's folder, and the features that it is to score."""
+        self.plan_both_splits()
+        return self.gather(partial(self.trained_model, cross_validated), self.holdout_features)
+
     def model_predictions(self) -> DataFrame:
         def build(path: str) -> DataFrame:
-            folder, features = self.gather(self.trained_model, self.holdout_features)
+            folder, features = self.model_and_holdout()
             return write_csv(ChannelModel.load(self.spark, folder).predict(features), path)
 
         return self._stage("model_predictions", build)
@@ -153,8 +174,7 @@ class Workspace:
         """Validate the model in both ways, add the figures to it, and store the headline ones."""
 
         def build(path: str) -> DataFrame:
-            train = partial(self.trained_model, cross_validated=True)
-            self.gather(train, self.holdout_features, self.holdout_labels)
+            self.gather(partial(self.model_and_holdout, cross_validated=True), self.holdout_labels)
             record_metrics(self.spark, self.model_dir, self.holdout_metrics())
             metrics = read_manifest(self.spark, self.model_dir)["metrics"]
             rates = ["accuracy", "top3_accuracy", "macro_f1"]
@@ -183,6 +203,13 @@ class Workspace:
                 self._stored[name] = read_artifact(self.spark, path) if finished else build(path)
             return self._stored[name]
 
+    def _features_of_both(self) -> DataFrame:
+        with self._locks["features"]:
+            if "features" not in self._stored:
+                both = build_features(self.tables.read, feature_windows(self.train, self.holdout))
+                self._stored["features"] = materialize(both, "features")
+            return self._stored["features"]
+
     def _train(self, validate: bool, fit: bool) -> None:
         with self.training_set() as training:
             spread = accuracy_spread(training.cross_validate()) if validate else ()

@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # The scratch folders made so far in the innermost `scratch_scope`.
-_SCOPE: ContextVar[list[str]] = ContextVar("scratch_scope")
+_SCOPE: ContextVar[OwnFolders] = ContextVar("scratch_scope")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,15 +39,6 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under `path` whose write ran to its end."""
-    files, located = _locate(spark, path)
-    if not files.exists(located):
-        return []
-    names = (entry.getPath().getName() for entry in files.listStatus(located))
-    return sorted(name for name in names if is_finished(spark, f"{path}/{name}"))
-
-
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Name of one data file at or under `path`."""
     files, located = _locate(spark, path)
@@ -70,33 +61,49 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class OwnFolders:
+    """Folders with names of their own that this object made, and that only it removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def make(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        files, located = _locate(self._spark, folder)
+        files.mkdirs(located)
+        self._made.add(folder)
+        return folder
+
+    def remove(self, keep: Collection[str] = ()) -> None:
+        for folder in self._made - set(keep):
+            files, located = _locate(self._spark, folder)
+            files.cancelDeleteOnExit(located)
+            files.delete(located, True)
+            self._made.remove(folder)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path inside a new folder under `spark.checkpoint.dir`.
 
     That new folder, and nothing else, is removed when the enclosing `scratch_scope` or else the
     application ends.
     """
-    folder = f"{_shared_folder(spark)}/outreach-{uuid.uuid4().hex}"
+    folder = _SCOPE.get(OwnFolders(spark)).make(_shared_folder(spark), "outreach")
     files, located = _locate(spark, folder)
-    files.mkdirs(located)
     files.deleteOnExit(located)
-    _SCOPE.get([]).append(folder)
     return f"{folder}/{name}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block on leaving it. Save results before that."""
-    made: list[str] = []
+    made = OwnFolders(spark)
     token = _SCOPE.set(made)
     try:
         yield
     finally:
         _SCOPE.reset(token)
-        for folder in made:
-            files, located = _locate(spark, folder)
-            files.cancelDeleteOnExit(located)
-            files.delete(located, True)
+        made.remove()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -155,3 +162,22 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return None
     finally:
         stream.close()
+
+
+def write_record(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
+    """Replace a small JSON object such that a stop halfway leaves the earlier one readable.
+
+    Two files take turns, since not every store can rename one over another atomically.
+    """
+    revision = _last_revision(spark, path)["revision"] + 1
+    write_json(spark, f"{path}.{revision % 2}.json", {"revision": revision, "content": document})
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """What the last finished `write_record` stored, if anything."""
+    return _last_revision(spark, path)["content"]
+
+
+def _last_revision(spark: SparkSession, path: str) -> dict:
+    stored = filter(None, (read_json(spark, f"{path}.{turn}.json") for turn in (0, 1)))
+    return max(stored, key=lambda one: one["revision"], default={"revision": -1, "content": None})

@@ -2,13 +2,16 @@ from dataclasses import replace
 
 import pytest
 
-from outreach.model import ChannelModel, ModelSettings, TrainingSet, training
-from outreach.model.classifier import ModelNotTrainedError
+from outreach.functions.trees import splits_of
+from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet, training
+from outreach.model.boosting import best_round
+from outreach.model.classifier import ModelNotTrainedError, read_manifest, record_metrics
 from outreach.model.importance import feature_importance
-from outreach.model.learners import best_round
 from tests.support import by_key, frame
 
-SMALL = ModelSettings(n_rounds=2, max_leaves=4, min_rows_per_leaf=2, feature_fraction=1, n_folds=2)
+SMALL = ModelSettings(
+    "forest", n_rounds=2, max_leaves=4, min_rows_per_leaf=2, feature_fraction=1, n_folds=2
+)
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +75,66 @@ def test_patience_ends_the_search_for_the_best_round():
 def test_loading_without_a_model_fails_clearly(spark, tmp_path):
     with pytest.raises(ModelNotTrainedError, match="train one first"):
         ChannelModel.load(spark, str(tmp_path))
+
+
+def test_the_default_is_the_full_size():
+    sizes = (FULL_SIZE.learner, FULL_SIZE.n_rounds, FULL_SIZE.max_leaves, FULL_SIZE.learning_rate)
+    assert ModelSettings() == FULL_SIZE and sizes == ("boosted", 300, 31, 0.05)
+
+
+def test_a_grid_of_equal_forests_is_rejected(rows):
+    with pytest.raises(ValueError, match="the same"):
+        rows.search([2], [33, 63])
+
+
+def test_a_stop_while_adding_metrics_leaves_the_model_usable(spark, rows, tmp_path):
+    rows.fit().save(spark, str(tmp_path))
+    record_metrics(spark, str(tmp_path), {"accuracy": 0.5})
+    newest = next(f for f in tmp_path.glob("model.*.json") if "accuracy" in f.read_text())
+    (tmp_path / f".{newest.name}.crc").unlink()
+    newest.write_text('{"revision": 2, "cont')
+    assert read_manifest(spark, str(tmp_path))["metrics"] == {"n_train": 180}
+
+
+def test_the_rarest_of_200_segments_decides_its_label(spark, tmp_path):
+    features = spark.range(199 * 12 + 10).selectExpr(
+        "string(id) AS customer_id", "concat('segment ', id DIV 12) AS customer_segment"
+    )
+    channel = "IF(customer_segment = 'segment 199', 'YouTube', 'Email') AS label_channel"
+    labels = features.selectExpr("customer_id", channel, "false AS low_confidence")
+    with TrainingSet(features, labels, SMALL) as prepared:
+        prepared.fit().save(spark, str(tmp_path))
+    others = [("rare", "segment 199"), ("usual", "segment 7"), ("new", "segment x"), ("null", None)]
+    others = frame(spark, "customer_id string, customer_segment string", others)
+    predicted = by_key(ChannelModel.load(spark, str(tmp_path)).predict(others))
+    assert (predicted["rare"].rank_1, predicted["usual"].rank_1) == ("YouTube", "Email")
+    assert predicted["new"][1:] == predicted["null"][1:] and None not in predicted["new"]
+
+
+@pytest.fixture(scope="module")
+def noise(spark):
+    """Random labels, and a category that is different for every customer."""
+    features = spark.range(600).selectExpr(
+        "string(id) AS customer_id", "string(id) AS city", "hash(id, 1) AS x", "hash(id, 2) AS y"
+    )
+    channel = "IF(pmod(xxhash64(customer_id), 2) = 0, 'Email', 'Direct') AS label_channel"
+    labels = features.selectExpr("customer_id", channel, "false AS low_confidence")
+    settings = ModelSettings(
+        max_leaves=9, min_rows_per_leaf=2, learning_rate=0.5, patience=3, n_folds=3
+    )
+    with TrainingSet(features, labels, settings) as prepared:
+        yield prepared
+
+
+def test_boosting_stops_early_and_keeps_the_best_round(noise):
+    (boosted,) = noise.boost_until_best().stages
+    training, validation = zip(*boosted.losses)
+    assert len(boosted.losses) == len(boosted.trees) + 3 < 30
+    assert validation.index(min(validation)) + 1 == len(boosted.trees)
+    assert list(training) == sorted(training, reverse=True)
+    assert max(len(list(splits_of(tree))) + 1 for tree in boosted.trees) <= 9
+
+
+def test_a_category_never_leaks_its_own_label(noise):
+    assert "city" in noise.encoding.feature_names
+    assert all(score.accuracy < 0.62 for score in noise.cross_validate(SMALL))
