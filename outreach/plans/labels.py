@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate, literal, one_of
 from outreach.operators import label_reports
 from outreach.operators.histograms import grouped_histogram
+from outreach.operators.joins import is_small
 from outreach.operators.labels import (
+    DEFAULT_RULES,
+    LabelRules,
     choose_labels,
     contact_log,
     label_customers,
@@ -35,15 +39,21 @@ def read_contacts(tables: RawTables) -> DataFrame:
     return contact_log(tables.read(TOUCHPOINTS), tables.read(SESSIONS))
 
 
-def build_labels(tables: RawTables, windows: Windows) -> DataFrame:
-    return label_customers(read_contacts(tables), windows)
+def build_labels(
+    tables: RawTables, windows: Windows, rules: LabelRules = DEFAULT_RULES
+) -> DataFrame:
+    return label_customers(read_contacts(tables), windows, rules)
 
 
 def write_labels(
-    spark: SparkSession, data_dir: str, window: DateWindow, out_path: str
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow,
+    out_path: str,
+    rules: LabelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write one window's labels as CSV, sorted by customer, and log how many are doubtful."""
-    labels = build_labels(RawTables(spark, data_dir), window).orderBy("customer_id")
+    labels = build_labels(RawTables(spark, data_dir), window, rules).orderBy("customer_id")
     stored = write_csv(labels, out_path)
     counts = aggregate(stored, [], "count(*)", "count_if(low_confidence)").first()
     log.info("%s: %s labels, %s low-confidence", window, *counts)
@@ -51,24 +61,32 @@ def write_labels(
 
 
 def channel_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, splits: Sequence[Split] = SPLITS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    splits: Sequence[Split] = SPLITS,
+    rules: LabelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Label every active customer in each split's label window, as `labels_<split>` in CSV."""
     out_dir = out_dir or scratch_path(spark, "labels")
 
     def write(split: Split) -> DataFrame:
-        stored = write_labels(spark, data_dir, split.labels, f"{out_dir}/labels_{split.name}")
+        path = f"{out_dir}/labels_{split.name}"
+        stored = write_labels(spark, data_dir, split.labels, path, rules)
         return stored.selectExpr(f"{literal(split.name)} AS split_name", "*")
 
     return reduce(DataFrame.union, in_parallel(spark, (partial(write, split) for split in splits)))
 
 
 def channel_evidence(
-    spark: SparkSession, data_dir: str, window: DateWindow = TRAIN.labels
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = TRAIN.labels,
+    rules: LabelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The weighted touchpoint and session evidence behind the labels, per customer and channel."""
     contacts = read_contacts(RawTables(spark, data_dir)).where("channel IS NOT NULL")
-    return weigh_evidence(contacts, window).drop("n_contacts")
+    return weigh_evidence(contacts, window, rules).drop("n_contacts")
 
 
 def label_top_channels(
@@ -122,7 +140,11 @@ def label_transitions(
 
 
 def monthly_label_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rebuild: Sequence[str] = (),
+    rules: LabelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep a label history, divided by `label_month`, for every calendar month in the logs.
 
@@ -138,7 +160,7 @@ def monthly_label_backfill(
 
     if due:
         span = DateWindow(DateWindow.parse(due[0]).first_day, DateWindow.parse(due[-1]).last_day)
-        labels = label_months(contacts.where(span.holds("event_time")))
+        labels = label_months(contacts.where(span.holds("event_time")), rules)
         labels = materialize(labels.where(one_of("label_month", due)), "labels", ["label_month"])
 
         def store(month: str) -> None:
@@ -158,6 +180,7 @@ def late_label_merge(
     data_dir: str,
     out_dir: str | None = None,
     window: DateWindow = TRAIN.labels,
+    rules: LabelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store a window's labels as known when it closed, then correct them with late arrivals.
 
@@ -168,12 +191,19 @@ def late_label_merge(
     contacts = read_contacts(RawTables(spark, data_dir)).where(window.holds("event_time"))
     is_late = f"received_at > {literal(window.end)}"
     if table.version() is None:
-        on_time = label_customers(contacts.where(f"({is_late}) IS NOT TRUE"), window)
+        on_time = label_customers(contacts.where(f"({is_late}) IS NOT TRUE"), window, rules)
         table.upsert(label_reports.as_first_stored(on_time), version=0)
 
-    touched = contacts.where(is_late).select("customer_id").distinct()
-    evidence = weigh_evidence(contacts, window).join(touched, "customer_id")
-    corrected = label_reports.corrections(table.read(), choose_labels(evidence))
+    touched = materialize(contacts.where(is_late).select("customer_id").distinct(), "touched")
+    if is_small(touched):
+        theirs = contacts.join(F.broadcast(touched), "customer_id", "left_semi")
+        evidence = weigh_evidence(theirs, window, rules)
+    else:
+        # Joining first would shuffle every event, and all of a shared account's to one task.
+        evidence = weigh_evidence(contacts, window, rules).join(touched, "customer_id")
+    corrected = label_reports.corrections(
+        table.read_groups(touched), choose_labels(evidence, rules)
+    )
     table.upsert(corrected, table.version() + 1)
     return table.read()
 

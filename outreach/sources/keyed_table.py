@@ -2,83 +2,81 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from outreach.sources.storage import finished_folders, write_table
+from outreach.sources.buckets import in_buckets, rows_for
+from outreach.sources.storage import OwnFolders, read_record, write_record, write_table
 
-_FOLDER = re.compile(r"(?P<version>\d{12})-(changes|snapshot)")
+# A folder is merged with all newer ones once they are this many and together as large as it.
+_NEWER_FOLDERS = 3
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`, kept as a snapshot and the change sets that followed it.
+    """A table with one row per `key`, kept as folders of changes in which the newest row counts.
 
-    Each upsert writes one new folder and counts only once that write has finished, so a stopped
-    upsert leaves the table as it was. Earlier folders are never touched: those before the latest
-    snapshot are no longer read and may be expired. There must be only one writer at a time.
+    An upsert writes one folder, and counts once a small record lists it, so a stopped upsert leaves
+    the table as it was. Folders are merged only with others of a similar size. A small upsert thus
+    never rewrites a large table, and the folders in use grow with the logarithm of its size.
+    Merged folders are removed at the next upsert if this object wrote them. There must be only one
+    writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    max_change_sets: int = 16
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._written = OwnFolders(spark)
 
     def version(self) -> int | None:
         """The version of the last finished upsert, if any."""
-        folders = self._live_folders()
-        return int(_FOLDER.match(folders[-1])["version"]) if folders else None
+        return self._state().get("version")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        return self._current(self._scan(folders), folders)
+        state = self._state()
+        rows = self._scan(state)
+        return self._latest(rows) if len(state["folders"]) > 1 else rows.drop(
+            "key_bucket", "row_version"
+        )
 
-    def read_last_touched(self, group: Sequence[str]) -> DataFrame:
-        """The current rows of every `group`, a part of the key, that the last upsert touched."""
-        folders = self._live_folders()
-        last = self._scan(folders[-1:]).where(f"row_version = {self.version()}").alias("last")
-        same = F.expr(" AND ".join(f"stored.{name} <=> last.{name}" for name in group))
-        touched = self._scan(folders).alias("stored").join(last, same, "left_semi")
-        return self._current(touched, folders)
+    def read_groups(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that share their first key column with a row of `wanted`."""
+        return self._latest(rows_for(self._scan(self._state()), wanted, self.key[0]))
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Update or insert `rows`. Returns False, changing nothing, if `version` is not new."""
-        current = self.version()
-        if current is not None and version <= current:
+        state = self._state()
+        if state and version <= state["version"]:
             return False
-        self._write(rows, version, "snapshot" if current is None else "changes")
-        if len(self._live_folders()) > 1 + self.max_change_sets:
-            folders = self._live_folders()
-            write_table(self._latest(self._scan(folders)), self._folder(version, "snapshot"))
+        folders = state.get("folders", [])
+        self._written.remove(keep=[f"{self.path}/{name}" for name, _ in folders])
+        folders = [*folders, self._write(rows, version)]
+        state = {"version": version, "schema": rows.schema.toNullable().toDDL(), "folders": folders}
+        sizes = [max(size, 1) for _, size in folders]
+        for first, size in enumerate(sizes[:-_NEWER_FOLDERS]):
+            if sum(sizes[first + 1 :]) >= size:
+                merged = self._latest(self._scan({**state, "folders": folders[first:]}))
+                folders[first:] = [self._write(merged, version)]
+                break
+        write_record(self.spark, f"{self.path}/_state", state)
         return True
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows.selectExpr("*", f"{version}L AS row_version"), self._folder(version, kind))
+    def _state(self) -> dict:
+        return read_record(self.spark, f"{self.path}/_state") or {}
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}-{kind}"
+    def _write(self, rows: DataFrame, version: int) -> tuple[str, int]:
+        """Store rows in a new folder; give its name and their number."""
+        folder = self._written.make(self.path, f"version{version}")
+        versioned = in_buckets(rows.selectExpr("*", f"{version}L AS row_version"), self.key[0])
+        return folder.rpartition("/")[2], write_table(versioned, folder).count()
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, state: dict) -> DataFrame:
+        if not state:
             raise FileNotFoundError(f"Nothing has been stored at {self.path} yet")
-        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in folders))
+        reader = self.spark.read.schema(f"{state['schema']}, row_version bigint, key_bucket int")
+        return reader.parquet(*(f"{self.path}/{name}" for name, _ in state["folders"]))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY row_version DESC"
         aged = rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS row_age")
-        return aged.where("row_age = 1").drop("row_age")
-
-    def _current(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        return (self._latest(rows) if len(folders) > 1 else rows).drop("row_version")
-
-    def _live_folders(self) -> list[str]:
-        """The latest snapshot and the change sets after it, oldest first."""
-        live: list[str] = []
-        for name in filter(_FOLDER.fullmatch, finished_folders(self.spark, self.path)):
-            live = [name] if name.endswith("snapshot") else [*live, name]
-        return live
+        return aged.where("row_age = 1").drop("row_age", "row_version", "key_bucket")

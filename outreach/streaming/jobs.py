@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ from outreach.operators.log_profile import daily_activity
 from outreach.periods import HOLDOUT, TRAIN, DateWindow
 from outreach.plans.workspace import Workspace
 from outreach.session import in_parallel
+from outreach.sources.buckets import in_buckets, rows_for
 from outreach.sources.keyed_table import KeyedTable
 from outreach.sources.schemas import CUSTOMERS, SESSIONS, TOUCHPOINTS
-from outreach.sources.storage import is_finished, materialize, scratch_path, write_table
+from outreach.sources.storage import is_finished, read_json, scratch_path, write_json, write_table
 from outreach.sources.tables import RawTables
-from outreach.streaming.runner import CATCH_UP, Pace, append_unseen, run, upsert_batch
+from outreach.streaming.runner import CATCH_UP, Pace, append_unseen, keep_current, no_rows, run
 from outreach.vocabulary import CHANNELS
 
 
@@ -44,6 +45,8 @@ def stream_session_ingest(
         append_unseen(unusable, f"{out_dir}/quarantine", "session_id", "reason")
 
     run(dated.writeStream.foreachBatch(land), out_dir, pace)
+    if not is_finished(spark, f"{out_dir}/sessions"):
+        land(no_rows(dated), -1)
     return spark.read.schema(dated.schema).parquet(f"{out_dir}/sessions")
 
 
@@ -54,7 +57,7 @@ def stream_daily_channel_activity(
     out_dir = out_dir or scratch_path(spark, "daily_activity")
     totals = daily_activity(RawTables(spark, data_dir).stream(TOUCHPOINTS, pace.files_per_batch))
     table = KeyedTable(spark, f"{out_dir}/activity", ["event_date", "channel"])
-    return _keep_current(totals, table, out_dir, pace)
+    return keep_current(totals, table, out_dir, pace)
 
 
 def stream_customer_signals(
@@ -74,7 +77,7 @@ def stream_customer_signals(
         "max(event_time) FILTER (WHERE is_session) AS last_session",
     )
     table = KeyedTable(spark, f"{out_dir}/signals", ["customer_id", "channel"])
-    return _keep_current(signals, table, out_dir, pace)
+    return keep_current(signals, table, out_dir, pace)
 
 
 def stream_channel_labels(
@@ -83,19 +86,19 @@ def stream_channel_labels(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     window: DateWindow = HOLDOUT.labels,
+    rules: labels.LabelRules = labels.DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the labels of a running window current. Only customers with new events are revisited."""
     out_dir = out_dir or scratch_path(spark, "running_labels")
     evidence = KeyedTable(spark, f"{out_dir}/evidence", ["customer_id", "channel"])
     table = KeyedTable(spark, f"{out_dir}/labels", ["customer_id"])
 
-    def relabel(changes: DataFrame, batch_id: int) -> None:
-        upsert_batch(evidence, changes, batch_id)
-        table.upsert(labels.choose_labels(evidence.read_last_touched(["customer_id"])), batch_id)
+    def relabel(changes: DataFrame, batch_id: int) -> DataFrame:
+        evidence.upsert(changes, batch_id)
+        return labels.choose_labels(evidence.read_groups(changes), rules)
 
-    weighed = labels.weigh_evidence(_contact_feed(spark, data_dir, pace), window)
-    run(weighed.writeStream.outputMode("update").foreachBatch(relabel), out_dir, pace)
-    return table.read()
+    weighed = labels.weigh_evidence(_contact_feed(spark, data_dir, pace), window, rules)
+    return keep_current(weighed, table, out_dir, pace, relabel)
 
 
 def stream_rule_recommendations(
@@ -113,24 +116,28 @@ def stream_rule_recommendations(
     """
     out_dir = out_dir or scratch_path(spark, "live_recommendations")
     tables, names = RawTables(spark, data_dir), rule.SIGNAL_FEATURES
-    if not is_finished(spark, f"{out_dir}/maxima"):
-        history = features.build_features(tables.read, scale_window, names)
-        write_table(rule.signal_maxima(history), f"{out_dir}/maxima")
-    maxima = spark.read.parquet(f"{out_dir}/maxima")
+
+    def training_maxima() -> DataFrame:
+        return rule.signal_maxima(features.build_features(tables.read, scale_window, names))
+
+    def customer_ids() -> DataFrame:
+        return in_buckets(tables.read(CUSTOMERS).select("customer_id"), "customer_id")
+
+    maxima = _stored_once(spark, f"{out_dir}/maxima", training_maxima)
+    customers = _stored_once(spark, f"{out_dir}/customers", customer_ids)
     table = KeyedTable(spark, f"{out_dir}/recommendations", ["customer_id"])
 
-    def rescore(totals: DataFrame, batch_id: int) -> None:
+    def rescore(totals: DataFrame, batch_id: int) -> DataFrame:
         active = totals.where("n_in_window > 0")
-        known = active.join(tables.read(CUSTOMERS), "customer_id", "left_semi")
+        known = active.join(rows_for(customers, active, "customer_id"), "customer_id", "left_semi")
         signals = features.apply_formulas(known, window, names)
-        ranked = rule.recommend(signals, maxima=maxima).selectExpr(
+        return rule.recommend(signals, maxima=maxima).selectExpr(
             "customer_id",
             *rule.RANK_COLUMNS[:3],
             f"{rule.score_of('rank_1')} AS top_score",
             "confidence",
             "margin",
         )
-        upsert_batch(table, ranked, batch_id)
 
     touched, visited = (
         features.window_events(tables.stream(log, pace.files_per_batch), log, window)
@@ -143,8 +150,7 @@ def stream_rule_recommendations(
         *features.total_expressions(TOUCHPOINTS, names),
         *features.total_expressions(SESSIONS, names),
     )
-    run(running_totals.writeStream.outputMode("update").foreachBatch(rescore), out_dir, pace)
-    return table.read()
+    return keep_current(running_totals, table, out_dir, pace, rescore)
 
 
 def stream_model_scoring(
@@ -157,8 +163,8 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Append the saved model's prediction for each customer record as it arrives.
 
-    The event logs are summarized once, before streaming. Without a `model_dir`, a model is trained
-    into `out_dir` on the first start and loaded from there on later ones.
+    The first start summarizes the event logs into one table in `out_dir`, from which each batch
+    fetches its own customers. Without a `model_dir`, that start also trains a model there.
     """
     out_dir = out_dir or scratch_path(spark, "live_predictions")
     tables = RawTables(spark, data_dir)
@@ -167,18 +173,24 @@ def stream_model_scoring(
         folder = model_dir or Workspace(spark, data_dir, f"{out_dir}/training").trained_model()
         return ChannelModel.load(spark, folder)
 
-    def store_activity() -> features.Activity:
-        planned = features.summarize_activity(tables.read, window)
-        writes = (partial(materialize, totals, "totals") for totals in planned.totals)
-        return replace(planned, totals=in_parallel(spark, writes))
+    def summarize() -> DataFrame:
+        activity = features.summarize_activity(tables.read, window).merged()
+        write_json(spark, f"{out_dir}/activity.json", {"usual_minutes": activity.usual_minutes})
+        return in_buckets(*activity.totals, "customer_id")
+
+    store_totals = partial(_stored_once, spark, f"{out_dir}/activity", summarize)
+    model, totals = in_parallel(spark, [load_model, store_totals])
+    constants = read_json(spark, f"{out_dir}/activity.json")
+
+    def score(arrivals: DataFrame, batch_id: int) -> DataFrame:
+        theirs = features.Activity(
+            window, None, [rows_for(totals, arrivals, "customer_id")], **constants
+        )
+        predictions = model.predict(theirs.features_for(arrivals))
+        return predictions.select("customer_id", *rule.RANK_COLUMNS[:3], "confidence", "margin")
 
-    model, activity = in_parallel(spark, [load_model, store_activity])
-    arrivals = activity.features_for(tables.stream(CUSTOMERS, pace.files_per_batch))
-    columns = ["customer_id", *rule.RANK_COLUMNS[:3], "confidence", "margin"]
-    predictions = model.predict(arrivals).select(*columns)
-    path = f"{out_dir}/predictions"
-    run(predictions.writeStream.format("parquet").option("path", path), out_dir, pace)
-    return spark.read.schema(predictions.schema).parquet(path)
+    table = KeyedTable(spark, f"{out_dir}/predictions", ["customer_id"])
+    return keep_current(tables.stream(CUSTOMERS, pace.files_per_batch), table, out_dir, pace, score)
 
 
 def _contact_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -187,8 +199,6 @@ def _contact_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return labels.contact_log(*feeds)
 
 
-def _keep_current(totals: DataFrame, table: KeyedTable, out_dir: str, pace: Pace) -> DataFrame:
-    """Mirror a streaming aggregation in `table`, writing only the rows that each batch changes."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(partial(upsert_batch, table))
-    run(writer, out_dir, pace)
-    return table.read()
+def _stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table that a stream's first start builds, and later starts read back."""
+    return spark.read.parquet(path) if is_finished(spark, path) else write_table(build(), path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,35 @@ def run(writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
         query.stop()
 
 
-def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
-    """Store the rows that a stateful stream changed in one batch."""
-    if not table.upsert(changes, batch_id):
-        # A replayed batch is stored already, but must still run for the stream's state to advance.
-        changes.write.format("noop").mode("append").save()
+def keep_current(
+    feed: DataFrame,
+    table: KeyedTable,
+    out_dir: str,
+    pace: Pace,
+    derive: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+) -> DataFrame:
+    """Upsert into `table` what `derive` makes of the rows that each batch adds or changes.
+
+    Returns the table, which is empty if nothing has arrived yet.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch, which is stored already, must run in full for the state to advance.
+        batch.persist().count()
+        try:
+            table.upsert(derive(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    run(feed.writeStream.outputMode("update").foreachBatch(store), out_dir, pace)
+    if table.version() is None:
+        store(no_rows(feed), -1)
+    return table.read()
+
+
+def no_rows(feed: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a stream."""
+    return feed.sparkSession.createDataFrame([], feed.schema).limit(0)
 
 
 def append_unseen(rows: DataFrame, path: str, key: str, part: str) -> None:

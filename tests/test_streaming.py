@@ -10,6 +10,12 @@ from outreach.sources.schemas import SESSIONS, TOUCHPOINTS
 from outreach.streaming import Pace, jobs, jobs_sql
 from tests.support import assert_matches_sql, data_dir, run_sql
 
+RUNNING_TOTALS = [
+    "stream_daily_channel_activity",
+    "stream_customer_signals",
+    "stream_channel_labels",
+]
+
 
 def land(feed, piece):
     for log in (SESSIONS, TOUCHPOINTS):
@@ -32,17 +38,33 @@ def run_across_a_crash(spark, job, tmp_path):
     return job(spark, str(feed), str(out), Pace(files_per_batch=1))
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_daily_channel_activity", "stream_customer_signals", "stream_channel_labels"]
-)
+@pytest.mark.parametrize("name", RUNNING_TOTALS)
 def test_running_totals_survive_a_replay(spark, tmp_path, name):
     stored = run_across_a_crash(spark, getattr(jobs, name), tmp_path)
     assert_matches_sql(stored, getattr(jobs_sql, name.upper()), data_dir("sf0.001"))
 
 
+def test_recommendations_survive_a_replay_on_the_scale_stored_before(spark, tmp_path):
+    jobs.stream_rule_recommendations(spark, data_dir("sf0.001"), f"{tmp_path}/whole")
+    shutil.copytree(tmp_path / "whole" / "maxima", tmp_path / "out" / "maxima")
+    stored = run_across_a_crash(spark, jobs.stream_rule_recommendations, tmp_path)
+    assert_matches_sql(stored, jobs_sql.STREAM_RULE_RECOMMENDATIONS, data_dir("sf0.001"))
+
+
 def test_every_session_lands_exactly_once(spark, tmp_path):
     stored = run_across_a_crash(spark, jobs.stream_session_ingest, tmp_path)
     assert_matches_sql(stored, jobs_sql.STREAM_SESSION_INGEST, data_dir("sf0.001"))
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").count()
     distinct = run_sql("SELECT DISTINCT session_id FROM web_sessions", data_dir("sf0.001"))
     assert quarantined > 0 and stored.count() + quarantined == len(distinct)
+
+
+@pytest.mark.parametrize(
+    "name", [*RUNNING_TOTALS, "stream_rule_recommendations", "stream_session_ingest"]
+)
+def test_an_empty_feed_gives_an_empty_table(spark, tmp_path, name):
+    for log in (SESSIONS, TOUCHPOINTS):
+        (tmp_path / f"{log.name}.parquet").mkdir()
+    shutil.copyfile(f"{data_dir('sf0.001')}/customers.parquet", tmp_path / "customers.parquet")
+    nothing = f"FROM ({getattr(jobs_sql, name.upper())}) LIMIT 0"
+    assert_matches_sql(getattr(jobs, name)(spark, str(tmp_path)), nothing, data_dir("sf0.001"))
