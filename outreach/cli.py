@@ -13,7 +13,8 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.model import ModelSettings
+from outreach.model import QUICK_FOREST, ModelSettings
+from outreach.operators.labels import LabelRules
 from outreach.operators.rule import RuleWeights
 from outreach.periods import DateWindow, Split
 from outreach.plans import (
@@ -26,6 +27,8 @@ from outreach.plans import (
     profiling,
     revenue,
     rule,
+    sensitivity,
+    stored,
     targeting,
 )
 from outreach.session import build_session
@@ -42,7 +45,12 @@ _READERS: dict[type, Callable[[str], object]] = {
     DateWindow: DateWindow.parse,
     Split: Split.parse,
     Table: lambda name: {table.name: table for table in EXPORTED_TABLES}[name],
-    ModelSettings: lambda text: ModelSettings(**json.loads(text)),
+    bool: json.loads,
+    ModelSettings: lambda text: QUICK_FOREST if text == "quick" else ModelSettings(
+        **json.loads(text)
+    ),
+    LabelRules: lambda text: LabelRules(**json.loads(text)),
+    sensitivity.Scenario: lambda text: _scenario(**json.loads(text)),
     RuleWeights: lambda text: RuleWeights(**json.loads(text)),
     Pace: lambda text: Pace(**json.loads(text)),
 }
@@ -52,7 +60,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules whose first argument is the session."""
     return {
         name: function
-        for module in (*_BATCH, experiments, streams)
+        for module in (*_BATCH, stored, sensitivity, experiments, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -97,3 +105,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, default=parameter.default, **reading)
+
+
+def _scenario(rules: dict | None = None, **others) -> sensitivity.Scenario:
+    return sensitivity.Scenario(rules=LabelRules(**rules or {}), **others)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from outreach.periods import customer_key
 from outreach.sources.storage import materialize
 from outreach.vocabulary import CHANNELS
 
+ALL_CLASSES = "all"
+
 _N_CHANNELS = len(CHANNELS)
 _CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
@@ -37,12 +40,12 @@ def judge(predictions: DataFrame, labels: DataFrame, confident_only: bool = True
 
 def accuracy(judged: DataFrame, by: Sequence[str] = (), top_k: int = 3) -> DataFrame:
     """How many customers were evaluated, and how often the label was first or in the first k."""
-    return aggregate(judged, by, *_accuracy_figures(top_k))
+    return aggregate(judged, by, *_accuracy_figures(judged, top_k))
 
 
 def summarize(judged: DataFrame, by: Sequence[str] = (), top_k: int = 3) -> DataFrame:
     """Accuracy, lift over guessing, and F1 averaged over all channels."""
-    return _class_scores(judged, by, *_accuracy_figures(top_k)).selectExpr(
+    return _class_scores(judged, by, *_accuracy_figures(judged, top_k)).selectExpr(
         *by,
         "n_evaluated",
         "accuracy",
@@ -59,11 +62,46 @@ def evaluate(
 ) -> DataFrame:
     """Compute the one-row summary now, and fail if there was nobody to evaluate."""
     judged = judge(predictions, labels, confident_only)
-    summary = materialize(summarize(judged, top_k=top_k), "summary")
-    if summary.first().n_evaluated == 0:
-        kind = "confident label" if confident_only else "label"
-        raise ValueError(f"No customer has both a prediction and a {kind}")
-    return summary
+    return _stored_if_any(summarize(judged, top_k=top_k), confident_only)
+
+
+def class_report(
+    predictions: DataFrame,
+    labels: DataFrame,
+    top_k: int = 3,
+    confident_only: bool = True,
+    order: Sequence[str] = CHANNELS,
+) -> DataFrame:
+    """Per true channel and over all: hit rates, F1, and the first ranks counted in `order`.
+
+    Computed now, in one aggregation. Fails if there was nobody to evaluate.
+    """
+    judged = judge(predictions, labels, confident_only)
+
+    def hit_rate(own: str, places: int) -> str:
+        return f"try_divide(count_if({own} AND label_place <= {places}), count_if({own}))"
+
+    def cover(name: str) -> str:
+        own = "true" if name == ALL_CLASSES else f"label_channel = {literal(name)}"
+        return struct_of(
+            class_name=literal(name),
+            support=f"count_if({own})",
+            accuracy=hit_rate(own, 1),
+            top_k_accuracy=hit_rate(own, top_k),
+            predicted_counts=array_of(f"count_if({own} AND rank_1 = {literal(c)})" for c in order),
+        )
+
+    covers = f"{array_of(map(cover, [*CHANNELS, ALL_CLASSES]))} AS covers"
+    summary = _class_scores(judged, [], covers, *_accuracy_figures(judged, top_k))
+    f1_scores = f"array_append(classes.f1_score, {_macro('f1_score')})"
+    return (
+        _stored_if_any(summary, confident_only)
+        .selectExpr("classes", "posexplode(covers) AS (position, cover)")
+        .selectExpr("cover.*", f"{f1_scores}[position] AS f1_score")
+        .select(
+            "class_name", "support", "accuracy", "top_k_accuracy", "f1_score", "predicted_counts"
+        )
+    )
 
 
 def classification_report(judged: DataFrame) -> DataFrame:
@@ -92,7 +130,6 @@ def confusion_matrix(judged: DataFrame) -> DataFrame:
 
 def topk_accuracy(judged: DataFrame) -> DataFrame:
     """Hits within the first k ranks for every k, over all labels and over the confident ones."""
-    depth = sum(name in judged.columns for name in RANK_COLUMNS)
     label_sets = {"all": "true", "high_confidence": "NOT low_confidence"}
     cells = array_of(
         struct_of(
@@ -102,7 +139,7 @@ def topk_accuracy(judged: DataFrame) -> DataFrame:
             n_hits=f"count_if({member} AND label_place <= {k})",
         )
         for name, member in label_sets.items()
-        for k in range(1, depth + 1)
+        for k in range(1, _depth(judged) + 1)
     )
     return (
         aggregate(judged, [], f"{cells} AS cells")
@@ -118,7 +155,7 @@ def accuracy_by_group(judged: DataFrame, attributes: Sequence[str]) -> DataFrame
         struct_of(attribute_name=literal(name), attribute_value=f"coalesce({name}, '(missing)')")
         for name in attributes
     )
-    return accuracy(judged.selectExpr("label_place", groups), ["attribute_name", "attribute_value"])
+    return accuracy(judged.selectExpr("*", groups), ["attribute_name", "attribute_value"])
 
 
 def calibration_curve(judged: DataFrame, bins: int = 10) -> DataFrame:
@@ -213,7 +250,21 @@ def channel_winners(
     )
 
 
-def _accuracy_figures(top_k: int) -> list[str]:
+def _stored_if_any(summary: DataFrame, confident_only: bool) -> DataFrame:
+    summary = materialize(summary, "summary")
+    if summary.first().n_evaluated == 0:
+        kind = "confident label" if confident_only else "label"
+        raise ValueError(f"No customer has both a prediction and a {kind}")
+    return summary
+
+
+def _depth(judged: DataFrame) -> int:
+    return len(list(takewhile(judged.columns.__contains__, RANK_COLUMNS)))
+
+
+def _accuracy_figures(judged: DataFrame, top_k: int) -> list[str]:
+    if not 1 <= top_k <= _depth(judged):
+        raise ValueError(f"top_k must be from 1 to the {_depth(judged)} ranks present, got {top_k}")
     return [
         "count(*) AS n_evaluated",
         "try_divide(count_if(label_place = 1), count(*)) AS accuracy",

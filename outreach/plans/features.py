@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.operators import feature_checks
-from outreach.operators.feature_catalog import feature_names
+from outreach.operators.feature_catalog import MOMENTUM_DAYS, feature_names
 from outreach.operators.features import build_features
 from outreach.periods import SPLITS, TRAIN, DateWindow, Split, Windows, feature_windows
 from outreach.sources.artifacts import read_artifact
@@ -18,10 +18,14 @@ from outreach.sources.tables import RawTables
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, splits: Sequence[Split] = SPLITS
+    spark: SparkSession,
+    data_dir: str,
+    splits: Sequence[Split] = SPLITS,
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
     """All 140 features of every customer, for the feature window of each split."""
-    return build_features(RawTables(spark, data_dir).read, feature_windows(*splits))
+    read = RawTables(spark, data_dir).read
+    return build_features(read, feature_windows(*splits), momentum_days=momentum_days)
 
 
 def feature_export(
@@ -29,11 +33,13 @@ def feature_export(
     data_dir: str,
     out_dir: str | None = None,
     window: DateWindow = TRAIN.features,
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
     """Write one window's checked features, less constant columns, and their catalogue as CSV."""
     out_dir = out_dir or scratch_path(spark, "export")
     tables = RawTables(spark, data_dir)
-    features = materialize(build_features(tables.read, window), "features")
+    features = build_features(tables.read, window, momentum_days=momentum_days)
+    features = materialize(features, "features")
     run_checks(tables, features, window)
     write_csv(feature_checks.describe_features(features), f"{out_dir}/feature_metadata")
     return write_csv(feature_checks.drop_constant_columns(features), f"{out_dir}/features")
@@ -54,10 +60,14 @@ def touchpoint_features(
 
 
 def momentum_features(
-    spark: SparkSession, data_dir: str, window: DateWindow = TRAIN.features
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = TRAIN.features,
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
-    """The share of each channel's touchpoints that falls in the window's last month."""
-    return _group(spark, data_dir, window, "momentum")
+    """The share of each channel's touchpoints that falls in the window's last days."""
+    read = RawTables(spark, data_dir).read
+    return build_features(read, window, feature_names("momentum"), momentum_days)
 
 
 def session_features(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.sql import literal
 from outreach.operators import evaluation, rule, rule_tuning
+from outreach.operators.feature_catalog import MOMENTUM_DAYS
 from outreach.operators.features import build_features
 from outreach.operators.joins import fill_grid
 from outreach.operators.rule import DEFAULT_WEIGHTS, SIGNAL_FEATURES, RuleWeights
@@ -31,15 +32,24 @@ from outreach.vocabulary import CATEGORICAL_FEATURES
 BACKTEST_HISTORY = DateWindow(TRAIN.features.first_day, HOLDOUT.labels.last_day)
 
 
-def build_signals(tables: RawTables, windows: Windows, keep: Sequence[str] = ()) -> DataFrame:
+def build_signals(
+    tables: RawTables,
+    windows: Windows,
+    keep: Sequence[str] = (),
+    momentum_days: int = MOMENTUM_DAYS,
+) -> DataFrame:
     """Store just the features that the rule reads, and the profile features in `keep`."""
-    return materialize(build_features(tables.read, windows, [*SIGNAL_FEATURES, *keep]), "signals")
+    names = [*SIGNAL_FEATURES, *keep]
+    return materialize(build_features(tables.read, windows, names, momentum_days), "signals")
 
 
 def build_recommendations(
-    tables: RawTables, windows: Windows, keep: Sequence[str] = ()
+    tables: RawTables,
+    windows: Windows,
+    keep: Sequence[str] = (),
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
-    return rule.recommend(build_signals(tables, windows, keep), keep=keep)
+    return rule.recommend(build_signals(tables, windows, keep, momentum_days), keep=keep)
 
 
 def write_rule_metrics(predictions: DataFrame, labels: DataFrame, out_path: str) -> DataFrame:
@@ -56,6 +66,7 @@ def rule_recommendations(
     window: DateWindow = HOLDOUT.features,
     features_path: str | None = None,
     weights: RuleWeights = DEFAULT_WEIGHTS,
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
     """Rank all channels for every customer by a weighted score, and write the result as CSV.
 
@@ -64,7 +75,7 @@ def rule_recommendations(
     if features_path:
         features = read_artifact(spark, features_path)
     else:
-        features = build_signals(RawTables(spark, data_dir), window)
+        features = build_signals(RawTables(spark, data_dir), window, momentum_days=momentum_days)
     recommendations = rule.recommend(features, weights)
     return write_csv(recommendations, out_path or scratch_path(spark, "rule_predictions"))
 

@@ -1,13 +1,22 @@
 """One full run, and the reports that read its stored stages."""
 
+import json
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from outreach.model import ModelSettings
-from outreach.plans import dashboard, model
+from outreach.model import QUICK_FOREST, ChannelModel, ModelSettings
+from outreach.operators.feature_checks import FeatureCheckError
+from outreach.operators.features import build_features
+from outreach.plans import dashboard, model, stored
 from outreach.plans.rule_sql import RULE_RECOMMENDATIONS
 from outreach.plans.workspace import Workspace
+from outreach.sources.csv_files import write_csv
+from outreach.sources.schemas import EVENT_LOGS, SESSIONS
+from outreach.streaming import Pace
 from outreach.streaming.jobs import stream_model_scoring
 from tests.support import assert_matches_sql, by_key, data_dir, run_sql
 
@@ -21,7 +30,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def sizes(spark, folder):
-    return by_key(dashboard.end_to_end_run(spark, data_dir("sf0.01"), str(folder)), "artifact")
+    report = dashboard.end_to_end_run(spark, data_dir("sf0.01"), str(folder), settings=QUICK_FOREST)
+    return by_key(report, "artifact")
 
 
 @pytest.fixture
@@ -65,6 +75,7 @@ def test_the_model_beats_guessing_and_all_reports_agree(run):
     assert sum(cell.n for cell in cells if cell[0] == cell[1]) / report.n_evaluated == accuracy
     channels = dashboard.per_channel_winner(*run).collect()
     assert sum(row.support * row.model_recall for row in channels) / report.n_evaluated == accuracy
+    assert all(row.winner == ("ML" if row.model_f1 > row.rule_recall else "RB") for row in channels)
     classes = by_key(model.model_classification_report(*run), "class_name")
     assert classes["macro avg"].f1_score == pytest.approx(report.macro_f1, abs=1e-4)
 
@@ -79,12 +90,31 @@ def test_served_tables_agree_with_the_predictions(run):
     assert shares == Counter(row.rank_1 for row in predictions.values())
     for row in dashboard.budget_strategies(*run).collect():
         assert row.model_share == shares[row.channel] / N_CUSTOMERS
+        assert row.shift_points == pytest.approx(100 * (row.model_share - 1 / 7))
+        assert row.direction == ("up" if 7 * shares[row.channel] > N_CUSTOMERS else "down")
     (card,) = dashboard.customer_explorer(*run, customer_ids=["cust_00000042"]).collect()
     assert card[-4:] == predictions["cust_00000042"][1:5]
 
 
-def test_streamed_customers_get_their_batch_predictions(run, tmp_path):
-    streamed = stream_model_scoring(*run[:2], str(tmp_path), model_dir=f"{run[2]}/model")
+def test_streamed_customers_get_their_batch_predictions_across_a_crash(run, tmp_path):
+    for log in EVENT_LOGS:
+        (tmp_path / f"{log.name}.parquet").symlink_to(f"{run[1]}/{log.name}.parquet")
+    customers, feed = pq.read_table(f"{run[1]}/customers.parquet"), tmp_path / "customers.parquet"
+    feed.mkdir()
+
+    def catch_up():
+        paced = Pace(files_per_batch=1)
+        return stream_model_scoring(
+            run[0], str(tmp_path), f"{tmp_path}/out", paced, model_dir=f"{run[2]}/model"
+        )
+
+    assert catch_up().count() == 0
+    pq.write_table(customers[:1], feed / "0.parquet")
+    assert catch_up().count() == 1
+    for record in (tmp_path / "out" / "checkpoint" / "commits").iterdir():
+        record.unlink()
+    pq.write_table(customers[1:], feed / "1.parquet")
+    streamed = catch_up()
     batch = model.model_predictions(*run).select(*streamed.columns)
     assert by_key(streamed) == by_key(batch)
 
@@ -92,6 +122,9 @@ def test_streamed_customers_get_their_batch_predictions(run, tmp_path):
 def test_importance_is_ranked_and_fully_attributed(run):
     gains = [row.gain for row in sorted(model.model_feature_importance(*run).collect())]
     assert len(gains) == 30 and gains == sorted(gains, reverse=True) and gains[-1] > 0
+    families = {"sess": "Session", "tp": "Touchpoint", "recency": "Recency", "trend": "Trend"}
+    for row in model.model_feature_importance(*run, n=200).collect():
+        assert row.family == families.get(row.feature_name.split("_")[0], "Profile")
     groups = model.importance_by_channel(*run).collect()
     assert len(groups) == 8 and sum(len(group.feature_names) for group in groups) == 20
     assert sum(group.total_gain for group in groups) == pytest.approx(sum(gains[:20]))
@@ -117,3 +150,136 @@ def test_campaigns_stay_within_budget_and_audience(run):
         assert audience in ("All", customers[seat.customer_id]["customer_segment"])
         assert seat.channel == campaign["channel"]
     assert sum(seat.expected_engagement for seat in seats) / len(seats) > 1.3 / 7
+
+
+def test_a_failed_check_stops_the_run_before_training(run, folder, tmp_path):
+    for stage in ("features_holdout", "labels_train", "labels_holdout"):
+        shutil.copytree(folder / stage, tmp_path / stage)
+    run[0].read.parquet(f"{folder}/features_train").limit(9).write.parquet(
+        f"{tmp_path}/features_train"
+    )
+    with pytest.raises(FeatureCheckError, match="row_count"):
+        dashboard.end_to_end_run(*run[:2], str(tmp_path), settings=QUICK_FOREST)
+    assert not (tmp_path / "model").exists()
+
+
+def test_stored_metrics_hold_the_reported_rates_and_may_lack_macro_f1(run, folder, tmp_path):
+    report, kpis = model.model_training(*run).first(), dashboard.overview_kpis(*run).first()
+    rates = {name: report[name] for name in ("accuracy", "top3_accuracy", "macro_f1")}
+    (of_model,) = Workspace(*run).model_metrics().collect()
+    (of_rule,) = Workspace(*run).rule_metrics().collect()
+    assert of_model.asDict() == {**rates, "cv_accuracy": report.cv_accuracy_mean}
+    assert list(of_rule.asDict()) == [
+        "accuracy", "top3_accuracy"
+    ] and of_rule[0] == kpis.rule_accuracy
+
+    shutil.copytree(folder, tmp_path / "run", ignore=shutil.ignore_patterns("*model_metrics.json*"))
+    (tmp_path / "run" / "model_metrics.json").write_text(json.dumps({"accuracy": 0.5}))
+    compared = by_key(dashboard.holdout_comparison(*run[:2], f"{tmp_path}/run"), "metric")
+    assert compared["macro_f1"].model_value == 0 and compared["accuracy"].model_value != 0.5
+
+
+def test_training_rows_folds_and_their_scores_agree(run):
+    rows = by_key(
+        model.training_set(*run).select("customer_id", "label_channel", "label_index", "weight")
+    )
+    folds = by_key(model.stratified_folds(*run[:2]))
+    assert {k: r.label_channel for k, r in rows.items()} == {
+        k: r.label_channel for k, r in folds.items()
+    }
+    for number, channel in enumerate(sorted({row.label_channel for row in rows.values()})):
+        own = [row for row in rows.values() if row.label_channel == channel]
+        assert {row.label_index for row in own} == {number}
+        assert sum(row.weight for row in own) == pytest.approx(len(rows) / 7)
+        sizes = Counter(folds[row.customer_id].fold_no for row in own)
+        assert sorted(sizes) == [1, 2, 3, 4, 5] and max(sizes.values()) - min(sizes.values()) <= 1
+
+    scores = by_key(model.model_cross_validation(*run), "fold_no")
+    assert {no: row.n_test for no, row in scores.items()} == Counter(
+        r.fold_no for r in folds.values()
+    )
+    mean = sum(row.accuracy for row in scores.values()) / 5
+    assert all((row.n_total, row.n_rounds) == (len(rows), 40) for row in scores.values())
+    assert scores[1].accuracy_mean == pytest.approx(mean) and mean > 0.28
+
+    found = sorted(model.model_settings_search(*run, n_rounds=(8, 2), max_leaves=(4, 32)).collect())
+    assert [row[:3] for row in found] == [(1, 2, 4), (2, 2, 32), (3, 8, 4), (4, 8, 32)]
+    (best,) = [row for row in found if row.is_best]
+    assert best.accuracy_mean == max(row.accuracy_mean for row in found) > 0.28
+
+
+def test_boosting_meets_the_accuracy_floors(run):
+    curve = sorted(model.boosted_learning_curve(*run, ModelSettings(n_rounds=27)).collect())
+    (best,) = [row for row in curve if row.is_best]
+    assert [row.round_no for row in curve] == list(range(1, 28))
+    assert best.valid_log_loss == min(row.valid_log_loss for row in curve) < 1.9
+    assert best.accuracy >= 0.28 and best.top3_accuracy >= 0.55
+    (saved,) = ChannelModel.load(run[0], f"{run[2]}/best_round_model").stages
+    assert len(saved.trees) == best.round_no
+
+
+def test_reasons_equal_scoring_without_the_log(run):
+    reasons, space = model.prediction_reasons(*run).collect(), Workspace(*run)
+    predictions = by_key(model.model_predictions(*run))
+
+    def read_without_sessions(table):
+        return space.tables.read(table).where(F.lit(table is not SESSIONS))
+
+    features = build_features(read_without_sessions, space.holdout.features)
+    without = by_key(ChannelModel.load(run[0], space.model_dir).predict(features))
+    window = "session_start_timestamp::DATE BETWEEN '2023-07-01' AND '2023-11-30'"
+    visits = Counter(
+        run_sql(f"FROM web_sessions WHERE {window}", run[1])["customer_id"].to_pylist()
+    )
+    assert len(reasons) == 5 * N_CUSTOMERS
+    ordered = sorted(reasons, key=lambda row: (row.customer_id, -row.effect, row.table_name))
+    assert [row.reason_no for row in ordered] == [1, 2, 3, 4, 5] * N_CUSTOMERS
+    for row in reasons:
+        assert row.channel == predictions[row.customer_id].rank_1
+        assert row.n_events or (row.effect, row.channel_without) == (0, row.channel)
+        if row.table_name == SESSIONS.name:
+            other = without[row.customer_id]
+            assert (row.n_events, row.channel_without) == (visits[row.customer_id], other.rank_1)
+            assert abs(
+                row.probability_without - other[f"prob_{row.channel.replace(' ', '_')}"]
+            ) < 1e-4
+
+
+def test_a_foreign_table_is_scored_by_column_name(run, tmp_path):
+    space = Workspace(*run)
+    features = space.holdout_features()
+    social = [name for name in features.columns if name.startswith("social_")]
+    kept = reversed(features.drop(*social).columns)
+    write_csv(
+        features.selectExpr(*kept, "'a,\"b\nc' AS city", "'Email' AS label_channel"),
+        f"{tmp_path}/in",
+    )
+    scored = stored.stored_table_scoring(
+        run[0], space.model_dir, f"{tmp_path}/in", f"{tmp_path}/out"
+    )
+    zeroed = features.withColumns(dict.fromkeys(social, F.lit(0)))
+    assert by_key(scored) == by_key(ChannelModel.load(run[0], space.model_dir).predict(zeroed))
+    with pytest.raises(ValueError, match="3 ranks"):
+        stored.stored_prediction_evaluation(
+            run[0], f"{tmp_path}/out", f"{run[2]}/labels_holdout", 7
+        )
+
+
+def test_training_from_stored_tables_gives_the_same_model(run, tmp_path):
+    paths = (
+        f"{run[2]}/{kind}_{split}"
+        for split in ("train", "holdout")
+        for kind in ("features", "labels")
+    )
+    report = stored.stored_table_training(
+        run[0], *paths, str(tmp_path), settings=QUICK_FOREST
+    ).collect()
+    usual = model.model_training(*run).first()
+    cells = {cell[:2]: cell.n for cell in model.model_confusion_matrix(*run).collect()}
+    assert sum(row.n_train for row in report) == usual.n_train
+    assert sum(row.f1_score for row in report) / 7 == pytest.approx(usual.macro_f1, abs=2e-4)
+    for row in report:
+        assert row[-4:] == (
+            usual.n_features, usual.n_evaluated, usual.accuracy, usual.top3_accuracy
+        )
+        assert row.predicted_counts == [cells[row.channel, other.channel] for other in report]
