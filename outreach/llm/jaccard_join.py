@@ -98,13 +98,17 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     return materialize_result(spark, "jaccard_classes", classify)
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each class.
 
     Of rows that repeat an id only one stays. Rows without an id all stay.
     """
     classes = jaccard_classes(docs, settings).where("doc_id IS NOT NULL")
-    per_id = aggregate(classes, ["doc_id"], "count(*) AS n", "bool_and(doc_id = component_id) AS stays")
+    per_id = aggregate(
+        classes, ["doc_id"], "count(*) AS n", "bool_and(doc_id = component_id) AS stays"
+    )
     affected = materialize(per_id.where("n > 1 OR NOT stays").drop("n"), "duplicates")
     untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = docs.join(broadcast_if_small(affected.where("stays")), "doc_id", "left_semi")
@@ -122,7 +126,9 @@ def _profiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     shards = max(ceil(size / settings.shard_bytes), shuffle_partitions(texts.sparkSession))
     spare_bits = 32 - shards.bit_length()
     sharded = (
-        texts.selectExpr("*", f"int(pmod(xxhash64(doc_id, nvl2(doc_id, '', text)), {shards})) AS shard")
+        texts.selectExpr(
+            "*", f"int(pmod(xxhash64(doc_id, nvl2(doc_id, '', text)), {shards})) AS shard"
+        )
         .repartitionById(shards, "shard")
         .groupBy("shard")
     )
@@ -209,15 +215,15 @@ def _distinct_sets(profiles: DataFrame, settings: JaccardSettings) -> DataFrame:
         "min(doc_id) AS node",
         "count(*) AS copies",
     )
-    fill = f"greatest(count(*) / {settings.block_sets}, sum(n_shingles) / {settings.block_shingles})"
-    parts = aggregate(sets, ["anchor"], f"ceil({fill}) AS parts")
+    fills = f"count(*) / {settings.block_sets}, sum(n_shingles) / {settings.block_shingles}"
+    parts = aggregate(sets, ["anchor"], f"ceil(greatest({fills})) AS parts")
     return join_salted(sets, parts, ["anchor"], "copy_key").selectExpr(
         "copy_key", "node", "copies", "xxhash64(anchor, pmod(xxhash64(copy_key), parts)) AS block"
     )
 
 
 def _tiles(sets: DataFrame, contents: DataFrame):
-    """Group sets by pair of blocks. A set visits only blocks that hold one of its prefix shingles."""
+    """Group sets by pair of blocks. A set visits only blocks with one of its prefix shingles."""
     key = ["copy_key", "node"]
     contents = contents.selectExpr("copy_key", "doc_id AS node", "prefix", "shingles")
     postings = sets.join(contents, key).selectExpr(*sets.columns, "explode(prefix) AS token")

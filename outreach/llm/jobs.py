@@ -54,12 +54,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return TreeIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -75,7 +83,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    counts = (f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in IDENTIFIER_KINDS)
+    counts = (
+        f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in IDENTIFIER_KINDS
+    )
     identifiers = f"filter(spans, s -> {one_of('s.kind', IDENTIFIER_KINDS)})"
     return sanitise(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",

@@ -5,8 +5,8 @@ WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), ranked AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-           nullif(max(page_id) FILTER (strlen(payload) >= 1000) OVER (PARTITION BY payload), page_id)
-               AS refers_to
+           nullif(max(page_id) FILTER (strlen(payload) >= 1000) OVER (PARTITION BY payload),
+                  page_id) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

@@ -266,7 +266,9 @@ def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
             logits = _logits(batch["text"], model)
             targets = np.full(logits.shape, doubt / logits.shape[1])
             targets[np.arange(len(logits)), batch["label"].to_numpy()] += 1 - doubt
-            loss = [-np.sum(targets * np.log(_softmax(logits / t).clip(1e-300))) for t in temperatures]
+            loss = [
+                -np.sum(targets * np.log(_softmax(logits / t).clip(1e-300))) for t in temperatures
+            ]
             yield pa.record_batch({"temperature": temperatures, "loss": loss})
 
     partial = examples.mapInArrow(losses, "temperature double, loss double")

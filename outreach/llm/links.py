@@ -46,7 +46,9 @@ class LinkTally:
         return pa.table({name: values[self._links > 0] for name, values in rows.items()})
 
 
-def assign_classes(rows: DataFrame, groups: DataFrame, tallies: DataFrame, id_column: str) -> DataFrame:
+def assign_classes(
+    rows: DataFrame, groups: DataFrame, tallies: DataFrame, id_column: str
+) -> DataFrame:
     """Add `n_links` and `component_id` to `rows`.
 
     Equal rows share a `copy_key`, which is null for a row that links with nothing. `groups` has the

@@ -33,10 +33,11 @@ def pack_documents(
 ) -> DataFrame:
     """One boundary record for each piece of a document that lies in one sequence.
 
-    The piece has `length` of the `doc_tokens` ids of `doc_id`, from `start` on, and lies at `offset`
-    in `sequence_id`. `ids` holds them as little-endian unsigned 32-bit numbers. Every document ends
-    with `separator_id`, so a null or empty text is that id alone. A long text spans many sequences.
-    Repeated rows and rows without an id are packed like any other; an empty table gives no pieces.
+    The piece has `length` of the `doc_tokens` ids of `doc_id`, from `start` on, and lies at
+    `offset` in `sequence_id`. `ids` holds them as little-endian unsigned 32-bit numbers. Every
+    document ends with `separator_id`, so a null or empty text is that id alone. A long text spans
+    many sequences. Repeated rows and rows without an id are packed like any other; an empty table
+    gives no pieces.
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token")

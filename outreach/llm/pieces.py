@@ -119,7 +119,9 @@ def _with_ids(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[
             for part in text_slices(batch["text"])
         )
         texts, done = pa.chunked_array(parts, pa.string()).combine_chunks(), 0
-        for ids in encode_by_segments(texts, find_cuts, lambda words: list(map(encode_word, words))):
+        for ids in encode_by_segments(
+            texts, find_cuts, lambda words: list(map(encode_word, words))
+        ):
             yield batch.slice(done, len(ids)).append_column("ids", ids)
             done += len(ids)
 

@@ -114,7 +114,9 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = PrivacySettings()) ->
     public = "struct(span.start, span.end, span.kind, span.replacement)"
     scrubbed = (
         join_salted(exposed, revealing, ["text_key"], "doc_id", "left")
-        .selectExpr("doc_id", "text", "sort_array(concat(spans, coalesce(terms, array()))) AS spans")
+        .selectExpr(
+            "doc_id", "text", "sort_array(concat(spans, coalesce(terms, array()))) AS spans"
+        )
         .selectExpr(
             "doc_id",
             f"{replace_spans('text', 'spans', 'span.replacement')} AS text",
@@ -157,7 +159,8 @@ def _revealing_spans(texts: DataFrame, exposed: DataFrame, settings: PrivacySett
     risky = materialize(_risky_terms(texts, watched, mentions, settings), "risky")
 
     # A term inside an entity's span is masked with it: it ends before the furthest end so far.
-    located = f"zip_with({find_spans('text', _TERM)}, {_TERMS}, (s, term) -> struct(s.start, s.end, term))"
+    words = find_spans("text", _TERM)
+    located = f"zip_with({words}, {_TERMS}, (s, term) -> struct(s.start, s.end, term))"
     masks = "transform(spans, s -> struct(s.start, s.end, string(NULL) AS term))"
     masked_to = "max(if(term IS NULL, end, 0)) OVER (PARTITION BY text_key ORDER BY start)"
     occurrences = (
@@ -201,8 +204,12 @@ def _risky_terms(
     broader = f"array_compact(transform(terms, term -> {settings.generalise('term')}))"
     units = let("terms", f"array_distinct({_TERMS})", f"array_union(terms, {broader})")
     total = max(texts.count(), 1)
-    corpus = aggregate(texts.selectExpr(f"explode({units}) AS term"), ["term"], "count(*) AS term_docs")
-    uses = materialize(watched.selectExpr("text_key", "copies", f"explode({units}) AS term"), "uses")
+    corpus = aggregate(
+        texts.selectExpr(f"explode({units}) AS term"), ["term"], "count(*) AS term_docs"
+    )
+    uses = materialize(
+        watched.selectExpr("text_key", "copies", f"explode({units}) AS term"), "uses"
+    )
 
     # The threshold means p(e | t) >= p(e) ^ (1 - threshold). A term that falls short of that even
     # for the rarest entity, counting all its documents with any entity, need not be paired at all.

@@ -70,7 +70,9 @@ def cosine_classes(vectors: DataFrame, settings: RangeSettings = RangeSettings()
 
     def classify() -> DataFrame:
         usable = rows.where("copy_key IS NOT NULL")
-        points = aggregate(usable, ["copy_key", "embedding"], "min(vec_id) AS id", "count(*) AS copies")
+        points = aggregate(
+            usable, ["copy_key", "embedding"], "min(vec_id) AS id", "count(*) AS copies"
+        )
         points = materialize(points, "points")
         tallies = compare_in_tiles(
             place_in_cells(points.drop("copy_key"), settings),
@@ -135,7 +137,9 @@ def _place(
             reached = sends_to[home] & (away <= nearest + 2 * radius)
             # In Euclidean space the plane halfway between the pivots must be within reach too.
             reached &= away**2 - nearest**2 <= 2 * radius * spacing[home]
-            visits = pa.ListArray.from_arrays(offsets_of(reached.sum(axis=1)), np.nonzero(reached)[1])
+            visits = pa.ListArray.from_arrays(
+                offsets_of(reached.sum(axis=1)), np.nonzero(reached)[1]
+            )
             yield part.append_column("home", pa.array(home)).append_column("visits", visits)
 
 

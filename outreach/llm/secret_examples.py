@@ -20,7 +20,17 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _CREDENTIAL_NAMES = ("password", "DB_PASSWORD", "passwd", "token", "TOKEN", "api_key", "secret")
 _CHECKSUM_NAMES = ("sha256", "sha1", "md5", "commit", "checksum", "etag", "request_id", "integrity")
 _ASSIGNMENTS = ("=", " = ", ' = "', "='", ": ", '": "')
-_PATHS = ("", "", "", "web", "src/main.py", ".env", "config/prod.yml", "tests/test_api.py", "docs/setup.md")
+_PATHS = (
+    "",
+    "",
+    "",
+    "web",
+    "src/main.py",
+    ".env",
+    "config/prod.yml",
+    "tests/test_api.py",
+    "docs/setup.md",
+)
 _GENERATED_PATHS = ("package-lock.json", "go.sum", "vendor/bundle.js", "assets/logo.svg")
 
 
@@ -71,7 +81,9 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     uuid = f"concat_ws('-', {', '.join(run(_HEX, size, size) for size in (8, 4, 4, 4, 12))})"
     reference = f"format_string({pick(['${%s}', '<%s>', '{{%s}}', '$%s', '%s()', '[%s]'])}, words)"
     filler = f"repeat({pick(['x', 'X', '*', '0', '.'])}, {number(6, 32)})"
-    documented = joined(pick(["AKIA", "ghp_"]), "upper(left(opaque, 9))", pick(["EXAMPLE", "xxxxxxx"]))
+    documented = joined(
+        pick(["AKIA", "ghp_"]), "upper(left(opaque, 9))", pick(["EXAMPLE", "xxxxxxx"])
+    )
     assigned, summed = "concat(prose, named)", "concat(prose, checksum)"
     header = joined("prose", pick(["Authorization: Bearer ", "postgres://app:", "https://ci:"]))
 
@@ -89,12 +101,32 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         (False, either("hex", uuid, run(string.digits, 20, 30)), "prose", "anywhere"),
         (False, "opaque", "prose", pick(_GENERATED_PATHS)),
         (False, "hex", "concat('For example, ', named)", "'docs/setup.md'"),
-        (False, either("words", "upper(words)", "camel", "concat(spoken, tail)"), assigned, "anywhere"),
-        (False, either(reference, f"upper({reference})", filler), either(assigned, header), "anywhere"),
+        (
+            False,
+            either("words", "upper(words)", "camel", "concat(spoken, tail)"),
+            assigned,
+            "anywhere",
+        ),
+        (
+            False,
+            either(reference, f"upper({reference})", filler),
+            either(assigned, header),
+            "anywhere",
+        ),
         (False, documented, either("prose", assigned), "anywhere"),
-        (False, joined(either("words", "camel", "spoken"), run(string.digits, 1, 4)), "prose", "anywhere"),
+        (
+            False,
+            joined(either("words", "camel", "spoken"), run(string.digits, 1, 4)),
+            "prose",
+            "anywhere",
+        ),
         (False, either("camel", "concat(spoken, initcap(spoken))"), "prose", "anywhere"),
-        (False, joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words"), "prose", "anywhere"),
+        (
+            False,
+            joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words"),
+            "prose",
+            "anywhere",
+        ),
     ]
     findings = [
         struct_of(

@@ -10,19 +10,21 @@ from outreach.llm.spans import excerpt, find_spans, let, with_excerpts
 # Words that identifiers, placeholders and paths are commonly made of.
 DICTIONARY = """
     access account admin api app auth build cache change class client code com config connection
-    content create data default demo dummy env error event example factory fake file from get handler
-    here hidden home http image index info insert item key lib list load local main manager message
-    model name new node none null number object page password path placeholder private project public
-    python read redacted release replace report request response sample secret server service session
-    set setting source src static store string system test the this token type update user util value
-    version view with word write your
+    content create data default demo dummy env error event example factory fake file from get
+    handler here hidden home http image index info insert item key lib list load local main manager
+    message model name new node none null number object page password path placeholder private
+    project public python read redacted release replace report request response sample secret server
+    service session set setting source src static store string system test the this token type
+    update user util value version view with word write your
 """.split()
 
 _CREDENTIAL_WORDS = "password|passwd|passphrase|pwd|secret|token|key|auth|credentials?|bearer"
 _CHECKSUM_WORDS = r"sha[0-9]*|md5|hash|checksum|digest|integrity|commit|revision|etag|uuid|guid|id"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 # Published prefixes of cloud, code-hosting, payment and chat tokens, and of PEM blocks and JWTs.
-_ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|eyJ|-----BEGIN"
+_ISSUER_PREFIXES = (
+    "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|eyJ|-----BEGIN"
+)
 
 # The separator before an assigned value. Searching for it first is far cheaper than for the name.
 _LEAD = r"""[=:][=>]?[ \t]{0,3}["']?"""
@@ -97,4 +99,6 @@ def features(finding: str, path: str, dictionary: Sequence[str]) -> str:
         has(before, _LEAD + "$"),
         has(f"concat_ws(' ', {before}, {after})", word(_EXAMPLE_WORDS)),
     ]
-    return array_of(f"double({one})" for one in length + transitions + coverage + place + neighbours)
+    return array_of(
+        f"double({one})" for one in length + transitions + coverage + place + neighbours
+    )

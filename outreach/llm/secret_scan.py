@@ -10,7 +10,6 @@ null text has no findings, and a null or absent path says nothing about them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,56 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.sql import identifier, literal, struct_of
+from outreach.functions.trees import Tree, add_leaves, parse_trees
 from outreach.llm.corpus import TEXT
 from outreach.llm.secret_features import DICTIONARY, candidates, features
 from outreach.llm.spans import let, replace_spans
 from outreach.sources.storage import materialize, scratch_scope
 
-_TREE_LINE = re.compile(r"^ *(?:(Tree|Else) .*|If \(feature (\d+) <= (.+)\)|Predict: (.+))$", re.M)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The nodes of all trees in one list, each as (feature, threshold, if at most, if above, vote).
-
-    A leaf leads to itself, so every walk can take the same number of steps.
-    """
-
-    roots: tuple[int, ...]
-    nodes: tuple[tuple[int, float, int, int, float], ...]
-    depth: int
-
-    @classmethod
-    def parse(cls, description: str, depth: int) -> Forest:
-        """Read the `toDebugString` of an MLlib forest, which lists its nodes depth first."""
-        roots, nodes, open_splits = [], [], []
-        for keyword, feature, threshold, vote in _TREE_LINE.findall(description):
-            here = len(nodes)
-            if keyword == "Tree":
-                roots.append(here)
-            elif keyword == "Else":
-                open_splits.pop()[3] = here
-            elif feature:
-                nodes.append([int(feature), float(threshold), here + 1, None, 0.0])
-                open_splits.append(nodes[-1])
-            else:
-                nodes.append([0, 0.0, here, here, float(vote)])
-        return cls(tuple(roots), tuple(map(tuple, nodes)), depth)
-
-    def vote_share(self, inputs: str) -> str:
-        """SQL for the share of trees that vote for class 1, given an array of features."""
-        feature, threshold, low, high, vote = map(literal, zip(*self.nodes))
-        step = f"if(x[{feature}[node]] <= {threshold}[node], {low}[node], {high}[node])"
-        leaf = f"aggregate(sequence(1, {self.depth}), root, (node, level) -> {step})"
-        votes = f"aggregate({literal(self.roots)}, 0D, (votes, root) -> votes + {vote}[{leaf}])"
-        return let("x", inputs, f"{votes} / {len(self.roots)}")
-
 
 @dataclass(frozen=True)
 class SecretModel:
-    forest: Forest
+    trees: Sequence[Tree]
     dictionary: Sequence[str]
 
+    def score(self, finding: str, path: str) -> str:
+        """SQL for the share of trees that take a finding for a real secret."""
+        votes = f"{add_leaves(self.trees, 'x', 'array(0D)')}[0]"
+        return let("x", features(finding, path, self.dictionary), f"{votes} / {len(self.trees)}")
+
 
 def train_secret_model(
     findings: DataFrame,
@@ -80,8 +46,8 @@ def train_secret_model(
 ) -> SecretModel:
     """Fit the forest on all `findings`: `value`, `before`, `after`, `path` and `is_secret`.
 
-    `findings_to_label` lists such rows for triage, and `starter_findings` makes some up. Rows without
-    a value or a label are left out, and both labels must occur.
+    `findings_to_label` lists such rows for triage, and `starter_findings` makes some up. Rows
+    without a value or a label are left out, and both labels must occur.
     """
     rows = (
         findings.where("value IS NOT NULL AND is_secret IS NOT NULL")
@@ -96,7 +62,7 @@ def train_secret_model(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=seed
         )
         fitted = learner.fit(rows.select(array_to_vector(F.col("x")).alias("features"), "label"))
-    return SecretModel(Forest.parse(fitted.toDebugString, depth), dictionary)
+    return SecretModel(parse_trees(fitted.toDebugString), dictionary)
 
 
 def scan_secrets(
@@ -106,7 +72,9 @@ def scan_secrets(
 
     A finding has `start` and `end` in the original text, the forest's `score`, and `is_secret`.
     """
-    judged = docs.selectExpr("doc_id", "text", f"{_findings(docs, model, threshold, path_column)} AS findings")
+    judged = docs.selectExpr(
+        "doc_id", "text", f"{_findings(docs, model, threshold, path_column)} AS findings"
+    )
     return judged.selectExpr("doc_id", f"{_redacted('findings')} AS text", "findings")
 
 
@@ -114,7 +82,9 @@ def redact_secrets(
     docs: DataFrame, model: SecretModel, threshold: float = 0.5, path_column: str = "source"
 ) -> DataFrame:
     """The same rows and columns, with each secret in `text` replaced by `[SECRET]`."""
-    return docs.withColumn("text", F.expr(_redacted(_findings(docs, model, threshold, path_column))))
+    return docs.withColumn(
+        "text", F.expr(_redacted(_findings(docs, model, threshold, path_column)))
+    )
 
 
 def findings_to_label(docs: DataFrame, path_column: str = "source") -> DataFrame:
@@ -128,7 +98,7 @@ def _path(docs: DataFrame, column: str) -> str:
 
 
 def _findings(docs: DataFrame, model: SecretModel, threshold: float, path_column: str) -> str:
-    score = model.forest.vote_share(features("candidate", "place", model.dictionary))
+    score = model.score("candidate", "place")
     finding = struct_of(
         start="candidate.start",
         end="candidate.end",

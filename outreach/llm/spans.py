@@ -28,7 +28,8 @@ def running(values: str, combine: str) -> str:
         return f"aggregate({items}, array({start}), (seen, item) -> array_append(seen, {step}))"
 
     chunks = f"transform(sequence(1, size(items) + 1, {_CHUNK}), k -> slice(items, k, {_CHUNK}))"
-    totals = f"transform(chunks, chunk -> aggregate(chunk, 0, (a, b) -> {combine.format('a', 'b')}))"
+    total = f"aggregate(chunk, 0, (a, b) -> {combine.format('a', 'b')})"
+    totals = f"transform(chunks, chunk -> {total})"
     within = f"transform(chunks, (chunk, k) -> slice({scan('chunk', 'bases[k]')}, 2, {_CHUNK}))"
     body = let("bases", scan(totals, "0"), f"concat(array(0), flatten({within}))")
     return let("items", values, let("chunks", chunks, body))
@@ -62,7 +63,8 @@ def replace_spans(text: str, spans: str, replacement: str) -> str:
     `replacement` is an expression of `span`. A span inside an earlier one vanishes with it.
     """
     written = f"concat({excerpt('reach[k]', 'span.start')}, {replacement})"
-    head = f"array_join(transform({spans}, (span, k) -> if(span.end > reach[k], {written}, '')), '')"
+    unless_covered = f"if(span.end > reach[k], {written}, '')"
+    head = f"array_join(transform({spans}, (span, k) -> {unless_covered}), '')"
     whole = with_excerpts(text, f"concat({head}, substring({text}, element_at(reach, -1) + 1))")
     reach = running(f"transform({spans}, span -> span.end)", "greatest({}, {})")
     return f"if(size({spans}) = 0, {text}, {let('reach', reach, whole)})"

@@ -53,7 +53,9 @@ class Vocabulary:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(
+                token["lstrip"] or token["rstrip"] or token["single_word"] for token in added
+            )
         )
         return cls(definition, tuple(token["content"].encode() for token in added), splits_words)
 

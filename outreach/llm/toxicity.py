@@ -117,7 +117,9 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     counts = aggregate(uses, ["word"], "count_if(toxic) AS hits", "count(*) AS docs")
     built_in = one_of("word", INSULTS)
     prior = f"if({built_in}, {_BUILT_IN_DOCS}, 0)"
-    suspects = counts.selectExpr("word", "hits", f"(hits + {prior}) / (docs + {prior} + 1) AS strength")
+    suspects = counts.selectExpr(
+        "word", "hits", f"(hits + {prior}) / (docs + {prior} + 1) AS strength"
+    )
     suspects = suspects.where(f"{built_in} OR hits > 1 AND strength >= {_MIN_PRECISION}")
     suspects = materialize(suspects, "suspects")
 

@@ -156,7 +156,12 @@ def clause_matcher(
                 tokens = ['"'] * (quotes % 2) + _TOKEN.findall(words)
                 weight, outputs = machine.best_path(map(readings, tokens))
                 matches += [
-                    {"start": clause.start(), "end": clause.end(), "kind": kind[:-1], "weight": weight}
+                    {
+                        "start": clause.start(),
+                        "end": clause.end(),
+                        "kind": kind[:-1],
+                        "weight": weight,
+                    }
                     for kind in outputs
                     if kind.endswith(_MATCH)
                 ]

@@ -71,7 +71,9 @@ class Machine:
                         if target not in longer or total > longer[target][0]:
                             longer[target] = total, (output, written)
             paths = longer
-        ends = [(weight * self.finals[state], written) for state, (weight, written) in paths.items()]
+        ends = [
+            (weight * self.finals[state], written) for state, (weight, written) in paths.items()
+        ]
         weight, written = max(ends, key=lambda end: end[0], default=(0.0, None))
         outputs = []
         while weight and written:

@@ -73,7 +73,8 @@ def compare_in_tiles(
     """Let each guest of a `cell` meet each of its hosts exactly once, in tiles of bounded size.
 
     `rows` has the columns `cell`, `id` and `is_host`. A cell with more than so many `hosts` or
-    `guests` is cut into blocks by a hash of the id, and each pair of blocks is one call of `compare`.
+    `guests` is cut into blocks by a hash of the id, and each pair of blocks is one call of
+    `compare`.
     """
     sizes = aggregate(
         rows,

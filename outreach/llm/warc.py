@@ -41,7 +41,9 @@ RECORD = pa.schema(
     }
 )
 
-_HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADERS = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 
 
@@ -77,7 +79,9 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 1000) -> DataFrame:
     records = records.select(*RECORD.names)
     capture = "struct(page_id, date, record_id, target_uri)"
     eligible = f"record_type = 'response' AND length(payload) >= {min_payload_bytes}"
-    headers = records.selectExpr("payload_digest", "record_id", f"if({eligible}, {capture}, NULL) AS capture")
+    headers = records.selectExpr(
+        "payload_digest", "record_id", f"if({eligible}, {capture}, NULL) AS capture"
+    )
     headers = materialize(headers, "headers")
     originals = aggregate(headers, ["payload_digest"], "max(capture) AS original", "count(*) AS n")
     originals = originals.where("n > 1 AND original IS NOT NULL").drop("n")
@@ -108,7 +112,9 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
     originals = records.where(~is_revisit).selectExpr(
         "record_id AS refers_to_id", "page_id AS original_page_id", *restored
     )
-    revisits = records.where(is_revisit).drop(*restore).selectExpr("refers_to_id", "struct(*) AS own")
+    revisits = records.where(is_revisit).drop(*restore).selectExpr(
+        "refers_to_id", "struct(*) AS own"
+    )
     originals = originals.dropDuplicates(["refers_to_id"])
     resolved = join_salted(revisits, originals, ["refers_to_id"], "own.record_id", "left")
     resolved = resolved.selectExpr("own.*", "original_page_id", *restored)

@@ -81,7 +81,3 @@ def classes(ids: Sequence[int], linked: Callable[[int, int], bool]) -> dict[int,
                 merged = group[left] | group[right]
                 group.update(dict.fromkeys(merged, merged))
     return {one: (links[one], min(group[one])) for one in ids}
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,11 @@ def write_inputs(folder, docs, labels):
 def test_each_stage_acts_on_what_the_last_kept_and_a_rerun_resumes(spark, tmp_path):
     docs, labels = stored("documents", "sf0.001"), stored("labels", "sf0.001")
     clean = {row["doc_id"] for row in labels if row["quality"] and not row["toxic"]}
-    english = next(d["text"] for d in docs if d["doc_id"] in clean and d["lang"] == "en" and d["n_chars"] > 2000)
+    english = next(
+        d["text"]
+        for d in docs
+        if d["doc_id"] in clean and d["lang"] == "en" and d["n_chars"] > 2000
+    )
     words = english.split()
     # The insults and the token are made up for the test.
     planted = {
@@ -26,7 +30,9 @@ def test_each_stage_acts_on_what_the_last_kept_and_a_rerun_resumes(spark, tmp_pa
         1005: " ".join(words[:0:-1]),
         1006: " ".join(words[::2]) + ' token = "9f8a3c51d7e2b6044c1fa0d93b7e5a62"',
     }
-    write_inputs(tmp_path, docs + [{"doc_id": k, "text": text} for k, text in planted.items()], labels)
+    write_inputs(
+        tmp_path, docs + [{"doc_id": k, "text": text} for k, text in planted.items()], labels
+    )
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
     stages = [pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]]

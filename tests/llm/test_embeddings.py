@@ -11,7 +11,9 @@ from tests.llm.support import classes, embeddings, sql_rows, stored
 from tests.support import data_dir
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
-SMALL_TREE = IndexSettings(branching=4, leaf_rows=20, sample_rows=500, shard_rows=150, tile_queries=40)
+SMALL_TREE = IndexSettings(
+    branching=4, leaf_rows=20, sample_rows=500, shard_rows=150, tile_queries=40
+)
 
 
 def clustered(count, width, clusters, spread, seed=0):
@@ -76,7 +78,14 @@ def test_the_range_join_job_matches_its_sql(spark, tmp_path, count):
 
 
 def test_repeats_scales_lengths_and_a_cosine_exactly_at_the_threshold(spark):
-    rows = [(1, [3, 1, 0]), (2, [3, 0, 1]), (3, [0, 1e30]), (3, [0, 1e30]), (4, [0, 1e-30, 0]), (None, [3, 1])]
+    rows = [
+        (1, [3, 1, 0]),
+        (2, [3, 0, 1]),
+        (3, [0, 1e30]),
+        (3, [0, 1e30]),
+        (4, [0, 1e-30, 0]),
+        (None, [3, 1]),
+    ]
     found = sorted(map(tuple, cosine_classes(embeddings(spark, rows)).collect()), key=str)
     assert found == [
         (1, 1, 1, True),
@@ -110,7 +119,9 @@ def test_full_recall_is_exact_among_many_equal_vectors(spark):
     points[100:500] = points[0]
     vectors = embeddings(spark, enumerate([*points.tolist(), *UNUSABLE]))
     found = TreeIndex.build(vectors, SMALL_TREE).search(vectors.where("vec_id % 9 = 0"), recall=1.0)
-    assert by_query(found) == {query: true_neighbours(points, query)[0] for query in range(0, 900, 9)}
+    assert by_query(found) == {
+        query: true_neighbours(points, query)[0] for query in range(0, 900, 9)
+    }
 
 
 def test_few_candidates_repeated_rows_and_empty_tables(spark):

@@ -32,7 +32,9 @@ def edited(text, seed, edits):
 def test_hashed_sets_overlap_as_the_shingles_do(texts, size):
     hashed = [set(one.tolist()) for one in shingle_sets(pa.array(texts, pa.string()), size)]
     plain = [shingles(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize(
@@ -53,7 +55,14 @@ def test_links_and_classes_match_brute_force(spark, rule):
         *(f"{passage} {prose(seed, seed % 25)}" for seed in range(100, 150)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 200, 4)),
         *(prose(seed, 30) for seed in range(200, 230)),
-        *("one two", "ONE\ttwo", "one two one two one two", base.upper(), long, edited(long, 0, 50)),
+        *(
+            "one two",
+            "ONE\ttwo",
+            "one two one two one two",
+            base.upper(),
+            long,
+            edited(long, 0, 50),
+        ),
     ]
     ids = random.Random(0).sample(range(-500, 500), len(texts))
     sets = {doc_id: shingles(text, rule.words) for doc_id, text in zip(ids, texts)}
@@ -78,7 +87,9 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (7, text), (8, None), (9, None), (None, text)]
+    rows = [
+        (5, text), (5, text), (7, edited(text, 0, 1)), (7, text), (8, None), (9, None), (None, text)
+    ]
     docs = documents(spark, rows).select("text", "salt", "doc_id", "start")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

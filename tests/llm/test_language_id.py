@@ -19,7 +19,9 @@ ALPHABETS = {"aa": "abcdefgh", "bb": "cdefghij", "ru": "абвгдежз"}
 
 
 def corpus(seeds, words):
-    return [(n, prose(n, words, letters), lang) for lang, letters in ALPHABETS.items() for n in seeds]
+    return [
+        (n, prose(n, words, letters), lang) for lang, letters in ALPHABETS.items() for n in seeds
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def test_held_out_documents_are_identified(spark):
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     docs = documents(spark, corpus(range(30), 10))
-    hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang")
+    hidden = docs.selectExpr(
+        "doc_id", "text", "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang"
+    )
     hidden.write.parquet(f"{tmp_path}/documents.parquet")
     guesses = jobs.document_languages(spark, str(tmp_path)).collect()
     assert {row.lang_pred for row in guesses} == set(ALPHABETS)
@@ -81,6 +85,8 @@ def test_frequencies_cover_all_documents_and_the_penalty_zeroes_weights(spark):
 def test_without_labels_nothing_is_identified_or_rejected_but_letterless_text(spark, model):
     blank = train_language_model(documents(spark, []))
     docs = documents(spark, [(1, "words"), (2, "...")])
-    assert {(row.lang_pred, row.score) for row in identify_language(docs, blank).collect()} == {("und", 0)}
+    assert {
+        (row.lang_pred, row.score) for row in identify_language(docs, blank).collect()
+    } == {("und", 0)}
     assert [row.doc_id for row in keep_identified(docs, blank).collect()] == [1]
     assert identify_language(documents(spark, []), model).collect() == []

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -12,8 +11,8 @@ from outreach.llm import jobs
 from outreach.llm.corpus import tokenizer_file
 from outreach.llm.packing import assemble_sequences, pack_documents
 from outreach.llm.tokenization import Vocabulary
-from tests.llm.support import ODD_TEXTS, documents, physical_plan, prose, stored
-from tests.support import data_dir
+from tests.llm.support import ODD_TEXTS, documents, prose, stored
+from tests.support import data_dir, physical_plan
 
 PATH = tokenizer_file(jobs.PACKING_VOCABULARY)
 TOKENIZER, ENCODE = Tokenizer.from_file(PATH), Vocabulary.load(PATH).encoder()
@@ -41,7 +40,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 def test_sequences_hold_every_document_once_and_only_the_last_is_padded(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 120_000), "x" * 5000]), (4, "x"), (None, "no id")]
     pieces = pack_documents(documents(spark, rows), PATH, window=100)
-    assert "Exchange hashpartitioning" not in physical_plan(pieces)
+    assert "hashpartitioning" not in physical_plan(pieces)
     sequences = sorted(assemble_sequences(pieces, window=100, pad_id=-1).collect())
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
     assert all(len(row.input_ids) == 100 for row in sequences)

@@ -52,7 +52,9 @@ def test_viterbi_finds_the_best_of_all_segmentations(longer, word):
 def test_a_byte_pair_model_encodes_and_decodes_as_sentencepiece_does(spark):
     runs = [" " * size + "x" for size in range(40)] + ["a" * 20_001, "=" * 999, prose(1, 30_000)]
     source = Path(random.__file__).read_text()
-    assert_matches_the_library(spark, PATH, [*ODD_TEXTS, *runs, source, *random_texts(FRAGMENTS, 600)])
+    assert_matches_the_library(
+        spark, PATH, [*ODD_TEXTS, *runs, source, *random_texts(FRAGMENTS, 600)]
+    )
 
 
 def test_a_unigram_model_encodes_and_decodes_as_sentencepiece_does(spark, tmp_path):
@@ -60,11 +62,15 @@ def test_a_unigram_model_encodes_and_decodes_as_sentencepiece_does(spark, tmp_pa
         return bytes([number << 3 | 2, len(body)]) + body
 
     def piece(text, score, kind=1):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
-    # A made-up model file: an unknown, a control and a reserved piece, and a few with random scores.
+    # A made-up model file: an unknown, a control and a reserved piece, and some scored at random.
     draw = random.Random(1)
-    texts = {*"▁abc", *("▁" * (k % 2) + "".join(draw.choices("abc", k=k % 4 + 1)) for k in range(60))}
+    texts = {
+        *"▁abc", *("▁" * (k % 2) + "".join(draw.choices("abc", k=k % 4 + 1)) for k in range(60))
+    }
     # Without runs of one letter, no two segmentations have the same pieces and so the same score.
     texts = sorted(text for text in texts if len(set(text)) == len(text))
     special = piece("<unk>", 0, 2) + piece("<s>", 0, 3) + piece("<sep>", 0, 4)
@@ -80,7 +86,9 @@ def test_any_ids_decode_to_something_defined(spark):
     lists = [ids for ids in lists if not {1, 2} & set(ids)] + [[1, 28705, 264, 2]]
     rows = [*enumerate(lists), (-1, None), (-2, [None, 99_999, -5])]
     encoded = table(spark, {"doc_id": pa.int64(), "given": pa.list_(pa.int32())}, rows)
-    found = dict(decode_ids(encoded.selectExpr("doc_id", "given AS ids"), PieceModel.load(PATH)).collect())
+    found = dict(
+        decode_ids(encoded.selectExpr("doc_id", "given AS ids"), PieceModel.load(PATH)).collect()
+    )
     assert found == {**dict(enumerate(map(processor.decode, lists))), -1: "", -2: " ⁇ " * 3}
 
 
@@ -93,7 +101,9 @@ def test_each_row_reports_whether_it_round_trips(spark, rows):
 
 def test_the_job_encodes_every_document(spark):
     processor = SentencePieceProcessor(model_file=PATH)
-    expected = {row["doc_id"]: processor.encode(row["text"]) for row in stored("documents", "sf0.001")}
+    expected = {
+        row["doc_id"]: processor.encode(row["text"]) for row in stored("documents", "sf0.001")
+    }
     rows = jobs.document_piece_ids(spark, data_dir("sf0.001")).collect()
     assert {row.doc_id: row.ids for row in rows} == expected
     assert all(row.round_trips and row.n_pieces == len(row.ids) for row in rows)

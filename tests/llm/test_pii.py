@@ -8,7 +8,8 @@ from collections import Counter
 
 from outreach.llm import jobs
 from outreach.llm.pii import PrivacySettings, sanitise
-from tests.llm.support import ODD_TEXTS, documents, physical_plan, prose, stored
+from tests.llm.support import ODD_TEXTS, documents, prose, stored
+from tests.support import physical_plan
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -16,7 +17,9 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*" .-_@+()é😀\n", "a", "b.c", "x@y.z", "1", "25", "256", "0.0.007.", "4242", "+1 (555) 010"]
+FRAGMENTS = [
+    *" .-_@+()é😀\n", "a", "b.c", "x@y.z", "1", "25", "256", "0.0.007.", "4242", "+1 (555) 010"
+]
 FILLER = [(100 + number, prose(number, 5) + " the of") for number in range(40)]
 
 
@@ -88,7 +91,9 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark):
     bags = []
     for _ in range(300):
         person = draw.randrange(12)
-        words = [f"w{draw.randrange(60)}" for _ in range(4)] + [f"p{person}"] * (draw.random() < 0.6)
+        words = [
+            f"w{draw.randrange(60)}" for _ in range(4)
+        ] + [f"p{person}"] * (draw.random() < 0.6)
         bags.append(words + [f"mail{person}@example.com"] * (draw.random() < person / 14))
     bags += bags[:30]
 
@@ -101,7 +106,9 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark):
         return len(set(both)) > 1 and information >= 0.7 * math.log(len(bags) / len(of_entity))
 
     texts = [" ".join(bag) for bag in bags]
-    rows = sanitise(documents(spark, enumerate(texts)), PrivacySettings(max_disclosure=0.7)).collect()
+    rows = sanitise(
+        documents(spark, enumerate(texts)), PrivacySettings(max_disclosure=0.7)
+    ).collect()
     flagged = {
         row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"]
         for row in rows

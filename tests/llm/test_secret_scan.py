@@ -8,18 +8,17 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
+from outreach.functions.trees import add_leaves, parse_trees
 from outreach.llm import jobs
 from outreach.llm.secret_examples import starter_findings
-from outreach.llm.secret_features import features
 from outreach.llm.secret_scan import (
-    Forest,
     findings_to_label,
     redact_secrets,
     scan_secrets,
     train_secret_model,
 )
-from tests.llm.support import ODD_TEXTS, documents, physical_plan, prose, stored
-from tests.support import data_dir
+from tests.llm.support import ODD_TEXTS, documents, prose, stored
+from tests.support import data_dir, physical_plan
 
 DRAW = random.Random(0)
 HEX, MIXED = "0123456789abcdef", string.ascii_letters + string.digits
@@ -36,7 +35,7 @@ def model(spark):
 
 def test_the_forest_is_accurate_on_findings_it_has_not_seen(spark, model):
     unseen = starter_findings(spark, per_kind=40, seed=1000)
-    score = model.forest.vote_share(features("finding", "path", model.dictionary))
+    score = model.score("finding", "path")
     rows = unseen.selectExpr("struct(value, before, after) AS finding", "path", "is_secret")
     assert rows.selectExpr(f"avg(int(({score} >= 0.5) = is_secret))").first()[0] > 0.97
 
@@ -46,10 +45,10 @@ def test_the_sql_forest_votes_as_its_trees_do(spark):
     rows = rows.selectExpr("x", "double(x[0] + x[1] * 1e5 > x[2] + 0.5) AS label")
     rows = rows.withColumn("features", array_to_vector(rows.x))
     fitted = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1).fit(rows)
-    share = Forest.parse(fitted.toDebugString, 4).vote_share("x")
+    votes = add_leaves(parse_trees(fitted.toDebugString), "x", "array(0D)")
     trees = fitted.trees
-    for vector, found in rows.selectExpr("features", share).take(40):
-        assert found == sum(tree.predict(vector) for tree in trees) / 5
+    for vector, found in rows.selectExpr("features", votes).take(40):
+        assert found == [sum(tree.predict(vector) for tree in trees)]
 
 
 def test_secrets_are_redacted_and_look_alikes_left(spark, model):
@@ -98,8 +97,12 @@ def test_redacting_keeps_rows_and_columns(spark, model):
 
 def test_a_team_can_teach_it_that_a_path_holds_only_dummies(spark):
     rows = [(number, f"token={made_up(HEX, 32)}") for number in range(80)]
-    docs = documents(spark, rows).selectExpr("*", "if(doc_id % 2 = 0, 'tests/a.py', 'a.py') AS source")
-    findings = findings_to_label(docs.where("doc_id < 60")).selectExpr("*", "doc_id % 2 = 1 AS is_secret")
+    docs = documents(spark, rows).selectExpr(
+        "*", "if(doc_id % 2 = 0, 'tests/a.py', 'a.py') AS source"
+    )
+    findings = findings_to_label(docs.where("doc_id < 60")).selectExpr(
+        "*", "doc_id % 2 = 1 AS is_secret"
+    )
     scanned = scan_secrets(docs.where("doc_id >= 60"), train_secret_model(findings))
     assert all(row.findings[0].is_secret == (row.doc_id % 2 == 1) for row in scanned.collect())
     with pytest.raises(ValueError, match="both"):
@@ -109,7 +112,11 @@ def test_a_team_can_teach_it_that_a_path_holds_only_dummies(spark):
 def test_the_job_changes_just_the_documents_with_credentials(spark):
     texts = {row["doc_id"]: row["text"] for row in stored("documents")}
     credential = re.compile(r'(?i:token = "|password=)[0-9a-fA-F]{12}|AKIA\w{16}')
-    scanned = dict(jobs.document_secrets(spark, data_dir("sf0.01")).select("doc_id", "text").collect())
+    scanned = dict(
+        jobs.document_secrets(spark, data_dir("sf0.01")).select("doc_id", "text").collect()
+    )
     changed = {doc_id for doc_id, text in texts.items() if scanned[doc_id] != text}
-    assert changed and changed == {doc_id for doc_id, text in texts.items() if credential.search(text)}
+    assert changed and changed == {
+        doc_id for doc_id, text in texts.items() if credential.search(text)
+    }
     assert not any(map(credential.search, scanned.values()))

@@ -26,7 +26,10 @@ MATCH = clause_matcher({"idiot": 1.0, "clown": 0.6})
         ("No, you idiot", [("insult", 1.0)]),
         ("You are not an idiot but a clown", [("insult", 0.6)]),
         ("She said you are an idiot", [("reported insult", 0.1)]),
-        ('The note read "Go away. You idiot." You clown', [("reported insult", 0.1), ("insult", 0.6)]),
+        (
+            'The note read "Go away. You idiot." You clown',
+            [("reported insult", 0.1), ("insult", 0.6)],
+        ),
         ('An open " quote\nYou idiot', [("insult", 1.0)]),
         ("I will kill you", [("threat", 2.0)]),
         ("I'm going to hurt your family", [("threat", 2.0)]),
@@ -56,12 +59,18 @@ def test_composition_equals_running_one_transducer_after_the_other():
 
     composed = first.compose(second).compile("ab")
     for word in product("ab", repeat=5):
-        best = max(v * w for middle, v in paths(first, 0, word) for _, w in paths(second, "a", middle))
+        best = max(
+            v * w for middle, v in paths(first, 0, word) for _, w in paths(second, "a", middle)
+        )
         assert composed.best_path({symbol: 1.0} for symbol in word)[0] == pytest.approx(best)
 
 
 def test_the_built_in_model_needs_no_labels(spark):
-    toxic = ["You stupid idiot!", "I will kill you", prose(1, 100_000) + ". You moron. You scum. You idiot"]
+    toxic = [
+        "You stupid idiot!",
+        "I will kill you",
+        prose(1, 100_000) + ". You moron. You scum. You idiot",
+    ]
     clean = [*ODD_TEXTS, "You are not stupid", "He called her an idiot", prose(2, 400) + " trash"]
     docs = documents(spark, [*enumerate(toxic + clean), (None, toxic[0]), (3, None)])
     model = train_toxicity_model(docs, frame(spark, "doc_id bigint, toxic bigint", [(1, None)]))
@@ -71,7 +80,9 @@ def test_the_built_in_model_needs_no_labels(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, *range(3, len(toxic + clean))]
     scores = {row.doc_id: row for row in score_toxicity(docs, model).collect()}
     assert all(0 < row.score <= 1 for row in scores.values())
-    assert [toxic[2][c.start : c.end] for c in scores[2].clauses] == [" You moron", " You scum", " You idiot"]
+    assert [toxic[2][c.start : c.end] for c in scores[2].clauses] == [
+        " You moron", " You scum", " You idiot"
+    ]
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
@@ -90,7 +101,9 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_text(spark):
 def test_held_out_labels_are_predicted(spark):
     truth = {row["doc_id"]: row["toxic"] for row in stored("labels", "sf0.1")}
     rows = jobs.document_toxicity(spark, data_dir("sf0.1")).collect()
-    pairs = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [
+        (truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth
+    ]
     hits = pairs.count((1, 1))
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert hits / (hits + pairs.count((0, 1))) > 0.95 and hits / (hits + pairs.count((1, 0))) > 0.85
