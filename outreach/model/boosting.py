@@ -4,7 +4,9 @@ MLlib's own boosting takes two classes only, and cannot wait some rounds for a b
 each round's tree has a value for every class in each leaf. MLlib finds its splits, on rows weighted
 by one over the probability of their label: in a node, a class then weighs its observed over its
 predicted frequency, which is the scaled gradient of the softmax loss, so Gini gain arises only
-where the model is wrong. One aggregation then sets the leaves by a Newton step on that loss.
+where the model is wrong. Those weights change slowly, so one MLlib fit grows the shapes for several
+rounds, each from its own random rows and features. Every round then takes one aggregation, which
+sets the leaves by a Newton step on the current loss.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import count
+from math import fsum
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -19,15 +22,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.draws import random_fraction
 from outreach.functions.sql import aggregate, array_of, literal
 from outreach.functions.trees import Split, Tree, add_leaves, parse_trees, tree_from_json
 from outreach.model.settings import CLASS_METADATA, N_CLASSES, ModelSettings
 from outreach.sources.storage import materialize, scratch_scope
 
 _NO_SCORES = literal([0.0] * N_CLASSES)
-# Scores are stored this often, so a round evaluates no more trees than that.
-_ROUNDS_PER_CHECKPOINT = 25
+# Scores are stored, and new shapes grown, whenever the learning rates add up to this.
+_STEP_PER_SEARCH = 0.5
 # Keeps a few rows that the model finds impossible from deciding all splits.
 _LEAST_CHANCE = 0.02
 
@@ -80,14 +82,16 @@ def fit_boosted(rows: DataFrame, settings: ModelSettings, validates: str = "fals
     with scratch_scope(rows.sparkSession):
         while not is_finished():
             stored = materialize(state, "scores").repartition(partitions, "customer_id")
-            state = stored = stored.sortWithinPartitions("customer_id").persist()
-            first = len(trees)
+            stored, first = stored.sortWithinPartitions("customer_id").persist(), len(trees)
             try:
-                while not is_finished() and len(trees) < first + _ROUNDS_PER_CHECKPOINT:
-                    trees.append(_grow(state.where("NOT validates"), settings, len(trees)))
+                shapes = _grow_shapes(stored.where("NOT validates"), settings, first)
+                _, totals = _measure(stored, shapes[0])
+                while shapes and not is_finished():
+                    trees.append(_set_leaves(shapes.pop(0), totals, settings))
                     scores = add_leaves(trees[first:], "x", "scores")
                     state = stored.withColumn("scores", F.expr(scores))
-                    losses.append(_log_losses(state))
+                    loss, totals = _measure(state, shapes[0] if shapes else [0])
+                    losses.append(loss)
             finally:
                 stored.unpersist()
     return BoostedTrees(trees[: rounds_to_keep()], losses)
@@ -109,39 +113,49 @@ def _with_chances(state: DataFrame) -> DataFrame:
     return totalled.selectExpr("*", "transform(scores, s -> exp(s) / total) AS chances")
 
 
-def _log_losses(state: DataFrame) -> tuple[float, float | None]:
-    means = (f"avg(-ln(chances[label_index])) FILTER (WHERE {n} validates)" for n in ("NOT", ""))
-    return tuple(aggregate(_with_chances(state), [], *means).collect()[0])
-
-
-def _grow(state: DataFrame, settings: ModelSettings, round_no: int) -> Tree:
-    """One round's tree, from a fresh random share of the rows."""
-    seed = settings.seed + round_no
-    drawn = state.where(f"{random_fraction('customer_id, -1', seed)} < {settings.row_fraction}")
-    rows = _with_chances(drawn)
-    reweighted = rows.select(
+def _grow_shapes(state: DataFrame, settings: ModelSettings, rounds_done: int) -> list[Tree]:
+    """The splits of the next rounds' trees, with numbered leaves."""
+    reweighted = _with_chances(state).select(
         array_to_vector(F.col("x")).alias("features"),
         F.col("label_index").alias("label", metadata=CLASS_METADATA),
         F.expr(f"weight / greatest(chances[label_index], {_LEAST_CHANCE}) AS weight"),
     )
+    wanted = max(1, round(_STEP_PER_SEARCH / settings.learning_rate))
     learner = RandomForestClassifier(
         weightCol="weight",
-        numTrees=1,
+        numTrees=min(wanted, settings.n_rounds - rounds_done),
         bootstrap=False,
+        subsamplingRate=settings.row_fraction,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
         featureSubsetStrategy=settings.feature_subset,
-        seed=seed,
+        seed=settings.seed + rounds_done,
     )
-    shape = _number_leaves(*parse_trees(learner.fit(reweighted).toDebugString), count())
+    shapes = parse_trees(learner.fit(reweighted).toDebugString)
+    return [_number_leaves(shape, count()) for shape in shapes]
+
+
+def _measure(state: DataFrame, shape: Tree) -> tuple[tuple, dict[int, np.ndarray]]:
+    """The training and validation loss, and each leaf's summed gradients and curvatures."""
 
     def sums(term: str) -> str:
-        return array_of(f"round(sum(weight * {term.format(k)}), 9)" for k in range(N_CLASSES))
+        return array_of(f"sum(weight * {term.format(k)})" for k in range(N_CLASSES))
 
-    placed = rows.selectExpr("*", f"{add_leaves([shape], 'x', 'array(0D)')}[0] AS leaf")
+    leaf = f"{add_leaves([shape], 'x', 'array(0D)')}[0] AS leaf"
     gradients = sums("(int(label_index = {0}) - chances[{0}])")
-    totals = aggregate(placed, ["leaf"], gradients, sums("chances[{0}] * (1 - chances[{0}])"))
-    return _set_leaves(shape, {leaf: np.array(both) for leaf, *both in totals.collect()}, settings)
+    cells = aggregate(
+        _with_chances(state).selectExpr("*", leaf),
+        ["validates", "leaf"],
+        "count(*) AS n",
+        "sum(-ln(chances[label_index])) AS loss",
+        f"array({gradients}, {sums('chances[{0}] * (1 - chances[{0}])')}) AS totals",
+    ).collect()
+    fitted, watched = ([cell for cell in cells if cell.validates == side] for side in (False, True))
+    losses = tuple(
+        fsum(cell.loss for cell in side) / sum(cell.n for cell in side) if side else None
+        for side in (fitted, watched)
+    )
+    return losses, {cell.leaf: np.round(cell.totals, 9) for cell in fitted}
 
 
 def _number_leaves(tree: Tree, numbers: count) -> Tree:

@@ -16,8 +16,8 @@ CLASS_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CHANNELS_A_TO_Z)}}
 class ModelSettings:
     """Settings of a fit, by default the boosted model at full size. Override any by keyword.
 
-    Boosting takes several passes over the data per round. A forest grows all its trees in those
-    few passes, and is somewhat less accurate.
+    Boosting takes about two passes over the data per round. A forest grows all its trees in a few
+    passes, and is somewhat less accurate.
     """
 
     learner: str = "boosted"
@@ -42,6 +42,8 @@ class ModelSettings:
             raise ValueError(f"The learner must be one of {LEARNERS}, got '{self.learner}'")
         if self.n_rounds < 1 or self.max_leaves < 2 or self.patience < 1:
             raise ValueError("A model needs at least one round, one of patience and two leaves")
+        if not self.learning_rate > 0:
+            raise ValueError(f"The learning rate must be above 0, got {self.learning_rate}")
 
     @property
     def max_depth(self) -> int:
