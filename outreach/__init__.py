@@ -2,7 +2,17 @@
 
 from outreach.periods import HOLDOUT, TRAIN, DateWindow, Split
 from outreach.session import build_session
+from outreach.sources.storage import scratch_scope
 from outreach.sources.tables import RawTables
 from outreach.vocabulary import CHANNELS
 
-__all__ = ["CHANNELS", "HOLDOUT", "TRAIN", "DateWindow", "RawTables", "Split", "build_session"]
+__all__ = [
+    "CHANNELS",
+    "HOLDOUT",
+    "TRAIN",
+    "DateWindow",
+    "RawTables",
+    "Split",
+    "build_session",
+    "scratch_scope",
+]
