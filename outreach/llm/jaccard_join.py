@@ -123,20 +123,16 @@ def _profiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     is still one order for all documents.
     """
     size = texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
-    shards = max(ceil(size / settings.shard_bytes), shuffle_partitions(texts.sparkSession))
+    partitions = shuffle_partitions(texts.sparkSession)
+    shards = partitions * max(1, ceil(size / settings.shard_bytes / partitions))
     spare_bits = 32 - shards.bit_length()
-    sharded = (
-        texts.selectExpr(
-            "*", f"int(pmod(xxhash64(doc_id, nvl2(doc_id, '', text)), {shards})) AS shard"
-        )
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-    )
+    shard_no = f"int(pmod(xxhash64(doc_id, nvl2(doc_id, '', text)), {shards})) AS shard"
+    sharded = texts.selectExpr("*", shard_no).repartitionById(partitions, "shard").groupBy("shard")
     totals = (
         sharded.applyInArrow(lambda shard: _count_shard(shard, settings, spare_bits), _COUNTS)
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _total_bucket(bucket), _COUNTS)
-        .repartitionById(shards, "shard")
+        .repartitionById(partitions, "shard")
     )
     return sharded.cogroup(totals.groupBy("shard")).applyInArrow(
         lambda shard, counts: _profile_shard(shard, counts, settings, spare_bits), _PROFILES

@@ -66,18 +66,23 @@ def shared_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np
         return counts
     sides = [distinct(np.concatenate(sets)) for sets in (left, right)]
     common = np.intersect1d(*sides, assume_unique=True)
-    for start in range(0, len(common), _DENSE_COLUMNS):
-        members = common[start : start + _DENSE_COLUMNS]
-        counts += (_incidence(left, members) @ _incidence(right, members).T).astype(np.int64)
+    for ours, theirs in zip(_incidence(left, common), _incidence(right, common)):
+        counts += (ours @ theirs.T).astype(np.int64)
     return counts
 
 
-def _incidence(sets: Sequence[np.ndarray], members: np.ndarray) -> np.ndarray:
+def _incidence(sets: Sequence[np.ndarray], members: np.ndarray) -> Iterator[np.ndarray]:
+    """Which of the sorted `members` each set holds, as matrices of a few thousand columns."""
+    if not len(members):
+        return
     values = np.concatenate(sets)
-    rows = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
-    within = np.flatnonzero((values >= members[0]) & (values <= members[-1]))
-    columns = np.searchsorted(members, values[within])
-    found = members[columns] == values[within]
-    matrix = np.zeros((len(sets), len(members)), np.float32)
-    matrix[rows[within[found]], columns[found]] = 1
-    return matrix
+    order = np.argsort(values)
+    rows = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
+    columns = np.searchsorted(members, values[order])
+    found = members.take(columns, mode="clip") == values[order]
+    rows, columns = rows[found], columns[found]
+    for start in range(0, len(members), _DENSE_COLUMNS):
+        cells = slice(*np.searchsorted(columns, [start, start + _DENSE_COLUMNS]))
+        matrix = np.zeros((len(sets), min(_DENSE_COLUMNS, len(members) - start)), np.float32)
+        matrix[rows[cells], columns[cells] - start] = 1
+        yield matrix
