@@ -21,10 +21,12 @@ from outreach.functions.sql import aggregate, literal
 
 log = logging.getLogger(__name__)
 
-# The pool of those who get no seat. It is worth nothing, and its price is listed last.
+# The pool of those who get no seat. It is free, and worth nothing.
 NO_POOL = -1
 
 _FIRST_BLUR, _LAST_BLUR, _SHARPENING = 0.05, 1e-14, 5
+# How far one step may move a price, in multiples of the blur: at first, and before giving up.
+_FIRST_REACH, _LAST_REACH = 4.0, 1e-3
 
 
 class Demand(NamedTuple):
@@ -101,20 +103,16 @@ def _balance(
     blur: float,
 ) -> tuple[np.ndarray, Demand]:
     """Take damped Newton steps until blurred demand meets supply wherever the price is above 0."""
-    demand, reach = measure(prices, blur), 4.0
-    while not _clears(demand, seats, prices) and reach > 1e-3:
+    demand, reach = measure(prices, blur), _FIRST_REACH
+    while not _clears(demand, seats, prices) and reach > _LAST_REACH:
         excess = demand.blurred - seats
         moving = (prices > 0) | (excess > 0)
-        slopes, gaps = demand.slopes[moving][:, moving], np.abs(excess[moving])
-        if np.all(gaps < 0.05 + 0.05 * slopes.diagonal()):
-            step = np.linalg.solve(slopes + 0.1 * np.eye(len(gaps)), excess[moving])
-            if np.all(np.abs(step) < 0.5):
-                break
-        damping = gaps.max() / reach * np.eye(len(gaps))
+        slopes = demand.slopes[moving][:, moving]
+        if _is_settled(slopes, excess[moving]):
+            break
+        step = _newton_step(slopes, excess[moving], damping=np.abs(excess[moving]).max() / reach)
         tried = prices.copy()
-        tried[moving] = (
-            prices[moving] + blur * np.linalg.solve(slopes + damping, excess[moving])
-        ).clip(0)
+        tried[moving] = (prices[moving] + blur * step).clip(0)
         outcome = measure(tried, blur)
         # A step that overshoots by more than it corrects is taken back.
         if (excess + outcome.blurred - seats) @ (tried - prices) > 0:
@@ -122,3 +120,13 @@ def _balance(
         else:
             reach = min(reach, np.abs(tried - prices).max() / blur) / 2
     return prices, demand
+
+
+def _newton_step(slopes: np.ndarray, excess: np.ndarray, damping: float) -> np.ndarray:
+    return np.linalg.solve(slopes + damping * np.eye(len(excess)), excess)
+
+
+def _is_settled(slopes: np.ndarray, excess: np.ndarray) -> bool:
+    """Whether demand is nearly met, and meeting it would move no price by half the blur."""
+    nearly_met = np.all(np.abs(excess) < 0.05 * (1 + slopes.diagonal()))
+    return bool(nearly_met and np.all(np.abs(_newton_step(slopes, excess, damping=0.1)) < 0.5))

@@ -140,7 +140,6 @@ def test_approximate_quantiles_stay_within_their_error(raw):
         values, n = np.sort(table[name]), len(table)
         assert (row.n, row.min_value, row.max_value) == pytest.approx((n, values[0], values[-1]))
         for percent in (25, 50, 75, 90, 99):
-            low, high = floor((percent - 0.5) * n / 100 - 1), min(
-                ceil((percent + 0.5) * n / 100 + 1), n
-            )
+            low = floor((percent - 0.5) * n / 100 - 1)
+            high = min(ceil((percent + 0.5) * n / 100 + 1), n)
             assert values[low - 1] - 1e-9 <= row[f"p{percent}"] <= values[high - 1] + 1e-9
