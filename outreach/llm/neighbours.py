@@ -139,9 +139,8 @@ class TreeIndex:
         """Widen the visits until they cover enough of the sample's true neighbours."""
         ids, points = sample["id"].to_numpy(), to_matrix(sample["embedding"])
         exact = self.rows.mapInArrow(lambda batches: _brute_force(batches, ids, points, k), _FOUND)
-        true_leaves = dict(
-            aggregate(_ranked(exact, k), ["query_id"], "collect_list(leaf)").collect()
-        )
+        truth = aggregate(_ranked(exact, k), ["query_id"], "collect_list(leaf)")
+        true_leaves = dict(truth.collect())
         if not true_leaves:
             return Calibration(1, 1.0)
         visited_after = np.concatenate(
@@ -194,9 +193,9 @@ def _route(
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    ids, leaves, points = tile["id"].to_numpy(), tile["leaf"].to_numpy(), to_matrix(
-        tile["embedding"]
-    )
+    """Each query's `k` nearest among the tile's rows in the leaves that it visits."""
+    ids, leaves = tile["id"].to_numpy(), tile["leaf"].to_numpy()
+    points = to_matrix(tile["embedding"])
     visits = tile["visits"].combine_chunks()
     visitor, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
     found = [np.empty(0, _FOUND_ROW)]
@@ -215,9 +214,8 @@ def _brute_force(
         points = to_matrix(batch["embedding"])
         width = max(points.shape[1], queries.shape[1])
         queries, points = with_width(queries, width), with_width(points, width)
-        best = _best(
-            np.concatenate([best, *_nearest(query_ids, queries, ids, points, leaves, k)]), k
-        )
+        found = _nearest(query_ids, queries, ids, points, leaves, k)
+        best = _best(np.concatenate([best, *found]), k)
     yield _as_batch(best)
 
 

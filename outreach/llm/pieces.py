@@ -112,16 +112,14 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 def _with_ids(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
-    find_cuts, encode_word = _cutter(model), _word_encoder(model)
+    find_cuts, encode_words = _cutter(model), _word_encoder(model)
     for batch in batches:
         parts = (
             pa.array([normalize(text).replace(_BLANK, " ") for text in part.to_pylist()])
             for part in text_slices(batch["text"])
         )
         texts, done = pa.chunked_array(parts, pa.string()).combine_chunks(), 0
-        for ids in encode_by_segments(
-            texts, find_cuts, lambda words: list(map(encode_word, words))
-        ):
+        for ids in encode_by_segments(texts, find_cuts, encode_words):
             yield batch.slice(done, len(ids)).append_column("ids", ids)
             done += len(ids)
 
@@ -143,7 +141,7 @@ def _cutter(model: PieceModel) -> Callable[[np.ndarray, np.ndarray], np.ndarray]
     return find_cuts
 
 
-def _word_encoder(model: PieceModel) -> Callable[[str], list[int]]:
+def _word_encoder(model: PieceModel) -> Callable[[list[str]], list[list[int]]]:
     scores = {text: score for text, score, kind in model.pieces if kind == _NORMAL}
     lattice = (PieceLattice.for_merges if model.merges_pairs else PieceLattice.for_unigram)(scores)
     known, (unknown,) = model.ids_of(_NORMAL, _USER_DEFINED), model.ids_of(_UNKNOWN).values()
@@ -168,7 +166,7 @@ def _word_encoder(model: PieceModel) -> Callable[[str], list[int]]:
                 ids.append(unknown)
         return ids
 
-    return encode
+    return lambda words: list(map(encode, words))
 
 
 def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:

@@ -20,17 +20,7 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _CREDENTIAL_NAMES = ("password", "DB_PASSWORD", "passwd", "token", "TOKEN", "api_key", "secret")
 _CHECKSUM_NAMES = ("sha256", "sha1", "md5", "commit", "checksum", "etag", "request_id", "integrity")
 _ASSIGNMENTS = ("=", " = ", ' = "', "='", ": ", '": "')
-_PATHS = (
-    "",
-    "",
-    "",
-    "web",
-    "src/main.py",
-    ".env",
-    "config/prod.yml",
-    "tests/test_api.py",
-    "docs/setup.md",
-)
+_PATHS = ("web", "src/main.py", ".env", "config/prod.yml", "tests/test_api.py", "docs/setup.md")
 _GENERATED_PATHS = ("package-lock.json", "go.sum", "vendor/bundle.js", "assets/logo.svg")
 
 
@@ -65,7 +55,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         "camel": run([word.title() for word in DICTIONARY], 3, 6),
         "spoken": run(syllables, 3, 10),
         "tail": pick(["", "", "", "", ".", "!!", "***", "&"]),
-        "anywhere": pick(_PATHS),
+        "anywhere": pick(["", "", "", *_PATHS]),
     }
     issued = either(
         joined(pick(["AKIA", "ASIA"]), run(string.ascii_uppercase + "234567", 16, 16)),
@@ -84,6 +74,10 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     documented = joined(
         pick(["AKIA", "ghp_"]), "upper(left(opaque, 9))", pick(["EXAMPLE", "xxxxxxx"])
     )
+    wording = either("words", "upper(words)", "camel", "concat(spoken, tail)")
+    placeholder = either(reference, f"upper({reference})", filler)
+    numbered_name = joined(either("words", "camel", "spoken"), run(string.digits, 1, 4))
+    link = joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words")
     assigned, summed = "concat(prose, named)", "concat(prose, checksum)"
     header = joined("prose", pick(["Authorization: Bearer ", "postgres://app:", "https://ci:"]))
 
@@ -101,32 +95,12 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         (False, either("hex", uuid, run(string.digits, 20, 30)), "prose", "anywhere"),
         (False, "opaque", "prose", pick(_GENERATED_PATHS)),
         (False, "hex", "concat('For example, ', named)", "'docs/setup.md'"),
-        (
-            False,
-            either("words", "upper(words)", "camel", "concat(spoken, tail)"),
-            assigned,
-            "anywhere",
-        ),
-        (
-            False,
-            either(reference, f"upper({reference})", filler),
-            either(assigned, header),
-            "anywhere",
-        ),
+        (False, wording, assigned, "anywhere"),
+        (False, placeholder, either(assigned, header), "anywhere"),
         (False, documented, either("prose", assigned), "anywhere"),
-        (
-            False,
-            joined(either("words", "camel", "spoken"), run(string.digits, 1, 4)),
-            "prose",
-            "anywhere",
-        ),
+        (False, numbered_name, "prose", "anywhere"),
         (False, either("camel", "concat(spoken, initcap(spoken))"), "prose", "anywhere"),
-        (
-            False,
-            joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words"),
-            "prose",
-            "anywhere",
-        ),
+        (False, link, "prose", "anywhere"),
     ]
     findings = [
         struct_of(

@@ -72,9 +72,8 @@ def scan_secrets(
 
     A finding has `start` and `end` in the original text, the forest's `score`, and `is_secret`.
     """
-    judged = docs.selectExpr(
-        "doc_id", "text", f"{_findings(docs, model, threshold, path_column)} AS findings"
-    )
+    findings = _findings(docs, model, threshold, path_column)
+    judged = docs.selectExpr("doc_id", "text", f"{findings} AS findings")
     return judged.selectExpr("doc_id", f"{_redacted('findings')} AS text", "findings")
 
 
@@ -82,9 +81,8 @@ def redact_secrets(
     docs: DataFrame, model: SecretModel, threshold: float = 0.5, path_column: str = "source"
 ) -> DataFrame:
     """The same rows and columns, with each secret in `text` replaced by `[SECRET]`."""
-    return docs.withColumn(
-        "text", F.expr(_redacted(_findings(docs, model, threshold, path_column)))
-    )
+    findings = _findings(docs, model, threshold, path_column)
+    return docs.withColumn("text", F.expr(_redacted(findings)))
 
 
 def findings_to_label(docs: DataFrame, path_column: str = "source") -> DataFrame:

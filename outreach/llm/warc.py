@@ -112,10 +112,9 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
     originals = records.where(~is_revisit).selectExpr(
         "record_id AS refers_to_id", "page_id AS original_page_id", *restored
     )
-    revisits = records.where(is_revisit).drop(*restore).selectExpr(
-        "refers_to_id", "struct(*) AS own"
-    )
     originals = originals.dropDuplicates(["refers_to_id"])
+    revisits = records.where(is_revisit).drop(*restore)
+    revisits = revisits.selectExpr("refers_to_id", "struct(*) AS own")
     resolved = join_salted(revisits, originals, ["refers_to_id"], "own.record_id", "left")
     resolved = resolved.selectExpr("own.*", "original_page_id", *restored)
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
