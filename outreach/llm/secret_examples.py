@@ -59,6 +59,8 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     }
     issued = either(
         joined(pick(["AKIA", "ASIA"]), run(string.ascii_uppercase + "234567", 16, 16)),
+        # A few such keys have no digit, and then look much like a word in capitals.
+        joined(pick(["AKIA", "ASIA"]), run(string.ascii_uppercase, 16, 16)),
         joined(pick(["ghp_", "glpat-", "sk_live_", "AIza", "xoxb-"]), run(_ALPHANUMERIC, 20, 40)),
     )
     web_token = "concat('eyJ', opaque, '.', reverse(opaque), '.', hex)"
