@@ -65,22 +65,25 @@ def encode_by_segments(
     text can be cut without changing its ids.
     """
     for window in text_slices(texts, _WINDOW_BYTES):
-        starts, firsts, size = [], [], 0
-        for part in text_slices(window):
-            data, offsets = unpack(part)
-            cuts = np.append(find_cuts(data, offsets), False)
-            cuts[offsets] = True
-            found = np.flatnonzero(cuts[:-1])
-            firsts.append(np.searchsorted(found, offsets))
-            starts.append((found + size).astype(np.int32))
-            size += len(data)
-        starts = np.concatenate([*starts, [size]], dtype=np.int32)
-        segments = pack(unpack(window)[0], starts).view(pa.string()).dictionary_encode()
-        words = text_slices(segments.dictionary, max_rows=512)
+        parts, firsts = zip(*(_cut(part, find_cuts) for part in text_slices(window)))
+        parts = pa.chunked_array(parts).dictionary_encode()
+        numbers = pa.chunked_array([part.indices for part in parts.chunks], pa.int32())
+        words = text_slices(parts.chunk(0).dictionary, max_rows=512) if len(parts) else ()
         encoded = (pa.array(encode(some.to_pylist()), pa.list_(pa.int32())) for some in words)
         known = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-        done = 0
         for first in firsts:
-            ids = known.take(segments.indices.slice(done, first[-1]))
-            done += first[-1]
+            ids, numbers = known.take(numbers[: first[-1]].combine_chunks()), numbers[first[-1] :]
             yield pa.ListArray.from_arrays(ids.offsets.take(first), ids.values)
+    # Workers outlive their tasks, and would hold on to the window's memory.
+    pa.default_memory_pool().release_unused()
+
+
+def _cut(
+    texts: pa.Array, find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
+    """The segments of all texts, which share their bytes, and the offsets of each text's own."""
+    data, offsets = unpack(texts)
+    cuts = np.append(find_cuts(data, offsets), True)
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts)
+    return pack(data, starts).view(pa.string()), np.searchsorted(starts, offsets)
