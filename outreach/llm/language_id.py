@@ -196,7 +196,7 @@ def _inverse_frequencies(docs: DataFrame, total: int, settings: LanguageSettings
 def _examples(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
     """The sample. Each text counts whole and as a short excerpt, so short texts are learnt too."""
     quota = max(1, settings.sample_docs // len(sizes))
-    shares = {lang: (2 * quota + 20) / size for lang, size in sizes.items()}
+    shares = {lang: (1.2 * quota + 20) / size for lang, size in sizes.items()}
     numbers = {lang: number for number, lang in enumerate(sizes)}
     length = "shiftleft(8, rank % 4)"
     start = random_position("text", settings.seed + 1, f"greatest(length(text) - {length}, 1)")
