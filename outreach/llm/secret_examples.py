@@ -71,13 +71,13 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     )
     chosen = joined("initcap(left(spoken, 8))", run(string.digits, 1, 4), pick(["", "!", "#", "@"]))
     uuid = f"concat_ws('-', {', '.join(run(_HEX, size, size) for size in (8, 4, 4, 4, 12))})"
-    reference = f"format_string({pick(['${%s}', '<%s>', '{{%s}}', '$%s', '%s()', '[%s]'])}, words)"
+    variable = f"format_string({pick(['${%s}', '<%s>', '{{%s}}', '$%s', '%s()', '[%s]'])}, words)"
     filler = f"repeat({pick(['x', 'X', '*', '0', '.'])}, {number(6, 32)})"
     documented = joined(
         pick(["AKIA", "ghp_"]), "upper(left(opaque, 9))", pick(["EXAMPLE", "xxxxxxx"])
     )
     wording = either("words", "upper(words)", "camel", "concat(spoken, tail)")
-    placeholder = either(reference, f"upper({reference})", filler)
+    placeholder = either(variable, f"upper({variable})", filler)
     numbered_name = joined(either("words", "camel", "spoken"), run(string.digits, 1, 4))
     link = joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words")
     assigned, summed = "concat(prose, named)", "concat(prose, checksum)"

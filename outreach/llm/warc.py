@@ -74,7 +74,7 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 1000) -> DataFrame:
 
     The response with the highest `page_id` stays, then the latest; a null id ranks lowest. Payloads
     under `min_payload_bytes` are not worth a revisit. Exact repeats of the staying record stay too.
-    Only headers are shuffled by digest, and payloads then meet their verdict under a salted key.
+    Only headers are shuffled by digest, and records then meet their original under a salted key.
     """
     records = records.select(*RECORD.names)
     capture = "struct(page_id, date, record_id, target_uri)"

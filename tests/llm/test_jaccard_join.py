@@ -41,7 +41,7 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, size):
     "rule",
     [
         JaccardSettings(),
-        JaccardSettings(words=3, threshold=0.9, block_sets=9, shard_bytes=150_000),
+        JaccardSettings(words=3, threshold=0.9, block_sets=9, shard_bytes=30_000),
         JaccardSettings(words=1, threshold=0.5, orders=5, block_shingles=1500),
     ],
 )
