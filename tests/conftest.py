@@ -10,12 +10,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any code that treats zone-less times as zoned.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Test tables are tiny, so start-up costs matter more than peak speed.
+        # Test tables are tiny, so most of the time goes to planning and to touching new memory.
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+ExitOnOutOfMemoryError"
+            "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m -XX:+ExitOnOutOfMemoryError"
         ),
     }
     session = build_session("local[*]", settings)

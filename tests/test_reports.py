@@ -138,7 +138,9 @@ def test_targeting(shop):
         ("Instagram", 1, 25, 25_000, "25.00%", "$25,000.00"),
     ]
     lists = targeting.channel_target_lists(*shop).drop("score")
-    assert rows_of(lists) == [("Direct", 1, "c"), ("Email", 1, "a"), ("Facebook", 1, "b")]
+    assert rows_of(lists) == [
+        ("Direct", 1, "c"), ("Email", 1, "a"), ("Facebook", 1, "b"), ("Instagram", 1, "d")
+    ]
     fallback = targeting.segment_fallback_recommendations(*shop)
     assert rows_of(fallback, "basis != 'behaviour'") == [("d", "Email", "segment")]
     assert rows_of(targeting.campaign_audiences(*shop))[0][:4] == ("mail", 3, 1, 2)

@@ -31,7 +31,7 @@ def test_rounding_sends_near_halves_to_even(spark):
 def test_hand_computed_summary(spark):
     truth = [("a", "Email", False), ("b", "Email", False), ("c", "Direct", False), ("d", "", True)]
     predictions = first_choices(spark, ["Email", "Direct", "Direct", "Email"])
-    summary = evaluation.evaluate(predictions, frame(spark, LABELS, truth)).first()
+    summary = evaluation.evaluate(predictions, frame(spark, LABELS, truth), top_k=1).first()
     figures = (summary.n_evaluated, summary.accuracy, summary.macro_f1, summary.weighted_f1)
     assert figures == pytest.approx((3, 2 / 3, 4 / 21, 2 / 3))
 
@@ -39,7 +39,7 @@ def test_hand_computed_summary(spark):
 def test_evaluating_nobody_fails(spark):
     labels = frame(spark, LABELS, [("z", "Email", False)])
     with pytest.raises(ValueError, match="No customer"):
-        evaluation.evaluate(first_choices(spark, ["Email"]), labels)
+        evaluation.evaluate(first_choices(spark, ["Email"]), labels, top_k=1)
 
 
 def test_bootstrap_interval_is_close_to_the_normal_one(spark):
