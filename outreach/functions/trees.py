@@ -74,8 +74,10 @@ def add_leaves(trees: Sequence[Tree], inputs: str, start: str) -> str:
     def field(name: str, dtype: str) -> str:
         return f"from_json('{json.dumps([node.get(name) for node in nodes])}', 'array<{dtype}>')"
 
-    goes_low = f"{inputs}[{field('f', 'int')}[node]] <= {field('t', 'double')}[node]"
+    goes_low = f"cells[{field('f', 'int')}[node]] <= {field('t', 'double')}[node]"
     step = f"IF({goes_low}, {field('low', 'int')}[node], {field('high', 'int')}[node])"
     leaf = f"aggregate(array_repeat(0, {max(depths)}), root, (node, level) -> {step})"
     added = f"zip_with(sums, {field('v', 'array<double>')}[{leaf}], (sum, part) -> sum + part)"
-    return f"aggregate({literal(roots)}, {start}, (sums, root) -> {added})"
+    total = f"aggregate({literal(roots)}, {start}, (sums, root) -> {added})"
+    # Named only inside the walk, the expression behind `inputs` would be computed at every step.
+    return f"transform(array({inputs}), cells -> {total})[0]"

@@ -1,10 +1,13 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from outreach.functions.trees import splits_of
+from outreach.functions.trees import Split, splits_of
 from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet, training
-from outreach.model.boosting import best_round
+from outreach.model.boosting import BoostedTrees, best_round
 from outreach.model.classifier import ModelNotTrainedError, read_manifest, record_metrics
 from outreach.model.importance import feature_importance
 from tests.support import by_key, frame
@@ -138,3 +141,24 @@ def test_boosting_stops_early_and_keeps_the_best_round(noise):
 def test_a_category_never_leaks_its_own_label(noise):
     assert "city" in noise.encoding.feature_names
     assert all(score.accuracy < 0.62 for score in noise.cross_validate(SMALL))
+
+
+def test_a_model_of_full_size_scores_as_its_trees_say(spark):
+    random = np.random.default_rng(0)
+
+    def grow(depth):
+        if depth == 0:
+            return random.normal(0, 0.02, 7).round(9).tolist()
+        return Split(int(random.integers(164)), random.random(), grow(depth - 1), grow(depth - 1))
+
+    def leaf(node, x):
+        while isinstance(node, Split):
+            node = node.low if x[node.feature] <= node.threshold else node.high
+        return node
+
+    trees = [grow(5) for _ in range(300)]
+    inputs = array_to_vector(F.expr("transform(sequence(0, 163), k -> id * k % 101 / 101D)"))
+    scored = BoostedTrees(trees, []).transform(spark.range(4000).select(inputs.alias("inputs")))
+    for x, probability in scored.collect()[::500]:
+        odds = np.exp(np.sum([leaf(tree, x) for tree in trees], axis=0))
+        assert list(probability) == pytest.approx(odds / odds.sum())
