@@ -6,42 +6,45 @@ others are random, and only pairs that meet under all of them are verified (Rong
 
 1. Documents are dealt into shards. Each shard reports its shingle counts and learns the corpus
    totals in return, so even the commonest shingle travels once per shard.
-2. A document whose rarest-first prefix occurs nowhere else is finished. Equal sets become one row.
-3. The other sets are gathered into blocks of bounded size. Two blocks that share a prefix shingle
-   form a tile, so a large group of near copies is spread over many tasks.
+2. A document whose rarest-first prefix occurs nowhere else is finished. The others drop the
+   shingles that are theirs alone. Those of one size with an equal rest have the same partners, and
+   become one row: exact copies, and also copies that differ in a date or a serial number.
+3. These sets are gathered into blocks of bounded size. Two blocks that share a prefix shingle form
+   a tile, so a large group of near copies is spread over many tasks (see `jaccard_blocks`).
 4. Each tile intersects the filters, verifies what is left and reports its links.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from outreach.functions.sql import aggregate
+from outreach.llm import jaccard_blocks as blocks
 from outreach.llm.arrays import offsets_of, pack, unpack
 from outreach.llm.corpus import texts_of
-from outreach.llm.links import TALLY_SCHEMA, LinkTally, assign_classes
+from outreach.llm.jaccard_settings import JaccardSettings
+from outreach.llm.links import TALLY_SCHEMA, LinkTally, assign_classes, connected_components
 from outreach.llm.shingles import scramble, shared_counts, shingle_sets
-from outreach.operators.joins import broadcast_if_small, join_salted
+from outreach.operators.joins import broadcast_if_small
 from outreach.session import shuffle_partitions
 from outreach.sources.storage import materialize, materialize_result
 
 _COUNTS = "shard int, bucket int, tags binary, counts binary"
 _PROFILES = (
-    "doc_id bigint, n_shingles bigint, copy_key binary, anchor bigint, "
+    "doc_id bigint, n_shingles bigint, n_shared bigint, copy_key binary, anchor bigint, "
     "prefix array<bigint>, shingles binary"
 )
 _PROFILE_FIELDS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
+        "n_shared": pa.int64(),
         "copy_key": pa.binary(),
         "anchor": pa.int64(),
         "prefix": pa.list_(pa.int64()),
@@ -50,33 +53,6 @@ _PROFILE_FIELDS = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class JaccardSettings:
-    """What counts as similar. `orders` and the three sizes shape the work but never the result."""
-
-    words: int = 5
-    threshold: float = 0.8
-    orders: int = 3
-    shard_bytes: int = 8 << 20
-    block_sets: int = 512
-    block_shingles: int = 1 << 19
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Need at least one word and one order, and a threshold in (0, 1]")
-
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
-
-    def reaches(self, part, whole):
-        """Whether `part / whole` is at least the threshold, in whole numbers."""
-        return part * self._ratio[1] >= whole * self._ratio[0]
-
-    def prefix_length(self, size: int) -> int:
-        return size + (-size * self._ratio[0]) // self._ratio[1] + 1
-
-
 def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `n_links` and `component_id`.
 
@@ -85,17 +61,16 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     A repeated row is a copy like any other, and an empty table gives an empty result. Shingles are
     compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
+    return _classify(docs, settings, _all_links)
 
-    def classify() -> DataFrame:
-        profiles = materialize(_profiles(texts_of(docs), settings), "profiles")
-        sets = materialize(_distinct_sets(profiles, settings), "sets")
-        tiles = _tiles(sets, profiles.where("prefix IS NOT NULL"))
-        tallies = tiles.applyInArrow(lambda tile: _join_tile(tile, settings), TALLY_SCHEMA)
-        rows = profiles.select("doc_id", "n_shingles", "copy_key")
-        return assign_classes(rows, sets, tallies, "doc_id")
 
-    return materialize_result(spark, "jaccard_classes", classify)
+def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """The same rows as `jaccard_classes`, without `n_links`.
+
+    Documents that are connected already need not be compared, so a large group of near copies
+    takes work in proportion to its size and not to the square of that.
+    """
+    return _classify(docs, settings, _connecting_links).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -105,7 +80,7 @@ def drop_near_duplicates(
 
     Of rows that repeat an id only one stays. Rows without an id all stay.
     """
-    classes = jaccard_classes(docs, settings).where("doc_id IS NOT NULL")
+    classes = jaccard_components(docs, settings).where("doc_id IS NOT NULL")
     per_id = aggregate(
         classes, ["doc_id"], "count(*) AS n", "bool_and(doc_id = component_id) AS stays"
     )
@@ -115,8 +90,41 @@ def drop_near_duplicates(
     return untouched.unionByName(repeated.dropDuplicates(["doc_id"])).to(docs.schema)
 
 
+def _classify(
+    docs: DataFrame,
+    settings: JaccardSettings,
+    find_links: Callable[[DataFrame, DataFrame, JaccardSettings], DataFrame],
+) -> DataFrame:
+    def classify() -> DataFrame:
+        profiles = materialize(_profiles(texts_of(docs), settings), "profiles")
+        sets = materialize(blocks.in_blocks(_distinct_sets(profiles, settings), settings), "sets")
+        contents = profiles.where("prefix IS NOT NULL").selectExpr(
+            "copy_key", "doc_id AS node", "prefix", "shingles"
+        )
+        rows = profiles.select("doc_id", "n_shingles", "copy_key")
+        return assign_classes(rows, sets, find_links(sets, contents, settings), "doc_id")
+
+    return materialize_result(docs.sparkSession, "jaccard_classes", classify)
+
+
+def _all_links(sets: DataFrame, contents: DataFrame, settings: JaccardSettings) -> DataFrame:
+    return _join_tiles(blocks.candidate_tiles(sets, contents, settings), settings)
+
+
+def _connecting_links(sets: DataFrame, contents: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Connect crowds through a few tiles per block, then join all that this has left apart."""
+    pairs = materialize(blocks.scouting_pairs(sets, contents), "scouting")
+    if pairs.isEmpty():
+        return _all_links(sets, contents, settings)
+    scouted = _join_tiles(blocks.whole_tiles(sets, contents, pairs), settings)
+    scouted = materialize(scouted, "scouted")
+    roots = connected_components(scouted.select("node", "parent"))
+    sets = materialize(blocks.with_clans(sets, roots, settings), "sets")
+    return scouted.unionByName(_all_links(sets, contents, settings))
+
+
 def _profiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each document's size and, if it may have a partner, its rarest-first prefix and its set.
+    """Each document's size and, if it may have a partner, its rarest-first prefix and shared set.
 
     Shingles are counted by the leading bits of their hash: a bucket number and a 32-bit tag.
     Buckets grow in number with the corpus. The few shingles that share a tag share a count, which
@@ -195,65 +203,53 @@ def _profile_shard(
         # Near copies differ in their rarest shingles, but mostly agree on a min-hash of the next.
         typical = ranked[length - 1 : max(length, len(ranked) // 2)]
         profile["anchor"] = int(scramble(typical).min() >> 1)
-        profile["copy_key"] = xxhash.xxh3_128_digest(shingles)
+        profile["n_shared"] = len(shingles) - unshared
+        profile["copy_key"] = xxhash.xxh3_128_digest(shingles[shared], seed=len(shingles))
         if profile["copy_key"] not in seen:
             seen.add(profile["copy_key"])
             profile["prefix"] = ranked[unshared:length].astype(np.int64)
-            profile["shingles"] = shingles.tobytes()
+            profile["shingles"] = shingles[shared].tobytes()
     return pa.Table.from_pylist(profiles, _PROFILE_FIELDS)
 
 
 def _distinct_sets(profiles: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """One row per different set, in a block of sets with its anchor. Large blocks are split."""
-    sets = aggregate(
+    """One row per size and shared set, and whether its documents are `alike` enough to link."""
+    return aggregate(
         profiles.where("copy_key IS NOT NULL"),
-        ["copy_key", "anchor", "n_shingles"],
+        ["copy_key", "anchor", "n_shingles", "n_shared"],
         "min(doc_id) AS node",
         "count(*) AS copies",
-    )
-    fills = f"count(*) / {settings.block_sets}, sum(n_shingles) / {settings.block_shingles}"
-    parts = aggregate(sets, ["anchor"], f"ceil(greatest({fills})) AS parts")
-    return join_salted(sets, parts, ["anchor"], "copy_key").selectExpr(
-        "copy_key", "node", "copies", "xxhash64(anchor, pmod(xxhash64(copy_key), parts)) AS block"
+        f"n_shingles <= {settings.largest_partner('n_shingles', 'n_shared')} AS alike",
+        f"{blocks.NO_CLAN} AS clan",
     )
 
 
-def _tiles(sets: DataFrame, contents: DataFrame):
-    """Group sets by pair of blocks. A set visits only blocks with one of its prefix shingles."""
-    key = ["copy_key", "node"]
-    contents = contents.selectExpr("copy_key", "doc_id AS node", "prefix", "shingles")
-    postings = sets.join(contents, key).selectExpr(*sets.columns, "explode(prefix) AS token")
-    holders = materialize(postings.groupBy("token", "block").count(), "holders")
-    meetings = holders.join(holders.selectExpr("token", "block AS other"), "token")
-    visits = postings.join(meetings.where("block != other OR count > 1"), ["token", "block"])
-    return (
-        visits.select(*sets.columns, "other")
-        .distinct()
-        .join(contents, key)
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .groupBy("low", "high")
-    )
+def _join_tiles(tiles: GroupedData, settings: JaccardSettings) -> DataFrame:
+    return tiles.applyInArrow(lambda tile: _join_tile(tile, settings), TALLY_SCHEMA)
 
 
 def _join_tile(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
     tile = tile.sort_by("node")
     shingles, offsets = unpack(tile["shingles"], np.uint64)
-    sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
+    sets, shared = np.split(shingles, offsets[1:-1]), np.diff(offsets)
     rarest = [prefix.values.to_numpy() for prefix in tile["prefix"]]
-    block = tile["block"].to_numpy()
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    sizes, block = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
     def overlaps(members: list[np.ndarray]) -> np.ndarray:
         return shared_counts([members[row] for row in left], [members[row] for row in right])
 
-    a, b = sizes[left, None], sizes[right]
-    candidates = settings.reaches(np.minimum(a, b), np.maximum(a, b)) & (overlaps(rarest) > 0)
-    if block.min() == block.max():
+    at_best = np.minimum(shared[left, None], shared[right])
+    candidates = settings.reaches(at_best, sizes[left, None] + sizes[right] - at_best)
+    candidates &= overlaps(rarest) > 0
+    if low == high:
         candidates &= left[:, None] < right
-    # Multiplying hashes by an odd number permutes them, which gives another global order.
+    # Multiplying hashes by an odd number permutes them, which gives another global order. Unshared
+    # shingles come first in every order, so each prefix has as many shared ones as the first.
     for order in scramble(np.arange(1, settings.orders, dtype=np.uint64)) | 1:
         if candidates.any():
-            prefixes = [np.sort(one * order)[: settings.prefix_length(len(one))] for one in sets]
+            prefixes = [np.sort(one * order)[: len(first)] for one, first in zip(sets, rarest)]
             candidates &= overlaps(prefixes) > 0
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)

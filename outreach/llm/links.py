@@ -51,8 +51,9 @@ def assign_classes(
 ) -> DataFrame:
     """Add `n_links` and `component_id` to `rows`.
 
-    Equal rows share a `copy_key`, which is null for a row that links with nothing. `groups` has the
-    lowest id (`node`) and the number (`copies`) of the rows of each key.
+    Rows with the same partners share a `copy_key`, which is null for a row that links with nothing.
+    `groups` has the lowest id (`node`) and the number (`copies`) of the rows of each key, and
+    whether they link with one another (`alike`). If not, only a common partner connects them.
     """
     tallies = materialize(tallies, "tallies")
     degrees = aggregate(tallies, ["node"], "sum(links) AS links")
@@ -61,7 +62,9 @@ def assign_classes(
         groups.join(degrees, "node", "left")
         .join(roots, "node", "left")
         .selectExpr(
-            "copy_key", "copies - 1 + coalesce(links, 0) AS links", "coalesce(parent, node) AS root"
+            "copy_key",
+            "if(alike, copies - 1, 0) + coalesce(links, 0) AS links",
+            "if(alike OR links > 0, coalesce(parent, node), NULL) AS root",
         )
     )
     return join_salted(rows, classes, ["copy_key"], id_column, "left").selectExpr(

@@ -81,7 +81,7 @@ def cosine_classes(vectors: DataFrame, settings: RangeSettings = RangeSettings()
             hosts=2 * settings.cell_rows,
             guests=4 * settings.cell_rows,
         )
-        groups = points.selectExpr("copy_key", "id AS node", "copies")
+        groups = points.selectExpr("copy_key", "id AS node", "copies", "true AS alike")
         classes = assign_classes(rows.drop("embedding"), groups, tallies, "vec_id")
         return classes.selectExpr("*", "vec_id <=> component_id AS kept")
 

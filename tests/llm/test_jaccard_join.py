@@ -7,8 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from outreach.llm import jobs, jobs_sql
-from outreach.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_classes
+from outreach.llm import jaccard_join, jobs, jobs_sql
+from outreach.llm.jaccard_join import (
+    JaccardSettings,
+    drop_near_duplicates,
+    jaccard_classes,
+    jaccard_components,
+)
 from outreach.llm.links import connected_components
 from outreach.llm.shingles import shingle_sets
 from tests.llm.support import ODD_TEXTS, classes, documents, prose, sql_rows, stored
@@ -27,6 +32,22 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+@pytest.fixture
+def tile_rows(spark, monkeypatch):
+    """Counts the rows that reach the tiles."""
+    counter, join_tile = spark.sparkContext.accumulator(0), jaccard_join._join_tile
+
+    def join_tiles(tiles, rule):
+        def counted(tile):
+            counter.add(len(tile))
+            return join_tile(tile, rule)
+
+        return tiles.applyInArrow(counted, jaccard_join.TALLY_SCHEMA)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", join_tiles)
+    return counter
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAbÉé\0 \n\x0c\xa0", max_size=30)), st.integers(1, 5))
 def test_hashed_sets_overlap_as_the_shingles_do(texts, size):
@@ -52,6 +73,7 @@ def test_links_and_classes_match_brute_force(spark, rule):
         *ODD_TEXTS,
         *ODD_TEXTS,
         *(edited(base, seed, seed % 4) for seed in range(90)),
+        *(f"{base} {prose(seed, seed % 5 * 6)}" for seed in range(300, 320)),
         *(f"{passage} {prose(seed, seed % 25)}" for seed in range(100, 150)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 200, 4)),
         *(prose(seed, 30) for seed in range(200, 230)),
@@ -77,6 +99,31 @@ def test_links_and_classes_match_brute_force(spark, rule):
         (doc_id, len(one)) for doc_id, one in sets.items()
     )
     assert {row.doc_id: (row.n_links, row.component_id) for row in rows} == classes(ids, linked)
+    uncounted = jaccard_components(documents(spark, zip(ids, texts)), rule).collect()
+    assert sorted(uncounted) == sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows)
+
+
+def test_copies_with_words_of_their_own_are_compared_as_one(spark, tile_rows):
+    form, bridged, lonely = prose(1, 100), prose(2, 100), prose(3, 100)
+    texts = [
+        *(f"{form} serial{n}" for n in range(3000)),
+        *(f"{bridged} {prose(n, 20)}" for n in range(3000, 3100)),
+        bridged,
+        *(f"{lonely} {prose(n, 20)}" for n in range(3101, 3200)),
+    ]
+    rows = jaccard_classes(documents(spark, enumerate(texts))).collect()
+    expected = dict.fromkeys(range(3000), (2999, 0)) | dict.fromkeys(range(3000, 3100), (1, 3000))
+    expected |= {3100: (100, 3000)} | {n: (0, n) for n in range(3101, 3200)}
+    assert {row.doc_id: (row.n_links, row.component_id) for row in rows} == expected
+    assert tile_rows.value < 20
+
+
+def test_a_crowd_of_different_near_copies_is_connected_in_linear_work(spark, tile_rows):
+    base = prose(1, 400)
+    docs = documents(spark, ((n, edited(base, n, 3)) for n in range(1500)))
+    found = jaccard_components(docs, JaccardSettings(block_sets=20))
+    assert dict(found.groupBy("component_id").count().collect()) == {0: 1500}
+    assert tile_rows.value <= 5 * 1500
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):
