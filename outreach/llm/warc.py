@@ -13,6 +13,8 @@ import gzip
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,7 @@ _HTTP_HEADERS = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BATCH_BYTES = 4 << 20
+_RECORD_START = b"WARC/1."
 
 
 def capture_pages(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
@@ -138,10 +141,18 @@ def write_archives(records: DataFrame, path: str, archive_bytes: int = 32 << 20)
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the `.warc` and `.warc.gz` files in `path`.
 
-    A task holds a whole file, which must be under 2 GB. A damaged file fails the job by name.
+    A `.warc.gz` file of any size streams through its task. A plain `.warc` file is held whole, and
+    must be under 2 GB. A damaged file fails the job by name.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("path", "content").mapInArrow(_parse_archives, from_arrow_schema(RECORD))
+    # The text reader inflates a file from start to end and cuts it wherever a record may start. A
+    # payload can hold those bytes too, so the parser joins the pieces and goes by stated lengths.
+    pieces = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(path)
+    return (
+        pieces.selectExpr("_metadata.file_path AS path", "binary(value) AS content")
+        .unionByName(plain.select("path", "content"))
+        .mapInArrow(_parse_archives, from_arrow_schema(RECORD))
+    )
 
 
 def _record_id(fields: str) -> str:
@@ -171,9 +182,14 @@ def _build_archives(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[p
 
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for path, content in (file for batch in batches for file in zip(*batch.columns)):
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, file in groupby(rows, itemgetter(0)):
+        pieces = (
+            (_RECORD_START if number else b"") + content.as_py()
+            for number, (_, content) in enumerate(file)
+        )
         try:
-            for record in parse_records(content.as_py()):
+            for record in parse_records(pieces):
                 records.append(record)
                 size += len(record.get("payload", b"")) + 1024
                 if size >= _BATCH_BYTES:

@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote
 
 # The header that holds each field of a record. Page-ID is an extension, which the standard allows.
@@ -47,10 +47,13 @@ def format_record(record: Mapping) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """The response and revisit records of a plain or gzipped archive. Damage is a ValueError."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+def parse_records(archive: bytes | Iterable[bytes]) -> Iterator[dict]:
+    """The response and revisit records of a plain or gzipped archive, given whole or in pieces.
+
+    Damage is a ValueError.
+    """
+    stream = io.BufferedReader(_Joined([archive] if isinstance(archive, bytes) else archive))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     for line in stream:
         if not line.strip():
@@ -66,6 +69,22 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             yield _as_record(headers, block)
 
 
+class _Joined(io.RawIOBase):
+    """Pieces of bytes read as one file. Only the current piece is held."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
 def _read_headers(stream) -> dict[str, str]:
     headers, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):

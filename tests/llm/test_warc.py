@@ -86,6 +86,24 @@ def test_an_archive_may_end_with_a_record_of_over_16_megabytes(spark, tmp_path):
     warc.write_archives(warc.capture_pages(page), f"{tmp_path}/out")
     (file,) = (tmp_path / "out").glob("*.warc.gz")
     assert gzip.decompress(file.read_bytes()).endswith(b"x" * (17 << 20) + b"\r\n\r\n")
+    sizes = warc.read_archives(spark, f"{tmp_path}/out").selectExpr("length(payload)")
+    assert sizes.collect() == [(17 << 20,)]
+
+
+def test_binary_payloads_stream_out_of_a_compressed_archive_unless_it_is_cut(spark, tmp_path):
+    # Made-up payloads of random bytes, among whole and broken beginnings of records.
+    draw, marks = random.Random(0), [b"WARC/1.", b"WWARC/1", b"WAR", b"\r\n\r\n"]
+    payloads = [
+        b"".join(draw.choice(marks) + draw.randbytes(draw.randrange(9)) for _ in range(size))
+        for size in range(600)
+    ]
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    archive = b"".join(gzip.compress(record % (len(payload), payload)) for payload in payloads)
+    (tmp_path / "whole.warc.gz").write_bytes(archive)
+    assert [row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()] == payloads
+    (tmp_path / "cut.warc.gz").write_bytes(archive[:-500])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
 
 
 def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
