@@ -4,6 +4,9 @@ On unit vectors a cosine of at least t is a distance of at most r = sqrt(2 - 2t)
 in the cell of its nearest pivot. If x has a partner in the cell of pivot p, the triangle inequality
 gives d(x, p) <= d(x, home) + 2r, so x is copied only to such cells, and each cell joins on its own.
 
+By the same inequality, all vectors within r / 2 of their pivot link with one another. Links inside
+this core are counted without comparing, so a tight group of near copies takes linear work.
+
 The bound prunes well on clustered data. Vectors spread evenly over many dimensions lie near every
 boundary; the join stays exact and in bounded tiles, but its work then grows with the square.
 """
@@ -26,12 +29,14 @@ from outreach.llm.vectors import (
     USABLE,
     compare_in_tiles,
     kmeans,
+    recentre,
     slabs,
     squared_distances,
     squared_norms,
     to_matrix,
     with_width,
 )
+from outreach.operators.joins import join_lookup
 from outreach.sources.storage import materialize, materialize_result
 
 # Bounds are widened by more than any rounding error, so that rounding never loses a pair.
@@ -56,6 +61,11 @@ class RangeSettings:
         if not -1 <= self.threshold <= 1:
             raise ValueError("A cosine lies between -1 and 1")
 
+    @property
+    def radius(self) -> float:
+        """The greatest distance between two unit vectors that link."""
+        return sqrt(2 - 2 * self.threshold)
+
 
 def cosine_classes(vectors: DataFrame, settings: RangeSettings = RangeSettings()) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` and `kept`.
@@ -74,13 +84,15 @@ def cosine_classes(vectors: DataFrame, settings: RangeSettings = RangeSettings()
             usable, ["copy_key", "embedding"], "min(vec_id) AS id", "count(*) AS copies"
         )
         points = materialize(points, "points")
-        tallies = compare_in_tiles(
-            place_in_cells(points.drop("copy_key"), settings),
+        placed = place_in_cells(points.drop("copy_key"), settings)
+        compared = compare_in_tiles(
+            placed,
             lambda tile: _join_tile(tile, settings.threshold),
             TALLY_SCHEMA,
             hosts=2 * settings.cell_rows,
             guests=4 * settings.cell_rows,
         )
+        tallies = compared.unionByName(_core_links(placed))
         groups = points.selectExpr("copy_key", "id AS node", "copies", "true AS alike")
         classes = assign_classes(rows.drop("embedding"), groups, tallies, "vec_id")
         return classes.selectExpr("*", "vec_id <=> component_id AS kept")
@@ -89,26 +101,44 @@ def cosine_classes(vectors: DataFrame, settings: RangeSettings = RangeSettings()
 
 
 def place_in_cells(points: DataFrame, settings: RangeSettings) -> DataFrame:
-    """Each point as a host of its `home` cell, and as a guest there and across near boundaries."""
+    """Each point as a host of its `home` cell, and as a guest across near boundaries.
+
+    A point outside the core is a guest at home too.
+    """
     pivots = _fit_pivots(points, settings)
-    radius = sqrt(2 - 2 * settings.threshold) + _SLACK
     placed = points.mapInArrow(
-        lambda batches: _place(batches, pivots, radius),
-        f"{points.schema.toDDL()}, home bigint, visits array<bigint>",
+        lambda batches: _place(batches, pivots, settings.radius),
+        f"{points.schema.toDDL()}, home bigint, in_core boolean, visits array<bigint>",
     )
     return (
         materialize(placed, "placed")
         .selectExpr("*", "posexplode(array_prepend(visits, home)) AS (stop, cell)")
-        .selectExpr(*points.columns, "home", "cell", "stop = 0 AS is_host")
+        .selectExpr(*points.columns, "home", "in_core", "cell", "stop = 0 AS is_host")
     )
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """The tallies of the links within each core, from its size and its lowest id."""
+    members = placed.where("is_host AND in_core").select("id", "copies", "home")
+    cores = aggregate(members, ["home"], "min(id) AS parent", "sum(copies) AS size")
+    joined = join_lookup(members, materialize(cores, "cores"), ["home"], "id")
+    return joined.selectExpr("id AS node", "parent", "size - copies AS links").where("links > 0")
+
+
 def _fit_pivots(points: DataFrame, settings: RangeSettings) -> np.ndarray:
     sample = bounded_sample(points, "id", settings.sample_rows, settings.seed).toArrow()
     if not len(sample):
         return np.zeros((1, 1))
     count = min(settings.max_pivots, ceil(points.count() / settings.cell_rows))
-    return kmeans(_unit(_scaled(sample["embedding"])), count, np.random.default_rng(settings.seed))
+    units = _unit(_scaled(sample["embedding"]))
+    pivots = kmeans(units, count, np.random.default_rng(settings.seed))
+    # Pivots this close would only cut one core into cells that must all be compared.
+    too_close = squared_distances(pivots, pivots) < (settings.radius / 2) ** 2
+    kept = []
+    for pivot, others in enumerate(too_close):
+        if not others[kept].any():
+            kept.append(pivot)
+    return recentre(units, pivots[kept])
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -124,23 +154,28 @@ def _unit(points: np.ndarray) -> np.ndarray:
 def _place(
     batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radius: float
 ) -> Iterator[pa.RecordBatch]:
-    cells = np.arange(len(pivots))
+    cells, reach = np.arange(len(pivots)), radius + _SLACK
     spacing = np.sqrt(squared_distances(pivots, pivots).clip(0)) + _SLACK
     # Of two cells only one sends guests to the other; parity shares that duty out evenly.
     sends_to = (cells[:, None] <= cells) == ((cells[:, None] + cells) % 2 == 0)
     for batch in batches:
         for rows in slabs(len(batch), len(pivots)):
             part = batch[rows]
-            points = with_width(_unit(_scaled(part["embedding"])), pivots.shape[1])
-            away = np.sqrt(squared_distances(points, pivots).clip(0))
+            points = _unit(_scaled(part["embedding"]))
+            width = max(points.shape[1], pivots.shape[1])
+            squares = squared_distances(with_width(points, width), with_width(pivots, width))
+            away = np.sqrt(squares.clip(0))
             home, nearest = away.argmin(axis=1), away.min(axis=1, keepdims=True)
-            reached = sends_to[home] & (away <= nearest + 2 * radius)
+            reached = sends_to[home] & (away <= nearest + 2 * reach)
             # In Euclidean space the plane halfway between the pivots must be within reach too.
-            reached &= away**2 - nearest**2 <= 2 * radius * spacing[home]
+            reached &= away**2 - nearest**2 <= 2 * reach * spacing[home]
+            in_core = nearest[:, 0] <= radius / 2 - _SLACK
+            reached[in_core, home[in_core]] = False
             visits = pa.ListArray.from_arrays(
                 offsets_of(reached.sum(axis=1)), np.nonzero(reached)[1]
             )
-            yield part.append_column("home", pa.array(home)).append_column("visits", visits)
+            part = part.append_column("home", pa.array(home))
+            yield part.append_column("in_core", pa.array(in_core)).append_column("visits", visits)
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -148,6 +183,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("id")
     ids, is_host = tile["id"].to_numpy(), tile["is_host"].to_numpy()
     is_visitor = tile["home"].to_numpy() != tile["cell"].to_numpy()
+    in_core = tile["in_core"].to_numpy()
     points = _scaled(tile["embedding"])
     squares, coarse = squared_norms(points), _unit(points).astype(np.float32)
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
@@ -157,7 +193,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
         close = coarse[guests[rows]] @ coarse_hosts >= threshold - _SLACK
         left, right = guests[rows][close.any(axis=1)], hosts[close.any(axis=0)]
         cosine = points[left] @ points[right].T / np.sqrt(squares[left, None] * squares[right])
-        first_meeting = is_visitor[left, None] | (ids[left, None] < ids[right])
+        first_meeting = is_visitor[left, None] | in_core[right] | (ids[left, None] < ids[right])
         guest, host = np.nonzero((cosine >= threshold) & first_meeting)
         tally.add(left[guest], right[host])
     return tally.table()

@@ -60,13 +60,18 @@ def kmeans(points: np.ndarray, k: int, random: np.random.Generator, steps: int =
     """Up to `k` centres of a sample, by Lloyd's algorithm. Centres without points are dropped."""
     centres = points[random.choice(len(points), min(k, len(points)), replace=False)]
     for _ in range(steps):
-        nearest = nearest_centre(points, centres)
-        order = np.argsort(nearest)
-        _, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
-        centres = np.add.reduceat(points[order], starts) / sizes[:, None]
+        centres = recentre(points, centres)
     return centres
 
 
+def recentre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean of the points nearest to each centre that has any."""
+    nearest = nearest_centre(points, centres)
+    order = np.argsort(nearest)
+    _, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
+    return np.add.reduceat(points[order], starts) / sizes[:, None]
+
+
 def compare_in_tiles(
     rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, hosts: int, guests: int
 ) -> DataFrame:

@@ -67,6 +67,20 @@ def test_only_vectors_near_a_boundary_are_replicated(spark):
     assert visitors.count() < 2 * 2000
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark):
+    spreads = {0.03: 2000, 0.25: 150, 0.4: 150}
+    points = np.vstack([clustered(count, 32, 1, spread) for spread, count in spreads.items()])
+    vectors, settings = embeddings(spark, enumerate(points.tolist())), RangeSettings(cell_rows=100)
+    placed = place_in_cells(vectors.selectExpr("vec_id AS id", "embedding"), settings)
+    crowd = placed.where("id < 2000").select("cell", "is_host").distinct().collect()
+    (home,) = [cell for cell, is_host in crowd if is_host]
+    assert (home, False) not in crowd
+
+    unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    links = dict(cosine_classes(vectors, settings).select("vec_id", "n_links").collect())
+    assert links == dict(enumerate((unit @ unit.T >= 0.9).sum(axis=1) - 1))
+
+
 @pytest.mark.parametrize("count", [0, 150])
 def test_the_range_join_job_matches_its_sql(spark, tmp_path, count):
     rows = [*clustered(count, 2, 5, 0.2).tolist(), *UNUSABLE[:count]]
