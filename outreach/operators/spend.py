@@ -21,6 +21,7 @@ from outreach.operators.campaigns import CAMPAIGN_AUDIENCE, CUSTOMER_AUDIENCE, E
 from outreach.operators.joins import join_lookup
 from outreach.operators.ordered import OrderedGroups, after, before, number_rows
 from outreach.operators.prices import NO_POOL, best_offer, clearing_prices, measure_demand
+from outreach.operators.quotes import contact_costs
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.periods import DateWindow
 from outreach.sources.storage import materialize
@@ -44,15 +45,28 @@ def running_during(campaigns: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def assign_campaigns(predictions: DataFrame, campaigns: DataFrame, cost: float) -> DataFrame:
-    """One row per customer who gets a seat. `predictions` must carry `customer_segment`.
-
-    Within a pool, the likeliest customers go to the campaigns that the planner rates highest. No
-    campaign ever exceeds its budget.
-    """
+    """Fill the seats that the budgets buy when every seat has the same `cost`."""
     if not cost > 0:
         raise ValueError(f"The cost per customer must be above 0, got {cost}")
+    price = literal(float(cost))
+    priced = campaigns.selectExpr("*", f"{price} AS cost", f"floor(budget / {price}) AS n_seats")
+    return fill_seats(predictions, priced)
+
+
+def assign_at_quotes(predictions: DataFrame, campaigns: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Fill the seats that each budget buys at its campaign's cheapest quote, if it has any."""
+    priced = contact_costs(campaigns, quotes).withColumnRenamed("n_contacts", "n_seats")
+    return fill_seats(predictions, priced.selectExpr("*", "cost_cents / 100 AS cost"))
+
+
+def fill_seats(predictions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """One row per customer who gets one of the `n_seats` that a campaign has, at its `cost` each.
+
+    `predictions` must carry `customer_segment`. Within a pool, the likeliest customers go to the
+    campaigns that the planner rates highest.
+    """
     key = ["audience", "channel"]
-    seats = materialize(_seats(campaigns, cost), "seats")
+    seats = materialize(_seats(campaigns), "seats")
     pools = number_rows(aggregate(seats, key, "sum(n_seats) AS n_seats"), [], key)
     pools = materialize(pools.selectExpr(*key, "int(row_no - 1) AS pool", "n_seats"), "pools")
     supply = np.array([size for _, size in sorted(pools.select("pool", "n_seats").collect())])
@@ -69,25 +83,26 @@ def assign_campaigns(predictions: DataFrame, campaigns: DataFrame, cost: float)
         "seat.campaign_id",
         "seat.channel",
         "engagement AS expected_engagement",
-        f"{literal(float(cost))} AS cost",
+        "seat.cost",
         "seat.budget AS campaign_budget",
     )
 
 
-def _seats(campaigns: DataFrame, cost: float) -> DataFrame:
+def _seats(campaigns: DataFrame) -> DataFrame:
     """Each campaign's seats, and the number `up_to` of its last when its pool fills in order."""
     funded = campaigns.where(one_of("channel", CHANNELS)).selectExpr(
         "campaign_id",
         f"{CAMPAIGN_AUDIENCE} AS audience",
         "channel",
         "budget",
-        f"floor(budget / {literal(float(cost))}) AS n_seats",
+        "cost",
+        "n_seats",
         "-coalesce(performance_score, 0) AS negated_rating",
     )
     funded = funded.where("audience IS NOT NULL AND n_seats > 0")
     pools = OrderedGroups(funded, ["audience", "channel"], ["negated_rating", "campaign_id"])
     return pools.scan(funded, earlier=before("sum", "n_seats")).selectExpr(
-        "audience", "channel", "earlier + n_seats AS up_to", "campaign_id", "budget", "n_seats"
+        *funded.drop("negated_rating").columns, "earlier + n_seats AS up_to"
     )
 
 
@@ -124,7 +139,7 @@ def _deal(queued: DataFrame, seats: DataFrame) -> DataFrame:
         "pool",
         "up_to AS row_no",
         "true AS is_end",
-        "struct(up_to, campaign_id, channel, budget) AS own",
+        "struct(up_to, campaign_id, channel, budget, cost) AS own",
     )
     customers = queued.selectExpr("pool", "row_no", "false AS is_end", "customer_id", "engagement")
     queue = materialize(customers.unionByName(ends, allowMissingColumns=True), "queue")

@@ -17,7 +17,7 @@ from outreach.operators.budget import DEFAULT_BUDGET, allocate_budget, check_bud
 from outreach.periods import Split
 from outreach.plans.features import run_checks
 from outreach.plans.workspace import Workspace
-from outreach.sources.schemas import CAMPAIGNS, CUSTOMERS, TOUCHPOINTS
+from outreach.sources.schemas import CAMPAIGNS, CONTACT_QUOTES, CUSTOMERS, TOUCHPOINTS
 from outreach.vocabulary import CHANNELS
 
 
@@ -147,10 +147,27 @@ def campaign_spend_optimization(
         cost = spend.cost_per_customer(campaigns, run.tables.read(TOUCHPOINTS))
     if cost is None:
         raise ValueError("No funded campaign has reached a customer yet; pass the cost of one")
-    segments = run.tables.read(CUSTOMERS).select("customer_id", "customer_segment")
-    predictions = run.model_predictions().join(segments, "customer_id")
     running = spend.running_during(campaigns, run.holdout.labels)
-    return spend.assign_campaigns(predictions, running, cost)
+    return spend.assign_campaigns(_predictions_with_segments(run), running, cost)
+
+
+def quoted_spend_optimization(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Assign customers to the predicted month's campaigns at the prices that vendors have quoted.
+
+    As in `campaign_spend_optimization`, but each campaign pays its own cheapest quote for a
+    contact. A campaign without a usable quote gets no customers.
+    """
+    run = Workspace(spark, data_dir, workspace)
+    running = spend.running_during(run.tables.read(CAMPAIGNS), run.holdout.labels)
+    quotes = run.tables.read(CONTACT_QUOTES)
+    return spend.assign_at_quotes(_predictions_with_segments(run), running, quotes)
+
+
+def _predictions_with_segments(run: Workspace) -> DataFrame:
+    segments = run.tables.read(CUSTOMERS).select("customer_id", "customer_segment")
+    return run.model_predictions().join(segments, "customer_id")
 
 
 def _holdout_results(run: Workspace) -> list[DataFrame]:

@@ -95,6 +95,10 @@ def campaign_spend_optimization(spark: SparkSession, data_dir: str) -> DataFrame
     return dashboard.campaign_spend_optimization(spark, data_dir, _quick(spark, data_dir).folder)
 
 
+def quoted_spend_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.quoted_spend_optimization(spark, data_dir, _quick(spark, data_dir).folder)
+
+
 def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {"n_rounds": (15, 30), "max_leaves": (32, 64)}
     return model.model_settings_search(spark, data_dir, settings=QUICK_FOREST, **sizes)

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.operators import campaigns, journeys, orders
+from outreach.operators import campaigns, journeys, orders, quotes
 from outreach.periods import TRAIN
 from outreach.plans.labels import read_contacts
 from outreach.sources.schemas import (
     CAMPAIGNS,
+    CONTACT_QUOTES,
     CUSTOMERS,
     ORDER_ITEMS,
     ORDERS,
@@ -45,6 +46,19 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.performance(tables.read(CAMPAIGNS), tables.read(TOUCHPOINTS))
 
 
+def campaign_contact_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's cheapest vendor, and how many contacts its budget buys there."""
+    tables = RawTables(spark, data_dir)
+    budgets = tables.read(CAMPAIGNS).select("campaign_id", "channel", "budget")
+    return quotes.contact_costs(budgets, tables.read(CONTACT_QUOTES))
+
+
+def vendor_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vendor is the cheapest, and how much more than the cheapest it asks."""
+    tables = RawTables(spark, data_dir)
+    return quotes.compare_vendors(tables.read(CAMPAIGNS), tables.read(CONTACT_QUOTES))
+
+
 def session_channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channel brings a customer's next session after each channel, and how soon."""
     return journeys.channel_transitions(RawTables(spark, data_dir).read(SESSIONS))

@@ -86,3 +86,20 @@ SELECT channel, coalesce(sum(order_value) FILTER (is_first), 0) AS first_touch_r
 FROM (SELECT unnest({[*CHANNELS, "Unattributed"]}) AS channel)
 LEFT JOIN credits USING (channel) GROUP BY channel
 """
+
+CAMPAIGN_CONTACT_COSTS = """
+SELECT campaign_id, channel, budget, count(quote_id) OVER (PARTITION BY campaign_id) AS n_quotes,
+    cost_cents, quote_id, vendor_name, greatest(budget * 100 // cost_cents, 0) AS n_contacts
+FROM campaigns_meta LEFT JOIN (FROM contact_quotes WHERE cost_cents > 0) USING (campaign_id)
+QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY cost_cents, quote_id) = 1
+"""
+
+VENDOR_PRICE_COMPARISON = f"""
+SELECT q.vendor_name, count(*) AS n_quotes, count(best.quote_id) AS n_usable,
+    count(*) FILTER (q.quote_id = best.quote_id) AS n_won,
+    coalesce(sum(n_contacts) FILTER (q.quote_id = best.quote_id), 0)::BIGINT AS n_contacts_won,
+    avg(q.cost_cents / best.cost_cents) - 1 AS mean_premium
+FROM contact_quotes q
+LEFT JOIN ({CAMPAIGN_CONTACT_COSTS}) best ON q.campaign_id = best.campaign_id AND q.cost_cents > 0
+GROUP BY q.vendor_name
+"""

@@ -151,6 +151,16 @@ CAMPAIGNS = Table(
     },
 )
 
+CONTACT_QUOTES = Table(
+    "contact_quotes",
+    {
+        "quote_id": "bigint",
+        "campaign_id": "string",
+        "vendor_name": "string",
+        "cost_cents": "bigint",
+    },
+)
+
 ORDERS = Table(
     "customer_orders",
     {

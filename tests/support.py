@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.sources.schemas import EXPORTED_TABLES, TOUCHPOINT_LINES, Table
+from outreach.sources.schemas import CONTACT_QUOTES, EXPORTED_TABLES, TOUCHPOINT_LINES, Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -74,7 +74,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in (*EXPORTED_TABLES, TOUCHPOINT_LINES):
+        for table in (*EXPORTED_TABLES, TOUCHPOINT_LINES, CONTACT_QUOTES):
             path = Path(folder, f"{table.name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path)).create_view(table.name)

@@ -152,6 +152,17 @@ def test_campaigns_stay_within_budget_and_audience(run):
     assert sum(seat.expected_engagement for seat in seats) / len(seats) > 1.3 / 7
 
 
+def test_each_campaign_pays_its_own_cheapest_quote_within_its_budget(run):
+    seats = by_key(dashboard.quoted_spend_optimization(*run)).values()
+    cheapest = "SELECT campaign_id, min(cost_cents) FROM contact_quotes WHERE cost_cents > 0"
+    cents = dict(zip(*run_sql(f"{cheapest} GROUP BY ALL", run[1]).to_pydict().values()))
+    taken = Counter(seat.campaign_id for seat in seats)
+    assert 0 < len(seats) < N_CUSTOMERS and len({seat.cost for seat in seats}) > 1
+    for seat in seats:
+        assert seat.cost == cents[seat.campaign_id] / 100
+        assert taken[seat.campaign_id] * cents[seat.campaign_id] <= seat.campaign_budget * 100
+
+
 def test_a_failed_check_stops_the_run_before_training(run, folder, tmp_path):
     for stage in ("features_holdout", "labels_train", "labels_holdout"):
         shutil.copytree(folder / stage, tmp_path / stage)
