@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from outreach.functions.sql import aggregate, identifier, literal
 from outreach.llm.warc_format import format_record, parse_records
-from outreach.operators.joins import join_salted
+from outreach.operators.joins import is_small, join_salted
 from outreach.sources.storage import change_extension, materialize
 
 # `payload_digest` is the hex SHA-1 of the full payload. A revisit's own `payload` is null.
@@ -77,7 +77,8 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 1000) -> DataFrame:
 
     The response with the highest `page_id` stays, then the latest; a null id ranks lowest. Payloads
     under `min_payload_bytes` are not worth a revisit. Exact repeats of the staying record stay too.
-    Only headers are shuffled by digest, and records then meet their original under a salted key.
+    Only headers are shuffled by digest. The originals are then broadcast if they are measured to be
+    few enough, and otherwise meet their records under a salted key.
     """
     records = records.select(*RECORD.names)
     capture = "struct(page_id, date, record_id, target_uri)"
@@ -88,7 +89,11 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 1000) -> DataFrame:
     headers = materialize(headers, "headers")
     originals = aggregate(headers, ["payload_digest"], "max(capture) AS original", "count(*) AS n")
     originals = originals.where("n > 1 AND original IS NOT NULL").drop("n")
-    judged = join_salted(records, originals, ["payload_digest"], "record_id", "left", headers)
+    originals = materialize(originals, "originals")
+    if is_small(originals):
+        judged = records.join(F.broadcast(originals), "payload_digest", "left")
+    else:
+        judged = join_salted(records, originals, ["payload_digest"], "record_id", "left", headers)
     revisit = {
         "record_type": "'revisit'",
         "record_id": _record_id("record_id, original.record_id"),

@@ -10,7 +10,9 @@ import pytest
 
 from outreach.llm import jobs, jobs_sql, warc
 from outreach.llm.warc_format import parse_records
+from outreach.operators.joins import MAX_LOOKUP_BYTES_SETTING
 from tests.llm.support import sql_rows, table
+from tests.support import physical_plan
 
 FIELDS = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 LARGE, JUST_UNDER, EXACTLY = "<p>" + "é" * 900, "a" * 999, "ü" * 500
@@ -70,6 +72,19 @@ def test_every_payload_comes_back_from_small_standard_archives(spark, tmp_path):
             assert headers["WARC-Refers-To-Date"] == "2024-05-06T00:00:00Z"
 
 
+def test_payloads_are_shuffled_only_when_the_originals_are_too_many_to_broadcast(spark, tmp_path):
+    table(spark, FIELDS, PAGES).write.parquet(f"{tmp_path}/pages")
+    records = warc.capture_pages(spark.read.parquet(f"{tmp_path}/pages"))
+    in_place = warc.deduplicate(records)
+    spark.conf.set(MAX_LOOKUP_BYTES_SETTING, "0")
+    try:
+        salted = warc.deduplicate(records)
+    finally:
+        spark.conf.unset(MAX_LOOKUP_BYTES_SETTING)
+    assert "hashpartitioning" not in physical_plan(in_place) and "salt" in physical_plan(salted)
+    assert set(in_place.collect()) == set(salted.collect())
+
+
 def test_archives_of_two_crawls_are_deduplicated_together(spark, tmp_path):
     for crawl, rows in enumerate([PAGES[:5], PAGES[5:8]]):
         records = warc.deduplicate(warc.capture_pages(table(spark, FIELDS, rows)))
