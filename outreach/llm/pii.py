@@ -224,8 +224,26 @@ def _risky_terms(
     suspects = aggregate(uses, ["term"], *together).join(corpus, "term")
     suspects = suspects.where(discloses("joint_docs", str(settings.min_texts)))
     suspect_uses = join_salted(uses, suspects.select("term", "term_docs"), ["term"], "text_key")
-    meetings = materialize(suspect_uses.join(mentions, "text_key"), "meetings")
+    meetings = _meetings(materialize(suspect_uses, "suspect_uses"), mentions, settings)
     pairs = aggregate(meetings, ["entity", "term", "entity_docs", "term_docs"], *together)
     pairs = pairs.where(discloses("joint_docs", "entity_docs")).select("entity", "term")
     risky = join_salted(meetings, pairs, ["entity", "term"], "text_key")
     return risky.select("text_key", "term").distinct()
+
+
+def _meetings(uses: DataFrame, mentions: DataFrame, settings: PrivacySettings) -> DataFrame:
+    """A row per text, entity and term, for all pairs that may meet in enough texts.
+
+    A pair that meets in two texts also meets outside the entity's text with the most terms. So that
+    text only confirms the pairs that the others propose, and a directory of people costs work in
+    proportion to its length, not to the square of that.
+    """
+    if settings.min_texts == 1:
+        return materialize(join_salted(uses, mentions, ["text_key"], "term"), "meetings")
+    sized = mentions.join(aggregate(uses, ["text_key"], "count(*) AS terms"), "text_key")
+    longest = aggregate(sized, ["entity"], "max(struct(terms, text_key)).text_key AS longest")
+    others = join_salted(mentions, longest, ["entity"], "text_key").where("text_key != longest")
+    met = join_salted(uses, materialize(others, "others"), ["text_key"], "term")
+    met = materialize(met, "meetings")
+    proposed = met.selectExpr("longest AS text_key", "term", "entity", "entity_docs").distinct()
+    return met.drop("longest").unionByName(proposed.join(uses, ["text_key", "term"]))

@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from outreach.llm import jobs
 from outreach.llm.pii import PrivacySettings, sanitise
+from outreach.sources.storage import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
 from tests.support import physical_plan
 
@@ -86,7 +89,8 @@ def test_disclosing_terms_are_generalised_if_that_is_safe_and_else_removed(spark
     )
 
 
-def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark):
+@pytest.mark.parametrize("min_texts", [1, 2, 8])
+def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark, min_texts):
     draw = random.Random(1)
     bags = []
     for _ in range(300):
@@ -103,12 +107,12 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark):
     def discloses(term, entity):
         both, of_term, of_entity = holders(term, entity), holders(term), holders(entity)
         information = math.log(len(both) * len(bags) / len(of_term) / len(of_entity))
-        return len(set(both)) > 1 and information >= 0.7 * math.log(len(bags) / len(of_entity))
+        enough = len(set(both)) >= min_texts
+        return enough and information >= 0.7 * math.log(len(bags) / len(of_entity))
 
     texts = [" ".join(bag) for bag in bags]
-    rows = sanitise(
-        documents(spark, enumerate(texts)), PrivacySettings(max_disclosure=0.7)
-    ).collect()
+    settings = PrivacySettings(max_disclosure=0.7, min_texts=min_texts)
+    rows = sanitise(documents(spark, enumerate(texts)), settings).collect()
     flagged = {
         row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"]
         for row in rows
@@ -117,6 +121,24 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark):
     assert flagged == dict(enumerate(expected)) and 20 < sum(map(bool, expected)) < 120
 
 
+def test_a_directory_does_not_pair_every_address_with_every_name(spark, monkeypatch):
+    stored_rows = []
+
+    def counting(rows, name):
+        table = materialize(rows, name)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr("outreach.llm.pii.materialize", counting)
+    entries = [f"p{number} of box{number}@example.com" for number in range(300)]
+    common = [(1000 + number, "of example com") for number in range(900)]
+    docs = documents(spark, [*enumerate(entries), (-1, "\n".join(entries)), *common])
+    found = dict(sanitise(docs).select("doc_id", "text").collect())
+    entry = "[REMOVED] of [EMAIL]"
+    assert found == dict(common) | dict.fromkeys(range(300), entry) | {-1: "\n".join([entry] * 300)}
+    assert max(stored_rows) < 20 * len(entries)
+
+
 def test_very_long_runs_and_empty_tables(spark):
     long = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 100_000]
     rows = [*enumerate(long), (9, "a@b" + ".c" * 50_000), (10, "é x@y.z" * 5000)]
