@@ -5,9 +5,10 @@ after Sánchez and Batet (2016), a term t discloses a protected entity e to the
 
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e),
 
-with probabilities as shares of all documents. It is 1 if every document with t also has e. In the
-documents that mention e, a term above the threshold gives way to its generalisation if that is
-safe, and is removed otherwise. Everything is built from Spark SQL functions.
+with probabilities as shares of all documents, and p(e | t) smoothed towards p(e), since a rare term
+may meet e by chance. It nears 1 if every document with t also has e. In the documents that mention
+e, a term above the threshold gives way to its generalisation if that is safe, and is removed
+otherwise. Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -81,19 +82,23 @@ class PrivacySettings:
     """What is protected, and how much a term may disclose of it.
 
     `protected` lists names to protect besides email addresses, IP addresses, card and phone
-    numbers. A term and an entity must meet in `min_texts` different texts: with only one, there is
-    no other text to look the term up in. `generalise` turns the SQL for a lower-case term into SQL
-    for a broader one or null, for example a lookup in a taxonomy.
+    numbers. Every term is weighed against every entity that it meets, unless `min_texts` asks that
+    they meet in several different texts. `generalise` turns the SQL for a lower-case term into SQL
+    for a broader one or null, for example a lookup in a taxonomy. Each term counts as if it were in
+    `smoothing` further documents, which mention an entity as often as the corpus does.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     protected: Sequence[str] = ()
     generalise: Callable[[str], str] = leading_letters
+    smoothing: float = 0.5
 
     def __post_init__(self) -> None:
         if not 0 < self.max_disclosure <= 1 or self.min_texts < 1 or not all(self.protected):
             raise ValueError("Need a disclosure in (0, 1], at least one text and no empty name")
+        if self.smoothing < 0:
+            raise ValueError("smoothing must not be negative")
 
 
 def sanitise(docs: DataFrame, settings: PrivacySettings = PrivacySettings()) -> DataFrame:
@@ -213,33 +218,39 @@ def _risky_terms(
 
     # The threshold means p(e | t) >= p(e) ^ (1 - threshold). A term that falls short of that even
     # for the rarest entity, counting all its documents with any entity, need not be paired at all.
-    exponent = literal(1.0 - settings.max_disclosure)
+    exponent, smoothing = literal(1.0 - settings.max_disclosure), literal(float(settings.smoothing))
 
     def discloses(joint_docs: str, entity_docs: str) -> str:
-        chance, prior = f"{joint_docs} / term_docs", f"{entity_docs} / {total}"
-        enough = f"texts >= {settings.min_texts} AND {chance} > {prior}"
+        prior = f"{entity_docs} / {total}"
+        chance = f"({joint_docs} + {smoothing} * {prior}) / (term_docs + {smoothing})"
+        enough = f"texts >= {settings.min_texts} AND {joint_docs} / term_docs > {prior}"
         return f"{enough} AND {chance} >= pow({prior}, {exponent})"
 
     together = "count(*) AS texts", "sum(copies) AS joint_docs"
     suspects = aggregate(uses, ["term"], *together).join(corpus, "term")
     suspects = suspects.where(discloses("joint_docs", str(settings.min_texts)))
     suspect_uses = join_salted(uses, suspects.select("term", "term_docs"), ["term"], "text_key")
-    meetings = _meetings(materialize(suspect_uses, "suspect_uses"), mentions, settings)
+    suspect_uses = materialize(suspect_uses, "suspect_uses")
+    meetings = _meetings(suspect_uses, mentions)
     pairs = aggregate(meetings, ["entity", "term", "entity_docs", "term_docs"], *together)
     pairs = pairs.where(discloses("joint_docs", "entity_docs")).select("entity", "term")
     risky = join_salted(meetings, pairs, ["entity", "term"], "text_key")
-    return risky.select("text_key", "term").distinct()
 
+    # Of the entities that a term meets in one text only, it discloses the rarest most. So one
+    # comparison per term settles all those pairs, however many entities the text has.
+    rarest = aggregate(mentions, ["text_key"], "min(entity_docs) AS entity_docs")
+    within = join_salted(suspect_uses, rarest, ["text_key"], "term").selectExpr("*", "1 AS texts")
+    within = within.where(discloses("copies", "entity_docs"))
+    return risky.select("text_key", "term").union(within.select("text_key", "term")).distinct()
 
-def _meetings(uses: DataFrame, mentions: DataFrame, settings: PrivacySettings) -> DataFrame:
-    """A row per text, entity and term, for all pairs that may meet in enough texts.
+
+def _meetings(uses: DataFrame, mentions: DataFrame) -> DataFrame:
+    """A row per text, entity and term, for all pairs that may meet in several texts.
 
     A pair that meets in two texts also meets outside the entity's text with the most terms. So that
     text only confirms the pairs that the others propose, and a directory of people costs work in
     proportion to its length, not to the square of that.
     """
-    if settings.min_texts == 1:
-        return materialize(join_salted(uses, mentions, ["text_key"], "term"), "meetings")
     sized = mentions.join(aggregate(uses, ["text_key"], "count(*) AS terms"), "text_key")
     longest = aggregate(sized, ["entity"], "max(struct(terms, text_key)).text_key AS longest")
     others = join_salted(mentions, longest, ["entity"], "text_key").where("text_key != longest")

@@ -81,7 +81,7 @@ def test_disclosing_terms_are_generalised_if_that_is_safe_and_else_removed(spark
             (1, "The onc* of [REMOVED]: [EMAIL]"),
             (2, "[EMAIL], onc*, [REMOVED], the 😀 end"),
             *rows[2:5],
-            *[(6, "lonely [IP] words")] * 2,
+            *[(6, "[REMOVED] [IP] [REMOVED]")] * 2,
             (None, "Call [PHONE] or [NAME]."),
             (7, ""),
             *FILLER,
@@ -89,8 +89,46 @@ def test_disclosing_terms_are_generalised_if_that_is_safe_and_else_removed(spark
     )
 
 
+def test_an_entity_in_a_single_text_is_protected_from_its_terms(spark):
+    common = [(100 + number, "the oncoming of") for number in range(200)]
+    docs = documents(spark, [(1, "The oncologist of Zyxtown: ann@example.com"), *common])
+    found = dict(sanitise(docs).select("doc_id", "text").collect())
+    assert found == dict(common) | {1: "The onc* of [REMOVED]: [EMAIL]"}
+
+
+def test_texts_with_rare_and_common_entities_match_brute_force(spark):
+    draw = random.Random(2)
+    bags = [
+        [f"w{int(900 ** draw.random())}" for _ in range(draw.randrange(1, 12))]
+        + [f"mail{int(200 ** draw.random())}@example.com" for _ in range(draw.randrange(4))]
+        for _ in range(300)
+    ]
+    bags += bags[:20] + [["solo", "copied@example.com"]] * 30
+    settings = PrivacySettings()
+
+    def discloses(term, entity):
+        prior = sum(entity in bag for bag in bags) / len(bags)
+        met = [entity in bag for bag in bags if term in bag]
+        chance = (sum(met) + settings.smoothing * prior) / (len(met) + settings.smoothing)
+        return math.log(chance / prior) / -math.log(prior) >= settings.max_disclosure
+
+    texts = [" ".join(bag) for bag in bags]
+    flagged = {
+        row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"]
+        for row in sanitise(documents(spark, enumerate(texts)), settings).collect()
+    }
+    expected = [
+        [t for t in bag if "@" not in t and any(discloses(t, e) for e in bag if "@" in e)]
+        for bag in bags
+    ]
+    assert flagged == dict(enumerate(expected)) and expected[-1] == ["solo"]
+
+
+@pytest.mark.parametrize("smoothing", [0, 0.5])
 @pytest.mark.parametrize("min_texts", [1, 2, 8])
-def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark, min_texts):
+def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(
+    spark, min_texts, smoothing
+):
     draw = random.Random(1)
     bags = []
     for _ in range(300):
@@ -106,12 +144,13 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(spark,
 
     def discloses(term, entity):
         both, of_term, of_entity = holders(term, entity), holders(term), holders(entity)
-        information = math.log(len(both) * len(bags) / len(of_term) / len(of_entity))
+        prior = len(of_entity) / len(bags)
+        information = math.log((len(both) + smoothing * prior) / (len(of_term) + smoothing) / prior)
         enough = len(set(both)) >= min_texts
         return enough and information >= 0.7 * math.log(len(bags) / len(of_entity))
 
     texts = [" ".join(bag) for bag in bags]
-    settings = PrivacySettings(max_disclosure=0.7, min_texts=min_texts)
+    settings = PrivacySettings(max_disclosure=0.7, min_texts=min_texts, smoothing=smoothing)
     rows = sanitise(documents(spark, enumerate(texts)), settings).collect()
     flagged = {
         row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"]
