@@ -26,15 +26,20 @@ _ISSUER_PREFIXES = (
     "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|eyJ|-----BEGIN"
 )
 
-# The separator before an assigned value. Searching for it first is far cheaper than for the name.
-_LEAD = r"""[=:][=>]?[ \t]{0,3}["']?"""
+# What stands between a name and its value. Searching for it first is far cheaper than for the name.
+_SEPARATOR = r"""["']?+[ \t]*+[=:]"""
+_LEAD = rf"""{_SEPARATOR}[=>]?[ \t]*+["']?"""
 _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----",
-        rf"""(?=[=:])(?<=(?i:{_CREDENTIAL_WORDS})["']?[ \t]{{0,3}}){_LEAD}+[^\s"',;]{{6,}}+""",
+        # A run of blanks is read from its start only, which keeps the search linear.
+        rf"""(?=["' \t=:])(?<![ \t])(?={_SEPARATOR})(?<=(?i:{_CREDENTIAL_WORDS}))"""
+        rf"""{_LEAD}+[^\s"',;]{{6,}}+""",
         r":(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,}+(?=@)",
         r"(?<![\w+/-])(?=[\w+/-]{20})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++"
-        r"|(?=A[KS]IA|[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:={1,2}+(?![\w\"']))?)",
+        r"|(?=A[KS]IA|[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++"
+        # After a credential's name, an equals sign is a separator and not padding.
+        rf"""(?:(?<!(?i:{_CREDENTIAL_WORDS}))={{1,2}}+(?![\w"']))?)""",
     ]
 )
 CONTEXT_CHARACTERS = 40
@@ -44,13 +49,16 @@ def candidates(text: str) -> str:
     """Spans with their `value` and the text `before` and `after` them.
 
     Candidates are private key blocks, values assigned to a name such as `password`, passwords in
-    URLs, and long runs of token characters that are no plain words.
+    URLs, and long runs of token characters that are no plain words. A run of blanks that aligns an
+    assigned value counts as one, so that `before` always reaches the name.
     """
+    name = excerpt(f"greatest(span.start - {CONTEXT_CHARACTERS}, 0)", "span.start")
+    lead = _single_blanks("left(span.value, start - span.start)")
     candidate = struct_of(
         start="start",
         end="span.end",
         value="substring(span.value, start - span.start + 1)",
-        before=excerpt(f"greatest(start - {CONTEXT_CHARACTERS}, 0)", "start"),
+        before=f"right(concat({name}, {lead}), {CONTEXT_CHARACTERS})",
         after=excerpt("span.end", f"span.end + {CONTEXT_CHARACTERS}"),
     )
     start = f"span.start + length(regexp_extract(span.value, {literal('^' + _LEAD)}, 0))"
@@ -58,9 +66,15 @@ def candidates(text: str) -> str:
     return let("hits", find_spans(text, _CANDIDATE), f"if(size(hits) = 0, array(), {described})")
 
 
+def _single_blanks(text: str) -> str:
+    blanks = literal(r"[ \t]+")
+    return f"regexp_replace({text}, {blanks}, ' ')"
+
+
 def features(finding: str, path: str, dictionary: Sequence[str]) -> str:
     """An array of numbers that describes the struct `finding` (`value`, `before`, `after`)."""
     value, before, after = (f"{finding}.{field}" for field in ("value", "before", "after"))
+    before = _single_blanks(before)
 
     def share(pattern: str) -> str:
         return f"regexp_count({value}, {literal(pattern)}) / greatest(length({value}), 1)"

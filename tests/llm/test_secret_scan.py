@@ -86,6 +86,24 @@ def test_secrets_are_redacted_and_look_alikes_left(spark, model):
     assert not re.search("Python|Arrow|hashpartitioning", physical_plan(scanned))
 
 
+def test_aligned_values_are_judged_as_unaligned_ones(spark, model):
+    forms = [
+        'password{0}= "{1}"',
+        "password:{0}{1}",
+        '"api_key"{0}:{0}"{1}",',
+        "theMainDatabasePassword={0}{1}",
+    ]
+    gaps = [" ", " " * 4, "\t" * 5, " " * 60, " " * 100_000]
+    cases = [(form, gap) for form in forms for gap in gaps]
+    harmless = [form.format(gap, "${DB_PASSWORD}") for form, gap in cases]
+    harmless += [f"sha256:{' ' * 12}{made_up(HEX, 64)}", "password" + " " * 300_000 + "reset"]
+    # The password is made up for the test.
+    texts = [form.format(gap, "Xk9fj2Lq88") for form, gap in cases] + harmless
+    rows = sorted(scan_secrets(documents(spark, enumerate(texts)), model).collect())
+    expected = [form.format(gap, "[SECRET]") for form, gap in cases] + harmless
+    assert [row.doc_id for row, text in zip(rows, expected, strict=True) if row.text != text] == []
+
+
 def test_redacting_keeps_rows_and_columns(spark, model):
     many = "".join(f"é password={made_up(MIXED, 20)}\n" for _ in range(300))
     docs = documents(spark, [(None, many), (None, many)]).selectExpr("*", "string(NULL) AS source")
