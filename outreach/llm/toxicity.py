@@ -72,7 +72,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, its `score` from 0 to 1, and the matched `clauses`.
 
-    Whole texts are read. A null or empty text has no clauses and the lowest score.
+    Whole texts are read, and a clause is listed once for each insult or threat in it. A null or
+    empty text has no clauses and the lowest score.
     """
     matched = texts_of(docs).withColumn("clauses", _clauses(model))
     return matched.select("doc_id", _score(F.col("clauses"), model).alias("score"), "clauses")

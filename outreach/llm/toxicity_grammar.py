@@ -1,8 +1,9 @@
 """A weighted grammar of abusive clauses, composed from five small transducers.
 
 The lexicon reads each word as one or more classes. The insult and threat transducers propose
-matches; the target transducer accepts one per clause and weighs it by whom it is aimed at; and the
-negation and reported-speech transducers discount it when the writer does not mean it.
+matches; the target transducer accepts one per path and weighs it by whom it is aimed at; and the
+negation and reported-speech transducers discount it when the writer does not mean it. Every word
+that some path matches counts, so a clause has as many matches as it has insults and threats.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ _MATCH = "!"
 
 @dataclass(frozen=True)
 class GrammarWeights:
-    """What a clause of each kind weighs, and the factors for clauses that are not meant."""
+    """What a match of each kind weighs, and the factors for matches that are not meant."""
 
     aimed_insult: float = 1.0
     bare_insult: float = 0.5
@@ -78,7 +79,7 @@ def _threats() -> Transducer:
 
 
 def _targets(weights: GrammarWeights) -> Transducer:
-    """Exactly one match. An insult may have a person anywhere; a threat needs one as its object."""
+    """One match a path. An insult may have a person anywhere; a threat needs one as its object."""
     person = ("addressee", "subject")
     after_match = {("nobody", "insult"): "bare", ("somebody", "insult"): "aimed"}
     after_match |= {("nobody", "threat"): "needs object", ("somebody", "threat"): "needs object"}
@@ -128,11 +129,11 @@ def _reported_speech(weights: GrammarWeights) -> Transducer:
 def clause_matcher(
     insults: Mapping[str, float], weights: GrammarWeights = GrammarWeights()
 ) -> Callable[[str], list[dict]]:
-    """A function from a text to its matched clauses: `start`, `end`, `kind` and `weight`."""
+    """A function from a text to its matches: the clause's `start` and `end`, `kind`, `weight`."""
     parts = _insults(), _threats(), _targets(weights), _negation(weights), _reported_speech(weights)
     machine = reduce(Transducer.compose, parts).compile(_SYMBOLS)
     lexicon = {word: {name: 1.0} for name, words in _CLASSES.items() for word in words.split()}
-    # Only one insult of a clause is its match; the others are passed over like fillers.
+    # The path that matches one insult passes over the others like fillers.
     lexicon |= {word: {"insult": strength, "filler": 1.0} for word, strength in insults.items()}
     lexicon |= {mark: {"quote": 1.0} for mark in _QUOTES}
 
@@ -154,7 +155,6 @@ def clause_matcher(
             words = clause[0]
             if can_match(words):
                 tokens = ['"'] * (quotes % 2) + _TOKEN.findall(words)
-                weight, outputs = machine.best_path(map(readings, tokens))
                 matches += [
                     {
                         "start": clause.start(),
@@ -162,8 +162,7 @@ def clause_matcher(
                         "kind": kind[:-1],
                         "weight": weight,
                     }
-                    for kind in outputs
-                    if kind.endswith(_MATCH)
+                    for weight, kind in machine.best_marks(list(map(readings, tokens)), _MATCH)
                 ]
             # A quotation may span clauses, but ends with its line.
             quotes = 0 if words == "\n" else quotes + sum(map(words.count, _QUOTES))

@@ -80,3 +80,37 @@ class Machine:
             output, written = written
             outputs.append(output)
         return weight, outputs[::-1]
+
+    def best_marks(
+        self, inputs: Sequence[Mapping[str, float]], mark: str
+    ) -> list[tuple[float, str]]:
+        """For each input on which an accepted path writes a symbol that ends in `mark`, the weight
+        of the heaviest such path and that symbol.
+
+        One pass forwards and one backwards find them all, so the time is linear however many.
+        """
+        reached = [{0: 1.0}]
+        for readings in inputs:
+            longer = {}
+            for state, so_far in reached[-1].items():
+                for symbol, strength in readings.items():
+                    for _, weight, target in self.table[state][symbol]:
+                        total = so_far * strength * weight
+                        if total > longer.get(target, 0.0):
+                            longer[target] = total
+            reached.append(longer)
+        marks, to_end = [], {state: self.finals[state] for state in reached.pop()}
+        for readings in reversed(inputs):
+            earlier, best = {}, (0.0, "")
+            for state, so_far in reached.pop().items():
+                for symbol, strength in readings.items():
+                    for output, weight, target in self.table[state][symbol]:
+                        rest = strength * weight * to_end.get(target, 0.0)
+                        if rest > earlier.get(state, 0.0):
+                            earlier[state] = rest
+                        if so_far * rest > best[0] and output.endswith(mark):
+                            best = so_far * rest, output
+            to_end = earlier
+            if best[0]:
+                marks.append(best)
+        return marks[::-1]

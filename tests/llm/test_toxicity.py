@@ -19,12 +19,14 @@ MATCH = clause_matcher({"idiot": 1.0, "clown": 0.6})
     [
         ("You are an idiot", [("insult", 1.0)]),
         ("What an IDIOT", [("insult", 0.5)]),
-        ("Clown, idiot, that is what you're like", [("insult", 1.0)]),
+        ("Clown, idiot, that is what you're like", [("insult", 0.6), ("insult", 1.0)]),
         ("You clown", [("insult", 0.6)]),
         ("You are not an idiot", [("negated insult", 0.05)]),
         ("I don't think you are an idiot", [("negated insult", 0.05)]),
         ("No, you idiot", [("insult", 1.0)]),
-        ("You are not an idiot but a clown", [("insult", 0.6)]),
+        ("You are not an idiot but a clown", [("negated insult", 0.05), ("insult", 0.6)]),
+        ("You are not an idiot clown", [("negated insult", 0.05), ("negated insult", 0.03)]),
+        ("idiot I will hurt you I will kill you", [("insult", 1.0), *[("threat", 2.0)] * 2]),
         ("She said you are an idiot", [("reported insult", 0.1)]),
         (
             'The note read "Go away. You idiot." You clown',
@@ -46,6 +48,14 @@ def test_clauses_are_weighed_by_their_grammar(text, expected):
     assert found == expected
 
 
+def test_abuse_adds_up_in_a_run_on_text(spark):
+    run_on = "idiot moron scum stupid loser "
+    texts = [run_on, run_on.replace(" ", ", ") * 10, run_on * 4000]
+    rows = sorted(score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()).collect())
+    assert [len(row.clauses) for row in rows] == [5, 50, 20_000]
+    assert 0.5 < rows[0].score < rows[1].score <= rows[2].score
+
+
 def test_composition_equals_running_one_transducer_after_the_other():
     first = Transducer(0, lambda n, s: [(s, 0.5 + n, 1 - n), ("b", 0.9, n)], lambda n: 1.0 + n)
     second = Transducer("a", lambda last, s: [(s.upper(), 0.3 if s == last else 1.1, s)])
