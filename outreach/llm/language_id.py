@@ -71,8 +71,12 @@ def train_language_model(
     Without any labelled row the model knows no language.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr(f"{TEXT} AS text", "string(lang) AS lang")
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    idf = _inverse_frequencies(labelled, sum(sizes.values()), settings)
+    counts = aggregate(
+        labelled, ["lang"], "count(*) AS docs", "count(DISTINCT xxhash64(text)) AS texts"
+    ).collect()
+    # Copies are drawn together, so a language's share of the sample rests on its different texts.
+    sizes = {row.lang: row.texts for row in sorted(counts)}
+    idf = _inverse_frequencies(labelled, sum(row.docs for row in counts), settings)
     z = n = np.zeros((len(idf), len(sizes)), np.float32)
     if not sizes:
         return LanguageModel((), idf, z, 1.0, settings)

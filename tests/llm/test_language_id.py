@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from outreach.llm import jobs
+from outreach.llm import jobs, language_id
 from outreach.llm.language_id import (
     LanguageSettings,
     identify_language,
@@ -82,6 +82,21 @@ def test_frequencies_cover_all_documents_and_the_penalty_zeroes_weights(spark):
     assert not fitted.weights.any()
 
 
+def test_copies_do_not_shrink_the_sample_of_their_language(spark, monkeypatch):
+    draw, drawn = language_id._examples, Counter()
+
+    def counting(*arguments):
+        examples = draw(*arguments)
+        drawn.update(row.label for row in examples.select("label", "rank").distinct().collect())
+        return examples
+
+    monkeypatch.setattr(language_id, "_examples", counting)
+    rows = corpus(range(100), 5)
+    docs = documents(spark, rows + rows[:1] * 3000)
+    train_language_model(docs, LanguageSettings(sample_docs=150))
+    assert drawn == {0: 50, 1: 50, 2: 50}
+
+
 def test_without_labels_nothing_is_identified_or_rejected_but_letterless_text(spark, model):
     blank = train_language_model(documents(spark, []))
     docs = documents(spark, [(1, "words"), (2, "...")])
