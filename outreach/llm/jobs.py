@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.functions.sql import one_of
+from outreach.functions.sql import literal, one_of
 from outreach.llm import warc
 from outreach.llm.corpus import read_table, tokenizer_file
 from outreach.llm.jaccard_join import JaccardSettings, jaccard_classes
 from outreach.llm.language_id import identify_language, train_language_model
+from outreach.llm.lexical_search import search_documents
 from outreach.llm.neighbours import TreeIndex
 from outreach.llm.packing import pack_documents
 from outreach.llm.pieces import PieceModel, encode_and_verify
 from outreach.llm.pii import IDENTIFIER_KINDS, sanitise
+from outreach.llm.quality import score_quality, train_quality_model
 from outreach.llm.range_join import cosine_classes
 from outreach.llm.secret_examples import starter_findings
 from outreach.llm.secret_scan import scan_secrets, train_secret_model
 from outreach.llm.toxicity import score_toxicity, train_toxicity_model
+from outreach.llm.whitening import fit_whitening, whiten
 from outreach.sources.storage import materialize, scratch_path
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -123,3 +126,53 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, train_toxicity_model(docs, labels)).selectExpr(
         "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, and list the ten that match it best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=10)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a model that has not seen a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), "crc32(string(doc_id)) % 4 = 2"
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({held_out})")
+    return score_quality(docs, train_quality_model(docs, labels)).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.7) AS predicted"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings on a grid of sixty-fourths: one row per vector and leading component.
+
+    The grid makes vectors that differ only by noise count once. `deviation` is a vector's squared
+    distance from the mean times `n` squared, which is a whole number; it is null beyond 64 bits.
+    """
+    cell = "IF(abs(c) < double('inf'), try_add(floor(64 * double(c)), 1000000), NULL)"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, c -> {cell}) AS embedding"
+    )
+    model = fit_whitening(vectors, n_components=16)
+    origin, sums = (
+        f"CAST({literal(list(map(int, values)))} AS array<bigint>)"
+        for values in (model.origin, model.sums)
+    )
+    shifted = f"zip_with(embedding, {origin}, (x, o) -> try_subtract(coalesce(x, 0), o))"
+    gap = f"try_subtract(try_multiply(x, {model.n_vectors}L), s)"
+    gaps = f"zip_with({shifted}, {sums}, (x, s) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    return (
+        whiten(vectors, model)
+        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened AS scores")
+        .selectExpr("vec_id", "deviation", "posexplode(scores) AS (place, whitened)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{model.n_vectors}L AS n",
+            "deviation",
+            "whitened",
+            f"double({literal(model.explained.tolist())}[place]) AS explained",
+            f"{literal(model.identity_error)} AS identity_error",
+        )
+    )

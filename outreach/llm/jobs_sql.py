@@ -62,3 +62,34 @@ WITH RECURSIVE nodes AS (
 ), {_CLASSES}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM classes
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+), uses AS (
+    SELECT is_doc, id, term, count(*) AS tf
+    FROM (
+        SELECT is_doc, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_docs, sum(tf) AS n_terms FROM uses WHERE is_doc
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+           25 + 75 * sum(tf) OVER (PARTITION BY id) * n_docs // n_terms AS m
+    FROM uses, corpus WHERE is_doc
+), scores AS (
+    SELECT q.id AS item_id, doc_id,
+           sum(q.tf * w::BIGINT * (1000000000 * p.tf // (1000 * p.tf + 8 * m)))::BIGINT AS score
+    FROM uses q JOIN postings p USING (term) WHERE NOT is_doc GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
