@@ -1,29 +1,23 @@
-"""Order lines and customer value. Money is added and rounded in decimal arithmetic."""
+"""Order lines and customer value. Money of any size is added and rounded as exact decimals."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from outreach.functions.numeric import divide_half_even, is_finite
-from outreach.functions.sql import aggregate, literal
+from outreach.functions import decimals
+from outreach.functions.sql import literal
 from outreach.operators.ordered import OrderedGroups, before
 
-# Sized so that products and sums fit Spark's 38 digits without being rounded on the way. Figures
-# too large for them fall back to doubles, which cannot hold their cents anyway.
-_QUANTITY = "DECIMAL(10, 0)"
-_PRICE = "DECIMAL(27, 13)"
-_AMOUNT = "DECIMAL(24, 10)"
-
 
 def price_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every item of a known order, numbered within it and priced to the cent, halves to even."""
     lines = OrderedGroups(items, ["order_id"], ["order_item_id"])
     headers = lines.spread(orders.select("order_id", "customer_id", "order_timestamp"))
     joined = lines.assign(items).join(headers, ["order_id", "slice_no"])
-    exact = f"bround(try_cast(quantity AS {_QUANTITY}) * try_cast(unit_price AS {_PRICE}), 2)"
-    total = f"coalesce(double({exact}), bround(quantity * unit_price, 2))"
+    total = decimals.rounded(decimals.times("unit_price", "quantity"), 2)
     return lines.scan_sliced(joined, items, earlier=before("sum", "1")).selectExpr(
         "order_item_id",
         "order_id",
@@ -32,20 +26,21 @@ def price_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_timestamp",
         "product_name",
         "quantity",
-        f"IF({is_finite('unit_price')}, {total}, NULL) AS total_price",
+        f"{decimals.to_double(total)} AS total_price",
     )
 
 
 def value_as_of(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """Every customer's value fields, rebuilt from the orders dated up to and including `as_of`."""
     placed = orders.where(f"order_timestamp <= {literal(datetime.combine(as_of, time.max))}")
-    totals = aggregate(
-        _split_amount(placed, "order_value"),
-        ["customer_id"],
-        "count(*) AS total_orders",
-        "sum(exact) AS exact",
-        "sum(oversized) AS oversized",
-        "max(order_timestamp) AS last_purchase_date",
+    purchases = placed.selectExpr(
+        "customer_id",
+        "order_value AS total_revenue",
+        "1L AS total_orders",
+        "order_timestamp AS last_purchase_date",
+    )
+    totals = decimals.exact_sums(
+        purchases, ["customer_id"], "total_revenue", total_orders="sum", last_purchase_date="max"
     )
     acquired = customers.select("customer_id", "acquisition_date")
     return _value_fields(acquired.join(totals, "customer_id", "left"))
@@ -53,27 +48,18 @@ def value_as_of(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFra
 
 def repair_value_fields(customers: DataFrame) -> DataFrame:
     """The CRM's own totals, with the stale average recomputed and impossible dates moved."""
-    return _value_fields(_split_amount(customers, "total_revenue"))
-
-
-def _split_amount(rows: DataFrame, amount: str) -> DataFrame:
-    """Add a finite amount as the decimal `exact` or, if it does not fit, the double `oversized`."""
-    finite = f"IF({is_finite(amount)}, {amount}, NULL)"
-    exact = rows.selectExpr("*", f"try_cast({finite} AS {_AMOUNT}) AS exact")
-    return exact.selectExpr("*", f"IF(exact IS NULL, {finite}, NULL) AS oversized")
+    revenue = F.expr(decimals.from_double("total_revenue"))
+    return _value_fields(customers.withColumn("total_revenue", revenue))
 
 
 def _value_fields(totals: DataFrame) -> DataFrame:
     """A purchase dated before the customer was acquired moves to one day after that."""
-    revenue = "coalesce(double(exact), 0) + coalesce(oversized, 0)"
+    average = decimals.to_double(decimals.quotient("total_revenue", "total_orders", 2))
     return totals.selectExpr(
         "customer_id",
         "coalesce(total_orders, 0) AS total_orders",
-        f"{revenue} AS total_revenue",
-        f"""CASE WHEN coalesce(total_orders, 0) <= 0 THEN 0
-                 WHEN oversized IS NOT NULL THEN bround(({revenue}) / total_orders, 2)
-                 ELSE coalesce({divide_half_even("exact * 100", "total_orders")} / 100, 0)
-            END AS avg_order_value""",
+        f"coalesce({decimals.to_double('total_revenue')}, 0) AS total_revenue",
+        f"coalesce(IF(total_orders > 0, {average}, 0), 0) AS avg_order_value",
         """IF(last_purchase_date < acquisition_date, acquisition_date + INTERVAL 24 HOURS,
               last_purchase_date) AS last_purchase_date""",
         "coalesce(last_purchase_date < acquisition_date, false) AS date_moved",
