@@ -1,4 +1,4 @@
-"""The next-channel classifier, on Spark MLlib."""
+"""The next-channel classifier: boosted trees, or MLlib's forest or network."""
 
 from outreach.model.classifier import ChannelModel
 from outreach.model.settings import FULL_SIZE, QUICK_FOREST, ModelSettings

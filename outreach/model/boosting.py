@@ -1,37 +1,47 @@
-"""Gradient boosting for several classes, one MLlib decision tree per round.
-
-MLlib's own boosting takes two classes only, and cannot wait some rounds for a better loss. Here
-each round's tree has a value for every class in each leaf. MLlib finds its splits, on rows weighted
-by one over the probability of their label: in a node, a class then weighs its observed over its
-predicted frequency, which is the scaled gradient of the softmax loss, so Gini gain arises only
-where the model is wrong. Those weights change slowly, so one MLlib fit grows the shapes for several
-rounds, each from its own random rows and features. Every round then takes one aggregation, which
-sets the leaves by a Newton step on the current loss.
+"""Gradient boosting for several classes that can be stopped and resumed.
+
+MLlib's own boosting takes two classes only, and can neither resume nor wait some rounds for a
+better loss. Here the inputs are binned once into cached blocks. Each level of a tree is one pass
+that sums the blocks' histograms in a tree reduction, without moving any row.
+
+The trees so far are all the progress there is, since scores follow from them. They are stored every
+few rounds, and both a lost block and a restarted fit catch up by applying them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import count
-from math import fsum
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.functions.sql import aggregate, array_of, literal
-from outreach.functions.trees import Split, Tree, add_leaves, parse_trees, tree_from_json
-from outreach.model.settings import CLASS_METADATA, N_CLASSES, ModelSettings
-from outreach.sources.storage import materialize, scratch_scope
-
+from outreach.functions.draws import random_bits
+from outreach.functions.sql import aggregate, literal
+from outreach.functions.trees import Tree, add_leaves, tree_from_json
+from outreach.model.rounds import Loss, add_rounds, is_stalled, rounds_to_keep
+from outreach.model.row_blocks import Bins, Path, RowBlock
+from outreach.model.settings import N_CLASSES, ModelSettings
+from outreach.session import sum_in_tree
+from outreach.sources.storage import fingerprint, read_json, write_json
+
+# Session setting: about so many training rows make one block. The model does not depend on it.
+BLOCK_ROWS_SETTING = "spark.outreach.boostingBlockRows"
+_BLOCK_ROWS = 50_000
+_ROUNDS_PER_SAVE = 15
+_MAX_BINS = 32
+# Bin edges are placed by about so many rows. All rows are then binned and fitted.
+_EDGE_ROWS = 50_000
 _NO_SCORES = literal([0.0] * N_CLASSES)
-# Scores are stored, and new shapes grown, whenever the learning rates add up to this.
-_STEP_PER_SEARCH = 0.5
-# Keeps a few rows that the model finds impossible from deciding all splits.
-_LEAST_CHANCE = 0.02
+
+
+class ForeignProgressError(ValueError):
+    """A folder holds the progress of a fit on other rows or with other settings."""
 
 
 @dataclass(frozen=True)
@@ -39,11 +49,14 @@ class BoostedTrees:
     """The trees that were kept, and the training and validation log loss after every round."""
 
     trees: Sequence[Tree]
-    losses: Sequence[tuple[float, float | None]]
+    losses: Sequence[Loss]
+    # The rounds that the fit found stored when it started.
+    resumed_after: int = 0
 
     @classmethod
     def from_json(cls, stored: Mapping) -> BoostedTrees:
-        return cls(list(map(tree_from_json, stored["trees"])), list(map(tuple, stored["losses"])))
+        trees, losses = map(tree_from_json, stored["trees"]), map(tuple, stored["losses"])
+        return cls(list(trees), list(losses), stored.get("resumed_after", 0))
 
     def to_json(self) -> dict:
         return asdict(self)
@@ -56,146 +69,120 @@ class BoostedTrees:
         return scored.select(*rows.columns, array_to_vector(chances).alias("probability"))
 
 
-def fit_boosted(rows: DataFrame, settings: ModelSettings, validates: str = "false") -> BoostedTrees:
+@dataclass(frozen=True)
+class _Progress:
+    """A folder with one file per stretch of rounds, each of which names the `fit` it is from."""
+
+    spark: SparkSession
+    folder: str
+    fit: Mapping[str, object]
+
+    def read(self) -> Iterator[BoostedTrees]:
+        """The stretches up to the first that is absent or was cut short."""
+        n_rounds = 0
+        while stored := read_json(self.spark, self._path(n_rounds)):
+            if changed := [name for name, own in self.fit.items() if stored["fit"][name] != own]:
+                raise ForeignProgressError(
+                    f"{self.folder} holds a fit with other {' and '.join(changed)}; use a new folder"
+                )
+            n_rounds += len(stored["trees"])
+            yield BoostedTrees.from_json(stored)
+
+    def write(self, n_earlier: int, stretch: BoostedTrees) -> None:
+        write_json(self.spark, self._path(n_earlier), {"fit": self.fit, **stretch.to_json()})
+
+    def _path(self, n_earlier: int) -> str:
+        return f"{self.folder}/from_round_{n_earlier + 1:05d}.json"
+
+
+def fit_boosted(
+    rows: DataFrame,
+    settings: ModelSettings,
+    validates: str = "false",
+    progress_dir: str | None = None,
+    stop_after: int | None = None,
+) -> BoostedTrees:
     """Boost on `rows` except those for which the condition `validates` holds.
 
     If there are such rows, fitting ends once their loss has not fallen for `settings.patience`
-    rounds, and the trees up to their best round are kept.
+    rounds, and the trees up to their best round are kept. Rounds are stored in `progress_dir`, and
+    those found there are not fitted again. `stop_after` ends this run after so many rounds in all.
     """
-    trees, losses, partitions = [], [], rows.rdd.getNumPartitions()
-    state = rows.withColumn("x", vector_to_array("inputs")).selectExpr(
-        "customer_id",
+    rows = rows.withColumn("x", vector_to_array("inputs")).selectExpr(
         "x",
         "label_index",
-        "weight",
+        "coalesce(weight, 0) AS weight",
         f"{validates} AS validates",
-        f"{_NO_SCORES} AS scores",
+        f"{random_bits('customer_id', settings.seed + 2)} AS lot",
     )
+    n_rows, digest = fingerprint(rows)
+    fit = {"training rows": [n_rows, digest], "settings": asdict(settings)}
+    progress = progress_dir and _Progress(rows.sparkSession, progress_dir, fit)
+    stored = list(progress.read()) if progress else []
+    trees = [tree for stretch in stored for tree in stretch.trees]
+    losses = [loss for stretch in stored for loss in stretch.losses]
+    resumed_after = len(trees)
+    last = settings.n_rounds if stop_after is None else min(stop_after, settings.n_rounds)
+
+    bins = _place_bins(rows.where(f"pmod(lot, {math.ceil(n_rows / _EDGE_ROWS)}) = 0"))
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+    divided = rows.repartition(math.ceil(n_rows / block_rows), "lot").rdd
+    with _cached(divided.mapPartitions(lambda part: [RowBlock(part, bins, settings)])) as blocks:
+        boost = _boost_in_place if blocks.getNumPartitions() == 1 else _boost_across
+        while len(trees) < last and not is_stalled(losses, settings.patience):
+            until = min(last, len(trees) + _ROUNDS_PER_SAVE)
+            stretch = boost(blocks, tuple(trees), losses, until, bins, settings)
+            if progress:
+                progress.write(len(trees), stretch)
+            trees, losses = [*trees, *stretch.trees], [*losses, *stretch.losses]
+    kept = rounds_to_keep(losses[:last], settings.patience)
+    return BoostedTrees(trees[:kept], losses[:last], resumed_after)
+
+
+def _place_bins(rows: DataFrame) -> Bins:
+    """Cut each feature's values into runs of equal mass.
+
+    A value's mass is the root of its rows, so a common one, such as no activity, gets a bin of its
+    own without using up the others.
+    """
+    cells = rows.selectExpr("posexplode_outer(x) AS (feature, value)").where("feature IS NOT NULL")
+    values = aggregate(cells, cells.columns, "ceil(sqrt(count(*))) AS mass")
+    below = "sum(mass) OVER (PARTITION BY feature ORDER BY value) - mass / 2"
+    bin_no = f"int({_MAX_BINS} * ({below}) / sum(mass) OVER (PARTITION BY feature)) AS bin_no"
+    tops = aggregate(values.selectExpr("*", bin_no), ["feature", "bin_no"], "max(value) AS edge")
+    listed = aggregate(tops, ["feature"], "sort_array(collect_list(edge))").collect()
+    return Bins([edges[:-1] for _, edges in sorted(listed)])
 
-    def rounds_to_keep() -> int:
-        watched = [loss for _, loss in losses if loss is not None]
-        return best_round(watched, settings.patience) if watched else len(trees)
-
-    def is_finished() -> bool:
-        return len(trees) >= min(settings.n_rounds, rounds_to_keep() + settings.patience)
-
-    with scratch_scope(rows.sparkSession):
-        while not is_finished():
-            stored = materialize(state, "scores").repartition(partitions, "customer_id")
-            stored, first = stored.sortWithinPartitions("customer_id").persist(), len(trees)
-            try:
-                shapes = _grow_shapes(stored.where("NOT validates"), settings, first)
-                _, totals = _measure(stored, shapes[0])
-                while shapes and not is_finished():
-                    trees.append(_set_leaves(shapes.pop(0), totals, settings))
-                    scores = add_leaves(trees[first:], "x", "scores")
-                    state = stored.withColumn("scores", F.expr(scores))
-                    loss, totals = _measure(state, shapes[0] if shapes else [0])
-                    losses.append(loss)
-            finally:
-                stored.unpersist()
-    return BoostedTrees(trees[: rounds_to_keep()], losses)
-
-
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The number of rounds at the lowest loss seen before `patience` rounds bring no better one."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = index
-        elif index - best >= patience:
-            break
-    return best + 1
-
-
-def _with_chances(state: DataFrame) -> DataFrame:
-    totalled = state.selectExpr("*", "aggregate(scores, 0D, (sum, s) -> sum + exp(s)) AS total")
-    return totalled.selectExpr("*", "transform(scores, s -> exp(s) / total) AS chances")
-
-
-def _grow_shapes(state: DataFrame, settings: ModelSettings, rounds_done: int) -> list[Tree]:
-    """The splits of the next rounds' trees, with numbered leaves."""
-    reweighted = _with_chances(state).select(
-        array_to_vector(F.col("x")).alias("features"),
-        F.col("label_index").alias("label", metadata=CLASS_METADATA),
-        F.expr(f"weight / greatest(chances[label_index], {_LEAST_CHANCE}) AS weight"),
-    )
-    wanted = max(1, round(_STEP_PER_SEARCH / settings.learning_rate))
-    learner = RandomForestClassifier(
-        weightCol="weight",
-        numTrees=min(wanted, settings.n_rounds - rounds_done),
-        bootstrap=False,
-        subsamplingRate=settings.row_fraction,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        featureSubsetStrategy=settings.feature_subset,
-        seed=settings.seed + rounds_done,
-    )
-    shapes = parse_trees(learner.fit(reweighted).toDebugString)
-    return [_number_leaves(shape, count()) for shape in shapes]
-
-
-def _measure(state: DataFrame, shape: Tree) -> tuple[tuple, dict[int, np.ndarray]]:
-    """The training and validation loss, and each leaf's summed gradients and curvatures."""
-
-    def sums(term: str) -> str:
-        return array_of(f"sum(weight * {term.format(k)})" for k in range(N_CLASSES))
-
-    leaf = f"{add_leaves([shape], 'x', 'array(0D)')}[0] AS leaf"
-    gradients = sums("(int(label_index = {0}) - chances[{0}])")
-    cells = aggregate(
-        _with_chances(state).selectExpr("*", leaf),
-        ["validates", "leaf"],
-        "count(*) AS n",
-        "sum(-ln(chances[label_index])) AS loss",
-        f"array({gradients}, {sums('chances[{0}] * (1 - chances[{0}])')}) AS totals",
-    ).collect()
-    fitted, watched = ([cell for cell in cells if cell.validates == side] for side in (False, True))
-    losses = tuple(
-        fsum(cell.loss for cell in side) / sum(cell.n for cell in side) if side else None
-        for side in (fitted, watched)
-    )
-    return losses, {cell.leaf: np.round(cell.totals, 9) for cell in fitted}
 
+def _boost_across(blocks: RDD, earlier: Sequence[Tree], *plan) -> BoostedTrees:
+    """Fit a stretch of rounds with one job per pass. `plan` is what else `add_rounds` takes."""
+    first = len(earlier)
+    with _cached(blocks.map(lambda block: block.catch_up(earlier))) as scored:
 
-def _number_leaves(tree: Tree, numbers: count) -> Tree:
-    if isinstance(tree, list):
-        return [next(numbers)]
-    return replace(
-        tree, low=_number_leaves(tree.low, numbers), high=_number_leaves(tree.high, numbers)
-    )
+        def measure(trees: Sequence[Tree], nodes: Sequence[Path]) -> tuple:
+            recent = trees[first:]
+            parts = scored.map(lambda block: block.catch_up(recent, first).measure(nodes))
+            return sum_in_tree(parts, lambda one, other: tuple(map(np.add, one, other)))
 
+        return BoostedTrees(*add_rounds(measure, earlier, *plan))
 
-def _set_leaves(shape: Tree, totals: Mapping[int, np.ndarray], settings: ModelSettings) -> Tree:
-    """Keep the best splits, from the root down, that `max_leaves` allows, and set the leaves.
 
-    `totals` has each numbered leaf's summed gradients and curvatures.
-    """
+def _boost_in_place(blocks: RDD, earlier: Sequence[Tree], *plan) -> BoostedTrees:
+    """The same for a single block. It has nothing to add up, so its passes can share one job."""
+
+    def boost(block: RowBlock) -> dict:
+        def measure(trees: Sequence[Tree], nodes: Sequence[Path]) -> tuple:
+            return block.catch_up(trees).measure(nodes)
+
+        trees, losses = add_rounds(measure, earlier, *plan)
+        return {"trees": [t if isinstance(t, list) else asdict(t) for t in trees], "losses": losses}
+
+    return BoostedTrees.from_json(*blocks.map(boost).collect())
+
 
-    def summed(node: Tree) -> np.ndarray:
-        return totals[node[0]] if isinstance(node, list) else summed(node.low) + summed(node.high)
-
-    def newton_step(node: Tree) -> np.ndarray:
-        gradient, curvature = summed(node)
-        return gradient / (curvature + settings.l2)
-
-    def gain(split: Split) -> float:
-        low, high, both = (summed(n)[0] @ newton_step(n) for n in (split.low, split.high, split))
-        return max(float(low + high - both), 0.0)
-
-    kept: dict[int, float] = {}
-    frontier = [(gain(shape), shape)] if isinstance(shape, Split) else []
-    while frontier and len(kept) + 1 < settings.max_leaves:
-        frontier.sort(key=lambda entry: entry[0])
-        best_gain, best = frontier.pop()
-        kept[id(best)] = best_gain
-        frontier += [
-            (gain(node), node) for node in (best.low, best.high) if isinstance(node, Split)
-        ]
-
-    def build(node: Tree) -> Tree:
-        if id(node) not in kept:
-            return (settings.learning_rate * newton_step(node)).round(9).tolist()
-        return replace(node, low=build(node.low), high=build(node.high), gain=kept[id(node)])
-
-    return build(shape)
+@contextmanager
+def _cached(blocks: RDD) -> Iterator[RDD]:
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()

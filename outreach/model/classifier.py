@@ -45,10 +45,7 @@ class ChannelModel:
         ranked first, ties alphabetically, and figures rounded afterwards.
         """
         key, columns = customer_key(features), PROBABILITY_COLUMNS.values()
-        chances = self.chances(features, key).selectExpr(
-            *key, *(f"chances[{index}] AS {name}" for index, name in enumerate(columns))
-        )
-        return rank_columns(chances, PROBABILITY_COLUMNS, places=3).selectExpr(
+        return rank_chances(self.chances(features, key)).selectExpr(
             *key,
             "rank_1",
             "rank_2",
@@ -90,6 +87,12 @@ class ChannelModel:
         return cls(stages, read_encoding(spark, folder), settings, manifest["metrics"])
 
 
+def rank_chances(rows: DataFrame) -> DataFrame:
+    """Spread the array `chances` over the probability columns, and rank the best three channels."""
+    columns = (f"chances[{k}] AS {name}" for k, name in enumerate(PROBABILITY_COLUMNS.values()))
+    return rank_columns(rows.selectExpr("*", *columns), PROBABILITY_COLUMNS, places=3)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     """A saved model's classes, inputs, settings and metrics."""
     manifest = read_record(spark, _manifest_path(folder))

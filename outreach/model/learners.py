@@ -1,4 +1,4 @@
-"""The three kinds of classifier, each fitted with MLlib into a list of stages.
+"""The three kinds of classifier, each fitted into a list of stages.
 
 Training rows have `customer_id`, the vector `inputs`, `label_index` and `weight`.
 """
@@ -35,17 +35,25 @@ STAGE_TYPES = {
 _STOPPING_SHARE = 0.1
 
 
-def fit_stages(rows: DataFrame, settings: ModelSettings, stop_early: bool = False) -> list[Stage]:
+def fit_stages(
+    rows: DataFrame,
+    settings: ModelSettings,
+    stop_early: bool = False,
+    progress_dir: str | None = None,
+    stop_after: int | None = None,
+) -> list[Stage]:
     """Fit the learner that `settings` names.
 
-    Only boosting has a use for `stop_early`: it then watches its loss on a tenth of the rows.
+    Only boosting has a use for the other options. To `stop_early`, it watches its loss on a tenth
+    of the rows.
     """
     if settings.learner == "forest":
         return [_fit_forest(rows, settings)]
     if settings.learner == "neural":
         return _fit_network(rows, settings)
     watched = f"{random_fraction('customer_id', settings.seed + 1)} < {_STOPPING_SHARE}"
-    return [fit_boosted(rows, settings, watched if stop_early else "false")]
+    validates = watched if stop_early else "false"
+    return [fit_boosted(rows, settings, validates, progress_dir, stop_after)]
 
 
 def apply_stages(stages: Sequence[Stage], rows: DataFrame) -> DataFrame:

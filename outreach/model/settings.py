@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from outreach.vocabulary import CHANNELS_A_TO_Z
@@ -16,8 +17,8 @@ CLASS_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CHANNELS_A_TO_Z)}}
 class ModelSettings:
     """Settings of a fit, by default the boosted model at full size. Override any by keyword.
 
-    Boosting takes about two passes over the data per round. A forest grows all its trees in a few
-    passes, and is somewhat less accurate.
+    Boosting takes one pass over the binned rows per level of each tree. A forest grows all its
+    trees in a few passes.
     """
 
     learner: str = "boosted"
@@ -47,9 +48,9 @@ class ModelSettings:
 
     @property
     def max_depth(self) -> int:
-        """MLlib limits trees by depth. Boosted trees are grown past `max_leaves` and pruned to it.
+        """Boosted trees get as many levels as it takes to reach `max_leaves`.
 
-        A forest's are not pruned, so they stop at the last depth that cannot exceed it.
+        MLlib limits a forest's by depth alone, so they stop at the last that cannot exceed it.
         """
         if self.learner == "forest":
             return self.max_leaves.bit_length() - 1
@@ -59,6 +60,11 @@ class ModelSettings:
     def feature_subset(self) -> str:
         return "sqrt" if self.feature_fraction is None else str(float(self.feature_fraction))
 
+    def features_per_split(self, n_features: int) -> int:
+        if self.feature_fraction is None:
+            return math.ceil(math.sqrt(n_features))
+        return math.ceil(self.feature_fraction * n_features)
+
 
 FULL_SIZE = ModelSettings()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -72,14 +73,19 @@ class TrainingSet:
 
     Give it stored tables: a lost executor's share of the cache is rebuilt from them. Rows are
     divided and sorted by customer in a way that depends only on their number, so a seed gives the
-    same model on any cluster.
+    same model on any cluster. Boosted fits store their rounds under `progress_dir` as they go, and
+    carry on from there when they are asked for again.
     """
 
     def __init__(
-        self, features: DataFrame, labels: DataFrame, settings: ModelSettings = FULL_SIZE
+        self,
+        features: DataFrame,
+        labels: DataFrame,
+        settings: ModelSettings = FULL_SIZE,
+        progress_dir: str | None = None,
     ) -> None:
         self.spark = features.sparkSession
-        self.settings = settings
+        self.settings, self.progress_dir = settings, progress_dir
 
         categorical = categorical_features(features)
 
@@ -115,16 +121,20 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self._rows.unpersist()
 
-    def fit(self, settings: ModelSettings | None = None) -> ChannelModel:
-        """Fit on all rows, without early stopping."""
+    def fit(
+        self, settings: ModelSettings | None = None, stop_after: int | None = None
+    ) -> ChannelModel:
+        """Fit on all rows, without early stopping. Boosting can `stop_after` some of its rounds."""
         settings = settings or self.settings
-        stages = fit_stages(self._vectors(), settings)
+        progress_dir = self.progress_dir and f"{self.progress_dir}/all_rows"
+        stages = fit_stages(self._vectors(), settings, False, progress_dir, stop_after)
         return ChannelModel(stages, self.encoding, settings, {"n_train": self.n_rows})
 
     def boost_until_best(self, fold_no: int = 1) -> ChannelModel:
         """Boost on the other folds, stop by the loss on this one, and keep the best round."""
         settings = replace(self.settings, learner="boosted")
-        stage = fit_boosted(self._vectors(fold_no), settings, f"fold_no = {fold_no}")
+        progress_dir = self._trial_dir(f"until_best_on_{fold_no}", settings)
+        stage = fit_boosted(self._vectors(fold_no), settings, f"fold_no = {fold_no}", progress_dir)
         n_train = self.class_sizes(fold_no).total()
         return ChannelModel([stage], self.encoding, settings, {"n_train": n_train})
 
@@ -173,9 +183,15 @@ class TrainingSet:
         vectors = self._rows.select(*_KEPT, self.encoding.vector(without_fold))
         return with_balanced_weights(vectors, self.class_sizes(without_fold))
 
+    def _trial_dir(self, name: str, settings: ModelSettings) -> str | None:
+        """Trials of several settings are kept side by side."""
+        variant = zlib.crc32(repr(settings).encode())
+        return self.progress_dir and f"{self.progress_dir}/{name}_{variant:08x}"
+
     def _score_fold(self, fold_no: int, settings: ModelSettings) -> FoldScore:
         vectors = self._vectors(fold_no)
-        stages = fit_stages(vectors.where(f"fold_no != {fold_no}"), settings, stop_early=True)
+        progress_dir = self._trial_dir(f"without_{fold_no}", settings)
+        stages = fit_stages(vectors.where(f"fold_no != {fold_no}"), settings, True, progress_dir)
         scored = apply_stages(stages, vectors.where(f"fold_no = {fold_no}"))
         is_hit = "array_position(chances, array_max(chances)) - 1 = label_index"
         n_test, hits = aggregate(scored, [], "count(*)", f"count_if({is_hit})").first()

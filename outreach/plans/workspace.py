@@ -132,8 +132,9 @@ class Workspace:
         """The features and the labels of the training split."""
         return self.gather(partial(self.features, self.train), partial(self.labels, self.train))
 
-    def training_set(self) -> TrainingSet:
-        return TrainingSet(*self.training_inputs(), self.settings)
+    def training_set(self, settings: ModelSettings | None = None) -> TrainingSet:
+        progress_dir = f"{self.folder}/fit_progress"
+        return TrainingSet(*self.training_inputs(), settings or self.settings, progress_dir)
 
     def trained_model(self, cross_validated: bool = False) -> str:
         """Train and save the model unless that is done, and return its folder."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 MAX_PARALLEL_JOBS = 10
+# No process adds up the results of many more tasks than this.
+_FAN_IN = 32
 
 # No result depends on these settings; the jobs run on any session.
 SESSION_DEFAULTS = {
@@ -54,3 +57,8 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
         inherit = inheritable_thread_target(spark)
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def sum_in_tree(parts: RDD[T], add: Callable[[T, T], T]) -> T:
+    """Add up results of a bounded size, through as many levels as the number of tasks calls for."""
+    return parts.treeReduce(add, max(1, math.ceil(math.log(parts.getNumPartitions(), _FAN_IN))))

@@ -10,8 +10,11 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from outreach.functions.sql import identifier
+
 # Restarts tell finished output from half-written output by Spark's `_SUCCESS` marker.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -122,6 +125,14 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_table(rows, scratch_path(rows.sparkSession, name), partition_by)
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a digest of their values that ignores the order of the rows."""
+    # The hash skips nulls, so it is told where they are.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, rows.columns))
+    digest = f"string(coalesce(sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0))), 0))"
+    return tuple(rows.selectExpr("count(*)", digest).first())
+
+
 def materialize_result(spark: SparkSession, name: str, job: Callable[[], DataFrame]) -> DataFrame:
     """Store what `job` returns, and remove the intermediate tables that it made on the way."""
     path = scratch_path(spark, name)
@@ -160,6 +171,11 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        # A file system with checksum files notices a cut write before the parser can.
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 

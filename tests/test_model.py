@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from outreach.functions.trees import Split, splits_of
 from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet, training
-from outreach.model.boosting import BoostedTrees, best_round
+from outreach.model.boosting import BoostedTrees
 from outreach.model.classifier import ModelNotTrainedError, read_manifest, record_metrics
 from outreach.model.importance import feature_importance
+from outreach.model.rounds import best_round
 from tests.support import by_key, frame
 
 SMALL = ModelSettings(
