@@ -25,6 +25,7 @@ from outreach.session import in_parallel
 from outreach.sources.artifacts import read_artifact
 from outreach.sources.csv_files import write_csv
 from outreach.sources.storage import (
+    claim_folder,
     is_finished,
     materialize,
     read_json,
@@ -81,11 +82,7 @@ class Workspace:
         if self.train.name == self.holdout.name:
             raise ValueError(f"Both splits are named '{self.train.name}'")
         record = _run_record(data_dir, self.train, self.holdout, self.settings)
-        if started is None:
-            write_json(spark, f"{self.folder}/run.json", record)
-        elif started != record:
-            changed = [name for name in record if record[name] != started[name]]
-            raise ValueError(f"{self.folder} holds a run with other {changed}; use a new folder")
+        claim_folder(spark, self.folder, record)
 
     @property
     def model_dir(self) -> str:

@@ -27,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, as a catalog needs it: that resolves others in its warehouse."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, located = _locate(spark, path)
     return files.exists(located)
@@ -180,6 +186,15 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, purpose: Mapping[str, object]) -> None:
+    """Note what a resumable run in `folder` is made from, and refuse the folder of another."""
+    started = read_json(spark, f"{folder}/run.json")
+    if started is None:
+        write_json(spark, f"{folder}/run.json", purpose)
+    elif changed := [name for name in purpose if purpose[name] != started.get(name)]:
+        raise ValueError(f"{folder} holds a run with other {changed}; use a new folder")
+
+
 def write_record(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
     """Replace a small JSON object such that a stop halfway leaves the earlier one readable.
 

@@ -94,3 +94,20 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     pd.testing.assert_frame_equal(ordered(actual), ordered(expected), rtol=1e-9, atol=1e-9)
     for name in actual.column_names:
         assert actual[name].null_count == expected[name].null_count, name
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute `result`, and count the rows that its file scans passed on."""
+    result.collect()
+
+    def under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return under(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return under(node.plan())
+        return sum(under(node.children().apply(k)) for k in range(node.children().size()))
+
+    return under(result._jdf.queryExecution().executedPlan())
