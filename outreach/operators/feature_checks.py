@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from outreach.functions.numeric import is_finite, nan_to_null
@@ -18,6 +19,7 @@ from outreach.functions.sql import (
     struct_of,
 )
 from outreach.functions.text import matches
+from outreach.operators.joins import fill_grid
 from outreach.operators.labels import LABEL_COLUMNS
 from outreach.periods import Windows, per_window, split_key
 from outreach.vocabulary import CATEGORICAL_FEATURES
@@ -38,6 +40,14 @@ NOT_FEATURES = {
 # Name prefixes of the feature groups whose columns the checks count.
 _PREFIXES = ("tp", "sess", "email", "social", "content", "recency", "trend")
 _RECENCY_SLACK_DAYS = 2
+# What the checks need to know of a column, whose NaN reads as null.
+_FIGURES = {
+    "n_rows": "count(*)",
+    "n_missing": "count(*) - count({0})",
+    "n_infinite": f"count_if(NOT {is_finite('{0}')})",
+    "min_value": f"min(IF({is_finite('{0}')}, {{0}}, NULL))",
+    "max_value": f"max(IF({is_finite('{0}')}, {{0}}, NULL))",
+}
 
 
 class FeatureCheckError(ValueError):
@@ -85,13 +95,40 @@ def column_stats(
     return stats.selectExpr(*by, name, *stats.columns[len(by) + 1 :])
 
 
-def describe_features(features: DataFrame) -> DataFrame:
-    """Every feature's type and range, and whether it is kept. Constant numbers are not."""
+def measure_while_writing(
+    features: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """One window's features as `write` stores them, and the figures that `judge_columns` takes.
+
+    The writing tasks gather the figures as the rows pass, so the table is not read back for them.
+    """
+
+    def figures(name: str, value: str) -> str:
+        own = {figure: template.format(value) for figure, template in _FIGURES.items()}
+        return struct_of(feature_name=literal(name), **own)
+
+    numeric, observation = numeric_features(features), Observation()
+    columns = array_of(
+        figures(name, nan_to_null(f"double({identifier(name) if name in numeric else 'NULL'})"))
+        for name in ("customer_id", *numeric)
+    )
+    stored = write(features.observe(observation, F.expr(f"{columns} AS columns")))
+    measured = observation.get["columns"]
+    return stored, small_table(features.sparkSession, ["feature_name", *_FIGURES], measured)
+
+
+def describe_features(features: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """Every feature's type and range, and whether it is kept. Constant numbers are not.
+
+    The table is not read if its columns have been `measured` while it was written.
+    """
     types = {name: dtype for name, dtype in features.dtypes if name not in NOT_FEATURES}
     split = split_key(features)
-    ranges = column_stats(
-        features, list(types), split, "min(value) AS min_value", "max(value) AS max_value"
-    )
+    if measured is None:
+        ends = "min(value) AS min_value", "max(value) AS max_value"
+        ranges = column_stats(features, list(types), split, *ends)
+    else:
+        ranges = fill_grid(measured, {"feature_name": list(types)}, ["n_rows"])
     is_categorical = one_of("feature_name", CATEGORICAL_FEATURES)
     type_of = f"map_from_arrays({literal(list(types))}, {literal(list(types.values()))})"
     return ranges.selectExpr(
@@ -123,23 +160,24 @@ def quality_checks(features: DataFrame, n_customers: int, windows: Windows) -> D
 
     A window of which the table has no row at all is listed too, and fails its row count.
     """
-    split = split_key(features)
-    columns = column_stats(
-        features,
-        ["customer_id", *numeric_features(features)],
-        split,
-        "count(*) AS n_rows",
-        "count_if(value IS NULL) AS n_missing",
-        f"count_if(NOT {is_finite('value')}) AS n_infinite",
-        f"max(value) FILTER (WHERE {is_finite('value')}) AS max_value",
-        f"count_if({is_finite('value')}) = count(*) AND min(value) = max(value) AS is_constant",
-    ).selectExpr("*", "feature_name != 'customer_id' AND NOT is_constant AS remains")
+    split, names = split_key(features), ["customer_id", *numeric_features(features)]
+    figures = (f"{template.format('value')} AS {name}" for name, template in _FIGURES.items())
+    columns = column_stats(features, names, split, *figures)
     if split:
         expected = small_table(features.sparkSession, split, zip(windows))
         columns = columns.unionByName(expected, allowMissingColumns=True)
+    return judge_columns(columns, n_customers, windows)
+
+
+def judge_columns(columns: DataFrame, n_customers: int, windows: Windows) -> DataFrame:
+    """The rows of `quality_checks`, from the figures of each numeric column and of the id."""
+    split = split_key(columns)
+    is_constant = "n_missing + n_infinite = 0 AND min_value <=> max_value"
+    remains = f"feature_name != 'customer_id' AND NOT ({is_constant})"
 
     def observed(figure: str, which: str = "true") -> str:
-        return f"coalesce(try_cast({figure} FILTER (WHERE remains AND {which}) AS bigint), 0)"
+        # Rounded up, and at most to the largest bigint, a figure stays on its side of any limit.
+        return f"coalesce(ceil({figure} FILTER (WHERE {remains} AND {which})), 0)"
 
     def check(name: str, figure: str, test: str) -> str:
         return struct_of(check_name=literal(name), observed=figure, passed=f"{figure} {test}")
