@@ -8,7 +8,7 @@ in column names. `outreach.operators.features` computes the totals and applies t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from outreach.functions.text import is_word
 from outreach.sources.schemas import CONTENT, EMAILS, SESSIONS, SOCIAL, TOUCHPOINTS
@@ -32,11 +32,28 @@ class Feature:
     formula: str
 
 
-def _totals(names: Sequence[str], templates: Mapping[str, str]) -> dict[str, str]:
+@dataclass(frozen=True)
+class Total:
+    """One of count, sum, avg and min, over the `value` of a customer's events `where` it holds."""
+
+    function: str
+    value: str
+    where: str = ""
+
+    def __str__(self) -> str:
+        only = f" FILTER (WHERE {self.where})" if self.where else ""
+        return f"{self.function}({self.value}){only}"
+
+
+def _count(where: str) -> Total:
+    return Total("count", "*", where)
+
+
+def _totals(names: Sequence[str], templates: Mapping[str, Total]) -> dict[str, Total]:
     return {
-        total.format(key=column_key(name)): expression.format(name=name)
+        label.format(key=column_key(name)): replace(total, where=total.where.format(name=name))
         for name in names
-        for total, expression in templates.items()
+        for label, total in templates.items()
     }
 
 
@@ -53,50 +70,46 @@ _IS_VIDEO = f"{is_word('content_type', 'video')} OR {is_word('engagement_type',
 # Besides a log's own columns, totals may use `days_ago`, counted back from the window's last day;
 # `tp_channel` and `sess_channel`, the channel of an event inside the window; and `recent_channel`,
 # that of a touchpoint in the momentum period.
-TOTALS: Mapping[str, Mapping[str, str]] = {
+TOTALS: Mapping[str, Mapping[str, Total]] = {
     TOUCHPOINTS.name: _totals(
         CHANNELS,
         {
-            "touchpoints_{key}": "count(*) FILTER (WHERE tp_channel = '{name}')",
-            "clicks_{key}": (
-                "count(*) FILTER (WHERE tp_channel = '{name}' AND touchpoint_type = 'click')"
-            ),
-            "impressions_{key}": (
-                "count(*) FILTER (WHERE tp_channel = '{name}' AND touchpoint_type = 'impression')"
-            ),
-            "revenue_{key}": "sum(revenue_attributed) FILTER (WHERE tp_channel = '{name}')",
-            "recent_{key}": "count(*) FILTER (WHERE recent_channel = '{name}')",
-            "touchpoint_age_{key}": "min(days_ago) FILTER (WHERE tp_channel = '{name}')",
+            "touchpoints_{key}": _count("tp_channel = '{name}'"),
+            "clicks_{key}": _count("tp_channel = '{name}' AND touchpoint_type = 'click'"),
+            "impressions_{key}": _count("tp_channel = '{name}' AND touchpoint_type = 'impression'"),
+            "revenue_{key}": Total("sum", "revenue_attributed", "tp_channel = '{name}'"),
+            "recent_{key}": _count("recent_channel = '{name}'"),
+            "touchpoint_age_{key}": Total("min", "days_ago", "tp_channel = '{name}'"),
         },
     ),
     SESSIONS.name: _totals(
         CHANNELS,
         {
-            "sessions_{key}": "count(*) FILTER (WHERE sess_channel = '{name}')",
-            "engagement_{key}": "avg(engagement_score) FILTER (WHERE sess_channel = '{name}')",
-            "seconds_{key}": "avg(session_duration_seconds) FILTER (WHERE sess_channel = '{name}')",
-            "bounce_{key}": "avg(bounce_rate) FILTER (WHERE sess_channel = '{name}')",
-            "session_age_{key}": "min(days_ago) FILTER (WHERE sess_channel = '{name}')",
+            "sessions_{key}": _count("sess_channel = '{name}'"),
+            "engagement_{key}": Total("avg", "engagement_score", "sess_channel = '{name}'"),
+            "seconds_{key}": Total("avg", "session_duration_seconds", "sess_channel = '{name}'"),
+            "bounce_{key}": Total("avg", "bounce_rate", "sess_channel = '{name}'"),
+            "session_age_{key}": Total("min", "days_ago", "sess_channel = '{name}'"),
         },
     ),
     EMAILS.name: {
-        "emails_sent": "count(*) FILTER (WHERE event_type = 'sent')",
-        "emails_opened": "count(*) FILTER (WHERE event_type = 'opened')",
-        "email_opens": "sum(open_count)",
-        "email_clicks": "sum(click_count)",
+        "emails_sent": _count("event_type = 'sent'"),
+        "emails_opened": _count("event_type = 'opened'"),
+        "email_opens": Total("sum", "open_count"),
+        "email_clicks": Total("sum", "click_count"),
     },
     SOCIAL.name: _totals(
         PLATFORMS,
         {
-            "reactions_{key}": "count(*) FILTER (WHERE platform = '{name}')",
-            "sentiment_{key}": "avg(sentiment_score) FILTER (WHERE platform = '{name}')",
+            "reactions_{key}": _count("platform = '{name}'"),
+            "sentiment_{key}": Total("avg", "sentiment_score", "platform = '{name}'"),
         },
     ),
     CONTENT.name: {
-        "video_seconds": f"sum(time_spent_seconds) FILTER (WHERE {_IS_VIDEO})",
-        "video_completion": f"avg(completion_percentage) FILTER (WHERE {_IS_VIDEO})",
-        "videos": f"count(*) FILTER (WHERE {_IS_VIDEO})",
-        **_totals(CONTENT_TYPES, {"uses_{key}": "count(*) FILTER (WHERE content_type = '{name}')"}),
+        "video_seconds": Total("sum", "time_spent_seconds", _IS_VIDEO),
+        "video_completion": Total("avg", "completion_percentage", _IS_VIDEO),
+        "videos": _count(_IS_VIDEO),
+        **_totals(CONTENT_TYPES, {"uses_{key}": _count("content_type = '{name}'")}),
     },
 }
 

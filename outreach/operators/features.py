@@ -109,9 +109,8 @@ def summarize_activity(
         packed = f"struct({', '.join(expressions)}) AS {log.name}"
         totals.append(aggregate(events, customer_key(events), packed))
         if log is EMAILS and "median_minutes" in _formula_inputs(names):
-            medians, usual = _minutes_to_open(events)
+            medians, usual_minutes = minutes_to_open(events)
             totals.append(medians)
-            usual_minutes = f"coalesce({usual}, {usual_minutes})"
     return Activity(windows, names, totals, usual_minutes)
 
 
@@ -153,6 +152,16 @@ def apply_formulas(
     return dated.selectExpr(*customer_key(totals), *values)
 
 
+def minutes_to_open(emails: DataFrame, weight: str = "1") -> tuple[DataFrame, str]:
+    """Each customer's median time to open, and an expression for the median of those medians."""
+    key, median = customer_key(emails), {"median_minutes": MEDIAN}
+    medians = exact_quantiles(emails, "time_to_open_minutes", median, key, weight)
+    medians = materialize(medians, "minutes_to_open")
+    usual = exact_quantiles(medians, "median_minutes", {"minutes": MEDIAN}, split_key(emails))
+    packed = medians.selectExpr(*key, "struct(median_minutes) AS minutes_to_open")
+    return packed, f"coalesce({per_split(usual, 'minutes')}, {literal(DEFAULT_MINUTES_TO_OPEN)})"
+
+
 def values_without_events(spark: SparkSession, log: EventLog, window: DateWindow) -> dict:
     """The features drawn from `log`, with their values for a customer who has no rows in it."""
     totals = TOTALS[log.name].keys()
@@ -191,13 +200,3 @@ def _momentum_start(window: DateWindow, days: int) -> datetime:
 def _with_momentum(window: DateWindow, days: int) -> DateWindow:
     """The momentum period keeps its length even when the window is shorter."""
     return DateWindow(min(window.first_day, _momentum_start(window, days).date()), window.last_day)
-
-
-def _minutes_to_open(emails: DataFrame) -> tuple[DataFrame, str]:
-    """Each customer's median time to open, and an expression for the median of those medians."""
-    key = customer_key(emails)
-    medians = exact_quantiles(emails, "time_to_open_minutes", {"median_minutes": MEDIAN}, key)
-    medians = materialize(medians, "minutes_to_open")
-    usual = exact_quantiles(medians, "median_minutes", {"minutes": MEDIAN}, split_key(emails))
-    packed = medians.selectExpr(*key, "struct(median_minutes) AS minutes_to_open")
-    return packed, per_split(usual, "minutes")

@@ -57,6 +57,16 @@ class DateWindow:
     def end(self) -> datetime:
         return datetime.combine(self.last_day, time.max)
 
+    def months(self) -> dict[str, DateWindow]:
+        """The calendar months that make up the window, by names such as `2023-11`."""
+        months, day = {}, self.first_day
+        while day <= self.last_day:
+            month = months[f"{day:%Y-%m}"] = DateWindow.month_of(day)
+            day = first_of_month(day, 1)
+        if self.first_day.day != 1 or month.last_day != self.last_day:
+            raise ValueError(f"The window {self} does not consist of whole months")
+        return months
+
     def holds(self, timestamp: str) -> str:
         """A test of the bare `timestamp` column, which file scans can push down."""
         return f"({timestamp} >= {literal(self.start)} AND {timestamp} <= {literal(self.end)})"

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outreach.functions.sql import literal
 from outreach.operators import feature_checks
 from outreach.operators.feature_catalog import MOMENTUM_DAYS, feature_names
 from outreach.operators.features import build_features
-from outreach.periods import SPLITS, TRAIN, DateWindow, Split, Windows, feature_windows
+from outreach.operators.monthly_totals import MonthlyTotals
+from outreach.periods import HOLDOUT, SPLITS, TRAIN, DateWindow, Split, Windows, feature_windows
+from outreach.session import in_parallel
 from outreach.sources.artifacts import read_artifact
 from outreach.sources.csv_files import write_csv
+from outreach.sources.releases import new_release
 from outreach.sources.schemas import CUSTOMERS
-from outreach.sources.storage import materialize, scratch_path
+from outreach.sources.storage import materialize, scratch_path, write_table
 from outreach.sources.tables import RawTables
 
 
@@ -28,6 +33,31 @@ def feature_table(
     return build_features(read, feature_windows(*splits), momentum_days=momentum_days)
 
 
+def incremental_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    totals_dir: str | None = None,
+    splits: Sequence[Split] = SPLITS,
+    refresh: DateWindow | None = None,
+    momentum_days: int = MOMENTUM_DAYS,
+) -> DataFrame:
+    """The feature table for windows of whole months, merged from stored monthly totals.
+
+    Only the events of months that `totals_dir` lacks are read, so moving a window on costs one
+    month. Name months to `refresh` when late events have arrived for them.
+    """
+    tables = RawTables(spark, data_dir)
+    totals = MonthlyTotals(spark, totals_dir or scratch_path(spark, "totals"), momentum_days)
+    needed = {month for split in splits for month in split.features.months()}
+    totals.update(tables.read, needed - totals.months() | set(refresh.months() if refresh else ()))
+
+    def features_of(split: Split) -> DataFrame:
+        features = totals.activity(split.features).features_for(tables.read(CUSTOMERS))
+        return features.selectExpr(f"{literal(split.name)} AS split_name", "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, (partial(features_of, s) for s in splits)))
+
+
 def feature_export(
     spark: SparkSession,
     data_dir: str,
@@ -39,10 +69,41 @@ def feature_export(
     out_dir = out_dir or scratch_path(spark, "export")
     tables = RawTables(spark, data_dir)
     features = build_features(tables.read, window, momentum_days=momentum_days)
-    features = materialize(features, "features")
-    run_checks(tables, features, window)
-    write_csv(feature_checks.describe_features(features), f"{out_dir}/feature_metadata")
-    return write_csv(feature_checks.drop_constant_columns(features), f"{out_dir}/features")
+    store = partial(materialize, name="features")
+    features, measured = feature_checks.measure_while_writing(features, store)
+    n_customers = tables.read(CUSTOMERS).count()
+    feature_checks.require_passed(feature_checks.judge_columns(measured, n_customers, window))
+    described = feature_checks.describe_features(features, measured)
+    constant = write_csv(described, f"{out_dir}/feature_metadata").where("NOT is_kept").collect()
+    return write_csv(features.drop(*(row.feature_name for row in constant)), f"{out_dir}/features")
+
+
+def checked_feature_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: DateWindow = HOLDOUT.features,
+    features_path: str | None = None,
+) -> DataFrame:
+    """Release a window's features if they pass the checks taken while they are being written.
+
+    Releases the table stored at `features_path`, or else builds one, in a single pass. If a check
+    fails, the job stops with its name and `read_release` still gives the earlier table. Returns
+    the checks.
+    """
+    tables = RawTables(spark, data_dir)
+    if features_path:
+        features = read_artifact(spark, features_path)
+    else:
+        features = build_features(tables.read, window)
+    with new_release(spark, out_dir or scratch_path(spark, "features")) as release:
+        store = partial(write_table, path=release.path)
+        _, measured = feature_checks.measure_while_writing(features, store)
+        checks = feature_checks.judge_columns(measured, tables.read(CUSTOMERS).count(), window)
+        feature_checks.require_passed(checks)
+        shape = {"n_rows": measured.first().n_rows, "n_columns": len(features.columns)}
+        release.facts.update(shape, window=str(window))
+    return checks
 
 
 def profile_features(

@@ -173,3 +173,9 @@ FROM (SELECT *, unnest(['tp', 'sess', 'email', 'social', 'content', 'recency', '
       FROM kept)
 GROUP BY split_name, word
 """
+
+INCREMENTAL_FEATURE_TABLE = FEATURE_TABLE
+
+CHECKED_FEATURE_RELEASE = f"""
+SELECT * EXCLUDE (split_name) FROM ({FEATURE_QUALITY_CHECKS}) WHERE split_name = 'holdout'
+"""
