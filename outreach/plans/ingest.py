@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outreach.operators.log_profile import column_shapes
 from outreach.session import in_parallel
-from outreach.sources.schemas import EXPORTED_TABLES, TOUCHPOINT_LINES, Table
-from outreach.sources.storage import scratch_path, write_table
-from outreach.sources.tables import RawTables
+from outreach.sources.csv_parts import PLACE_COLUMNS, read_csv_in_parts
+from outreach.sources.schemas import CUSTOMERS, EXPORTED_TABLES, TOUCHPOINT_LINES, Table
+from outreach.sources.storage import scratch_path, scratch_scope, write_table
+from outreach.sources.tables import RawTables, as_declared, export_types
 from outreach.sources.touchpoint_lines import FIELDS, parse_lines
 
 
@@ -21,19 +22,35 @@ def raw_csv_load(
     out_dir: str | None = None,
     tables: Sequence[Table] = EXPORTED_TABLES,
     single_line: bool = False,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Load a folder of CSV exports into Parquet tables, and report the shape of what was stored.
 
     Earlier tables in `out_dir` are replaced, but only once every export has been found. Declare
-    `single_line` if no field holds a line break, and a large file is read by many tasks.
+    `single_line` if no field holds a line break, and a large file is read by many tasks. If some
+    do, `part_bytes` has it read in parts of that size.
     """
-    exports = RawTables(spark, data_dir, single_line)
+    exports = RawTables(spark, data_dir, single_line, part_bytes)
     target = RawTables(spark, out_dir or scratch_path(spark, "tables"))
     loaded = in_parallel(spark, (partial(exports.read_export, table) for table in tables))
     writes = (partial(write_table, rows, target.parquet_path(t)) for t, rows in zip(tables, loaded))
     return column_shapes({t.name: rows for t, rows in zip(tables, in_parallel(spark, writes))})
 
 
+def customer_csv_ingest(
+    spark: SparkSession, path: str, out_dir: str | None = None, part_bytes: int | None = None
+) -> DataFrame:
+    """Load one large customer CSV file in parallel parts, although its fields hold line breaks.
+
+    Replaces `customers.parquet` in `out_dir` with the typed records, each with its `record_no` and
+    the `line_no` on which it starts. A damaged file stops the job before anything is replaced.
+    """
+    target = RawTables(spark, out_dir or scratch_path(spark, "tables")).parquet_path(CUSTOMERS)
+    with scratch_scope(spark):
+        records = read_csv_in_parts(spark, path, export_types(CUSTOMERS), part_bytes)
+        return write_table(as_declared(records, CUSTOMERS, path, PLACE_COLUMNS), target)
+
+
 def touchpoint_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

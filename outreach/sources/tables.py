@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import nan_to_null
 from outreach.sources.csv_files import read_csv_by_name
+from outreach.sources.csv_parts import read_csv_in_parts
 from outreach.sources.schemas import CSV_COLUMN_NAMES, CSV_FILE_NAMES, Table
 from outreach.sources.storage import exists, is_folder
 
@@ -21,12 +23,13 @@ class RawTables:
 
     Tables are read with their declared schemas, and NaN becomes null on the way in, so aggregates
     downstream skip both alike. Declare `single_line_csv` if no CSV field holds a line break, and a
-    large file is read by many tasks.
+    large file is read by many tasks. If some do, `csv_part_bytes` has it read in parts of that size.
     """
 
     spark: SparkSession
     folder: str
     single_line_csv: bool = False
+    csv_part_bytes: int | None = None
 
     def read(self, table: Table) -> DataFrame:
         """Read a table from Parquet if it is there, and otherwise from CSV."""
@@ -40,21 +43,11 @@ class RawTables:
     def read_export(self, table: Table) -> DataFrame:
         """Read a table's CSV export, matching columns by their header. Empty text becomes null."""
         path = self.csv_path(table)
-        renames = {old: new for old, new in CSV_COLUMN_NAMES.items() if new in table.columns}
-        types = {**table.columns, **{old: table.columns[new] for old, new in renames.items()}}
-        rows = read_csv_by_name(self.spark, path, types, self.single_line_csv)
-        rows = rows.withColumnsRenamed(renames)
-        absent = set(table.columns) - set(rows.columns)
-        if absent - _OPTIONAL_COLUMNS:
-            raise ValueError(f"{path} lacks the columns {sorted(absent - _OPTIONAL_COLUMNS)}")
-
-        def value(name: str, dtype: str) -> str:
-            if name in absent:
-                return f"CAST(NULL AS {dtype})"
-            return f"nullif({name}, '')" if dtype == "string" else name
-
-        columns = [f"{value(name, dtype)} AS {name}" for name, dtype in table.columns.items()]
-        return _without_nan(rows.selectExpr(*columns), table)
+        if self.csv_part_bytes and not is_folder(self.spark, path):
+            rows = read_csv_in_parts(self.spark, path, export_types(table), self.csv_part_bytes)
+        else:
+            rows = read_csv_by_name(self.spark, path, export_types(table), self.single_line_csv)
+        return as_declared(rows, table, path)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Read a Parquet table as a stream of the files that land in it."""
@@ -78,9 +71,34 @@ class RawTables:
         return other if exists(self.spark, other) and not exists(self.spark, path) else path
 
 
-def _without_nan(rows: DataFrame, table: Table) -> DataFrame:
+def export_types(table: Table) -> dict[str, str]:
+    """The type of each column, under every name that it goes by in exports."""
+    return {**table.columns, **{old: table.columns[new] for old, new in _renames(table).items()}}
+
+
+def as_declared(rows: DataFrame, table: Table, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in `keep` and then the table's, from the `rows` of the export at `path`."""
+    rows = rows.withColumnsRenamed(_renames(table))
+    absent = set(table.columns) - set(rows.columns)
+    if absent - _OPTIONAL_COLUMNS:
+        raise ValueError(f"{path} lacks the columns {sorted(absent - _OPTIONAL_COLUMNS)}")
+
+    def value(name: str, dtype: str) -> str:
+        if name in absent:
+            return f"CAST(NULL AS {dtype})"
+        return f"nullif({name}, '')" if dtype == "string" else name
+
+    columns = [f"{value(name, dtype)} AS {name}" for name, dtype in table.columns.items()]
+    return _without_nan(rows.selectExpr(*keep, *columns), table, keep)
+
+
+def _renames(table: Table) -> dict[str, str]:
+    return {old: new for old, new in CSV_COLUMN_NAMES.items() if new in table.columns}
+
+
+def _without_nan(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     columns = [
         f"{nan_to_null(name)} AS {name}" if dtype == "double" else name
         for name, dtype in table.columns.items()
     ]
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*keep, *columns)
