@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,10 @@ class KeyedTable:
         """The version of the last finished upsert, if any."""
         return self._state().get("version")
 
+    def facts(self) -> dict:
+        """What the last `replace` stated about the table."""
+        return self._state().get("facts", {})
+
     def read(self) -> DataFrame:
         """The current rows."""
         state = self._state()
@@ -45,13 +49,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Update or insert `rows`. Returns False, changing nothing, if `version` is not new."""
+        return self._store(rows, version, self.facts(), on_top=True)
+
+    def replace(self, rows: DataFrame, version: int, facts: Mapping[str, object]) -> bool:
+        """Like `upsert`, but all other rows go, and `facts` are stored in the same step."""
+        return self._store(rows, version, facts, on_top=False)
+
+    def _store(self, rows: DataFrame, version: int, facts: Mapping, on_top: bool) -> bool:
         state = self._state()
         if state and version <= state["version"]:
             return False
         folders = state.get("folders", [])
         self._written.remove(keep=[f"{self.path}/{name}" for name, _ in folders])
-        folders = [*folders, self._write(rows, version)]
-        state = {"version": version, "schema": rows.schema.toNullable().toDDL(), "folders": folders}
+        folders = [*(folders if on_top else ()), self._write(rows, version)]
+        schema = rows.schema.toNullable().toDDL()
+        state = {"version": version, "schema": schema, "folders": folders, "facts": facts}
         sizes = [max(size, 1) for _, size in folders]
         for first, size in enumerate(sizes[:-_NEWER_FOLDERS]):
             if sum(sizes[first + 1 :]) >= size:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files land.
 
 Every job is `job(spark, data_dir, out_dir, pace)`. It keeps its checkpoint and tables in `out_dir`,
-so calling it again with the same folder resumes where it stopped. No watermark drops late rows:
-batch borders, arrival order and restarts never change a result.
+so calling it again with the same folder resumes where it stopped. No row that counts is dropped for
+being late: batch borders, arrival order and restarts never change a result.
 """
 
 from outreach.streaming.runner import CATCH_UP, Pace

@@ -11,6 +11,7 @@ from outreach.functions.numeric import finite_or_zero
 from outreach.functions.sql import aggregate, one_of
 from outreach.model import ChannelModel
 from outreach.operators import features, labels, rule
+from outreach.operators.feature_catalog import MOMENTUM_DAYS
 from outreach.operators.log_profile import daily_activity
 from outreach.periods import HOLDOUT, TRAIN, DateWindow
 from outreach.plans.workspace import Workspace
@@ -20,9 +21,20 @@ from outreach.sources.keyed_table import KeyedTable
 from outreach.sources.schemas import CUSTOMERS, SESSIONS, TOUCHPOINTS
 from outreach.sources.storage import is_finished, read_json, scratch_path, write_json, write_table
 from outreach.sources.tables import RawTables
-from outreach.streaming.runner import CATCH_UP, Pace, append_unseen, keep_current, no_rows, run
+from outreach.streaming.rolling import RollingWindow
+from outreach.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_unseen,
+    keep_current,
+    maintain,
+    no_rows,
+    run,
+)
 from outreach.vocabulary import CHANNELS
 
+_USABLE = f"customer_id IS NOT NULL AND event_time IS NOT NULL AND {one_of('channel', CHANNELS)}"
+
 
 def stream_session_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -65,9 +77,8 @@ def stream_customer_signals(
 ) -> DataFrame:
     """Keep each customer's counts and latest activity per channel from both feeds."""
     out_dir = out_dir or scratch_path(spark, "customer_signals")
-    usable = f"customer_id IS NOT NULL AND event_time IS NOT NULL AND {one_of('channel', CHANNELS)}"
     signals = aggregate(
-        _contact_feed(spark, data_dir, pace).where(usable),
+        _contact_feed(spark, data_dir, pace).where(_USABLE),
         ["customer_id", "channel"],
         "count_if(NOT is_session) AS tp_count",
         "count_if(touchpoint_type = 'click') AS tp_clicks",
@@ -80,6 +91,26 @@ def stream_customer_signals(
     return keep_current(signals, table, out_dir, pace)
 
 
+def stream_rolling_recency(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    window_days: int = HOLDOUT.features.days,
+    momentum_days: int = MOMENTUM_DAYS,
+) -> DataFrame:
+    """Keep recency and momentum per customer and channel over a window that moves with the feeds.
+
+    The window ends with the latest event date seen. Silent customers' values age as it moves, and
+    their rows go once it has passed their last event. Late rows count while it holds their day.
+    """
+    out_dir = out_dir or scratch_path(spark, "rolling_recency")
+    table = KeyedTable(spark, f"{out_dir}/recency", ["customer_id", "channel"])
+    window = RollingWindow(table, window_days, momentum_days)
+    counts = window.daily_counts(_contact_feed(spark, data_dir, pace).where(_USABLE))
+    return maintain(counts, table, out_dir, pace, window.advance).drop("days")
+
+
 def stream_channel_labels(
     spark: SparkSession,
     data_dir: str,

@@ -31,6 +31,20 @@ FROM ({CONTACTS}) WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND channel I
 GROUP BY customer_id, channel
 """
 
+STREAM_ROLLING_RECENCY = f"""
+WITH used AS (
+    SELECT *, max(ts::DATE) OVER () AS as_of FROM ({CONTACTS})
+    WHERE customer_id IS NOT NULL AND ts IS NOT NULL AND channel IN {CHANNELS}
+)
+SELECT customer_id, channel, as_of, count(*) FILTER (kind = 'touchpoint') AS tp_count,
+    count(*) FILTER (kind = 'session') AS sess_count,
+    coalesce(min(as_of - ts::DATE) FILTER (kind = 'touchpoint'), 153) AS tp_days,
+    coalesce(min(as_of - ts::DATE) FILTER (kind = 'session'), 153) AS sess_days,
+    count(*) FILTER (kind = 'touchpoint' AND ts >= as_of - 29 + TIME '23:59:59')
+        / greatest(tp_count, 1) AS momentum
+FROM used WHERE as_of - ts::DATE < 153 GROUP BY customer_id, channel, as_of
+"""
+
 STREAM_CHANNEL_LABELS = f"""
 SELECT * EXCLUDE (split_name) FROM ({CHANNEL_LABELS}) WHERE split_name = 'holdout'
 """

@@ -47,11 +47,26 @@ def keep_current(
     Returns the table, which is empty if nothing has arrived yet.
     """
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(derive(batch, batch_id), batch_id)
+
+    return maintain(feed, table, out_dir, pace, upsert)
+
+
+def maintain(
+    feed: DataFrame,
+    table: KeyedTable,
+    out_dir: str,
+    pace: Pace,
+    change: Callable[[DataFrame, int], None],
+) -> DataFrame:
+    """Have `change` bring `table` up to date with each batch, and return the table."""
+
     def store(batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch, which is stored already, must run in full for the state to advance.
         batch.persist().count()
         try:
-            table.upsert(derive(batch, batch_id), batch_id)
+            change(batch, batch_id)
         finally:
             batch.unpersist()
 

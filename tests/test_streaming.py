@@ -14,6 +14,7 @@ RUNNING_TOTALS = [
     "stream_daily_channel_activity",
     "stream_customer_signals",
     "stream_channel_labels",
+    "stream_rolling_recency",
 ]
 
 
