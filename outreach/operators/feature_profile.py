@@ -1,7 +1,8 @@
 """Explore a feature table: sparsity, spread, redundancy, drift and links to the label.
 
 Functions that take `labelled` expect `with_labels`: they measure the labelled customers, but leave
-out the features that are constant over all customers.
+out the features that are constant over all customers. As in the feature table itself, a missing or
+infinite number counts as 0 in all moments.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from outreach.functions.numeric import TOLERANCE
 from outreach.functions.sql import aggregate, array_of, identifier, literal, one_of, struct_of
-from outreach.operators.feature_checks import column_stats, numeric_features
+from outreach.operators.feature_checks import numeric_features
+from outreach.operators.moments import column_moments, correlations
 from outreach.operators.ranking import rank_rows, top_rows
 from outreach.vocabulary import CHANNELS
 
@@ -38,42 +40,24 @@ def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def sparsest_features(labelled: DataFrame, n: int = 20) -> DataFrame:
     """The `n` features that are most often 0."""
-    stats = _candidate_stats(
-        labelled, "count_if(value = 0) AS n_zero", "100 * count_if(value = 0) / count(*) AS pct"
-    )
-    figures = stats.selectExpr("feature_name", "n_zero", "pct AS sparsity_pct")
+    stats = _candidate_stats(labelled)
+    figures = stats.selectExpr("feature_name", "n_zero", "100 * n_zero / n AS sparsity_pct")
     return top_rows(figures, "n_zero", "feature_name", n)
 
 
 def highest_variance(labelled: DataFrame, n: int = 20) -> DataFrame:
-    """The `n` features with the highest sample variance, and their means."""
-    stats = _candidate_stats(labelled, "var_samp(value) AS sample_variance", "avg(value) AS mean")
-    figures = stats.where("sample_variance IS NOT NULL")
+    """The `n` features with the highest sample variance."""
+    figures = _candidate_stats(labelled).where("sample_variance IS NOT NULL")
     ranked = top_rows(figures, "sample_variance", "feature_name", n)
-    return ranked.select("rank_no", "feature_name", "sample_variance", "mean")
+    return ranked.select("rank_no", "feature_name", "sample_variance")
 
 
 def correlation_matrix(labelled: DataFrame, n: int = 20) -> DataFrame:
-    """Pearson correlations among the `n` features of highest variance. Reads `labelled` twice."""
+    """Pearson correlations among the `n` features of highest variance. Store `labelled` first."""
     top = highest_variance(labelled, n).collect()
-    names = f"CAST({literal([row.feature_name for row in top])} AS array<string>)"
-    standardized = array_of(
-        f"try_divide({identifier(row.feature_name)} - {literal(row.mean)},"
-        f" sqrt({literal(row.sample_variance)}))"
-        for row in top
-    )
-    cells = (
-        labelled.where("label_channel IS NOT NULL")
-        .selectExpr(f"CAST({standardized} AS array<double>) AS z")
-        .selectExpr("z", "posexplode_outer(z) AS (a, z_a)")
-    )
-    products = array_of(f"sum(z_a * z[{b}]) / (count(*) - 1)" for b in range(len(top)))
-    pairs = aggregate(cells, ["a"], f"CAST({products} AS array<double>) AS r")
-    return pairs.selectExpr("a", "posexplode(r) AS (b, r)").selectExpr(
-        f"{names}[a] AS feature_a",
-        f"{names}[b] AS feature_b",
-        "IF(a = b OR abs(r) > 1, signum(r), r) AS correlation",
-    )
+    constant = [row.feature_name for row in top if row.sample_variance == 0]
+    rows = labelled.where("label_channel IS NOT NULL")
+    return correlations(rows, [row.feature_name for row in top], constant)
 
 
 def label_correlations(labelled: DataFrame, n: int = 15) -> DataFrame:
@@ -83,9 +67,7 @@ def label_correlations(labelled: DataFrame, n: int = 15) -> DataFrame:
     so one aggregation serves all channels.
     """
     listed = f"IF({one_of('label_channel', CHANNELS)}, label_channel, '')"
-    per_label = _candidate_stats(
-        labelled, "count(*) AS n", "avg(value) AS mean", "var_pop(value) AS variance", label=listed
-    )
+    per_label = _candidate_stats(labelled, listed)
     over = "OVER (PARTITION BY feature_name)"
     pooled = per_label.selectExpr(
         "*",
@@ -93,12 +75,12 @@ def label_correlations(labelled: DataFrame, n: int = 15) -> DataFrame:
         f"mean - sum(n * mean) {over} / sum(n) {over} AS gap",
         f"min(lowest) {over} < max(highest) {over} AS varies",
     ).selectExpr("*", f"sum(n * (variance + gap * gap)) {over} / n_all AS variance_all")
-    correlations = pooled.where("varies AND label != '' AND n < n_all").selectExpr(
+    strengths = pooled.where("varies AND label != '' AND n < n_all").selectExpr(
         "label AS channel",
         "feature_name",
         "abs(gap) * sqrt(try_divide(n, (n_all - n) * variance_all)) AS abs_correlation",
     )
-    ranked = rank_rows(correlations, "abs_correlation", "feature_name", ["channel"])
+    ranked = rank_rows(strengths, "abs_correlation", "feature_name", ["channel"])
     best = ranked.where(f"rank_no <= {int(n)}")
     return best.select("channel", "rank_no", "feature_name", "abs_correlation")
 
@@ -124,13 +106,8 @@ def signal_lifts(labelled: DataFrame, signals: Mapping[str, str] = TELLTALE_SIGN
 
 def drift(features: DataFrame, train: str = "train", holdout: str = "holdout") -> DataFrame:
     """How far each feature's mean moved between two windows, in deviations of the first."""
-    per_split = column_stats(
-        features,
-        numeric_features(features),
-        ["split_name"],
-        "avg(value) AS mean",
-        "avg(double(value = 0)) AS zero_share",
-        "stddev_samp(value) AS stddev",
+    per_split = column_moments(features, numeric_features(features), ["split_name"]).selectExpr(
+        "*", "n_zero / n AS zero_share", "sqrt(sample_variance) AS stddev"
     )
 
     def of(split: str, figure: str) -> str:
@@ -169,11 +146,10 @@ def approximate_quantiles(features: DataFrame, rank_error: float = 0.001) -> Dat
     return rows.selectExpr("feature_name", "n", "min_value", *estimates, "max_value")
 
 
-def _candidate_stats(labelled: DataFrame, *figures: str, label: str = "true") -> DataFrame:
-    """`figures` per feature that varies over all customers, and per `label` of labelled ones."""
+def _candidate_stats(labelled: DataFrame, label: str = "true") -> DataFrame:
+    """Moments per feature that varies over all customers, and per `label` of labelled ones."""
     rows = labelled.selectExpr("*", f"IF(label_channel IS NULL, NULL, {label}) AS label")
-    extremes = ["min(value) AS lowest", "max(value) AS highest"]
-    stats = column_stats(rows, numeric_features(labelled), ["label"], *extremes, *figures)
+    stats = column_moments(rows, numeric_features(labelled), ["label"])
     over = "OVER (PARTITION BY feature_name)"
     return (
         stats.selectExpr("*", f"min(lowest) {over} < max(highest) {over} AS is_candidate")

@@ -77,7 +77,7 @@ def top_variance_features(
     spark: SparkSession, data_dir: str, split: Split = TRAIN, n: int = 20
 ) -> DataFrame:
     """The `n` features with the highest variance among labelled customers."""
-    return feature_profile.highest_variance(_labelled(spark, data_dir, split), n).drop("mean")
+    return feature_profile.highest_variance(_labelled(spark, data_dir, split), n)
 
 
 def feature_correlation_matrix(
