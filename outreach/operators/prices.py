@@ -3,69 +3,34 @@
 Every customer takes the pool whose worth to them exceeds its price most, or none. If that overfills
 no pool, and leaves seats only where they are free, then no other assignment is worth more.
 
-Each round is one aggregation of all customers' demand, and only a price per pool is kept between
-rounds. Choices are blurred at first, so that demand responds smoothly and Newton steps can balance
-it. The blur then shrinks until the sharp choices clear the market.
+Each round measures the customers' `demand`, and only a price per pool is kept between rounds.
+Choices are blurred at first, so that demand responds smoothly and Newton steps can balance it. The
+blur then shrinks until the sharp choices clear the market.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from outreach.functions.sql import aggregate, literal
-
-log = logging.getLogger(__name__)
-
-# The pool of those who get no seat. It is free, and worth nothing.
-NO_POOL = -1
+from outreach.functions.sql import let, literal
+from outreach.operators.demand import Demand
 
 _FIRST_BLUR, _LAST_BLUR, _SHARPENING = 0.05, 1e-14, 5
 # How far one step may move a price, in multiples of the blur: at first, and before giving up.
 _FIRST_REACH, _LAST_REACH = 4.0, 1e-3
 
 
-class Demand(NamedTuple):
-    """Per pool, its takers by sharp and by blurred choice, and how prices move the latter."""
-
-    sharp: np.ndarray
-    blurred: np.ndarray
-    slopes: np.ndarray
+class UnsettledPricesError(ArithmeticError):
+    """No prices were found at which demand fits the seats, so no assignment is known to be best."""
 
 
 def best_offer(prices: np.ndarray) -> str:
     """The entry of a customer's `offers`, structs of `pool` and `worth`, that they take."""
-    return f"offers[array_position({_gains(prices)}, array_max({_gains(prices)})) - 1]"
-
-
-def measure_demand(customers: DataFrame, prices: np.ndarray, blur: float) -> Demand:
-    """Aggregate the choices of `customers`; blurred ones are a softmax of their gains."""
-    chances = (
-        "filter(zip_with(offers, odds, (offer, odd) -> named_struct('pool', offer.pool, "
-        "'chance', odd / total, 'is_best', odd = 1)), one -> one.chance > 1e-12)"
-    )
-    pairs = (
-        customers.selectExpr("offers", f"{_gains(prices)} AS gains")
-        .selectExpr("*", "array_max(gains) AS best")
-        .selectExpr("offers", f"transform(gains, g -> exp((g - best) / {literal(blur)})) AS odds")
-        .selectExpr("*", "aggregate(odds, 0D, (a, b) -> a + b) AS total")
-        .selectExpr(f"{chances} AS chances")
-        .selectExpr("chances", "inline_outer(chances)")
-        .selectExpr(
-            "pool", "chance", "is_best", "inline_outer(chances) AS (other, other_chance, _)"
-        )
-    )
-    figures = "count_if(is_best)", "sum(chance * other_chance)"
-    sharp, together = np.zeros(len(prices) + 1), np.zeros((len(prices) + 1, len(prices) + 1))
-    for pool, other, takers, both in aggregate(pairs, ["pool", "other"], *figures).collect():
-        sharp[pool] += takers * (pool == other)
-        together[pool, other] = both
-    blurred = together.sum(axis=1)
-    return Demand(sharp[:-1], blurred[:-1], (np.diag(blurred) - together)[:-1, :-1])
+    price = f"coalesce(get({literal(prices.tolist())}, offer.pool), 0)"
+    gains = f"transform(offers, offer -> offer.worth - {price})"
+    return let("gains", gains, "offers[array_position(gains, array_max(gains)) - 1]")
 
 
 def clearing_prices(
@@ -78,20 +43,13 @@ def clearing_prices(
         if _clears(demand, seats, prices):
             return prices
         if blur < _LAST_BLUR:
-            log.warning(
-                "%d customers are too alike to be priced out", (demand.sharp - seats).clip(0).sum()
-            )
-            return prices
+            off = np.abs(demand.sharp - seats)[(prices > 0) | (demand.sharp > seats)].sum()
+            raise UnsettledPricesError(f"{off:.0f} customers are too alike to be told apart by price")
         # Balanced prices approach their limit in step with the blur, which predicts the next ones.
         trend = 0 if earlier is None else (prices - earlier) / _SHARPENING
         prices, earlier, blur = (prices + trend).clip(0), prices, blur / _SHARPENING
 
 
-def _gains(prices: np.ndarray) -> str:
-    price = f"coalesce(get({literal(prices.tolist())}, offer.pool), 0)"
-    return f"transform(offers, offer -> offer.worth - {price})"
-
-
 def _clears(demand: Demand, seats: np.ndarray, prices: np.ndarray) -> bool:
     return bool(np.all(np.where(prices > 0, demand.sharp == seats, demand.sharp <= seats)))
 
@@ -107,12 +65,10 @@ def _balance(
     while not _clears(demand, seats, prices) and reach > _LAST_REACH:
         excess = demand.blurred - seats
         moving = (prices > 0) | (excess > 0)
-        slopes = demand.slopes[moving][:, moving]
-        if _is_settled(slopes, excess[moving]):
+        if _is_settled(demand, moving, excess):
             break
-        step = _newton_step(slopes, excess[moving], damping=np.abs(excess[moving]).max() / reach)
-        tried = prices.copy()
-        tried[moving] = (prices[moving] + blur * step).clip(0)
+        step = _newton_step(demand, moving, excess, damping=np.abs(excess[moving]).max() / reach)
+        tried = (prices + blur * step).clip(0)
         outcome = measure(tried, blur)
         # A step that overshoots by more than it corrects is taken back.
         if (excess + outcome.blurred - seats) @ (tried - prices) > 0:
@@ -122,11 +78,26 @@ def _balance(
     return prices, demand
 
 
-def _newton_step(slopes: np.ndarray, excess: np.ndarray, damping: float) -> np.ndarray:
-    return np.linalg.solve(slopes + damping * np.eye(len(excess)), excess)
+def _newton_step(
+    demand: Demand, moving: np.ndarray, excess: np.ndarray, damping: float
+) -> np.ndarray:
+    """The rise of the `moving` prices that removes their `excess`, by conjugate gradients."""
+    scale = demand.own_slopes() + damping
+    step, residual = np.zeros(len(excess)), excess * moving
+    direction = residual / scale
+    size = first_size = residual @ direction
+    for _ in range(10 * len(excess)):
+        if size <= 1e-24 * first_size:
+            break
+        effect = (demand.lost_by(direction) + damping * direction) * moving
+        length = size / (direction @ effect)
+        step, residual = step + length * direction, residual - length * effect
+        size, earlier = residual @ (residual / scale), size
+        direction = residual / scale + size / earlier * direction
+    return step
 
 
-def _is_settled(slopes: np.ndarray, excess: np.ndarray) -> bool:
+def _is_settled(demand: Demand, moving: np.ndarray, excess: np.ndarray) -> bool:
     """Whether demand is nearly met, and meeting it would move no price by half the blur."""
-    nearly_met = np.all(np.abs(excess) < 0.05 * (1 + slopes.diagonal()))
-    return bool(nearly_met and np.all(np.abs(_newton_step(slopes, excess, damping=0.1)) < 0.5))
+    nearly_met = np.all(np.abs(excess * moving) < 0.05 * (1 + demand.own_slopes()))
+    return bool(nearly_met and np.all(np.abs(_newton_step(demand, moving, excess, 0.1)) < 0.5))

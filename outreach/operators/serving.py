@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from outreach.functions.numeric import round_half_even
-from outreach.functions.sql import aggregate, array_of, literal, one_of, struct_of
+from outreach.functions.sql import aggregate, array_of, literal, struct_of
 from outreach.operators.joins import join_lookup
 from outreach.operators.ordered import number_rows
 from outreach.operators.quantiles import edges_below
@@ -22,27 +21,25 @@ PROBABILITY_COLUMNS = {channel: f"prob_{column_key(channel)}" for channel in CHA
 _PROFILE = ["age", "gender", "city", "customer_segment", "customer_status", "lifetime_value"]
 
 
-def customer_cards(
-    customers: DataFrame, predictions: DataFrame, customer_ids: Collection[str] | None = None
-) -> DataFrame:
-    """Each customer's profile beside their three best channels, if they were scored.
-
-    A lookup of `customer_ids` is pushed down to the scans of both tables.
-    """
-    if customer_ids is not None:
-        customers = customers.where(one_of("customer_id", customer_ids))
+def customer_cards(customers: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each customer's profile beside their three best channels, if they were scored."""
     best = predictions.select("customer_id", "rank_1", "rank_2", "rank_3", "confidence")
     return customers.select("customer_id", *_PROFILE).join(best, "customer_id", "left")
 
 
-def probability_rows(predictions: DataFrame) -> DataFrame:
-    """Per customer and channel, the probability in percent, ranked without a shuffle."""
+def by_probability() -> str:
+    """A prediction's channels with their `negated` percentage, best first, ties alphabetically."""
     entries = array_of(
         struct_of(negated=f"-{round_half_even(f'100 * {column}', 2)}", channel=literal(channel))
         for channel, column in PROBABILITY_COLUMNS.items()
     )
+    return f"sort_array({entries})"
+
+
+def probability_rows(predictions: DataFrame) -> DataFrame:
+    """Per customer and channel, the probability in percent, ranked without a shuffle."""
     return predictions.selectExpr(
-        "customer_id", f"posexplode(sort_array({entries})) AS (place, entry)"
+        "customer_id", f"posexplode({by_probability()}) AS (place, entry)"
     ).selectExpr(
         "customer_id", "entry.channel", "-entry.negated AS probability_pct", "place + 1 AS rank_no"
     )

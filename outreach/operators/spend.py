@@ -10,17 +10,16 @@ demand fit the seats (see `prices`). Such an assignment is the best possible.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from outreach.functions.draws import random_fraction
 from outreach.functions.sql import aggregate, array_of, literal, one_of, struct_of
 from outreach.operators.campaigns import CAMPAIGN_AUDIENCE, CUSTOMER_AUDIENCE, EVERYONE
+from outreach.operators.demand import NO_POOL, Market
 from outreach.operators.joins import join_lookup
 from outreach.operators.ordered import OrderedGroups, after, before, number_rows
-from outreach.operators.prices import NO_POOL, best_offer, clearing_prices, measure_demand
+from outreach.operators.prices import best_offer, clearing_prices
 from outreach.operators.quotes import contact_costs
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.periods import DateWindow
@@ -59,6 +58,25 @@ def assign_at_quotes(predictions: DataFrame, campaigns: DataFrame, quotes: DataF
     return fill_seats(predictions, priced.selectExpr("*", "cost_cents / 100 AS cost"))
 
 
+def plan_contacts(predictions: DataFrame, campaigns: DataFrame, quotes: DataFrame) -> DataFrame:
+    """`assign_at_quotes` as a row for every customer, with their probabilities from A to Z.
+
+    A customer without a seat has no campaign, channel or price, and expects an engagement of 0.
+    """
+    priced = contact_costs(campaigns, quotes).withColumnRenamed("n_contacts", "n_seats")
+    seats = fill_seats(predictions, priced.selectExpr("*", "cost_cents AS cost"))
+    chances = f"{array_of(PROBABILITY_COLUMNS.values())} AS probabilities"
+    everyone = predictions.selectExpr("customer_id", chances).join(seats, "customer_id", "left")
+    return everyone.selectExpr(
+        "customer_id",
+        "campaign_id",
+        "channel",
+        "cost AS cost_cents",
+        "coalesce(expected_engagement, 0) AS expected_engagement",
+        "probabilities",
+    )
+
+
 def fill_seats(predictions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per customer who gets one of the `n_seats` that a campaign has, at its `cost` each.
 
@@ -74,7 +92,8 @@ def fill_seats(predictions: DataFrame, campaigns: DataFrame) -> DataFrame:
     customers = materialize(
         _offers(predictions, pools, len(supply)).repartition("customer_id"), "offers"
     )
-    prices = clearing_prices(partial(measure_demand, customers), supply)
+    with Market(customers, len(supply)) as market:
+        prices = clearing_prices(market.measure, supply)
     choices = customers.selectExpr("customer_id", f"inline(array({best_offer(prices)}))")
     takers = choices.where(f"pool != {NO_POOL}").selectExpr("*", "-engagement AS negated")
     queued = number_rows(materialize(takers, "takers"), ["pool"], ["negated", "customer_id"])

@@ -10,13 +10,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.functions.sql import literal, rows_of, struct_of
+from outreach.functions.sql import array_of, literal, one_of, rows_of, struct_of
 from outreach.model import ModelSettings
 from outreach.operators import evaluation, serving, spend
 from outreach.operators.budget import DEFAULT_BUDGET, allocate_budget, check_budget
+from outreach.operators.contact_policy import replay_contacts
+from outreach.operators.rule import RANK_COLUMNS
 from outreach.periods import Split
 from outreach.plans.features import run_checks
 from outreach.plans.workspace import Workspace
+from outreach.sources.bucketed_tables import BucketedTables
 from outreach.sources.schemas import CAMPAIGNS, CONTACT_QUOTES, CUSTOMERS, TOUCHPOINTS
 from outreach.vocabulary import CHANNELS
 
@@ -106,9 +109,17 @@ def customer_explorer(
     workspace: str | None = None,
     customer_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The profile and three best channels of every customer, or of those in `customer_ids`."""
+    """The profile and three best channels of every customer, or of those in `customer_ids`.
+
+    The first call publishes them as the table `explorer_cards`. A lookup reads a page of it per id.
+    """
     run = Workspace(spark, data_dir, workspace)
-    return serving.customer_cards(run.tables.read(CUSTOMERS), run.model_predictions(), customer_ids)
+    explorer = BucketedTables(spark, f"{run.folder}/explorer", "explorer")
+    if not explorer.is_published():
+        cards = serving.customer_cards(run.tables.read(CUSTOMERS), run.model_predictions())
+        explorer.publish({"cards": cards})
+    cards = explorer.open()["cards"]
+    return cards if customer_ids is None else cards.where(one_of("customer_id", customer_ids))
 
 
 def probability_breakdown(
@@ -133,10 +144,41 @@ def budget_strategies(
     return Workspace(spark, data_dir, workspace).budget_strategies()
 
 
+def contact_policy_replay(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Replay the holdout month's contacts with each customer limited to their best k channels.
+
+    Shows for the rule and for the model how many contacts that saves, against the clicks and the
+    revenue that it keeps.
+    """
+    run = Workspace(spark, data_dir, workspace)
+    run.plan_both_splits()
+    by_rule, by_model = run.gather(run.rule_predictions, run.model_predictions)
+    policies = {
+        "rule": by_rule.selectExpr("customer_id", f"{array_of(RANK_COLUMNS)} AS ranking"),
+        "model": by_model.selectExpr("customer_id", f"{serving.by_probability()}.channel AS ranking"),
+    }
+    return replay_contacts(run.tables.read(TOUCHPOINTS), run.holdout.labels, policies)
+
+
 def campaign_spend_optimization(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Give every customer the campaign, if any, that makes total expected engagement the highest.
+
+    A customer joins at most one campaign of their audience. A campaign takes as many as its budget
+    pays for at its cheapest quote, whatever its dates.
+    """
+    run = Workspace(spark, data_dir, workspace)
+    campaigns, quotes = map(run.tables.read, (CAMPAIGNS, CONTACT_QUOTES))
+    return spend.plan_contacts(_predictions_with_segments(run), campaigns, quotes)
+
+
+def flat_cost_spend_optimization(
     spark: SparkSession, data_dir: str, workspace: str | None = None, cost: float | None = None
 ) -> DataFrame:
-    """Assign customers to the predicted month's campaigns for the most expected engagement.
+    """Assign customers to the predicted month's campaigns before any vendor has quoted a price.
 
     Each customer joins at most one campaign of their audience, and each campaign takes as many
     as its budget pays for at `cost` apiece: by default, what reaching one has cost so far.
@@ -156,8 +198,8 @@ def quoted_spend_optimization(
 ) -> DataFrame:
     """Assign customers to the predicted month's campaigns at the prices that vendors have quoted.
 
-    As in `campaign_spend_optimization`, but each campaign pays its own cheapest quote for a
-    contact. A campaign without a usable quote gets no customers.
+    As in `campaign_spend_optimization`, but only campaigns that run in that month take part, and
+    only the customers who get one are listed.
     """
     run = Workspace(spark, data_dir, workspace)
     running = spend.running_during(run.tables.read(CAMPAIGNS), run.holdout.labels)

@@ -3,6 +3,8 @@
 import json
 import shutil
 from collections import Counter
+from itertools import product
+from math import inf
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 from outreach.model import QUICK_FOREST, ChannelModel, ModelSettings
 from outreach.operators.feature_checks import FeatureCheckError
 from outreach.operators.features import build_features
-from outreach.plans import dashboard, model, stored
+from outreach.plans import dashboard, mart, model, stored
 from outreach.plans.rule_sql import RULE_RECOMMENDATIONS
 from outreach.plans.workspace import Workspace
 from outreach.sources.csv_files import write_csv
 from outreach.sources.schemas import EVENT_LOGS, SESSIONS
 from outreach.streaming import Pace
 from outreach.streaming.jobs import stream_model_scoring
+from outreach.vocabulary import CHANNELS_A_TO_Z
 from tests.support import assert_matches_sql, by_key, data_dir, run_sql
 
 N_CUSTOMERS = 4000
@@ -138,7 +141,7 @@ def test_the_neural_challenger_learns_something(run):
 
 
 def test_campaigns_stay_within_budget_and_audience(run):
-    seats = by_key(dashboard.campaign_spend_optimization(*run, cost=1500.0)).values()
+    seats = by_key(dashboard.flat_cost_spend_optimization(*run, cost=1500.0)).values()
     campaigns = {c["campaign_id"]: c for c in run_sql("FROM campaigns_meta", run[1]).to_pylist()}
     customers = {c["customer_id"]: c for c in run_sql("FROM customers", run[1]).to_pylist()}
     assert 0 < len(seats) < N_CUSTOMERS
@@ -163,6 +166,70 @@ def test_each_campaign_pays_its_own_cheapest_quote_within_its_budget(run):
         assert taken[seat.campaign_id] * cents[seat.campaign_id] <= seat.campaign_budget * 100
 
 
+def test_no_exchange_of_seats_improves_the_contact_plan(run):
+    plan = by_key(dashboard.campaign_spend_optimization(*run))
+    assert {k: tuple(row.probabilities) for k, row in plan.items()} == {
+        k: row[6:] for k, row in by_key(model.model_predictions(*run)).items()
+    }
+    usable = f"""
+        SELECT campaign_id, replace(target_audience, ' Users', '') AS audience, channel,
+               min(cost_cents) AS price, budget * 100 // price AS seats
+        FROM campaigns_meta JOIN contact_quotes USING (campaign_id)
+        WHERE cost_cents > 0 AND budget > 0 AND channel IN {CHANNELS_A_TO_Z} AND audience NOTNULL
+        GROUP BY campaign_id, audience, channel, budget"""
+    campaigns = {c["campaign_id"]: c for c in run_sql(usable, run[1]).to_pylist()}
+    customers = run_sql("SELECT customer_id, customer_segment FROM customers", run[1]).to_pylist()
+    taken, free = Counter(row.campaign_id for row in plan.values()), Counter({None: inf})
+    for name, campaign in campaigns.items():
+        assert taken[name] <= campaign["seats"]
+        free[campaign["audience"], campaign["channel"]] += campaign["seats"] - taken[name]
+
+    # The most that moving one customer from a pool to another gains. A free seat moves for nothing.
+    gains = {(a, b): 0 if free[a] else -inf for a, b in product(free, free)}
+    for customer in customers:
+        row, audiences = plan[customer["customer_id"]], ("All", customer["customer_segment"])
+        chances, own = dict(zip(CHANNELS_A_TO_Z, row.probabilities)), campaigns.get(row.campaign_id)
+        worths = {None: 0} | {p: chances[p[1]] for p in free if p and p[0] in audiences}
+        pool = own and (own["audience"], row.channel)
+        assert (row.cost_cents, row.expected_engagement) == (own and own["price"], worths[pool])
+        for other, worth in worths.items():
+            gains[pool, other] = max(gains[pool, other], round(1e4 * (worth - worths[pool])))
+    for via, a, b in product(free, repeat=3):
+        gains[a, b] = max(gains[a, b], gains[a, via] + gains[via, b])
+    assert all(gains[pool, pool] <= 0 for pool in free) and 0 < taken[None] < N_CUSTOMERS
+
+
+def test_the_mart_publishes_the_stages_unchanged(run):
+    space, overview = Workspace(*run), by_key(mart.customer_mart(*run))
+    stages = {
+        "features": space.holdout_features(),
+        "labels": space.holdout_labels(),
+        "rule_predictions": space.rule_predictions(),
+        "model_predictions": space.model_predictions(),
+    }
+    for name, rows in stages.items():
+        published = run[0].table(f"mart_{name}")
+        assert published.dtypes == rows.dtypes and by_key(published) == by_key(rows)
+    assert overview.keys() == by_key(stages["labels"]).keys() | by_key(stages["features"]).keys()
+    stranger = next(name for name, row in overview.items() if row.outcome == "unscored")
+    found = mart.customer_mart_lookup(run[0], f"{run[2]}/mart", [stranger, "cust_00000042", "none"])
+    assert by_key(found) == {name: overview[name] for name in (stranger, "cust_00000042")}
+
+
+def test_the_replay_keeps_contacts_by_the_published_ranks(run):
+    replay = sorted(dashboard.contact_policy_replay(*run).collect())
+    by_rule = by_key(Workspace(*run).rule_predictions())
+    by_model = {row[:2]: row.rank_no for row in dashboard.probability_breakdown(*run).collect()}
+    december = """SELECT DISTINCT touchpoint_id, customer_id, channel FROM marketing_touchpoints
+                  WHERE strftime(touchpoint_timestamp, '%Y-%m') = '2023-12'"""
+    contacts = [(c["customer_id"], c["channel"]) for c in run_sql(december, run[1]).to_pylist()]
+    contacts = [contact for contact in contacts if contact in by_model]
+    for row in replay:
+        assert row.rule_contacts == sum(c in by_rule[who][1 : 1 + row.k] for who, c in contacts)
+        assert row.model_saved == sum(by_model[contact] > row.k for contact in contacts)
+    assert replay[0].model_contacts >= 0.22 * len(contacts) and replay[6][1:5] == replay[6][5:]
+
+
 def test_a_failed_check_stops_the_run_before_training(run, folder, tmp_path):
     for stage in ("features_holdout", "labels_train", "labels_holdout"):
         shutil.copytree(folder / stage, tmp_path / stage)

@@ -2,8 +2,11 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
+from outreach.operators.demand import NO_POOL, Market
+from outreach.operators.prices import UnsettledPricesError, clearing_prices
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.operators.spend import assign_campaigns
 from tests.support import by_key, frame
@@ -71,3 +74,31 @@ def test_the_assignment_is_as_good_as_the_best_of_all(spark, seed):
     )
     for (name, _, _), options in zip(customers, open_to):
         assert name not in seats or seats[name].campaign_id in [one[0] for one in options[1:]]
+
+
+def market_of(spark, worths):
+    rows = [([*enumerate(own), (NO_POOL, 0.0)],) for own in worths.tolist()]
+    offers = spark.createDataFrame(rows, "offers array<struct<pool: int, worth: double>>")
+    return Market(offers.coalesce(2), worths.shape[1])
+
+
+def test_folding_settled_customers_never_changes_the_demand(spark):
+    worths, rises = np.random.default_rng(0).random((3000, 3)), np.array([1.0, -2.0, 0.5])
+    steps = [(0.5, 1e-3), (0.501, 1e-4), (0.5011, 1e-5), (0.52, 1e-5), (0.1, 1e-5), (0.1, 0.05)]
+    with market_of(spark, worths) as market:
+        for price, blur in steps:
+            prices = np.array([price, 0.5, 0.6])
+            gains = np.pad(worths - prices, ((0, 0), (0, 1)))
+            odds = np.exp((gains - gains.max(axis=1, keepdims=True)) / blur)
+            chances = (odds / odds.sum(axis=1, keepdims=True))[:, :3]
+            slopes = np.diag(chances.sum(axis=0)) - chances.T @ chances
+            demand = market.measure(prices, blur)
+            assert list(demand.sharp) == list(np.bincount(gains.argmax(axis=1))[:3])
+            assert demand.blurred == pytest.approx(chances.sum(axis=0), abs=1e-8)
+            assert demand.lost_by(rises) == pytest.approx(slopes @ rises, abs=1e-8)
+            assert blur > 1e-5 or market._folds[-1].takers.sum() > 2950
+
+
+def test_customers_that_no_price_can_tell_apart_fail_the_search(spark):
+    with market_of(spark, np.full((3, 1), 0.5)) as market, pytest.raises(UnsettledPricesError):
+        clearing_prices(market.measure, np.array([1]))
