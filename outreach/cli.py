@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,11 @@ from outreach.plans import (
     features,
     ingest,
     labels,
+    mart,
     model,
+    previews,
     profiling,
+    promotion,
     revenue,
     rule,
     sensitivity,
@@ -37,7 +40,10 @@ from outreach.sources.storage import write_table
 from outreach.streaming import Pace
 from outreach.streaming import jobs as streams
 
-_BATCH = (ingest, features, labels, rule, targeting, model, dashboard, profiling, revenue)
+_JOB_MODULES = (
+    *(ingest, features, labels, rule, targeting, model, promotion, dashboard, mart),
+    *(profiling, revenue, stored, sensitivity, experiments, streams),
+)
 
 # How option values are read, where calling their type on the text is not enough.
 _READERS: dict[type, Callable[[str], object]] = {
@@ -56,11 +62,11 @@ _READERS: dict[type, Callable[[str], object]] = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules whose first argument is the session."""
     return {
         name: function
-        for module in (*_BATCH, stored, sensitivity, experiments, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -68,11 +74,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def preview(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Take a first look at a job that needs a model, with a forest that fits in seconds."""
+    quick = jobs([previews])
+    if name not in quick:
+        raise ValueError(f"'{name}' has no preview; choose one of {sorted(quick)}")
+    return quick[name](spark, data_dir)
+
+
+def _commands() -> dict[str, Callable[..., DataFrame]]:
+    return {**jobs(), "preview": preview}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an argument for each of its parameters."""
     parser = argparse.ArgumentParser(prog="outreach", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in _commands().items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("--save", help="write the result here as Parquet; do not show it")
@@ -86,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("outreach").setLevel(logging.INFO)
-    job, save = jobs()[options.pop("job")], options.pop("save")
+    job, save = _commands()[options.pop("job")], options.pop("save")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:
         write_table(result, save)

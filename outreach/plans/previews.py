@@ -1,8 +1,8 @@
 """A first look at any result that needs a model, from the raw tables and in seconds.
 
-The jobs themselves default to the full-size boosted model, which takes minutes to fit and is meant
-to be trained once into a workspace. Each function here runs the job of the same name on a new
-workspace with the `QUICK_FOREST` instead.
+The jobs themselves default to the full-size boosted model, which takes some 1,500 passes over its
+rows and is meant to be trained once into a workspace. Each function here runs the job of the same
+name on a new workspace with the `QUICK_FOREST` instead, as `python -m outreach preview JOB DATA`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.model import QUICK_FOREST
-from outreach.plans import dashboard, model
+from outreach.plans import dashboard, mart, model, promotion
 from outreach.plans.workspace import Workspace
 from outreach.streaming import jobs as streams
 
@@ -95,10 +95,26 @@ def campaign_spend_optimization(spark: SparkSession, data_dir: str) -> DataFrame
     return dashboard.campaign_spend_optimization(spark, data_dir, _quick(spark, data_dir).folder)
 
 
+def flat_cost_spend_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.flat_cost_spend_optimization(spark, data_dir, _quick(spark, data_dir).folder)
+
+
 def quoted_spend_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.quoted_spend_optimization(spark, data_dir, _quick(spark, data_dir).folder)
 
 
+def contact_policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.contact_policy_replay(spark, data_dir, _quick(spark, data_dir).folder)
+
+
+def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.customer_mart(spark, data_dir, _quick(spark, data_dir).folder, prefix="preview")
+
+
+def monthly_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotion.monthly_model_promotion(spark, data_dir, settings=QUICK_FOREST)
+
+
 def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {"n_rounds": (15, 30), "max_leaves": (32, 64)}
     return model.model_settings_search(spark, data_dir, settings=QUICK_FOREST, **sizes)

@@ -1,5 +1,8 @@
+import pytest
+
 from outreach import DateWindow
-from outreach.cli import build_parser, main
+from outreach.cli import build_parser, jobs, main
+from outreach.plans import previews
 from tests.support import data_dir
 
 
@@ -14,3 +17,11 @@ def test_options_are_read_as_their_types():
 def test_a_job_runs_and_saves_its_result(spark, tmp_path):
     main(["age_histogram", data_dir("sf0.001"), "--bins", "4", "--save", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+def test_a_job_that_needs_a_model_can_be_previewed(spark, tmp_path):
+    main(["preview", "budget_allocation", data_dir("sf0.001"), "--save", str(tmp_path / "out")])
+    assert sum(row.n_customers for row in spark.read.parquet(f"{tmp_path}/out").collect()) == 400
+    assert jobs([previews]).keys() <= jobs().keys()
+    with pytest.raises(ValueError, match="no preview"):
+        main(["preview", "age_histogram", data_dir("sf0.001")])
