@@ -9,11 +9,13 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.sql import identifier
+from outreach.session import in_parallel
 
 # Restarts tell finished output from half-written output by Spark's `_SUCCESS` marker.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -48,6 +50,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    files, located = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(located) or ()]
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Name of one data file at or under `path`."""
     files, located = _locate(spark, path)
@@ -147,14 +154,15 @@ def materialize_result(spark: SparkSession, name: str, job: Callable[[], DataFra
 
 
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the part files that a write has just put in `folder`."""
-    files, located = _locate(spark, folder)
-    for entry in files.listStatus(located):
-        name = entry.getPath().getName()
-        if name.endswith(old):
-            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
-            if not files.rename(entry.getPath(), renamed):
-                raise OSError(f"Could not rename {folder}/{name}")
+    """Rename the part files of a finished write, several at a time. It can be run again."""
+
+    def rename(path: str) -> None:
+        files, located = _locate(spark, path)
+        if not files.rename(located, _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {path}")
+
+    parts = matching_paths(spark, f"{folder}/part-*{old}")
+    in_parallel(spark, (partial(rename, path) for path in parts))
 
 
 def write_json(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
