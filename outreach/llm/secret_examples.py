@@ -17,7 +17,12 @@ from outreach.llm.secret_features import CONTEXT_CHARACTERS, DICTIONARY
 
 _HEX = string.digits + "abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
-_CREDENTIAL_NAMES = ("password", "DB_PASSWORD", "passwd", "token", "TOKEN", "api_key", "secret")
+_CREDENTIAL_NAMES = ("password", "DB_PASS", "passwd", "token", "TOKEN_2", "api_key", "clientSecret")
+_OTHER_NAMES = ("author", "keywords", "passenger", "tokenizer", "key_file", "auth_url", "token_ttl")
+# Ordinary values of settings and parameters.
+_PLAIN_VALUES = ("true", "False", "None", "null", "str", "int", "yes", "off", "{", "...", "k")
+# What an unquoted value in code or prose runs on into.
+_CLOSINGS = ("(", ")", "):", "))", "]", ":", ".", ".txt")
 _CHECKSUM_NAMES = ("sha256", "sha1", "md5", "commit", "checksum", "etag", "request_id", "integrity")
 _ASSIGNMENTS = ("=", " = ", ' = "', "='", ": ", '": "')
 _PATHS = ("web", "src/main.py", ".env", "config/prod.yml", "tests/test_api.py", "docs/setup.md")
@@ -44,17 +49,22 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     def joined(*expressions: str) -> str:
         return f"concat({', '.join(expressions)})"
 
+    def introduced(names: Sequence[str]) -> str:
+        forms = [f"%s{sign}" for sign in _ASSIGNMENTS] + ["--%s ", "<%s>"]
+        return f"format_string({pick(forms)}, {pick(names)})"
+
     syllables = [consonant + vowel for consonant in "bdhlmnrst" for vowel in ("a", "e", "in", "or")]
     parts = {
         "prose": joined(run(DICTIONARY, 0, 6, "' '"), pick([" is ", " and ", ". ", " at ", "\n"])),
-        "named": joined(pick(_CREDENTIAL_NAMES), pick(_ASSIGNMENTS)),
+        "named": introduced(_CREDENTIAL_NAMES),
+        "described": introduced(_OTHER_NAMES),
         "checksum": joined(pick(_CHECKSUM_NAMES), pick([" ", *_ASSIGNMENTS])),
         "hex": either(run(_HEX, 10, 24), run(_HEX, 24, 64), run(_HEX.upper(), 16, 64)),
         "opaque": either(run(_ALPHANUMERIC, 16, 48), run(_ALPHANUMERIC + "+/", 24, 88)),
         "words": run(DICTIONARY, 2, 5, pick(["_", "-", ".", "/", ""])),
         "camel": run([word.title() for word in DICTIONARY], 3, 6),
         "spoken": run(syllables, 3, 10),
-        "tail": pick(["", "", "", "", ".", "!!", "***", "&"]),
+        "tail": pick(["", "", "", "", ".", "!!", "***", "&&"]),
         "anywhere": pick(["", "", "", *_PATHS]),
     }
     issued = either(
@@ -70,6 +80,10 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         literal("\n-----END PRIVATE KEY-----"),
     )
     chosen = joined("initcap(left(spoken, 8))", run(string.digits, 1, 4), pick(["", "!", "#", "@"]))
+    short = joined(
+        run(string.ascii_letters, 1, 2), run(string.digits, 1, 2), run(_ALPHANUMERIC, 2, 4)
+    )
+    typed = joined(short, pick(string.punctuation + " ,;"), run(_ALPHANUMERIC, 2, 14))
     uuid = f"concat_ws('-', {', '.join(run(_HEX, size, size) for size in (8, 4, 4, 4, 12))})"
     variable = f"format_string({pick(['${%s}', '<%s>', '{{%s}}', '$%s', '%s()', '[%s]'])}, words)"
     filler = f"repeat({pick(['x', 'X', '*', '0', '.'])}, {number(6, 32)})"
@@ -80,6 +94,9 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     placeholder = either(variable, f"upper({variable})", filler)
     numbered_name = joined(either("words", "camel", "spoken"), run(string.digits, 1, 4))
     link = joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words")
+    sentence = either(run(DICTIONARY, 1, 6, "' '"), f"initcap({run(syllables, 1, 4)})")
+    term = either(pick(_PLAIN_VALUES), run(string.digits, 1, 3), pick(DICTIONARY), "words")
+    plain = either(term, sentence, joined(term, pick(_CLOSINGS)))
     assigned, summed = "concat(prose, named)", "concat(prose, checksum)"
     header = joined("prose", pick(["Authorization: Bearer ", "postgres://app:", "https://ci:"]))
 
@@ -92,7 +109,14 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         (True, "concat(opaque, tail)", assigned, "anywhere"),
         (True, either("hex", "opaque", chosen), header, "anywhere"),
         (True, either(chosen, run(_ALPHANUMERIC + "!#@", 8, 16)), assigned, "anywhere"),
+        (True, either(short, typed), either(assigned, header), "anywhere"),
+        (True, run(string.ascii_letters, 8, 40), assigned, "anywhere"),
+        (True, either(run(_HEX, 8, 16), run(string.digits, 6, 16)), assigned, "anywhere"),
         (True, "opaque", "prose", "anywhere"),
+        (False, run(_ALPHANUMERIC + "+/", 24, 300), "'src=\"data:image/png;base64,'", "anywhere"),
+        (False, plain, assigned, "anywhere"),
+        (False, joined(run(syllables, 1, 2), pick(_CLOSINGS)), assigned, "anywhere"),
+        (False, either(plain, numbered_name, link, short), "concat(prose, described)", "anywhere"),
         (False, either("hex", "opaque", uuid), summed, "anywhere"),
         (False, either("hex", uuid, run(string.digits, 20, 30)), "prose", "anywhere"),
         (False, "opaque", "prose", pick(_GENERATED_PATHS)),

@@ -3,67 +3,102 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from outreach.functions.sql import array_of, literal, struct_of
-from outreach.llm.spans import excerpt, find_spans, let, with_excerpts
+from outreach.functions.sql import array_of, let, literal, struct_of
+from outreach.llm.spans import excerpt, find_spans, with_excerpts
 
 # Words that identifiers, placeholders and paths are commonly made of.
 DICTIONARY = """
     access account admin api app auth build cache change class client code com config connection
-    content create data default demo dummy env error event example factory fake file from get
+    content create data default demo dummy env error event example factory fake false file from get
     handler here hidden home http image index info insert item key lib list load local main manager
     message model name new node none null number object page password path placeholder private
-    project public python read redacted release replace report request response sample secret server
-    service session set setting source src static store string system test the this token type
-    update user util value version view with word write your
+    project public python read redacted release replace report request response sample secret self
+    server service session set setting source src static store string system test the this token
+    true type update user util value version view with word write your
 """.split()
 
-_CREDENTIAL_WORDS = "password|passwd|passphrase|pwd|secret|token|key|auth|credentials?|bearer"
+_CREDENTIAL_WORDS = "pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|credentials?|bearer"
+# Last words of names that say something about a credential without holding it.
+_DESCRIPTOR_WORDS = "file|path|dir|url|uri|name|type|length|size|count|ttl|timeout|header|algorithm"
 _CHECKSUM_WORDS = r"sha[0-9]*|md5|hash|checksum|digest|integrity|commit|revision|etag|uuid|guid|id"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 # Published prefixes of cloud, code-hosting, payment and chat tokens, and of PEM blocks and JWTs.
 _ISSUER_PREFIXES = (
     "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|xox[abprs]-|eyJ|-----BEGIN"
 )
+CONTEXT_CHARACTERS = 40
 
-# What stands between a name and its value. Searching for it first is far cheaper than for the name.
-_SEPARATOR = r"""["']?+[ \t]*+[=:]"""
-_LEAD = rf"""{_SEPARATOR}[=>]?[ \t]*+["']?"""
-_CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----",
-        # A run of blanks is read from its start only, which keeps the search linear.
-        rf"""(?=["' \t=:])(?<![ \t])(?={_SEPARATOR})(?<=(?i:{_CREDENTIAL_WORDS}))"""
-        rf"""{_LEAD}+[^\s"',;]{{6,}}+""",
-        r":(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,}+(?=@)",
-        r"(?<![\w+/-])(?=[\w+/-]{20})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++"
-        r"|(?=A[KS]IA|[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++"
-        # After a credential's name, an equals sign is a separator and not padding.
-        rf"""(?:(?<!(?i:{_CREDENTIAL_WORDS}))={{1,2}}+(?![\w"']))?)""",
-    ]
+
+class _Form(NamedTuple):
+    """One way to write a secret: what leads up to it, the value, and a sign that a text may."""
+
+    lead: str
+    value: str
+    sign: str = ""
+
+
+# A name is read from its start only, which keeps the searches linear.
+_SEPARATOR = r"""["']?+\]?+[ \t]*+[=:]"""
+_HOLDS_WORD = rf"(?=[\w.-]*?(?i:{_CREDENTIAL_WORDS}))[\w.-]++"
+_ASSIGNED = rf"(?<![\w.-])(?=[\w.-]++{_SEPARATOR}){_HOLDS_WORD}{_SEPARATOR}[=>]?+[ \t]*+"
+_NAMED = rf"(?:{_ASSIGNED}|(?<![\w.-])--{_HOLDS_WORD}[ \t]++(?!-))"
+# An unquoted value runs on over a comma, semicolon or ampersand, unless the next setting starts.
+_UNQUOTED = r"""(?:[^\s"',;&<]++|<(?!/)|[,;&](?![\s"']|$|[\w.-]++[=:]))++"""
+_QUOTED = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]++|\\.)++(?={mark})" for mark in "\"'")
+_KEY_BLOCK = (
+    r"-----BEGIN (?=[A-Z ]*?PRIVATE KEY)[A-Z ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----"
+)
+_TOKEN = (
+    r"(?<![\w+/-])(?=[\w+/-]{20})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++"
+    r"|(?=A[KS]IA|[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++"
+    # After a credential's name, an equals sign is a separator and not padding.
+    rf"""(?:(?<!(?i:{_CREDENTIAL_WORDS}))={{1,2}}+(?![\w"']))?)"""
+)
+# Each form is searched for on its own, so that no candidate can hide another inside it.
+_FORMS = (
+    _Form(rf"""{_NAMED}["']""", rf"""{_QUOTED}|[^\s"']++""", "[=:]|--"),
+    _Form(_NAMED, _UNQUOTED, "[=:]|--"),
+    _Form(rf"<{_HOLDS_WORD}>\s*+", r"[^<\s]++(?:[ \t]++[^<\s]++)*+(?=\s*+</)", "</"),
+    _Form(r"://[^\s:/@]*+:", r"[^\s/@]++(?:@[^\s/@]++(?=@))*+(?=@)", "://"),
+    _Form("", f"{_KEY_BLOCK}|{_TOKEN}"),
 )
-CONTEXT_CHARACTERS = 40
 
 
 def candidates(text: str) -> str:
-    """Spans with their `value` and the text `before` and `after` them.
+    """Spans with their `value` and the text `before` and `after` them, the longer of two first.
 
-    Candidates are private key blocks, values assigned to a name such as `password`, passwords in
-    URLs, and long runs of token characters that are no plain words. A run of blanks that aligns an
-    assigned value counts as one, so that `before` always reaches the name.
+    Candidates are values of any length given to a name that contains a word such as `password`, by
+    an assignment, a flag or a tag; passwords in URLs; private key blocks; and runs of twenty or
+    more token characters that are no plain words. A quoted value runs to its closing quote.
+    `before` always holds the whole name, and blanks that align a value count as one.
     """
-    name = excerpt(f"greatest(span.start - {CONTEXT_CHARACTERS}, 0)", "span.start")
-    lead = _single_blanks("left(span.value, start - span.start)")
+
+    def spans(form: _Form) -> str:
+        lead = f"regexp_extract(hit.value, {literal('^' + form.lead)}, 0)"
+        span = struct_of(start="hit.start + length(lead)", negated="-hit.end", lead="lead")
+        found = find_spans("content", f"{form.lead}(?:{form.value})")
+        listed = f"transform({found}, hit -> {let('lead', lead, span)})"
+        return f"if(content RLIKE {literal(form.sign)}, {listed}, array())"
+
+    # Of equal spans, the last in order is the one that knows its name.
+    same = (f"get(hits, k + 1).{field} <=> span.{field}" for field in ("start", "negated"))
+    is_last = f"NOT ({' AND '.join(same)})"
+    earlier = excerpt(f"greatest(opening - {CONTEXT_CHARACTERS}, 0)", "opening")
+    reach = f"greatest({CONTEXT_CHARACTERS}, length(lead))"
+    before = let("lead", _single_blanks("span.lead"), f"right(concat({earlier}, lead), {reach})")
     candidate = struct_of(
-        start="start",
-        end="span.end",
-        value="substring(span.value, start - span.start + 1)",
-        before=f"right(concat({name}, {lead}), {CONTEXT_CHARACTERS})",
-        after=excerpt("span.end", f"span.end + {CONTEXT_CHARACTERS}"),
+        start="span.start",
+        end="-span.negated",
+        value=excerpt("span.start", "-span.negated"),
+        before=let("opening", "span.start - length(span.lead)", before),
+        after=excerpt("-span.negated", f"{CONTEXT_CHARACTERS} - span.negated"),
     )
-    start = f"span.start + length(regexp_extract(span.value, {literal('^' + _LEAD)}, 0))"
-    described = with_excerpts(text, f"transform(hits, span -> {let('start', start, candidate)})")
-    return let("hits", find_spans(text, _CANDIDATE), f"if(size(hits) = 0, array(), {described})")
+    described = f"transform(filter(hits, (span, k) -> {is_last}), span -> {candidate})"
+    hits = f"sort_array(concat({', '.join(map(spans, _FORMS))}))"
+    body = f"if(size(hits) = 0, array(), {with_excerpts('content', described)})"
+    return let("content", text, let("hits", hits, body))
 
 
 def _single_blanks(text: str) -> str:
@@ -94,12 +129,13 @@ def features(finding: str, path: str, dictionary: Sequence[str]) -> str:
         share("[A-Za-z0-9](?=[^A-Za-z0-9])"),
         share("[0-9](?=[0-9])"),
         share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
+        share("(?i)[b-df-hj-np-tv-z](?=[b-df-hj-np-tv-z])"),
         share(r"(.)(?=\1)"),
     ]
     coverage = [
         f"1 - {uncovered} / greatest(length({value}), 1)",
         has(value, f"^(?:{_ISSUER_PREFIXES})"),
-        has(value, r"^[$%<{\[]|[(\[]"),
+        has(value, r"^(?:\$[{(]|\$[A-Za-z_]+$|[%<{\[].*[%>}\]]$|[A-Za-z_.]++[(\[])"),
         has(value, f"(?i){_EXAMPLE_WORDS}|x{{6}}"),
     ]
     place = [
@@ -107,10 +143,15 @@ def features(finding: str, path: str, dictionary: Sequence[str]) -> str:
         has(path, word("env|config|settings|credentials|secrets|deploy")),
         has(path, word("lock|sum|vendor|dist|assets")),
     ]
+    name = f"regexp_extract({before}, {literal(r'(?<![\w.-])([\w.-]++)\W{1,8}$')}, 1)"
+    name = f"regexp_replace({name}, '(?<=[a-z])(?=[A-Z])', '_')"
+    in_url = has(before, r"://[^\s/]*+:$")
     neighbours = [
-        has(before, rf"(?i)(?:{_CREDENTIAL_WORDS})\W{{1,8}}$|://[^\s/]+:$"),
-        has(before, word(_CHECKSUM_WORDS) + r"\W{1,8}$"),
-        has(before, _LEAD + "$"),
+        f"greatest({has(name, f'(?i)(?:{_CREDENTIAL_WORDS})(?![a-z])')}, {in_url})",
+        has(name, word(_DESCRIPTOR_WORDS) + "$"),
+        has(name, word(_CHECKSUM_WORDS) + "$"),
+        has(before, rf"""{_SEPARATOR}[=>]?+ ?["']?$"""),
+        has(before, "base64,$"),
         has(f"concat_ws(' ', {before}, {after})", word(_EXAMPLE_WORDS)),
     ]
     return array_of(

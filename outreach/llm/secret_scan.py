@@ -18,11 +18,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.sql import identifier, literal, struct_of
+from outreach.functions.sql import identifier, let, literal, struct_of
 from outreach.functions.trees import Tree, add_leaves, parse_trees
 from outreach.llm.corpus import TEXT
 from outreach.llm.secret_features import DICTIONARY, candidates, features
-from outreach.llm.spans import let, replace_spans
+from outreach.llm.spans import replace_spans
 from outreach.sources.storage import materialize, scratch_scope
 
 
@@ -70,7 +70,8 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row: `doc_id`, the redacted `text`, and all `findings`.
 
-    A finding has `start` and `end` in the original text, the forest's `score`, and `is_secret`.
+    A finding has `start` and `end` in the original text, the forest's `score`, and `is_secret`,
+    which holds from a score equal to `threshold`. Findings may lie inside one another.
     """
     findings = _findings(docs, model, threshold, path_column)
     judged = docs.selectExpr("doc_id", "text", f"{findings} AS findings")

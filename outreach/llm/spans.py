@@ -6,17 +6,12 @@ about linear time, however long the text and however many its spans.
 
 from __future__ import annotations
 
-from outreach.functions.sql import literal, struct_of
+from outreach.functions.sql import let, literal, struct_of
 
 _CHUNK = 64
 _PAGE = 1024
 
 
-def let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def running(values: str, combine: str) -> str:
     """Zero, followed by the running totals of an integer array under `combine`, as in "{} + {}".
 

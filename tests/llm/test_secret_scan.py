@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,7 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from outreach.functions.trees import add_leaves, parse_trees
 from outreach.llm import jobs
 from outreach.llm.secret_examples import starter_findings
+from outreach.llm.secret_features import features
 from outreach.llm.secret_scan import (
+    SecretModel,
     findings_to_label,
     redact_secrets,
     scan_secrets,
@@ -86,6 +89,87 @@ def test_secrets_are_redacted_and_look_alikes_left(spark, model):
     assert not re.search("Python|Arrow|hashpartitioning", physical_plan(scanned))
 
 
+def test_hand_written_forms_are_redacted_whole_and_plain_settings_left(spark, model):
+    secrets = [
+        *(('password = "{}"', v) for v in ("Xk9fj2Lq,88Zt7w", "Xk9fj2Lq 88Zt7wPq", "k9Zt7")),
+        *(("pwd: '{}'  # rotate", v) for v in ("Xk9;fj2Lq88Zt7w", "a7\\'Bq2\"z9X", "Tr0ub4dor&3")),
+        *((form, "Xk9fj2Lq88Zt") for form in ("DB_PASS={}", "export PASSWORD_PROD={}\n")),
+        *((form, "Xk9fj2Lq88Zt") for form in ("mysql --password {} -v", "<password>{}</password>")),
+        *((f"redis://{'u' * n}:{{}}@cache:6379/0", "Xk9fj2Lq88Zt") for n in (0, 64, 65, 900)),
+        ("amqp://bus:{}@broker/", "p@5sW0rd9"),
+        ("Server=db;Pwd={};Timeout=30", "q7Lm,2xV9a"),
+        ("https://api.host/v1?access_token={}&page=2", "9fK2mQ7xL0pZ"),
+        ("os.environ['SIGNING_KEY'] = '{}'", "f7G2k9Qx1Lm4"),
+        (f"secret_{'very_' * 20}long: {{}}", "Xk9fj2Lq88Zt"),
+        ('{{"clientSecret":"{}","retries":3}}', "Zq8~v1Lk.P3x_Wm9"),
+    ]
+    harmless = [
+        f'<img src="data:image/png;base64,iVBORw0KGgo{made_up(MIXED + "+/", 500)}==">',
+        "Author: Maria Silva\nKeywords: parsing, tokens",
+        "max_tokens=4096, use_auth=True, sort_key=None",
+        "def login(password: str, key=len):",
+        'password = os.getenv("DB_PASSWORD")',
+        "token = self.next_token()",
+        "private_key_path: /etc/ssl/server2.pem",
+        '"password": "Please enter your password"',
+        "run --token-file creds.json",
+        "The key: patience.",
+    ]
+    texts = [form.format(value) for form, value in secrets] + harmless
+    rows = sorted(scan_secrets(documents(spark, enumerate(texts)), model).collect())
+    expected = [form.format("[SECRET]") for form, _ in secrets] + harmless
+    assert [row.text for row, text in zip(rows, expected, strict=True) if row.text != text] == []
+
+
+def test_assigned_candidates_equal_a_plain_reading_of_each_line(spark):
+    def plain(line):
+        name, _, rest = line.partition("=")
+        value = rest.lstrip(" ")
+        if not any(word in name.lower() for word in ("pass", "key")):
+            return ""
+        if value.startswith('"') and '"' in value[1:]:
+            return value.split('"')[1]
+        return value.removeprefix('"').split(" ")[0].split('"')[0]
+
+    names = ["pass", "KEY", "user", "a.Key-2", "x" * 70 + "Password", "colour"]
+    lines = [
+        DRAW.choice(names) + " " * (n % 3) + "=" + made_up('aZ7é!" ', n % 10) for n in range(900)
+    ]
+    text = "\n".join(lines)
+    found = findings_to_label(documents(spark, [(1, text)])).orderBy("start").collect()
+    values = [one.value for one in found if not one.value.startswith("xxx")]
+    assert values == list(filter(None, map(plain, lines)))
+    assert all(text[one.start : one.end + 40] == one.value + one.after for one in found)
+
+
+def test_features_equal_plain_counts_over_neighbouring_characters(spark):
+    def plain(value):
+        tests = [
+            lambda a, b: a.islower() and b.isupper() or a.isupper() and b.islower(),
+            lambda a, b: a.isalpha() and b.isdigit() or a.isdigit() and b.isalpha(),
+            lambda a, b: a.isalnum() and not b.isalnum(),
+            lambda a, b: a.isdigit() and b.isdigit(),
+            lambda a, b: a.lower() in "aeiou" and b.isalpha() and b.lower() not in "aeiou",
+            lambda a, b: (a + b).isalpha() and not set((a + b).lower()) & set("aeiou"),
+            lambda a, b: a == b,
+        ]
+        shares = [sum(test(*pair) for pair in pairwise(value)) / len(value) for test in tests]
+        return [len(value), len(set(value)), *shares, 3 * value.lower().count("key") / len(value)]
+
+    values = [made_up([*"aeEtT07_ ", "Key"], 1 + n % 12) for n in range(200)]
+    described = features("finding", "'tests/.env'", ["key"])
+    finding = "struct(text AS value, 'dummy  apiKeyFile = ' AS before, '' AS after) AS finding"
+    rows = documents(spark, enumerate(values)).selectExpr(finding)
+    for value, numbers in rows.selectExpr("finding.value", described).collect():
+        assert numbers == pytest.approx([*plain(value), 0, 0, 0, 1, 1, 0, 1, 1, 0, 1, 0, 1])
+
+
+def test_a_score_equal_to_the_threshold_is_a_secret(spark):
+    divided, docs = SecretModel([[1.0], [0.0]], ["key"]), documents(spark, [(1, "key=" * 50_000)])
+    assert redact_secrets(docs, divided).first().text == "key=[SECRET]"
+    assert redact_secrets(docs, divided, threshold=0.51).first().text == "key=" * 50_000
+
+
 def test_aligned_values_are_judged_as_unaligned_ones(spark, model):
     forms = [
         'password{0}= "{1}"',
