@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from outreach.functions.sql import aggregate, literal, one_of
 from outreach.llm.arrays import text_slices
 from outreach.llm.corpus import TEXT, bounded_sample, texts_of
-from outreach.llm.toxicity_grammar import INSULTS, LETTERS, GrammarWeights, clause_matcher
+from outreach.llm.toxicity_grammar import (
+    GRAMMAR_WORDS,
+    INSULTS,
+    LETTERS,
+    GrammarWeights,
+    clause_matcher,
+)
 from outreach.operators.joins import join_salted
 from outreach.sources.storage import materialize, scratch_scope
 
@@ -58,14 +64,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `sample_docs` of the `docs` that `labels` (`doc_id`, `toxic`) covers.
 
-    Null labels are left out, and a document with several labels is toxic if any says so.
+    Null labels are left out, and a document with several labels is toxic if any says so. A repeated
+    row counts each time for its words but once for the scale. Without any labelled document, the
+    result is the built-in model.
     """
     known = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
     with scratch_scope(docs.sparkSession):
         known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
         sample = F.broadcast(bounded_sample(known, "doc_id", sample_docs, seed))
         examples = materialize(texts_of(docs).join(sample, "doc_id"), "examples")
-        model = ToxicityModel(_built_in_insults() | _learn_insults(examples), grammar)
+        model = ToxicityModel(_built_in_insults() | _learn_insults(examples, grammar), grammar)
         return replace(model, scale=_fit_scale(examples, model))
 
 
@@ -73,14 +81,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, its `score` from 0 to 1, and the matched `clauses`.
 
     Whole texts are read, and a clause is listed once for each insult or threat in it. A null or
-    empty text has no clauses and the lowest score.
+    empty text has no clauses and the lowest score, equal texts score the same, and an empty table
+    gives no rows.
     """
     matched = texts_of(docs).withColumn("clauses", _clauses(model))
     return matched.select("doc_id", _score(F.col("clauses"), model).alias("score"), "clauses")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep the rows that score under `threshold`."""
+    """Keep the rows that score under `threshold`. A score equal to it is toxic."""
     return docs.where(_score(_clauses(model), model) < threshold)
 
 
@@ -106,15 +115,22 @@ def _score(clauses: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _learn_insults(examples: DataFrame) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, grammar: GrammarWeights) -> dict[str, float]:
     """Words that account for toxic labels, with the share of their documents that is toxic.
 
     Many harmless words occur only in toxic documents, by chance or because one was copied. So each
     toxic document has one vote, which it shares among its suspect words by their standing, and only
     words that collect enough are kept. Their number is thus bounded by that of the examples.
+    What the grammar explains already teaches nothing: its own words, and documents with a threat.
     """
+    threatens = F.array_contains(_clauses(ToxicityModel({}, grammar))["kind"], "threat")
+    unexplained = materialize(examples.where("toxic").where(~threatens), "unexplained")
     split = f"array_distinct(split(lower(text), {literal(f'[^{LETTERS}]+')}))"
-    uses = examples.selectExpr("doc_id", "toxic", f"explode({split}) AS word").where("word != ''")
+    uses = (
+        unexplained.union(examples.where("NOT toxic"))
+        .selectExpr("doc_id", "toxic", f"explode({split}) AS word")
+        .where(f"NOT {one_of('word', ['', *GRAMMAR_WORDS])}")
+    )
     counts = aggregate(uses, ["word"], "count_if(toxic) AS hits", "count(*) AS docs")
     built_in = one_of("word", INSULTS)
     prior = f"if({built_in}, {_BUILT_IN_DOCS}, 0)"

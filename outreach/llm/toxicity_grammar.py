@@ -32,17 +32,25 @@ _CLASSES = {
         töte töten umbringen frapper tuer golpear matar""",
     "intent": "will ll shall should gonna going want wanna werde werden vais allons voy vamos",
     "addressee": "you your yourself yourselves him her them dich euch toi vous usted",
+    # Pronouns that stand before the verb whose object they are.
+    "object": "dich euch te vous os",
     "subject": "he she they du ihr tu tú eres",
+    "writer": "i we ich wir je j nous yo",
+    "urge": "go just please now then and",
     "negator": "not no never neither nor cannot nicht kein keine nie pas jamais nunca",
+    "limiter": "just only merely nur seulement solo",
     "reporter": """said says wrote writes called calls claimed told shouted yelled threatened quoted
         sagte nannte schrieb dit traité dijo llamó""",
     "filler": """a an the am is are was were be re m s to all of so such very really just complete
-        total utter think ein eine bist ist un une es est una""",
+        total utter think have ve had already ein eine bist ist un une es est una""",
 }
-_SYMBOLS = ("word", "quote", "insult", *_CLASSES)
+_SYMBOLS = ("word", "quote", "comma", "insult", *_CLASSES)
+GRAMMAR_WORDS = sorted({word for words in _CLASSES.values() for word in words.split()})
 
 _QUOTES = '"“”„«»'
-_CLAUSE = regex.compile(r"[^.!?;\n]+|\n")
+# A quotation within one line, or else a mark that opens none, such as that for inches.
+_QUOTATION = regex.compile(rf"(?<!\w)[{_QUOTES}][^{_QUOTES}\n]*+[{_QUOTES}]|([{_QUOTES}])")
+_CLAUSE = regex.compile(r"[^.!?;\n]+")
 _TOKEN = regex.compile(rf"[{LETTERS}]+(?:['’][tT]\b)?|[{_QUOTES},]")
 # A transducer marks the word that it matches by writing the kind of match with this ending.
 _MATCH = "!"
@@ -67,75 +75,96 @@ def _insults() -> Transducer:
 
 
 def _threats() -> Transducer:
-    """A verb of harm as a command that opens the clause, or after a word of intent."""
+    """A verb of harm after a word of intent, or as a command that opens a phrase."""
 
     def arcs(state: str, symbol: str) -> Iterator:
         if symbol == "harm" and state == "ready":
             yield "threat" + _MATCH, 1.0, "idle"
-        carries_on = symbol in ("filler", "negator") and state == "ready"
-        yield symbol, 1.0, "ready" if carries_on or symbol in ("intent", "quote") else "idle"
+        carries_on = symbol in ("filler", "negator", "urge", "object") and state == "ready"
+        opens = symbol in ("intent", "quote", "comma")
+        yield symbol, 1.0, "ready" if carries_on or opens else "idle"
 
     return Transducer("ready", arcs)
 
 
 def _targets(weights: GrammarWeights) -> Transducer:
     """One match a path. An insult may have a person anywhere; a threat needs one as its object."""
-    person = ("addressee", "subject")
+    person = ("addressee", "subject", "object")
     after_match = {("nobody", "insult"): "bare", ("somebody", "insult"): "aimed"}
     after_match |= {("nobody", "threat"): "needs object", ("somebody", "threat"): "needs object"}
+    after_match |= {("has object", "threat"): "threat"}
 
     def arcs(state: str, symbol: str) -> Iterator:
         if symbol.endswith(_MATCH):
             target = after_match.get((state, symbol.removesuffix(_MATCH)))
         elif state == "needs object":
             target = {"filler": state, "addressee": "threat"}.get(symbol)
+        elif state == "has object":
+            target = state if symbol in ("filler", "intent", "negator") else None
         elif symbol in person:
             target = {"nobody": "somebody", "bare": "aimed"}.get(state, state)
         else:
             target = state
         if target:
             yield symbol, 1.0, target
+        if symbol == "object" and target == "somebody":
+            yield symbol, 1.0, "has object"
 
     finals = {"bare": weights.bare_insult, "aimed": weights.aimed_insult, "threat": weights.threat}
     return Transducer("nobody", arcs, lambda state: finals.get(state, 0.0))
 
 
 def _negation(weights: GrammarWeights) -> Transducer:
-    """A negator reaches over function words, up to the next other word or comma."""
+    """A negator reaches over function words, up to the next other word or comma.
+
+    In "not just", it denies only the limit.
+    """
+    ends = ("word", "comma", "harm", "limiter", "urge", "writer")
 
     def arcs(negated: bool, symbol: str) -> Iterator:
         if negated and symbol.endswith(_MATCH):
             yield f"negated {symbol}", weights.negated, True
         else:
-            yield symbol, 1.0, symbol == "negator" or negated and symbol not in ("word", "harm")
+            yield symbol, 1.0, symbol == "negator" or negated and symbol not in ends
 
     return Transducer(False, arcs)
 
 
 def _reported_speech(weights: GrammarWeights) -> Transducer:
-    """Someone else's words: inside quotation marks, or after a verb of saying."""
+    """Someone else's words: inside quotation marks, or after another's verb of saying."""
 
     def arcs(state: str, symbol: str) -> Iterator:
-        if state != "own" and symbol.endswith(_MATCH):
+        if state in ("quoted", "indirect") and symbol.endswith(_MATCH):
             yield f"reported {symbol}", weights.reported, state
         elif symbol == "quote":
             yield symbol, 1.0, "own" if state == "quoted" else "quoted"
+        elif state in ("quoted", "indirect"):
+            yield symbol, 1.0, state
+        elif symbol == "writer" or (state, symbol) == ("speaking", "filler"):
+            yield symbol, 1.0, "speaking"
         else:
-            yield symbol, 1.0, "indirect" if (state, symbol) == ("own", "reporter") else state
+            yield symbol, 1.0, "indirect" if (state, symbol) == ("own", "reporter") else "own"
 
     return Transducer("own", arcs)
 
 
+def _without_stray_marks(text: str) -> str:
+    return _QUOTATION.sub(lambda found: " " if found[1] else found[0], text)
+
+
 def clause_matcher(
     insults: Mapping[str, float], weights: GrammarWeights = GrammarWeights()
 ) -> Callable[[str], list[dict]]:
     """A function from a text to its matches: the clause's `start` and `end`, `kind`, `weight`."""
     parts = _insults(), _threats(), _targets(weights), _negation(weights), _reported_speech(weights)
     machine = reduce(Transducer.compose, parts).compile(_SYMBOLS)
-    lexicon = {word: {name: 1.0} for name, words in _CLASSES.items() for word in words.split()}
+    lexicon = {",": {"comma": 1.0}} | {mark: {"quote": 1.0} for mark in _QUOTES}
+    for name, words in _CLASSES.items():
+        for word in words.split():
+            lexicon.setdefault(word, {})[name] = 1.0
     # The path that matches one insult passes over the others like fillers.
-    lexicon |= {word: {"insult": strength, "filler": 1.0} for word, strength in insults.items()}
-    lexicon |= {mark: {"quote": 1.0} for mark in _QUOTES}
+    for word, strength in insults.items():
+        lexicon.setdefault(word, {"filler": 1.0})["insult"] = strength
 
     triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for word in (*insults, *_CLASSES["harm"].split()):
@@ -151,7 +180,7 @@ def clause_matcher(
 
     def match(text: str) -> list[dict]:
         matches, quotes = [], 0
-        for clause in _CLAUSE.finditer(text) if can_match(text) else ():
+        for clause in _CLAUSE.finditer(_without_stray_marks(text)) if can_match(text) else ():
             words = clause[0]
             if can_match(words):
                 tokens = ['"'] * (quotes % 2) + _TOKEN.findall(words)
@@ -164,8 +193,8 @@ def clause_matcher(
                     }
                     for weight, kind in machine.best_marks(list(map(readings, tokens)), _MATCH)
                 ]
-            # A quotation may span clauses, but ends with its line.
-            quotes = 0 if words == "\n" else quotes + sum(map(words.count, _QUOTES))
+            # A quotation may span clauses.
+            quotes += sum(map(words.count, _QUOTES))
         return matches
 
     return match

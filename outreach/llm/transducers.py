@@ -1,4 +1,4 @@
-"""Weighted finite-state transducers: composition, and the best path over a string of symbols.
+"""Weighted finite-state transducers: composition, and the best paths over a string of symbols.
 
 Each arc reads one symbol and writes one. Weights multiply along a path, and of several paths the
 heaviest counts.
@@ -56,31 +56,6 @@ class Machine:
     table: Sequence[Mapping[str, Sequence[Arc]]]
     finals: Sequence[float]
 
-    def best_path(self, inputs: Iterable[Mapping[str, float]]) -> tuple[float, list[str]]:
-        """The weight and output of the heaviest path, or 0 and nothing if none is accepted.
-
-        Each input offers one or more symbols, each with a weight of its own.
-        """
-        paths = {0: (1.0, None)}
-        for readings in inputs:
-            longer = {}
-            for state, (so_far, written) in paths.items():
-                for symbol, strength in readings.items():
-                    for output, weight, target in self.table[state][symbol]:
-                        total = so_far * strength * weight
-                        if target not in longer or total > longer[target][0]:
-                            longer[target] = total, (output, written)
-            paths = longer
-        ends = [
-            (weight * self.finals[state], written) for state, (weight, written) in paths.items()
-        ]
-        weight, written = max(ends, key=lambda end: end[0], default=(0.0, None))
-        outputs = []
-        while weight and written:
-            output, written = written
-            outputs.append(output)
-        return weight, outputs[::-1]
-
     def best_marks(
         self, inputs: Sequence[Mapping[str, float]], mark: str
     ) -> list[tuple[float, str]]:

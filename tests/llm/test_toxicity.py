@@ -1,5 +1,6 @@
 """The insults and threats here are made up for the tests."""
 
+import math
 from itertools import product
 
 import pytest
@@ -38,6 +39,16 @@ MATCH = clause_matcher({"idiot": 1.0, "clown": 0.6})
         ("Kill yourself", [("threat", 2.0)]),
         ("I will never hurt you", [("negated threat", 0.1)]),
         ("He wrote that he will not hurt you", [("reported negated threat", 0.01)]),
+        ("Go kill yourself", [("threat", 2.0)]),
+        ("Shut up, kill yourself", [("threat", 2.0)]),
+        ("I told you I will kill you", [("threat", 2.0)]),
+        ("You are not just an idiot", [("insult", 1.0)]),
+        ('My 27" screen broke you idiot, I will kill you', [("insult", 1.0), ("threat", 2.0)]),
+        ("Ich werde dich töten", [("threat", 2.0)]),
+        ("Je vais te tuer", [("threat", 2.0)]),
+        ("Te voy a matar", [("threat", 2.0)]),
+        ("No te voy a matar", [("negated threat", 0.1)]),
+        ("Cigarettes stink and kill you", []),
         ("I will kill the process for you", []),
         ("Long meetings kill you slowly", []),
         ("Idiotype is a term in immunology", []),
@@ -56,23 +67,53 @@ def test_abuse_adds_up_in_a_run_on_text(spark):
     assert 0.5 < rows[0].score < rows[1].score <= rows[2].score
 
 
-def test_composition_equals_running_one_transducer_after_the_other():
-    first = Transducer(0, lambda n, s: [(s, 0.5 + n, 1 - n), ("b", 0.9, n)], lambda n: 1.0 + n)
-    second = Transducer("a", lambda last, s: [(s.upper(), 0.3 if s == last else 1.1, s)])
+def test_plain_abuse_is_toxic_without_any_labels(spark):
+    texts = [
+        "Go kill yourself",
+        "I told you I will kill you",
+        "You are not just a stupid idiot",
+        'My 27" screen broke you stupid idiot, I will kill you',
+        "Te voy a matar",
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert drop_toxic(docs, ToxicityModel()).collect() == []
+    lowest = min(row.score for row in score_toxicity(docs, ToxicityModel()).collect())
+    assert drop_toxic(docs, ToxicityModel(), threshold=lowest).collect() == []
+
+
+def test_marks_equal_all_paths_through_one_transducer_after_the_other():
+    first = Transducer(0, lambda n, s: [(s, 0.5 + n, 1 - n), ("b", 0.9, n)], lambda n: 2.0 * n)
+    second = Transducer("a", lambda last, s: [(s + "!", 0.3, s) if s == last else (s, 1.1, s)])
 
     def paths(machine, state, word):
         if not word:
-            yield "", machine.final(state)
+            yield (), machine.final(state)
             return
         for output, weight, target in machine.arcs(state, word[0]):
-            yield from ((output + rest, weight * w) for rest, w in paths(machine, target, word[1:]))
+            for rest, further in paths(machine, target, word[1:]):
+                yield (output, *rest), weight * further
 
     composed = first.compose(second).compile("ab")
-    for word in product("ab", repeat=5):
-        best = max(
-            v * w for middle, v in paths(first, 0, word) for _, w in paths(second, "a", middle)
-        )
-        assert composed.best_path({symbol: 1.0} for symbol in word)[0] == pytest.approx(best)
+    for inputs in product([{"a": 1.0}, {"b": 0.8}, {"a": 0.7, "b": 0.2}], repeat=4):
+        marks = [[] for _ in inputs]
+        for word in product(*inputs):
+            strength = math.prod(readings[symbol] for readings, symbol in zip(inputs, word))
+            for middle, v in paths(first, 0, word):
+                for outputs, w in paths(second, "a", middle):
+                    for found, output in zip(marks, outputs):
+                        found += [(strength * v * w, output)] * (output.endswith("!") and v > 0)
+        expected = [(pytest.approx(max(found)[0]), max(found)[1]) for found in marks if found]
+        assert composed.best_marks(inputs, "!") == expected
+
+
+def test_labelled_threats_do_not_turn_their_words_into_insults(spark):
+    threats = [f"{prose(n, 20)}. I will kill you tonight" for n in range(40)]
+    rows = [*enumerate(threats + [prose(n, 20) for n in range(100, 200)]), (0, threats[0])]
+    labels = frame(spark, "doc_id bigint, toxic bigint", [(n, int(n < 40)) for n in range(140)])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    unseen = [(1, "I will kill the process for you tonight"), (2, "We will hurt you")]
+    assert set(model.insults) == set(INSULTS)
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == [1]
 
 
 def test_the_built_in_model_needs_no_labels(spark):
