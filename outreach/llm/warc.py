@@ -4,7 +4,8 @@
     resolve_revisits(read_archives(spark, path))
 
 All steps exchange DataFrames with the columns of `RECORD`, so existing archives can be read,
-deduplicated and written anew as well. An empty table gives no archives and no records.
+deduplicated and written anew as well. An empty table gives no archives and no records, and a page
+of any length stays one record in one archive.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from outreach.functions.sql import aggregate, identifier, literal
 from outreach.llm.warc_format import format_record, parse_records
 from outreach.operators.joins import is_small, join_salted
-from outreach.sources.storage import change_extension, materialize
+from outreach.sources import storage
+from outreach.sources.storage import materialize
 
 # `payload_digest` is the hex SHA-1 of the full payload. A revisit's own `payload` is null.
 RECORD = pa.schema(
@@ -48,6 +50,8 @@ _HTTP_HEADERS = (
 )
 _BATCH_BYTES = 4 << 20
 _RECORD_START = b"WARC/1."
+# Written before any archive, so that a folder whose write was stopped can be told from a whole one.
+_STARTED = "_archives.json"
 
 
 def capture_pages(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
@@ -129,35 +133,51 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
 
 
 def write_archives(records: DataFrame, path: str, archive_bytes: int = 32 << 20) -> None:
-    """Write `.warc.gz` files of up to about `archive_bytes`, each record a gzip member of its own.
+    """Write archives of up to about `archive_bytes`, each record a gzip member of its own.
 
-    `path` must not exist yet. The files go through Spark's own writer, so any file system will do
-    and a task that is run again leaves nothing twice. Blanks and control characters in header
-    values are percent-encoded.
+    `path` must not exist yet. The files go through Spark's own writer, so any file system will do,
+    a task that is run again leaves nothing twice, and its commit is the last step. That writer ends
+    their names in `.txt`; see `give_standard_names`. Blanks and control characters in header values
+    are percent-encoded.
     """
+    if storage.exists(records.sparkSession, path):
+        raise FileExistsError(f"{path} exists already")
+    storage.write_json(records.sparkSession, f"{path}/{_STARTED}", {"format": "warc.gz"})
     archives = records.select(*RECORD.names).mapInArrow(
         lambda batches: _build_archives(batches, archive_bytes), "archive binary"
     )
-    writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
+    writer = archives.selectExpr("string(archive)").write.mode("append")
+    writer = writer.options(maxRecordsPerFile=1, **storage.MARK_SUCCESS)
     writer.text(path, compression="none", lineSep="\0")
-    change_extension(records.sparkSession, path, ".txt", ".warc.gz")
+
+
+def give_standard_names(spark: SparkSession, path: str) -> None:
+    """End the names of written archives in `.warc.gz`, for tools that go by name.
+
+    `read_archives` takes both names, so this may be stopped at any point and run again.
+    """
+    storage.change_extension(spark, path, ".txt", ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The response and revisit records of the `.warc` and `.warc.gz` files in `path`.
+    """The response and revisit records of the `.warc`, `.warc.gz` and own archives in `path`.
 
-    A `.warc.gz` file of any size streams through its task. A plain `.warc` file is held whole, and
-    must be under 2 GB. A damaged file fails the job by name.
+    A `.warc.gz` file of any size streams through its task. The others are held whole, and must be
+    under 2 GB. A damaged file fails the job by name, as does a folder whose write did not finish.
     """
+    started = storage.matching_paths(spark, f"{path}/{_STARTED}")
+    own = [marker.removesuffix(f"/{_STARTED}") for marker in started if marker.endswith(_STARTED)]
+    if unfinished := [folder for folder in own if not storage.is_finished(spark, folder)]:
+        raise ValueError(f"The archives in {unfinished[0]} were not written to the end")
     # The text reader inflates a file from start to end and cuts it wherever a record may start. A
     # payload can hold those bytes too, so the parser joins the pieces and goes by stated lengths.
     pieces = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(path)
-    return (
-        pieces.selectExpr("_metadata.file_path AS path", "binary(value) AS content")
-        .unionByName(plain.select("path", "content"))
-        .mapInArrow(_parse_archives, from_arrow_schema(RECORD))
-    )
+    files = pieces.selectExpr("_metadata.file_path AS path", "binary(value) AS content")
+    for folders, names in (([path], "*.warc"), (own, "part-*.txt")):
+        if folders:
+            whole = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folders)
+            files = files.union(whole.select("path", "content"))
+    return files.mapInArrow(_parse_archives, from_arrow_schema(RECORD))
 
 
 def _record_id(fields: str) -> str:

@@ -51,6 +51,7 @@ def test_every_payload_comes_back_from_small_standard_archives(spark, tmp_path):
         (str(page_id), html or "") for page_id, _, html in rows
     )
 
+    warc.give_standard_names(spark, f"{tmp_path}/out")
     files = list((tmp_path / "out").glob("*.warc.gz"))
     members = []
     for file in files:
@@ -72,6 +73,28 @@ def test_every_payload_comes_back_from_small_standard_archives(spark, tmp_path):
             assert headers["WARC-Refers-To-Date"] == "2024-05-06T00:00:00Z"
 
 
+def test_a_stopped_write_is_refused_and_stopped_renaming_loses_nothing(spark, tmp_path):
+    pages = spark.range(50, numPartitions=5).selectExpr("id AS page_id", "'u' AS url")
+    failing = pages.selectExpr("*", "IF(page_id = 44, raise_error('stopped'), 'page') AS html")
+    with pytest.raises(Exception, match="stopped"):
+        warc.write_archives(warc.capture_pages(failing), f"{tmp_path}/stopped", archive_bytes=1)
+    with pytest.raises(ValueError, match="stopped were not written to the end"):
+        warc.read_archives(spark, f"{tmp_path}/*")
+
+    records = warc.capture_pages(pages.selectExpr("*", "'page' AS html"))
+    warc.write_archives(records, f"{tmp_path}/whole", archive_bytes=1)
+    with pytest.raises(FileExistsError):
+        warc.write_archives(records, f"{tmp_path}/whole")
+    for file in sorted((tmp_path / "whole").glob("part-*"))[:23]:
+        one = file.rename(file.with_suffix(".warc.gz"))
+    found = warc.read_archives(spark, f"{tmp_path}/whole").collect()
+    assert sorted(row.page_id for row in found) == list(range(50))
+    assert warc.read_archives(spark, str(one)).count() == 1
+    (tmp_path / "whole" / "_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="not written to the end"):
+        warc.read_archives(spark, f"{tmp_path}/whole")
+
+
 def test_payloads_are_shuffled_only_when_the_originals_are_too_many_to_broadcast(spark, tmp_path):
     table(spark, FIELDS, PAGES).write.parquet(f"{tmp_path}/pages")
     records = warc.capture_pages(spark.read.parquet(f"{tmp_path}/pages"))
@@ -99,6 +122,7 @@ def test_archives_of_two_crawls_are_deduplicated_together(spark, tmp_path):
 def test_an_archive_may_end_with_a_record_of_over_16_megabytes(spark, tmp_path):
     page = spark.sql(f"SELECT 1 AS page_id, 'u' AS url, repeat('x', {17 << 20}) AS html")
     warc.write_archives(warc.capture_pages(page), f"{tmp_path}/out")
+    warc.give_standard_names(spark, f"{tmp_path}/out")
     (file,) = (tmp_path / "out").glob("*.warc.gz")
     assert gzip.decompress(file.read_bytes()).endswith(b"x" * (17 << 20) + b"\r\n\r\n")
     sizes = warc.read_archives(spark, f"{tmp_path}/out").selectExpr("length(payload)")
