@@ -1,8 +1,9 @@
 """Which shingle sets meet in which task of the Jaccard join.
 
 Sets are gathered into blocks of bounded size, and a pair of blocks is a tile. `sets` has a row per
-different set, named by `copy_key` and `node`; `contents` has its `prefix` and `shingles`, which are
-fetched last. Sets of one `clan` are known to be connected already, and are not compared again.
+different set, named by `copy_key` and `node`; `contents` has its `prefix`, the `further` ones and
+its `shingles`, which are fetched last. Sets of one `clan` are known to be connected already, and
+are not compared again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ _VISIT = [*_SET_KEY, "copies", "n_shingles", "block", "other"]
 # A shingle in the prefixes of more blocks is crowded, and each of them scouts so many others.
 _CROWD_BLOCKS = 8
 _SCOUTED_BLOCKS = 2
+# Up to so many sets of a block that have a prefix shingle are paired one by one.
+_FEW_SETS = 4
 
 
 def in_blocks(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -42,18 +45,27 @@ def candidate_tiles(sets: DataFrame, contents: DataFrame, settings: JaccardSetti
     postings = (
         sets.join(contents, _SET_KEY)
         .selectExpr(*sets.columns, "posexplode(prefix) AS (place, token)")
-        .selectExpr("*", f"{largest} AS largest_partner")
+        .selectExpr(*_VISIT[:-1], "clan", "token", f"{largest} AS largest_partner")
     )
+    # A block has a bounded number of sets, so they can be listed.
     holders = aggregate(
         postings,
         ["token", "clan", "block"],
-        "count(*) AS holding",
+        "collect_list(struct(copy_key, node, copies, n_shingles, largest_partner)) AS members",
         "min(n_shingles) AS smallest",
         "max(largest_partner) AS accepts",
     )
-    visits = postings.join(_meetings(materialize(holders, "holders")), ["token", "block"])
-    visits = visits.where("smallest <= largest_partner AND n_shingles <= accepts")
-    return _tiles(visits.select(*_VISIT).distinct(), contents)
+    holders = materialize(holders, "holders")
+    meetings = materialize(_meetings(holders), "meetings")
+    visits = (
+        meetings.join(holders.select("token", "block", "members"), ["token", "block"])
+        .selectExpr(*meetings.columns, "inline(members)")
+        .where("smallest <= largest_partner AND n_shingles <= accepts")
+    )
+    crowds = visits.where("partners IS NULL").select(*_VISIT)
+    pairs = visits.selectExpr(*_VISIT, "explode(partners) AS partner").distinct()
+    passed = _pass_further_orders(pairs, sets.join(contents, _SET_KEY), settings)
+    return _tiles(crowds.union(passed.select(*_VISIT)).distinct(), contents)
 
 
 def scouting_pairs(sets: DataFrame, contents: DataFrame) -> DataFrame:
@@ -96,17 +108,53 @@ def _blocks_filled(settings: JaccardSettings) -> str:
 
 
 def _meetings(holders: DataFrame) -> DataFrame:
-    """For each `token` and `block`, the `other` blocks to visit, with their limits on sizes."""
-    clans = holders.select("token", "clan").distinct()
-    others = holders.withColumnsRenamed({"clan": "other_clan", "block": "other"})
-    # Clans are paired before their blocks are, so the pairs within a clan never come to exist.
+    """For each `token` and `block`, the `other` blocks to visit, with their limits on sizes.
+
+    Where two blocks each have the token in only a few sets, the other's are named as `partners`.
+    """
+    few = f"IF(size(members.node) <= {_FEW_SETS}, members.copy_key, NULL)"
+    own = holders.selectExpr("token", "clan", "block", f"{few} IS NOT NULL AS has_few")
+    others = holders.selectExpr(
+        "token",
+        "clan AS other_clan",
+        "block AS other",
+        "size(members.node) AS holding",
+        f"{few} AS partners",
+        "smallest",
+        "accepts",
+    )
+    # A block meets clans before their blocks, so the pairs within its clan never come to exist.
+    clans = others.select("token", "other_clan").distinct()
+    facing = join_salted(own, clans, ["token"], "block")
+    facing = materialize(facing.where(f"clan != other_clan OR clan = {NO_CLAN}"), "facing")
     return (
-        clans.join(clans.toDF("token", "other_clan"), "token")
-        .where(f"clan != other_clan OR clan = {NO_CLAN}")
-        .join(holders.select("token", "clan", "block"), ["token", "clan"])
-        .join(others, ["token", "other_clan"])
+        join_salted(facing, others, ["token", "other_clan"], "block")
         .where("block != other OR holding > 1")
-        .select("token", "block", "other", "smallest", "accepts")
+        .selectExpr(
+            "token",
+            "block",
+            "other",
+            "smallest",
+            "accepts",
+            "IF(has_few AND block != other, partners, NULL) AS partners",
+        )
+    )
+
+
+def _pass_further_orders(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The `pairs` of a set and a `partner` whose prefixes share enough under every further order.
+
+    Up to where the first of two prefixes ends, the sets share just what the prefixes share. Beyond
+    that they share at most the rest of that prefix's set.
+    """
+    rest = "n_shared - size(further[0])" if settings.orders > 1 else "n_shared"
+    outlines = sets.selectExpr("copy_key", f"struct(n_shingles, further, {rest} AS rest)")
+    at_most = "size(a) - size(array_except(a, b)) + greatest(own.rest, theirs.rest)"
+    may_link = f"theirs.n_shingles <= {settings.largest_partner('own.n_shingles', at_most)}"
+    return (
+        pairs.join(outlines.toDF("copy_key", "own"), "copy_key")
+        .join(outlines.toDF("partner", "theirs"), "partner")
+        .where(f"forall(zip_with(own.further, theirs.further, (a, b) -> {may_link}), fits -> fits)")
     )
 
 

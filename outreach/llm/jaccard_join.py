@@ -10,7 +10,8 @@ others are random, and only pairs that meet under all of them are verified (Rong
    shingles that are theirs alone. Those of one size with an equal rest have the same partners, and
    become one row: exact copies, and also copies that differ in a date or a serial number.
 3. These sets are gathered into blocks of bounded size. Two blocks that share a prefix shingle form
-   a tile, so a large group of near copies is spread over many tasks (see `jaccard_blocks`).
+   a tile, so a large group of near copies is spread over many tasks (see `jaccard_blocks`). Sets
+   that meet only a few others this way must first pass the further orders, on prefixes alone.
 4. Each tile intersects the filters, verifies what is left and reports its links.
 """
 
@@ -23,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate
 from outreach.llm import jaccard_blocks as blocks
 from outreach.llm.arrays import offsets_of, pack, unpack
-from outreach.llm.corpus import texts_of
+from outreach.llm.corpus import TEXT, texts_of
 from outreach.llm.jaccard_settings import JaccardSettings
 from outreach.llm.links import TALLY_SCHEMA, LinkTally, assign_classes, connected_components
 from outreach.llm.shingles import scramble, shared_counts, shingle_sets
@@ -38,7 +40,7 @@ from outreach.sources.storage import materialize, materialize_result
 _COUNTS = "shard int, bucket int, tags binary, counts binary"
 _PROFILES = (
     "doc_id bigint, n_shingles bigint, n_shared bigint, copy_key binary, anchor bigint, "
-    "prefix array<bigint>, shingles binary"
+    "prefix array<bigint>, further array<array<int>>, shingles binary"
 )
 _PROFILE_FIELDS = pa.schema(
     {
@@ -48,6 +50,7 @@ _PROFILE_FIELDS = pa.schema(
         "copy_key": pa.binary(),
         "anchor": pa.int64(),
         "prefix": pa.list_(pa.int64()),
+        "further": pa.list_(pa.list_(pa.int32())),
         "shingles": pa.binary(),
     }
 )
@@ -59,7 +62,7 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     `n_links` counts the other rows that reach the threshold, and `component_id` is the lowest id
     that links lead to. A text without words, a null text and a row without an id link with nothing.
     A repeated row is a copy like any other, and an empty table gives an empty result. Shingles are
-    compared by 64-bit hashes.
+    compared by 64-bit hashes, and a text of any length counts with all of its own.
     """
     return _classify(docs, settings, _all_links)
 
@@ -78,16 +81,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each class.
 
-    Of rows that repeat an id only one stays. Rows without an id all stay.
+    A document is an id with a text. Of its repeated rows only one stays, while unrelated texts
+    under one id all do. Rows without an id all stay.
     """
-    classes = jaccard_components(docs, settings).where("doc_id IS NOT NULL")
-    per_id = aggregate(
-        classes, ["doc_id"], "count(*) AS n", "bool_and(doc_id = component_id) AS stays"
-    )
-    affected = materialize(per_id.where("n > 1 OR NOT stays").drop("n"), "duplicates")
-    untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(affected.where("stays")), "doc_id", "left_semi")
-    return untouched.unionByName(repeated.dropDuplicates(["doc_id"])).to(docs.schema)
+    key = F.expr(f"nvl2(doc_id, xxhash64(doc_id, {TEXT}), NULL)")
+    classes = jaccard_components(docs.select(key.alias("doc_id"), "text"), settings)
+    classes = classes.where("doc_id IS NOT NULL").selectExpr("doc_id AS doc_key", "component_id")
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", key.alias("doc_key"))
+    counted = aggregate(keyed, keyed.columns, "count(*) AS n")
+    members = materialize(counted.join(classes.distinct(), "doc_key"), "members")
+    firsts = aggregate(members, ["component_id"], "min(struct(doc_id, doc_key)).doc_key AS doc_key")
+    judged = members.join(firsts.selectExpr("doc_key", "true AS stays"), "doc_key", "left")
+    affected = materialize(judged.where("n > 1 OR stays IS NULL"), "duplicates")
+
+    def rows_of(some: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(some.select("doc_key"))
+        return docs.join(keys, key == keys["doc_key"], how)
+
+    repeated = rows_of(affected.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows_of(affected, "left_anti").unionByName(repeated).to(docs.schema)
 
 
 def _classify(
@@ -99,7 +111,7 @@ def _classify(
         profiles = materialize(_profiles(texts_of(docs), settings), "profiles")
         sets = materialize(blocks.in_blocks(_distinct_sets(profiles, settings), settings), "sets")
         contents = profiles.where("prefix IS NOT NULL").selectExpr(
-            "copy_key", "doc_id AS node", "prefix", "shingles"
+            "copy_key", "doc_id AS node", "prefix", "further", "shingles"
         )
         rows = profiles.select("doc_id", "n_shingles", "copy_key")
         return assign_classes(rows, sets, find_links(sets, contents, settings), "doc_id")
@@ -188,7 +200,7 @@ def _profile_shard(
     keys = np.append(keys, np.uint64(2**64 - 1))
     counts = np.append(unpack(totals["counts"], np.float32)[0], 1)
 
-    profiles, seen = [], set()
+    profiles, seen, orders = [], set(), _further_orders(settings)
     sets = shingle_sets(shard["text"], settings.words)
     for doc_id, shingles in zip(shard["doc_id"].to_pylist(), sets):
         profile = {"doc_id": doc_id, "n_shingles": len(shingles)}
@@ -208,10 +220,25 @@ def _profile_shard(
         if profile["copy_key"] not in seen:
             seen.add(profile["copy_key"])
             profile["prefix"] = ranked[unshared:length].astype(np.int64)
+            # The low bits are enough to compare prefixes by: a chance match only lets a pair pass.
+            profile["further"] = [
+                _prefix(shingles[shared], order, length - unshared).astype(np.int32)
+                for order in orders
+            ]
             profile["shingles"] = shingles[shared].tobytes()
     return pa.Table.from_pylist(profiles, _PROFILE_FIELDS)
 
 
+def _further_orders(settings: JaccardSettings) -> np.ndarray:
+    """Odd numbers. Multiplying hashes by one permutes them, which gives another global order."""
+    return scramble(np.arange(1, settings.orders, dtype=np.uint64)) | 1
+
+
+def _prefix(shared: np.ndarray, order: np.uint64, length: int) -> np.ndarray:
+    """Unshared shingles come first in every order, so each prefix has equally many shared ones."""
+    return np.sort(shared * order)[:length]
+
+
 def _distinct_sets(profiles: DataFrame, settings: JaccardSettings) -> DataFrame:
     """One row per size and shared set, and whether its documents are `alike` enough to link."""
     return aggregate(
@@ -245,11 +272,9 @@ def _join_tile(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
     candidates &= overlaps(rarest) > 0
     if low == high:
         candidates &= left[:, None] < right
-    # Multiplying hashes by an odd number permutes them, which gives another global order. Unshared
-    # shingles come first in every order, so each prefix has as many shared ones as the first.
-    for order in scramble(np.arange(1, settings.orders, dtype=np.uint64)) | 1:
+    for order in _further_orders(settings):
         if candidates.any():
-            prefixes = [np.sort(one * order)[: len(first)] for one, first in zip(sets, rarest)]
+            prefixes = [_prefix(one, order, len(first)) for one, first in zip(sets, rarest)]
             candidates &= overlaps(prefixes) > 0
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)

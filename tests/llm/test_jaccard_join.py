@@ -126,6 +126,23 @@ def test_a_crowd_of_different_near_copies_is_connected_in_linear_work(spark, til
     assert tile_rows.value <= 5 * 1500
 
 
+def test_further_orders_keep_texts_of_shared_lines_out_of_the_tiles(spark, tile_rows):
+    draw, lines = random.Random(0), [prose(n, 12) for n in range(60)]
+    texts = [" ".join(draw.sample(lines, 8)) for _ in range(2000)]
+    docs = documents(spark, enumerate([*texts, *(f"{text} {lines[0]}" for text in texts[:20])]))
+    by_one = sorted(jaccard_classes(docs, JaccardSettings(orders=1)).collect())
+    with_one = tile_rows.value
+    assert sorted(jaccard_classes(docs, JaccardSettings(orders=3)).collect()) == by_one
+    assert [row.component_id for row in by_one[2000:]] == list(range(20))
+    assert tile_rows.value - with_one < with_one / 10
+
+
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    rows = [(1, prose(1, 50)), (1, prose(2, 50)), (2, prose(2, 50)), (2, prose(3, 50))]
+    kept = drop_near_duplicates(documents(spark, rows).selectExpr("*", "0 AS doc_key"))
+    assert sorted(row[:2] for row in kept.collect()) == sorted([*rows[:2], rows[3]])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
     found = jaccard_classes(documents(spark, rows), JaccardSettings(words=1, threshold=0.9))
