@@ -7,8 +7,11 @@ after Sánchez and Batet (2016), a term t discloses a protected entity e to the
 
 with probabilities as shares of all documents, and p(e | t) smoothed towards p(e), since a rare term
 may meet e by chance. It nears 1 if every document with t also has e. In the documents that mention
-e, a term above the threshold gives way to its generalisation if that is safe, and is removed
-otherwise. Everything is built from Spark SQL functions.
+e, a term above the threshold gives way to a broader one that is safe, and is removed if there is
+none. Broader terms come from the caller's taxonomy or from co-occurrence: one term subsumes another
+if it is the more frequent and accompanies it throughout (Sanderson and Croft, 1999).
+
+Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from outreach.functions.sql import aggregate, literal, struct_of
+from outreach.functions.sql import aggregate, let, literal, struct_of
 from outreach.llm.corpus import texts_of
-from outreach.llm.spans import find_spans, let, replace_spans
-from outreach.operators.joins import join_salted
+from outreach.llm.spans import find_spans, replace_spans
+from outreach.operators.joins import join_lookup, join_salted
 from outreach.sources.storage import materialize, materialize_result
 
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
@@ -70,11 +73,12 @@ IDENTIFIER_KINDS = tuple(_IDENTIFIERS)
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = _TERM_CHARACTER + "+"
 _TERMS = f"regexp_extract_all(lower(text), {literal(_TERM)}, 0)"
-
-
-def leading_letters(term: str) -> str:
-    """Generalise a term to its first three characters; a short one has no generalisation."""
-    return f"if(length({term}) > 4, concat(left({term}, 3), '*'), NULL)"
+_TOGETHER = "count(*) AS texts", "sum(copies) AS joint_docs"
+# A broader term stands within so many words of the one that it subsumes, in at least so many
+# different texts. One in more than this share of all documents is a mere function word.
+_NEARBY_WORDS, _MIN_SUBSUMING_TEXTS, _MAX_BROADER_SHARE = 5, 2, 0.2
+# A text with more than so many entities and as many suspect terms is treated as a list.
+_LIST_LENGTH = 16
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ class PrivacySettings:
     max_disclosure: float = 0.9
     min_texts: int = 1
     protected: Sequence[str] = ()
-    generalise: Callable[[str], str] = leading_letters
+    generalise: Callable[[str], str] | None = None
     smoothing: float = 0.5
 
     def __post_init__(self) -> None:
@@ -107,7 +111,8 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = PrivacySettings()) ->
     Spans have `start`, `end`, `kind` and `replacement`. They are ordered by start and then by kind:
     email, ip, card, phone, name, term. Those of different kinds may overlap. Texts without a
     protected entity are left as they are, and a null text is empty. Ids play no part, so they may
-    be null or repeated. An empty table gives an empty result.
+    be null or repeated. A text of any length is read whole, a term exactly at the threshold is
+    replaced, and an empty table gives an empty result.
     """
     texts = texts_of(docs)
     marked = texts.selectExpr("*", f"{_entity_spans(settings.protected)} AS spans")
@@ -161,25 +166,71 @@ def _revealing_spans(texts: DataFrame, exposed: DataFrame, settings: PrivacySett
     different = materialize(different, "different")
     mentions = materialize(_mentions(different, settings), "mentions")
     watched = different.join(mentions, "text_key", "left_semi")
-    risky = materialize(_risky_terms(texts, watched, mentions, settings), "risky")
+    total = max(texts.count(), 1)
+    uses = materialize(_uses(watched, settings, "text_key", "copies"), "uses")
+    corpus = aggregate(_uses(texts, settings), ["term"], "count(*) AS term_docs")
+    terms = aggregate(uses, ["term"], *_TOGETHER).join(corpus, "term")
+    terms = materialize(terms, "terms")
+    risky = materialize(_risky_terms(uses, terms, mentions, total, settings), "risky")
 
     # A term inside an entity's span is masked with it: it ends before the furthest end so far.
     words = find_spans("text", _TERM)
     located = f"zip_with({words}, {_TERMS}, (s, term) -> struct(s.start, s.end, term))"
     masks = "transform(spans, s -> struct(s.start, s.end, string(NULL) AS term))"
-    masked_to = "max(if(term IS NULL, end, 0)) OVER (PARTITION BY text_key ORDER BY start)"
+    in_order = "PARTITION BY text_key ORDER BY start"
+    around = f"ROWS BETWEEN {_NEARBY_WORDS} PRECEDING AND {_NEARBY_WORDS} FOLLOWING"
     occurrences = (
         different.join(risky, "text_key", "left_semi")
         .selectExpr("text_key", f"inline(concat({masks}, {located}))")
-        .selectExpr("text_key", "term", "struct(start, end) AS span", f"{masked_to} AS masked_to")
-        .where("span.end > masked_to")
+        .selectExpr("*", f"max(if(term IS NULL, end, 0)) OVER ({in_order}) AS masked_to")
+        .where("`end` > masked_to")
+        .selectExpr("*", f"collect_list(term) OVER ({in_order} {around}) AS nearby")
         .join(risky, ["text_key", "term"])
-        .selectExpr("text_key", "span", f"{settings.generalise('term')} AS term")
-        .join(risky.selectExpr("*", "true AS unsafe"), ["text_key", "term"], "left")
+        .selectExpr("text_key", "term", "struct(start, end) AS span", "nearby")
+    )
+    occurrences = materialize(occurrences, "occurrences")
+    subsuming = _subsuming_terms(occurrences, terms, risky, total)
+    given = settings.generalise("term") if settings.generalise else "string(NULL)"
+    unsafe = risky.selectExpr("text_key", "term AS given", "true AS is_unsafe")
+    replaced = (
+        occurrences.join(subsuming, ["text_key", "term"], "left")
+        .selectExpr("*", f"{given} AS given")
+        .join(unsafe, ["text_key", "given"], "left")
     )
-    replacement = "if(term IS NULL OR unsafe, '[REMOVED]', term)"
+    replacement = "coalesce(if(is_unsafe, NULL, given), broader, '[REMOVED]')"
     span = _span(len(_IDENTIFIERS) + 1, "term", replacement, "bigint(NULL)")
-    return aggregate(occurrences, ["text_key"], f"collect_list({span}) AS terms")
+    return aggregate(replaced, ["text_key"], f"collect_list({span}) AS terms")
+
+
+def _uses(texts: DataFrame, settings: PrivacySettings, *keep: str) -> DataFrame:
+    """A row for each different `term` of each text. It also uses what its terms generalise to."""
+    terms = f"array_distinct({_TERMS})"
+    if settings.generalise:
+        given = f"array_compact(transform(terms, term -> {settings.generalise('term')}))"
+        terms = let("terms", terms, f"array_union(terms, {given})")
+    return texts.selectExpr(*keep, f"explode({terms}) AS term")
+
+
+def _subsuming_terms(
+    occurrences: DataFrame, terms: DataFrame, risky: DataFrame, total: int
+) -> DataFrame:
+    """Per text and risky term, the most specific safe term that is near it in all such texts."""
+    spread = aggregate(occurrences, ["term"], "count(DISTINCT text_key) AS texts")
+    spread = spread.where(f"texts >= {_MIN_SUBSUMING_TEXTS}").join(terms.drop("texts"), "term")
+    near = occurrences.selectExpr("text_key", "term", "explode(nearby) AS broader").distinct()
+    general = terms.where(f"term_docs <= {_MAX_BROADER_SHARE * total}")
+    general = general.selectExpr("term AS broader", "term_docs AS broader_docs")
+    pair = ["term", "broader"]
+    together = aggregate(near, pair, "count(*) AS texts")
+    constant = materialize(together.join(spread, ["term", "texts"]), "companions")
+    subsuming = join_salted(constant, general, ["broader"], "term")
+    safe = near.join(risky.toDF("text_key", "broader"), ["text_key", "broader"], "left_anti")
+    options = join_salted(
+        safe, subsuming.where("broader_docs > term_docs"), pair, "text_key", keys=near
+    )
+    return aggregate(
+        options, ["text_key", "term"], "min(struct(broader_docs, broader)).broader AS broader"
+    )
 
 
 def _mentions(different: DataFrame, settings: PrivacySettings) -> DataFrame:
@@ -203,58 +254,78 @@ def _mentions(different: DataFrame, settings: PrivacySettings) -> DataFrame:
 
 
 def _risky_terms(
-    texts: DataFrame, watched: DataFrame, mentions: DataFrame, settings: PrivacySettings
+    uses: DataFrame, terms: DataFrame, mentions: DataFrame, total: int, settings: PrivacySettings
 ) -> DataFrame:
     """The terms and generalisations that disclose too much of an entity in a text that has both."""
-    broader = f"array_compact(transform(terms, term -> {settings.generalise('term')}))"
-    units = let("terms", f"array_distinct({_TERMS})", f"array_union(terms, {broader})")
-    total = max(texts.count(), 1)
-    corpus = aggregate(
-        texts.selectExpr(f"explode({units}) AS term"), ["term"], "count(*) AS term_docs"
-    )
-    uses = materialize(
-        watched.selectExpr("text_key", "copies", f"explode({units}) AS term"), "uses"
-    )
-
     # The threshold means p(e | t) >= p(e) ^ (1 - threshold). A term that falls short of that even
     # for the rarest entity, counting all its documents with any entity, need not be paired at all.
     exponent, smoothing = literal(1.0 - settings.max_disclosure), literal(float(settings.smoothing))
 
-    def discloses(joint_docs: str, entity_docs: str) -> str:
+    def discloses(entity_docs: str = "entity_docs") -> str:
         prior = f"{entity_docs} / {total}"
-        chance = f"({joint_docs} + {smoothing} * {prior}) / (term_docs + {smoothing})"
-        enough = f"texts >= {settings.min_texts} AND {joint_docs} / term_docs > {prior}"
+        chance = f"(joint_docs + {smoothing} * {prior}) / (term_docs + {smoothing})"
+        enough = f"texts >= {settings.min_texts} AND joint_docs / term_docs > {prior}"
         return f"{enough} AND {chance} >= pow({prior}, {exponent})"
 
-    together = "count(*) AS texts", "sum(copies) AS joint_docs"
-    suspects = aggregate(uses, ["term"], *together).join(corpus, "term")
-    suspects = suspects.where(discloses("joint_docs", str(settings.min_texts)))
-    suspect_uses = join_salted(uses, suspects.select("term", "term_docs"), ["term"], "text_key")
-    suspect_uses = materialize(suspect_uses, "suspect_uses")
-    meetings = _meetings(suspect_uses, mentions)
-    pairs = aggregate(meetings, ["entity", "term", "entity_docs", "term_docs"], *together)
-    pairs = pairs.where(discloses("joint_docs", "entity_docs")).select("entity", "term")
-    risky = join_salted(meetings, pairs, ["entity", "term"], "text_key")
-
-    # Of the entities that a term meets in one text only, it discloses the rarest most. So one
-    # comparison per term settles all those pairs, however many entities the text has.
-    rarest = aggregate(mentions, ["text_key"], "min(entity_docs) AS entity_docs")
-    within = join_salted(suspect_uses, rarest, ["text_key"], "term").selectExpr("*", "1 AS texts")
-    within = within.where(discloses("copies", "entity_docs"))
-    return risky.select("text_key", "term").union(within.select("text_key", "term")).distinct()
-
-
-def _meetings(uses: DataFrame, mentions: DataFrame) -> DataFrame:
-    """A row per text, entity and term, for all pairs that may meet in several texts.
-
-    A pair that meets in two texts also meets outside the entity's text with the most terms. So that
-    text only confirms the pairs that the others propose, and a directory of people costs work in
-    proportion to its length, not to the square of that.
+    suspects = terms.where(discloses(str(settings.min_texts))).select("term", "term_docs")
+    uses = materialize(join_salted(uses, suspects, ["term"], "text_key"), "suspect_uses")
+    many_terms, many_entities = (
+        rows.groupBy("text_key").count().where(f"count > {_LIST_LENGTH}").drop("count")
+        for rows in (uses, mentions)
+    )
+    lists = materialize(many_terms.join(many_entities, "text_key"), "lists")
+
+    def outside_lists(rows: DataFrame) -> DataFrame:
+        return rows.join(lists, "text_key", "left_anti")
+
+    meetings = join_salted(outside_lists(uses), outside_lists(mentions), ["text_key"], "term")
+    meetings = materialize(meetings, "meetings")
+    pairs = aggregate(meetings, ["entity", "term", "entity_docs", "term_docs"], *_TOGETHER)
+    in_lists = meetings.select("text_key", "term").limit(0)
+    if not lists.isEmpty():
+        listed = (rows.join(lists, "text_key", "left_semi") for rows in (uses, mentions))
+        pairs, in_lists = _with_lists(pairs, *listed, discloses())
+    disclosing = pairs.where(discloses()).select("entity", "term")
+    risky = join_salted(meetings, disclosing, ["entity", "term"], "text_key")
+    return risky.select("text_key", "term").union(in_lists).distinct()
+
+
+def _with_lists(
+    pairs: DataFrame, uses: DataFrame, mentions: DataFrame, discloses: str
+) -> tuple[DataFrame, DataFrame]:
+    """`pairs` with their meetings in lists counted in, and the risky terms of the lists themselves.
+
+    An entity and a term meet in just the lists that both are on. So meetings are counted per pair
+    of such sets of lists, of which two directories of the same people have a single one.
     """
-    sized = mentions.join(aggregate(uses, ["text_key"], "count(*) AS terms"), "text_key")
-    longest = aggregate(sized, ["entity"], "max(struct(terms, text_key)).text_key AS longest")
-    others = join_salted(mentions, longest, ["entity"], "text_key").where("text_key != longest")
-    met = join_salted(uses, materialize(others, "others"), ["text_key"], "term")
-    met = materialize(met, "meetings")
-    proposed = met.selectExpr("longest AS text_key", "term", "entity", "entity_docs").distinct()
-    return met.drop("longest").unionByName(proposed.join(uses, ["text_key", "term"]))
+    on_lists = "bit_xor(xxhash64(text_key))"
+    entities = aggregate(mentions, ["entity", "entity_docs"], f"{on_lists} AS entity_lists")
+    terms = aggregate(uses, ["term", "term_docs"], f"{on_lists} AS term_lists")
+    entities, terms = materialize(entities, "listed_entities"), materialize(terms, "listed_terms")
+    of_entities = join_salted(mentions, entities.drop("entity_docs"), ["entity"], "text_key")
+    of_terms = join_salted(uses, terms.drop("term_docs"), ["term"], "text_key")
+    shared = join_salted(
+        of_terms.select("text_key", "copies", "term_lists").distinct(),
+        of_entities.select("text_key", "entity_lists").distinct(),
+        ["text_key"],
+        "term_lists",
+    )
+    shared, sets = materialize(shared, "shared_lists"), ["entity_lists", "term_lists"]
+    overlaps = materialize(aggregate(shared, sets, *_TOGETHER), "overlaps")
+
+    pairs = join_lookup(pairs, entities.drop("entity_docs"), ["entity"], "term")
+    pairs = join_lookup(pairs, terms.drop("term_docs"), ["term"], "entity")
+    pairs = join_lookup(pairs, overlaps.toDF(*sets, "lists", "list_docs"), sets, "entity, term")
+    pairs = pairs.selectExpr(
+        *("entity", "term", "entity_docs", "term_docs", *sets),
+        "texts + coalesce(lists, 0) AS texts",
+        "joint_docs + coalesce(list_docs, 0) AS joint_docs",
+    )
+    pairs = materialize(pairs, "pairs")
+
+    # Of the entities that are on the same lists, a term discloses the rarest most.
+    rarest = aggregate(entities, ["entity_lists"], "min(entity_docs) AS entity_docs")
+    by_lists = join_salted(terms, overlaps.join(rarest, "entity_lists"), ["term_lists"], "term")
+    found = [rows.where(discloses).select("term", *sets).dropna() for rows in (pairs, by_lists)]
+    risky = join_salted(found[0].union(found[1]), shared, sets, "term")
+    return pairs, risky.select("text_key", "term")

@@ -26,6 +26,10 @@ FRAGMENTS = [
 FILLER = [(100 + number, prose(number, 5) + " the of") for number in range(40)]
 
 
+def taxonomy(term):
+    return f"CASE {term} WHEN 'oncologist' THEN 'doctor' WHEN 'zyxtown' THEN 'zyxshire' END"
+
+
 def is_valid(kind, value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)]
     if kind == "card":
@@ -66,20 +70,21 @@ def test_disclosing_terms_are_generalised_if_that_is_safe_and_else_removed(spark
     rows = [
         (1, "The Oncologist of Zyxtown: ann@example.com"),
         (2, "ANN@example.com, oncologist, Zyxtown, the 😀 end"),
-        (3, "once the"),
+        (3, "doctor the"),
         (4, "once of"),
-        (5, "oncoming once"),
+        (5, "oncoming doctor"),
         (6, "lonely 10.0.0.1 words"),
         (6, "lonely 10.0.0.1 words"),
         (None, "Call +3 782 822463 10005 or Mary Major."),
         (7, None),
     ]
-    result = sanitise(documents(spark, rows + FILLER), PrivacySettings(protected=["mary major"]))
+    settings = PrivacySettings(protected=["mary major"], generalise=taxonomy)
+    result = sanitise(documents(spark, rows + FILLER), settings)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
     assert Counter(map(tuple, result.select("doc_id", "text").collect())) == Counter(
         [
-            (1, "The onc* of [REMOVED]: [EMAIL]"),
-            (2, "[EMAIL], onc*, [REMOVED], the 😀 end"),
+            (1, "The doctor of [REMOVED]: [EMAIL]"),
+            (2, "[EMAIL], doctor, [REMOVED], the 😀 end"),
             *rows[2:5],
             *[(6, "[REMOVED] [IP] [REMOVED]")] * 2,
             (None, "Call [PHONE] or [NAME]."),
@@ -93,10 +98,24 @@ def test_an_entity_in_a_single_text_is_protected_from_its_terms(spark):
     common = [(100 + number, "the oncoming of") for number in range(200)]
     docs = documents(spark, [(1, "The oncologist of Zyxtown: ann@example.com"), *common])
     found = dict(sanitise(docs).select("doc_id", "text").collect())
-    assert found == dict(common) | {1: "The onc* of [REMOVED]: [EMAIL]"}
+    assert found == dict(common) | {1: "The [REMOVED] of [REMOVED]: [EMAIL]"}
+
+
+def test_a_term_gives_way_to_the_most_specific_safe_one_that_always_accompanies_it(spark):
+    rows = [
+        (1, "The oncologist, a hospital doctor: ann@example.com"),
+        (2, "ann@example.com is the hospital doctor and oncologist today"),
+    ]
+    usual = ["the doctor"] * 9 + ["the hospital"] * 20 + ["today"] * 5 + ["the a is and"] * 200
+    docs = documents(spark, [*rows, *enumerate(usual, start=10)])
+    found = dict(sanitise(docs).select("doc_id", "text").collect())
+    assert found[1] == "The doctor, a hospital doctor: [EMAIL]"
+    assert found[2] == "[EMAIL] is the hospital doctor and doctor today"
 
 
-def test_texts_with_rare_and_common_entities_match_brute_force(spark):
+@pytest.mark.parametrize("list_length", [0, 1, 16])
+def test_texts_with_rare_and_common_entities_match_brute_force(spark, monkeypatch, list_length):
+    monkeypatch.setattr("outreach.llm.pii._LIST_LENGTH", list_length)
     draw = random.Random(2)
     bags = [
         [f"w{int(900 ** draw.random())}" for _ in range(draw.randrange(1, 12))]
@@ -160,7 +179,7 @@ def test_flagged_terms_match_pointwise_mutual_information_by_brute_force(
     assert flagged == dict(enumerate(expected)) and 20 < sum(map(bool, expected)) < 120
 
 
-def test_a_directory_does_not_pair_every_address_with_every_name(spark, monkeypatch):
+def test_directories_do_not_pair_every_address_with_every_name(spark, monkeypatch):
     stored_rows = []
 
     def counting(rows, name):
@@ -171,10 +190,12 @@ def test_a_directory_does_not_pair_every_address_with_every_name(spark, monkeypa
     monkeypatch.setattr("outreach.llm.pii.materialize", counting)
     entries = [f"p{number} of box{number}@example.com" for number in range(300)]
     common = [(1000 + number, "of example com") for number in range(900)]
-    docs = documents(spark, [*enumerate(entries), (-1, "\n".join(entries)), *common])
+    directories = [(-1, "\n".join(entries)), (-2, "\n".join(reversed(entries)))]
+    docs = documents(spark, [*enumerate(entries), *directories, *common])
     found = dict(sanitise(docs).select("doc_id", "text").collect())
     entry = "[REMOVED] of [EMAIL]"
-    assert found == dict(common) | dict.fromkeys(range(300), entry) | {-1: "\n".join([entry] * 300)}
+    listed = dict.fromkeys([-1, -2], "\n".join([entry] * 300))
+    assert found == dict(common) | dict.fromkeys(range(300), entry) | listed
     assert max(stored_rows) < 20 * len(entries)
 
 
