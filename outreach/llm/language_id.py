@@ -8,14 +8,14 @@ of the sample is set aside to fit the temperature that turns scores into probabi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.draws import random_fraction, random_position
@@ -34,7 +34,8 @@ _CALIBRATION_EVERY = 5
 class LanguageSettings:
     """`sample_docs` bounds the labelled texts that weights are fitted on, evenly per language.
 
-    A model holds `2 ** hash_bits` weights per language. `alpha` and `beta` set FTRL's learning
+    N-grams are hashed to `2 ** hash_bits` features. Fitting keeps a weight per language for those
+    in the sample, and refuses more than `max_weights`. `alpha` and `beta` set FTRL's learning
     rates, and `l1` and `l2` its penalties.
     """
 
@@ -48,6 +49,7 @@ class LanguageSettings:
     l1: float = 0.02
     l2: float = 0.01
     seed: int = 42
+    max_weights: int = 1 << 25
 
     def __post_init__(self) -> None:
         if not 8 <= self.hash_bits <= 24:
@@ -56,8 +58,11 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`weights` has a row for each of the sorted `features` that the penalty has left any."""
+
     languages: tuple[str, ...]
     idf: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     temperature: float
     settings: LanguageSettings
@@ -77,14 +82,22 @@ def train_language_model(
     # Copies are drawn together, so a language's share of the sample rests on its different texts.
     sizes = {row.lang: row.texts for row in sorted(counts)}
     idf = _inverse_frequencies(labelled, sum(row.docs for row in counts), settings)
-    z = n = np.zeros((len(idf), len(sizes)), np.float32)
     if not sizes:
-        return LanguageModel((), idf, z, 1.0, settings)
+        return LanguageModel((), idf, np.empty(0, int), np.empty((0, 0), np.float32), 1.0, settings)
     examples = _examples(labelled, sizes, settings).persist()
     try:
+        fitted = examples.where("NOT set_aside")
+        features = np.sort(_document_counts(fitted, settings)[0])
+        if len(features) * len(sizes) > settings.max_weights:
+            raise ValueError(
+                f"{len(sizes)} languages and {len(features)} features need more than max_weights"
+            )
+        state = np.zeros((2, len(features), len(sizes)), np.float32)
         for _ in range(settings.passes):
-            z, n = _training_pass(examples.where("NOT set_aside"), idf, z, n, settings)
-        model = LanguageModel(tuple(sizes), idf, _ftrl_weights(z, n, settings), 1.0, settings)
+            state = _training_pass(fitted, idf, features, state, settings)
+        weights = _ftrl_weights(*state, settings)
+        kept = weights.any(axis=1)
+        model = LanguageModel(tuple(sizes), idf, features[kept], weights[kept], 1.0, settings)
         return replace(model, temperature=_fit_temperature(examples.where("set_aside"), model))
     finally:
         examples.unpersist()
@@ -94,9 +107,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, the likeliest language `lang_pred` and its `score`.
 
     Whole texts are read. A null text, a text without letters and any text under a model that knows
-    no language are `und` with score 0. Ties go to the first language in alphabetical order.
+    no language are `und` with score 0. Ties go to the first language in alphabetical order, and
+    an empty table gives no rows.
     """
-    return docs.select("doc_id", _prediction(model).alias("guess")).select("doc_id", "guess.*")
+    guess = _prediction(docs.sparkSession, model)
+    return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
 def keep_identified(
@@ -111,20 +126,20 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.expr(TEXT).rlike(r"\p{L}"))
-    guess = _prediction(model)
+    guess = _prediction(docs.sparkSession, model)
     wanted = guess["lang_pred"].isin(*(languages or model.languages))
     return docs.where(wanted & (guess["score"] >= min_score))
 
 
-def _prediction(model: LanguageModel) -> Column:
-    names = pa.array([*model.languages, UNDETERMINED])
+def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+    names, logits = pa.array([*model.languages, UNDETERMINED]), _scorer(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        if model.languages and known.any():
-            chances = _softmax(_logits(texts, model)[known] / model.temperature)
+        if len(names) > 1 and known.any():
+            chances = _softmax(logits(texts)[known])
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
@@ -166,12 +181,29 @@ def _tfidf(
         yield offsets, features, values
 
 
-def _logits(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    parts = [
-        np.add.reduceat(model.weights.take(features, axis=0) * values[:, None], offsets[:-1])
-        for offsets, features, values in _tfidf(texts, model.idf, model.settings)
-    ]
-    return np.concatenate(parts, dtype=np.float64)
+def _scorer(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to tempered logits. It fetches the model from one broadcast."""
+    settings, temperature = model.settings, model.temperature
+    # Features without weights share a last row of zeros.
+    weights = np.pad(model.weights, ((0, 1), (0, 0)))
+    shared = spark.sparkContext.broadcast((model.idf, _rows_of(model.features, settings), weights))
+
+    def logits(texts: pa.Array) -> np.ndarray:
+        idf, rows, table = shared.value
+        parts = [
+            np.add.reduceat(table.take(rows.take(features), axis=0) * values[:, None], offsets[:-1])
+            for offsets, features, values in _tfidf(texts, idf, settings)
+        ]
+        return np.concatenate(parts, dtype=np.float64) / temperature
+
+    return logits
+
+
+def _rows_of(features: np.ndarray, settings: LanguageSettings) -> np.ndarray:
+    """Every feature's place among `features`, or their number if it has none."""
+    rows = np.full(1 << settings.hash_bits, len(features), np.int32)
+    rows[features] = np.arange(len(features))
+    return rows
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -181,6 +213,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _inverse_frequencies(docs: DataFrame, total: int, settings: LanguageSettings) -> np.ndarray:
     """Smoothed IDF of each feature over all of `docs`, and 0 for those that never occur."""
+    features, counts = _document_counts(docs, settings)
+    idf = np.zeros(1 << settings.hash_bits, np.float32)
+    idf[features] = 1 + np.log((1 + total) / (1 + counts))
+    idf[_INTERCEPT] = 0
+    return idf
+
+
+def _document_counts(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur in `docs`, and in how many of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << settings.hash_bits, np.int64)
@@ -191,10 +232,7 @@ def _inverse_frequencies(docs: DataFrame, total: int, settings: LanguageSettings
 
     partial = docs.select("text").mapInArrow(count, "feature bigint, docs bigint")
     counts = aggregate(partial, ["feature"], "sum(docs) AS docs").toArrow()
-    idf = np.zeros(1 << settings.hash_bits, np.float32)
-    idf[counts["feature"].to_numpy()] = 1 + np.log((1 + total) / (1 + counts["docs"].to_numpy()))
-    idf[_INTERCEPT] = 0
-    return idf
+    return counts["feature"].to_numpy(), counts["docs"].to_numpy()
 
 
 def _examples(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
@@ -227,16 +265,25 @@ def _ftrl_weights(z: np.ndarray, n: np.ndarray, settings: LanguageSettings) -> n
 
 
 def _training_pass(
-    examples: DataFrame, idf: np.ndarray, z: np.ndarray, n: np.ndarray, settings: LanguageSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL through each shard from the same state, and average the states that they reach."""
+    examples: DataFrame,
+    idf: np.ndarray,
+    sampled: np.ndarray,
+    state: np.ndarray,
+    settings: LanguageSettings,
+) -> np.ndarray:
+    """Run FTRL through each shard from the same state, and average the states that they reach.
+
+    The state stacks FTRL's z and n for the `sampled` features.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast((idf, _rows_of(sampled, settings), state))
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("rank", "label", "text")])
+        frequencies, rows, (z, n) = shared.value
         labels, own_z, own_n = iter(shard["label"].to_pylist()), z.copy(), n.copy()
-        for offsets, features, values in _tfidf(shard["text"], idf, settings):
+        for offsets, features, values in _tfidf(shard["text"], frequencies, settings):
             for start, end in pairwise(offsets):
-                at, x = features[start:end], values[start:end]
+                at, x = rows[features[start:end]], values[start:end]
                 old_z, old_n = own_z.take(at, axis=0), own_n.take(at, axis=0)
                 weights = _ftrl_weights(old_z, old_n, settings)
                 error = _softmax(x @ weights)
@@ -251,10 +298,11 @@ def _training_pass(
     changes = examples.groupBy("shard").applyInArrow(learn, "cell bigint, z float, n float")
     total = aggregate(changes, ["cell"], "sum(z) AS z", "sum(n) AS n").toArrow()
     shards = examples.select("shard").distinct().count()
-    mixed = {"z": z.copy(), "n": n.copy()}
-    for name, state in mixed.items():
-        state.reshape(-1)[total["cell"].to_numpy()] += total[name].to_numpy() / shards
-    return mixed["z"], mixed["n"]
+    shared.unpersist()
+    mixed = state.copy()
+    for name, part in zip("zn", mixed):
+        part.reshape(-1)[total["cell"].to_numpy()] += total[name].to_numpy() / shards
+    return mixed
 
 
 def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
@@ -263,11 +311,11 @@ def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
     Targets are smoothed as in Platt scaling, so a sample without errors cannot drive it to zero.
     """
     temperatures = np.geomspace(0.05, 20, 121)
-    doubt = 1 / (examples.count() + 2)
+    doubt, logits_of = 1 / (examples.count() + 2), _scorer(examples.sparkSession, model)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = _logits(batch["text"], model)
+            logits = logits_of(batch["text"])
             targets = np.full(logits.shape, doubt / logits.shape[1])
             targets[np.arange(len(logits)), batch["label"].to_numpy()] += 1 - doubt
             loss = [

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from outreach.llm import jobs, language_id
@@ -82,6 +83,52 @@ def test_frequencies_cover_all_documents_and_the_penalty_zeroes_weights(spark):
     assert not fitted.weights.any()
 
 
+def test_weights_and_temperature_equal_a_plain_ftrl(spark):
+    rule = LanguageSettings(hash_bits=10, shards=1, passes=2, l1=0.15)
+    docs = documents(spark, corpus(range(15), 4))
+    model = train_language_model(docs, rule)
+    sample = language_id._examples(docs.select("text", "lang"), dict.fromkeys(ALPHABETS, 15), rule)
+    examples = sorted(sample.collect(), key=lambda row: (row.rank, row.label, row.text))
+    z, n = np.zeros((2, 1 << 10, 3))
+
+    def vector(text):
+        ((_, features, values),) = language_id._tfidf(pa.array([text]), model.idf, rule)
+        return np.bincount(features, values, 1 << 10)
+
+    def weights():
+        shrunk = np.sign(z) * np.maximum(np.abs(z) - rule.l1, 0)
+        return -shrunk / ((rule.beta + np.sqrt(n)) / rule.alpha + rule.l2)
+
+    def chances(row, temperature=1.0):
+        odds = np.exp(vector(row.text) @ weights() / temperature)
+        return odds / odds.sum()
+
+    for row in [row for row in examples if not row.set_aside] * rule.passes:
+        gradient = np.outer(vector(row.text), chances(row) - np.eye(3)[row.label])
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / rule.alpha * weights()
+        n += gradient**2
+    assert list(model.features) == list(np.flatnonzero(weights().any(axis=1)))
+    assert len(model.features) < np.count_nonzero(z.any(axis=1)) / 2
+    assert model.weights == pytest.approx(weights()[model.features], abs=1e-4)
+
+    unseen = [row for row in examples if row.set_aside]
+    targets = (np.eye(3) * (len(unseen) + 1) + 1 / 3) / (len(unseen) + 2)
+    losses = [
+        -sum(targets[row.label] @ np.log(chances(row, temperature)) for row in unseen)
+        for temperature in model.temperature * np.array([0.9, 1, 1.1])
+    ]
+    assert np.argmin(losses) == 1
+
+
+def test_a_model_is_measured_and_ties_go_to_the_first_language(spark):
+    docs = documents(spark, [(1, "a", "y"), (2, "b", "x")])
+    with pytest.raises(ValueError, match="2 languages and 9 features"):
+        train_language_model(docs, LanguageSettings(max_weights=17))
+    undecided = train_language_model(docs, LanguageSettings(l1=100.0))
+    assert {row[1:] for row in identify_language(docs, undecided).collect()} == {("x", 0.5)}
+    assert keep_identified(docs, undecided).count() == 2
+
+
 def test_copies_do_not_shrink_the_sample_of_their_language(spark, monkeypatch):
     draw, drawn = language_id._examples, Counter()
 
