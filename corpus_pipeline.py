@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return the columns of `documents`.
+all that the stage before it kept. All but the last return the columns they were given,
+whatever further ones there are. Every stage reads texts of any length whole, and gives no rows for
+an empty table.
 """
 
 from __future__ import annotations
@@ -17,32 +19,56 @@ from outreach.llm.packing import pack_documents
 from outreach.llm.secret_examples import starter_findings
 from outreach.llm.secret_scan import redact_secrets, train_secret_model
 from outreach.llm.toxicity import drop_toxic, train_toxicity_model
-from outreach.sources.storage import is_finished, scratch_path, scratch_scope, write_table
+from outreach.sources.storage import (
+    claim_folder,
+    fingerprint,
+    is_finished,
+    scratch_path,
+    scratch_scope,
+    write_table,
+)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognisably in one of the corpus's languages."""
+    """Drop the documents that are not recognisably in one of the corpus's languages.
+
+    Null, empty and letterless texts go. Repeated rows share their fate, and a text stays even if it
+    is split evenly between two languages.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents, having learnt the corpus's insults from `labels`."""
+    """Drop the toxic documents, having learnt the corpus's insults from `labels`.
+
+    Null and empty texts score lowest. Repeated rows share their fate, and even odds count as toxic.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep one document of each group whose five-word shingles are at least 0.8 alike.
+
+    The lowest id stays, once however often its row is repeated. Texts without words, and rows
+    without an id, are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts, and bring `n_chars` up to date."""
+    """Replace credentials in the texts, and bring `n_chars` up to date.
+
+    All rows stay, repeated or not, and a null text stays null. An even vote counts as a secret.
+    """
     redacted = redact_secrets(docs, train_secret_model(starter_findings(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 1,024, as one row per piece with its ids."""
+    """Cut the documents' tokens into sequences of 1,024, as one row per piece with its ids.
+
+    A null or empty text is its end token alone, and a repeated row is packed each time.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
 
 
@@ -58,10 +84,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each written as Parquet and read again by the next.
 
-    Given the same `out_dir`, a stopped run carries on after its last finished stage.
+    Given the same `out_dir`, a stopped run carries on after its last finished stage. A folder
+    that was started from other inputs is refused.
     """
     folder = out_dir or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    if out_dir:
+        inputs = {"documents": list(fingerprint(docs)), "labels": list(fingerprint(labels))}
+        claim_folder(spark, folder, {**inputs, "stages": [name for name, _ in STAGES]})
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if not is_finished(spark, path):

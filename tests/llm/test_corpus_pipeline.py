@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import stored
+from tests.llm.support import stored, with_clashes
 from tests.support import data_dir
 
 
@@ -51,6 +54,36 @@ def test_each_stage_acts_on_what_the_last_kept_and_a_rerun_resumes(spark, tmp_pa
     written = sorted((tmp_path / "out").rglob("*.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == pieces.count()
     assert sorted((tmp_path / "out").rglob("*.parquet")) == written
+    write_inputs(tmp_path, docs, labels)
+    with pytest.raises(ValueError, match="other .*documents"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize(
+    ("name", "counts"),
+    [
+        ("language_id", [0, 0, 1, 2, 1, 1]),
+        ("toxicity", [1, 1, 1, 2, 1, 1]),
+        ("near_duplicates", [1, 1, 1, 1, 0, 1]),
+        ("secret_scan", [1, 1, 1, 2, 1, 1]),
+        ("packing", [1, 1, 1, 2, 1, 1]),
+    ],
+)
+def test_each_stage_on_null_empty_long_repeated_and_tied_rows(spark, tmp_path, name, counts):
+    docs, labels = stored("documents", "sf0.001"), stored("labels", "sf0.001")
+    clean = {row["doc_id"] for row in labels if row["quality"] and not row["toxic"]}
+    words = max((d["text"] for d in docs if d["doc_id"] in clean), key=len).split()
+    copied, long = " ".join(words[::-2]), " ".join(words[::3] * 300)
+    odd = [(-1, None), (-2, ""), (-3, long), *((doc_id, copied) for doc_id in (-5, -5, -4, None))]
+    write_inputs(tmp_path, docs + [{"doc_id": k, "text": text} for k, text in odd], labels)
+    given = with_clashes(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, str(tmp_path))
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.columns == given.columns and result.where("doc_id = -3").first().text == long
+    kept = Counter(row.doc_id for row in result.select("doc_id").collect())
+    assert [kept[doc_id] for doc_id in (-1, -2, -3, -5, -4, None)] == counts
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
