@@ -4,10 +4,3 @@ Text operators read the columns `doc_id` and `text`, vector operators `vec_id` a
 Filters return the columns they were given. All other operators ignore further columns, so these
 can have any name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

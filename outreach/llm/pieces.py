@@ -70,7 +70,11 @@ class PieceModel:
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id` and `ids`. Characters that the model lacks become byte pieces, if it has them."""
+    """`doc_id` and `ids`. Characters that the model lacks become byte pieces, if it has them.
+
+    A text of any length is encoded whole, and an empty table gives no rows. Of segmentations with
+    equal scores, the one whose last piece is longest wins, as in SentencePiece itself.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows.drop_columns("text") for rows in _with_ids(batches, model))

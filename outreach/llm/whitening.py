@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from outreach.functions.sql import aggregate
 from outreach.llm.lanczos import leading_axes
 from outreach.llm.vectors import slabs, to_matrix, with_width
+from outreach.session import sum_in_tree
 from outreach.sources.storage import materialize, scratch_scope
 
 _USABLE = "size(embedding) > 0 AND forall(embedding, x -> abs(x) < double('inf'))"
@@ -110,8 +111,7 @@ def _blocks(vectors: DataFrame, origin: np.ndarray) -> RDD:
 
 
 def _total(blocks: RDD, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum a measure over all blocks, in a tree so that no single process adds many parts."""
-    return blocks.map(measure).treeReduce(np.add)
+    return sum_in_tree(blocks.map(measure), np.add)
 
 
 def _products(centred: RDD, direction: np.ndarray) -> tuple[np.ndarray, float]:

@@ -57,7 +57,8 @@ def test_a_byte_pair_model_encodes_and_decodes_as_sentencepiece_does(spark):
     )
 
 
-def test_a_unigram_model_encodes_and_decodes_as_sentencepiece_does(spark, tmp_path):
+@pytest.mark.parametrize("with_ties", [False, True])
+def test_a_unigram_model_encodes_and_decodes_as_sentencepiece_does(spark, tmp_path, with_ties):
     def field(number, body):
         return bytes([number << 3 | 2, len(body)]) + body
 
@@ -72,9 +73,9 @@ def test_a_unigram_model_encodes_and_decodes_as_sentencepiece_does(spark, tmp_pa
         *"▁abc", *("▁" * (k % 2) + "".join(draw.choices("abc", k=k % 4 + 1)) for k in range(60))
     }
     # Without runs of one letter, no two segmentations have the same pieces and so the same score.
-    texts = sorted(text for text in texts if len(set(text)) == len(text))
+    texts = sorted(text for text in texts if with_ties or len(set(text)) == len(text))
     special = piece("<unk>", 0, 2) + piece("<s>", 0, 3) + piece("<sep>", 0, 4)
-    normal = b"".join(piece(text, -1 - 5 * draw.random()) for text in texts)
+    normal = b"".join(piece(text, -2 if with_ties else -1 - 5 * draw.random()) for text in texts)
     (tmp_path / "small.model").write_bytes(special + normal + field(3, field(1, b"identity")))
     samples = random_texts(["abc ", "cab ", "bca", " ", "x", "é", "<sep>"], 200)
     assert_matches_the_library(spark, str(tmp_path / "small.model"), [*ODD_TEXTS, *samples])

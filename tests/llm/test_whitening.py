@@ -87,7 +87,8 @@ def test_the_job_equals_a_dense_eigendecomposition(spark, tmp_path):
     rows = [*enumerate(points.tolist()), *odd]
     embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     result = jobs.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
-    got = {name: np.reshape(cells, (-1, 16)) for name, cells in result.toArrow().to_pydict().items()}
+    columns = result.toArrow().to_pydict()
+    got = {name: np.reshape(cells, (-1, 16)) for name, cells in columns.items()}
 
     x = np.floor(64 * points.astype(float)).astype(int) + 1_000_000
     fitted = np.unique(x, axis=0)
