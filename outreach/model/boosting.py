@@ -82,9 +82,8 @@ class _Progress:
         n_rounds = 0
         while stored := read_json(self.spark, self._path(n_rounds)):
             if changed := [name for name, own in self.fit.items() if stored["fit"][name] != own]:
-                raise ForeignProgressError(
-                    f"{self.folder} holds a fit with other {' and '.join(changed)}; use a new folder"
-                )
+                other = " and ".join(changed)
+                raise ForeignProgressError(f"{self.folder} holds a fit with other {other}")
             n_rounds += len(stored["trees"])
             yield BoostedTrees.from_json(stored)
 

@@ -74,7 +74,8 @@ class ModelRegistry:
     def record(self, decision: Decision) -> None:
         """Store a decision, and put its winner live."""
         winner = decision.candidate_version if decision.promoted else decision.live_version
-        self._store({"live": winner, "decisions": [*self._state()["decisions"], decision._asdict()]})
+        decisions = [*self._state()["decisions"], decision._asdict()]
+        self._store({"live": winner, "decisions": decisions})
 
     def _store(self, state: Mapping) -> None:
         if not self.has(state["live"]):

@@ -1,4 +1,4 @@
-"""What would have become of past contacts, had customers been reached only on their best channels."""
+"""Past contacts as they would have been, had customers been reached only on their best channels."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from outreach.vocabulary import CHANNELS
 def replay_contacts(
     touchpoints: DataFrame, window: DateWindow, policies: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Per limit `k`, the contacts that each policy keeps and saves, and the kept clicks and revenue.
+    """Per limit `k`, the contacts that each policy keeps and saves, and its clicks and revenue.
 
     A policy has a `ranking` of all channels per `customer_id`, and keeps a contact on one of the
     first k. Contacts are the touchpoints during `window` of ranked customers on listed channels.

@@ -30,8 +30,8 @@ _FOLDING_LEAD = 80
 class Demand(NamedTuple):
     """Per pool, its takers by sharp and by blurred choice.
 
-    `rivals` has a column for each ordered pair of pools that customers waver between, and `wavering`
-    the summed products of their two chances. No seat is the pool after the last.
+    `rivals` has a column for each ordered pair of pools that customers waver between, and
+    `wavering` the summed products of their two chances. No seat is the pool after the last.
     """
 
     sharp: np.ndarray
@@ -126,8 +126,8 @@ def _choices(pools: np.ndarray, worths: np.ndarray, prices: np.ndarray, blur: fl
     odds = np.exp(-behind / blur) * is_possible
     chances, size = odds / odds.sum(axis=1, keepdims=True), len(prices) + 1
     counts = np.bincount(taken, minlength=size), np.bincount(pools.ravel(), chances.ravel(), size)
-    are_rivals = is_possible[:, :, None] & is_possible[:, None] & ~np.eye(pools.shape[1], dtype=bool)
-    row, one, other = np.nonzero(are_rivals)
+    differ = ~np.eye(pools.shape[1], dtype=bool)
+    row, one, other = np.nonzero(is_possible[:, :, None] & is_possible[:, None] & differ)
     pairs = pools[row, one] * size + pools[row, other]
     return np.array(counts), *_sum_by_pair(pairs, chances[row, one] * chances[row, other])
 

@@ -41,7 +41,7 @@ def customer_overview(
     """Everyone in any of the four `tables`, or those of them in `customer_ids`.
 
     `outcome` says whose first choice was the label. A full outer join would lose the tables' common
-    buckets. So each table brings the customers whom the earlier ones lack, joined to the later ones.
+    buckets. So each table brings the ids that the earlier ones lack, joined to the later ones.
     """
     wanted = "customer_id IS NOT NULL"
     if customer_ids is not None:

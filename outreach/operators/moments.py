@@ -44,7 +44,8 @@ def column_moments(rows: DataFrame, names: Sequence[str], by: Sequence[str]) ->
         F.expr(f"CAST({literal(list(names))} AS array<string>) AS feature_name"),
         *(vector_to_array(f"summary.{metric}").alias(name) for name, metric in _METRICS.items()),
     )
-    columns = arrays.selectExpr(*by, "n", f"inline(arrays_zip(feature_name, {', '.join(_METRICS)}))")
+    zipped = f"arrays_zip(feature_name, {', '.join(_METRICS)})"
+    columns = arrays.selectExpr(*by, "n", f"inline({zipped})")
     return columns.where("feature_name IS NOT NULL").selectExpr(
         *by,
         "feature_name",
@@ -59,7 +60,7 @@ def column_moments(rows: DataFrame, names: Sequence[str], by: Sequence[str]) ->
 
 
 def correlations(rows: DataFrame, names: Sequence[str], constant: Collection[str]) -> DataFrame:
-    """Pearson's `correlation` for each `feature_a` and `feature_b`; null if either is `constant`."""
+    """Pearson's `correlation` per `feature_a` and `feature_b`; null if either is `constant`."""
     varying, found = [name for name in names if name not in constant], {}
     if varying:
         vectors = rows.select(_vector(varying).alias("cells"))

@@ -44,7 +44,7 @@ def clearing_prices(
             return prices
         if blur < _LAST_BLUR:
             off = np.abs(demand.sharp - seats)[(prices > 0) | (demand.sharp > seats)].sum()
-            raise UnsettledPricesError(f"{off:.0f} customers are too alike to be told apart by price")
+            raise UnsettledPricesError(f"{off:.0f} customers are too alike to be priced apart")
         # Balanced prices approach their limit in step with the blur, which predicts the next ones.
         trend = 0 if earlier is None else (prices - earlier) / _SHARPENING
         prices, earlier, blur = (prices + trend).clip(0), prices, blur / _SHARPENING

@@ -155,9 +155,10 @@ def contact_policy_replay(
     run = Workspace(spark, data_dir, workspace)
     run.plan_both_splits()
     by_rule, by_model = run.gather(run.rule_predictions, run.model_predictions)
+    likeliest_first = f"{serving.by_probability()}.channel"
     policies = {
         "rule": by_rule.selectExpr("customer_id", f"{array_of(RANK_COLUMNS)} AS ranking"),
-        "model": by_model.selectExpr("customer_id", f"{serving.by_probability()}.channel AS ranking"),
+        "model": by_model.selectExpr("customer_id", f"{likeliest_first} AS ranking"),
     }
     return replay_contacts(run.tables.read(TOUCHPOINTS), run.holdout.labels, policies)
 

@@ -21,8 +21,8 @@ def customer_mart(
     """Publish the holdout's features, labels and both predictions, and join them per customer.
 
     The catalog tables `<prefix>_features`, `_labels`, `_rule_predictions` and `_model_predictions`
-    replace earlier ones, and join on `customer_id` without a shuffle. Their files are in `mart_dir`,
-    by default the workspace's `mart`. Publishing the same rows again changes nothing.
+    replace earlier ones, and join on `customer_id` without a shuffle. Their files are in
+    `mart_dir`, by default the workspace's `mart`. Publishing the same rows again changes nothing.
     """
     run = Workspace(spark, data_dir, workspace)
     run.plan_both_splits()

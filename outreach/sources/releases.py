@@ -23,7 +23,7 @@ class Release:
 def new_release(spark: SparkSession, folder: str) -> Iterator[Release]:
     """A new version in `folder`, which becomes the current one if the block ends without an error.
 
-    Otherwise that new version, and nothing else, is removed. Earlier versions stay for their readers.
+    Otherwise that new version, and nothing else, is removed. Earlier ones stay for their readers.
     """
     made = OwnFolders(spark)
     release = Release(made.make(folder, "release"), {})

@@ -23,7 +23,7 @@ class RawTables:
 
     Tables are read with their declared schemas, and NaN becomes null on the way in, so aggregates
     downstream skip both alike. Declare `single_line_csv` if no CSV field holds a line break, and a
-    large file is read by many tasks. If some do, `csv_part_bytes` has it read in parts of that size.
+    large file is read by many tasks. If some do, `csv_part_bytes` has it read in such parts.
     """
 
     spark: SparkSession

@@ -59,7 +59,7 @@ def test_customer_totals_and_averages(session, tmp_path):
     baskets += [[1e14, 0.01, -1e14], [1e300, -0.03, -1e300, nan], [-1e9, 1e-9], [0.01, 1e-200]]
     baskets += [[0.01, 0.0], [99999999999999.99] * 700, [1.7e308] * 2, [5.5, -5.5], [None, inf], []]
     write_raw(tmp_path, CUSTOMERS, "age", [(30,)] * len(baskets))
-    orders = [(f"id_{k:04d}", "2023-06-01", value) for k, own in enumerate(baskets) for value in own]
+    orders = [(f"id_{k:04d}", "2023-06-01", v) for k, own in enumerate(baskets) for v in own]
     write_raw(tmp_path, ORDERS, "customer_id order_timestamp order_value", orders)
     found = sorted(revenue.customer_value_as_of(session, str(tmp_path)).collect())
     for row, basket in zip(found, baskets, strict=True):

@@ -49,7 +49,8 @@ def test_every_id_of_any_table_has_one_row_and_an_outcome(mart):
     overview = customer_overview(mart.open())
     rows = by_key(overview.where("length(customer_id) = 2"))
     assert overview.count() == N_CUSTOMERS + 1
-    assert rows["c0"] == ("c0", None, 0, 7, 14, "Email", 1 / 2, "Email", 1 / 3, "Email", False, "both")
+    assert rows["c0"][:5] == ("c0", None, 0, 7, 14)
+    assert rows["c0"][5:] == ("Email", 1 / 2, "Email", 1 / 3, "Email", False, "both")
     assert rows["C0"] == ("C0", *[None] * 8, "Email", False, "unscored")
     assert rows["c7"][1:6] == (None, None, None, None, "Direct")
     outcomes = [rows[f"c{k}"].outcome for k in range(1, 5)]

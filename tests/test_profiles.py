@@ -18,7 +18,8 @@ def shop(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shop")
     for table in EXPORTED_TABLES:
         write_raw(folder, table, table.id_column, [])
-    people = zip("abcdef", ["New", "New", "At Risk", "At Risk", "new", None], [20, None, 70, 9, 9, 9])
+    segments = ["New", "New", "At Risk", "At Risk", "new", None]
+    people = zip("abcdef", segments, [20, None, 70, 9, 9, 9])
     write_raw(folder, CUSTOMERS, "customer_id customer_segment age", list(people))
     touches = [
         ("a", "2023-11-01", "Email", 0.1),

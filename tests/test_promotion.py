@@ -17,8 +17,8 @@ SMALL = ModelSettings(n_rounds=10, min_rows_per_leaf=5, learning_rate=0.2)
 
 
 def promote(spark, folder, last_day, settings=SMALL):
-    history = DateWindow.parse(f"2023-06-01..{last_day}")
-    decisions = monthly_model_promotion(spark, data_dir("sf0.001"), str(folder), history, 5, settings)
+    source, history = data_dir("sf0.001"), DateWindow.parse(f"2023-06-01..{last_day}")
+    decisions = monthly_model_promotion(spark, source, str(folder), history, 5, settings)
     return sorted(decisions.collect())
 
 

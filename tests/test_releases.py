@@ -1,5 +1,7 @@
 """Features are checked as they are written, and released only if they pass."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from outreach.operators.feature_checks import FeatureCheckError, measure_while_w
 from outreach.plans.features import checked_feature_release, feature_quality_checks
 from outreach.sources.releases import current_release, read_release
 from outreach.sources.schemas import CUSTOMERS
+from outreach.sources.storage import materialize
 from tests.support import by_key, write_raw
 
 HEADER = "customer_id,recency_Email_tp_days,tp_Email_count\n"
@@ -36,7 +39,7 @@ def test_each_row_is_computed_once_for_both_the_write_and_its_figures(spark):
     odd = "CASE id WHEN 3 THEN double('nan') WHEN 4 THEN double('inf') WHEN 5 THEN NULL ELSE id END"
     rows = spark.range(100).mapInArrow(count_rows, "id long")
     rows = rows.select(F.col("id").cast("string").alias("customer_id"), F.expr(odd).alias("age"))
-    _, measured = measure_while_writing(rows, lambda r: r.write.format("noop").mode("append").save())
+    _, measured = measure_while_writing(rows, partial(materialize, name="rows"))
     assert by_key(measured, "feature_name")["age"][1:] == (100, 2, 1, 0, 99)
     assert computed.value == 100
 

@@ -22,7 +22,8 @@ def test_values_age_late_rows_count_and_old_state_expires(spark, tmp_path):
         )
         return {name: row[2:] for name, row in by_key(stored).items()}
 
-    early = [("quiet", "1969-03-03 23:59:58"), ("quiet", "1969-03-03 23:59:59.5"), (None, "1999-01-01")]
+    early = [("quiet", "1969-03-03 23:59:58"), ("quiet", "1969-03-03 23:59:59.5")]
+    early.append((None, "1999-01-01"))
     assert land("first", early, [("gone", "1969-03-02"), ("busy", "1969-03-05")]) == {
         "quiet": (date(1969, 3, 5), 2, 0, 2, 10, 0.5),
         "gone": (date(1969, 3, 5), 0, 1, 10, 3, 0),
