@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,8 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
     placeholder = either(variable, f"upper({variable})", filler)
     numbered_name = joined(either("words", "camel", "spoken"), run(string.digits, 1, 4))
     link = joined("spoken", "'/'", run(string.digits, 2, 8), "'/'", "words")
+    letters = partial(run, string.ascii_letters, 3, 16)
+    short_words = [form(word) for word in DICTIONARY if len(word) < 5 for form in (str, str.title)]
     sentence = either(run(DICTIONARY, 1, 6, "' '"), f"initcap({run(syllables, 1, 4)})")
     term = either(pick(_PLAIN_VALUES), run(string.digits, 1, 3), pick(DICTIONARY), "words")
     plain = either(term, sentence, joined(term, pick(_CLOSINGS)))
@@ -111,6 +114,8 @@ def starter_findings(spark: SparkSession, per_kind: int = 150, seed: int = 42) -
         (True, either(chosen, run(_ALPHANUMERIC + "!#@", 8, 16)), assigned, "anywhere"),
         (True, either(short, typed), either(assigned, header), "anywhere"),
         (True, run(string.ascii_letters, 8, 40), assigned, "anywhere"),
+        # Random letters can spell a short word by chance.
+        (True, joined(letters(), pick(short_words), letters()), assigned, "anywhere"),
         (True, either(run(_HEX, 8, 16), run(string.digits, 6, 16)), assigned, "anywhere"),
         (True, "opaque", "prose", "anywhere"),
         (False, run(_ALPHANUMERIC + "+/", 24, 300), "'src=\"data:image/png;base64,'", "anywhere"),
