@@ -22,6 +22,7 @@ _VISIT = [*_SET_KEY, "copies", "n_shingles", "block", "other"]
 # A shingle in the prefixes of more blocks is crowded, and each of them scouts so many others.
 _CROWD_BLOCKS = 8
 _SCOUTED_BLOCKS = 2
+_CHAIN_BLOCKS = 100_000
 # Up to so many sets of a block that have a prefix shingle are paired one by one.
 _FEW_SETS = 4
 
@@ -71,12 +72,13 @@ def candidate_tiles(sets: DataFrame, contents: DataFrame, settings: JaccardSetti
 def scouting_pairs(sets: DataFrame, contents: DataFrame) -> DataFrame:
     """A few `other` blocks for each `block` with crowded shingles: those that share the most."""
     postings = sets.join(contents, _SET_KEY).selectExpr("block", "explode(prefix) AS token")
-    chained = aggregate(postings, ["token", "block"], "count(*) AS holding").selectExpr(
-        "*",
-        "count(*) OVER (PARTITION BY token) AS blocks",
-        "lead(block) OVER (PARTITION BY token ORDER BY holding, block) AS other",
-    )
-    crowded = chained.where(f"blocks > {_CROWD_BLOCKS} AND other IS NOT NULL")
+    holders = materialize(aggregate(postings, ["token", "block"], "count(*) AS holding"), "holders")
+    crowds = aggregate(holders, ["token"], "count(*) AS blocks").where(f"blocks > {_CROWD_BLOCKS}")
+    # Each token deals a huge crowd into chains of its own, so together they still connect it.
+    chain = f"token, pmod(xxhash64(token, block), ceil(blocks / {_CHAIN_BLOCKS}))"
+    following = f"lead(block) OVER (PARTITION BY {chain} ORDER BY holding, block) AS other"
+    chained = join_salted(holders, crowds, ["token"], "block").selectExpr("*", following)
+    crowded = chained.where("other IS NOT NULL")
     rank = "row_number() OVER (PARTITION BY block ORDER BY shared DESC, other) AS rank"
     ranked = aggregate(crowded, ["block", "other"], "sum(holding) AS shared").selectExpr("*", rank)
     both_ways = "stack(2, block, other, other, block) AS (block, other)"
