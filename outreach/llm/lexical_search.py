@@ -116,12 +116,13 @@ class LexicalIndex:
         numbered = "monotonically_increasing_id() AS query_no"
         items = materialize(items.selectExpr("item_id", numbered, f"{_TERMS} AS terms"), "queries")
         n_terms = aggregate(items, [], "coalesce(sum(size(terms)), 0)").first()[0]
-        wanted = _wanted_terms(items, max(1, math.ceil(n_terms / block_terms)))
-
-        weighted = materialize(self._weigh(wanted), "wanted")
-        if is_small(weighted):
-            tiles = self.postings.join(F.broadcast(weighted), "term")
+        n_blocks = max(1, math.ceil(n_terms / block_terms))
+        wanted = materialize(_wanted_terms(items, n_blocks), "wanted")
+        if is_small(wanted):
+            postings = self.postings.join(F.broadcast(wanted.select("term")), "term", "left_semi")
+            tiles = self.postings.join(F.broadcast(self._weigh(wanted, postings)), "term")
         else:
+            weighted = self._weigh(wanted, self.postings)
             tiles = join_salted(self.postings, weighted, ["term"], "shard")
         corpus_size = self.n_docs, self.n_terms
 
@@ -137,9 +138,9 @@ class LexicalIndex:
         best = found.selectExpr("*", rank).where(f"rank <= {int(k)}")
         return best.join(items, "query_no").select("item_id", "rank", "doc_id", "score")
 
-    def _weigh(self, wanted: DataFrame) -> DataFrame:
+    def _weigh(self, wanted: DataFrame, postings: DataFrame) -> DataFrame:
         """Multiply each use of a term by a thousand times its inverse document frequency."""
-        frequencies = aggregate(self.postings, ["term"], "sum(n_docs) AS df")
+        frequencies = aggregate(postings, ["term"], "sum(n_docs) AS df")
         weight = f"floor(1000 * ln({2 * self.n_docs + 2}D / (2 * df + 1)))"
         uses = f"transform(uses, one -> struct(one.query_no, one.repeats * {weight} AS weight))"
         known = wanted.join(frequencies, "term").where(f"term = '' OR {weight} > 0")
