@@ -43,6 +43,8 @@ class ModelSettings:
             raise ValueError(f"The learner must be one of {LEARNERS}, got '{self.learner}'")
         if self.n_rounds < 1 or self.max_leaves < 2 or self.patience < 1:
             raise ValueError("A model needs at least one round, one of patience and two leaves")
+        if self.learner == "boosted" and self.seed < 0:
+            raise ValueError(f"The seed of a boosted model must not be negative, got {self.seed}")
         if not self.learning_rate > 0:
             raise ValueError(f"The learning rate must be above 0, got {self.learning_rate}")
 

@@ -72,7 +72,8 @@ def _numbered_lines(spark: SparkSession, path: str, part_bytes: int | None) -> D
     # The size of parts is a session setting, so it is changed in a session of its own.
     reading = spark.newSession()
     for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
-        reading.conf.set(name, value)
+        if reading.conf.isModifiable(name) or not name.startswith("spark."):
+            reading.conf.set(name, value)
     if part_bytes:
         reading.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
     lines = reading.read.text(path, lineSep="\n").selectExpr(
