@@ -32,8 +32,8 @@ from outreach.sources.storage import (
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not recognisably in one of the corpus's languages.
 
-    Null, empty and letterless texts go. Repeated rows share their fate, and a text stays even if it
-    is split evenly between two languages.
+    Null, empty and letterless texts go. Repeated rows share their fate, and a text stays from a
+    probability of exactly a half.
     """
     return keep_identified(docs, train_language_model(docs))
 
