@@ -182,10 +182,11 @@ def _revealing_spans(texts: DataFrame, exposed: DataFrame, settings: PrivacySett
     occurrences = (
         different.join(risky, "text_key", "left_semi")
         .selectExpr("text_key", f"inline(concat({masks}, {located}))")
+        .join(risky.selectExpr("*", "true AS is_risky"), ["text_key", "term"], "left")
         .selectExpr("*", f"max(if(term IS NULL, end, 0)) OVER ({in_order}) AS masked_to")
         .where("`end` > masked_to")
         .selectExpr("*", f"collect_list(term) OVER ({in_order} {around}) AS nearby")
-        .join(risky, ["text_key", "term"])
+        .where("is_risky")
         .selectExpr("text_key", "term", "struct(start, end) AS span", "nearby")
     )
     occurrences = materialize(occurrences, "occurrences")
