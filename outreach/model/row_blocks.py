@@ -6,6 +6,7 @@ does not depend on how rows are divided, on retried tasks, or on where a fit was
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
@@ -51,7 +52,7 @@ class RowBlock:
         # feature's usual bin gets what remains of a node's total.
         usual = np.array([np.bincount(own, minlength=1).argmax() for own in self.binned], int)
         rows_listed, features = np.nonzero(self.binned.T != usual)
-        self.listed_rows = rows_listed.astype(np.int32)
+        self.n_listed = np.bincount(rows_listed, minlength=len(table))
         self.listed_cells = np.int32(bins.first_cell[features] + self.binned[features, rows_listed])
         self.usual_cells = bins.first_cell + usual
         self.scores, self.n_trees, self._errors = np.zeros((len(table), N_CLASSES)), 0, None
@@ -76,13 +77,14 @@ class RowBlock:
                 inside &= (self.binned[feature] <= self._bin(feature, threshold)) == is_low
             node_of[inside] = number
         shape = len(nodes), len(self.bins.feature_of)
-        wanted = np.flatnonzero((node_of >= 0).take(self.listed_rows))
-        rows = self.listed_rows.take(wanted).astype(np.intp)
-        cells = node_of.take(rows) * shape[1] + self.listed_cells.take(wanted)
+        is_wanted = node_of >= 0
+        node_of, n_listed = node_of[is_wanted], self.n_listed[is_wanted]
+        cells = np.repeat(node_of * shape[1], n_listed)
+        cells += self.listed_cells[np.repeat(is_wanted, self.n_listed)]
         sums = np.empty((shape[0], len(figures), shape[1]), np.int64)
-        for place, figure in enumerate(figures):
-            listed = np.bincount(cells, figure.take(rows), shape[0] * shape[1]).reshape(shape)
-            totals = np.bincount(node_of + 1, figure, shape[0] + 1)[1:, None]
+        for place, figure in enumerate(figures.compress(is_wanted, axis=1)):
+            listed = np.bincount(cells, figure.repeat(n_listed), math.prod(shape)).reshape(shape)
+            totals = np.bincount(node_of, figure, shape[0])[:, None]
             listed[:, self.usual_cells] = totals - np.add.reduceat(listed, self.bins.first_cell, 1)
             sums[:, place] = listed
         return losses, sums
