@@ -16,7 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import finite_or_zero
-from outreach.functions.sql import aggregate, literal
+from outreach.functions.sql import aggregate, literal, one_of
 from outreach.operators.feature_catalog import (
     DEFAULT_MINUTES_TO_OPEN,
     FEATURES,
@@ -47,6 +47,8 @@ from outreach.sources.schemas import (
 )
 from outreach.sources.storage import materialize
 
+_SHORTEST_MONTH_DAYS = 28
+
 
 @dataclass(frozen=True)
 class Activity:
@@ -133,6 +135,41 @@ def window_events(
     return dated.selectExpr("*", *helpers)
 
 
+def month_events(
+    events: DataFrame,
+    log: EventLog,
+    months: Collection[str] | None = None,
+    momentum_days: int = MOMENTUM_DAYS,
+) -> DataFrame:
+    """`window_events` for some `months`, named like `2023-11`, or for every month there is.
+
+    An event's month follows from its time, so the work does not grow with the number of months. A
+    touchpoint is repeated only for the later ones whose momentum period reaches back to it.
+    """
+    _require_momentum(momentum_days)
+    timestamp, days = log.time_column, momentum_days if log is TOUCHPOINTS else 1
+    events = events.where(f"customer_id IS NOT NULL AND {timestamp} IS NOT NULL")
+    if months:
+        first, last = DateWindow.parse(min(months)), DateWindow.parse(max(months))
+        span = DateWindow(_with_momentum(first, days).first_day, last.last_day)
+        events = events.where(span.holds(timestamp))
+    is_recent = f"datediff(month_end, date({timestamp} + INTERVAL 1 SECOND)) < {days - 1}"
+    helpers = [f"datediff(month_end, date({timestamp})) AS days_ago"]
+    if log is SESSIONS:
+        helpers.append("channel AS sess_channel")
+    if log is TOUCHPOINTS:
+        helpers.append("IF(months_later = 0, channel, NULL) AS tp_channel")
+        helpers.append(f"IF({is_recent}, channel, NULL) AS recent_channel")
+    reach = literal(list(range((days - 1) // _SHORTEST_MONTH_DAYS + 1)))
+    dated = (
+        events.selectExpr("*", f"explode({reach}) AS months_later")
+        .selectExpr("*", f"last_day(add_months(date({timestamp}), months_later)) AS month_end")
+        .where(f"months_later = 0 OR {is_recent}")
+        .selectExpr("left(string(month_end), 7) AS split_name", *events.columns, *helpers)
+    )
+    return dated if months is None else dated.where(one_of("split_name", months))
+
+
 def total_expressions(log: EventLog, names: Collection[str] | None = None) -> list[str]:
     """The aggregates over `window_events` of `log` that the features in `names` need."""
     inputs = _formula_inputs(names)
@@ -190,10 +227,14 @@ def _formula_inputs(names: Collection[str] | None) -> set[str]:
     return {word for feature in _select(names) for word in re.findall(r"\w+", feature.formula)}
 
 
-def _momentum_start(window: DateWindow, days: int) -> datetime:
-    """The period runs from the last second of its first day to the end of the window."""
+def _require_momentum(days: int) -> None:
     if days < 1:
         raise ValueError(f"Momentum needs at least one day, got {days}")
+
+
+def _momentum_start(window: DateWindow, days: int) -> datetime:
+    """The period runs from the last second of its first day to the end of the window."""
+    _require_momentum(days)
     return datetime.combine(window.last_day - timedelta(days - 1), time(23, 59, 59))
 
 

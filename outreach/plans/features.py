@@ -50,12 +50,20 @@ def incremental_feature_table(
     totals = MonthlyTotals(spark, totals_dir or scratch_path(spark, "totals"), momentum_days)
     needed = {month for split in splits for month in split.features.months()}
     totals.update(tables.read, needed - totals.months() | set(refresh.months() if refresh else ()))
+    return merge_features(totals, tables.read(CUSTOMERS), splits)
+
+
+def merge_features(
+    totals: MonthlyTotals, customers: DataFrame, splits: Sequence[Split]
+) -> DataFrame:
+    """The rows of `feature_table` for `customers`, from stored totals alone."""
 
     def features_of(split: Split) -> DataFrame:
-        features = totals.activity(split.features).features_for(tables.read(CUSTOMERS))
+        features = totals.activity(split.features).features_for(customers)
         return features.selectExpr(f"{literal(split.name)} AS split_name", "*")
 
-    return reduce(DataFrame.union, in_parallel(spark, (partial(features_of, s) for s in splits)))
+    merges = (partial(features_of, split) for split in splits)
+    return reduce(DataFrame.union, in_parallel(totals.spark, merges))
 
 
 def feature_export(

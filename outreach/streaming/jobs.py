@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.numeric import finite_or_zero
-from outreach.functions.sql import aggregate, one_of
+from outreach.functions.sql import aggregate, literal, one_of
 from outreach.model import ChannelModel
 from outreach.operators import features, labels, rule
 from outreach.operators.feature_catalog import MOMENTUM_DAYS
 from outreach.operators.log_profile import daily_activity
-from outreach.periods import HOLDOUT, TRAIN, DateWindow
+from outreach.operators.monthly_totals import MonthlyTotals
+from outreach.periods import HOLDOUT, SPLITS, TRAIN, DateWindow, Split
+from outreach.plans.features import merge_features
 from outreach.plans.workspace import Workspace
 from outreach.session import in_parallel
 from outreach.sources.buckets import in_buckets, rows_for
 from outreach.sources.keyed_table import KeyedTable
-from outreach.sources.schemas import CUSTOMERS, SESSIONS, TOUCHPOINTS
+from outreach.sources.schemas import CUSTOMERS, EVENT_LOGS, SESSIONS, TOUCHPOINTS
 from outreach.sources.storage import is_finished, read_json, scratch_path, write_json, write_table
 from outreach.sources.tables import RawTables
 from outreach.streaming.rolling import RollingWindow
@@ -111,6 +113,41 @@ def stream_rolling_recency(
     return maintain(counts, table, out_dir, pace, window.advance).drop("days")
 
 
+def stream_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    splits: Sequence[Split] = SPLITS,
+    momentum_days: int = MOMENTUM_DAYS,
+) -> DataFrame:
+    """Keep monthly totals current from all five event logs, and merge the feature table from them.
+
+    Each event is read once and added to the month it is dated in, however late it comes. The stream
+    holds no state: `<out_dir>/totals` has all months, and serves any window of whole ones.
+    """
+    out_dir = out_dir or scratch_path(spark, "live_features")
+    tables = RawTables(spark, data_dir)
+    totals = MonthlyTotals(spark, f"{out_dir}/totals", momentum_days)
+    feeds = (
+        tables.stream(log, pace.files_per_batch).selectExpr("*", f"{literal(log.name)} AS log_name")
+        for log in EVENT_LOGS
+    )
+    feed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            totals.add(lambda log: batch.where(f"log_name = {literal(log.name)}"), batch_id)
+        finally:
+            batch.unpersist()
+
+    run(feed.writeStream.foreachBatch(add), out_dir, pace)
+    if totals.last_batch() is None:
+        add(no_rows(feed), -1)
+    return merge_features(totals, tables.read(CUSTOMERS), splits)
+
+
 def stream_channel_labels(
     spark: SparkSession,
     data_dir: str,

@@ -1,10 +1,13 @@
 """What the tables of `outreach.streaming.jobs` hold once everything has arrived, in DuckDB SQL."""
 
+from outreach.plans import features_sql
 from outreach.plans.labels_sql import CHANNEL_LABELS, CONTACTS
 from outreach.plans.rule_sql import ranked, scores_for
 from outreach.plans.targeting_sql import ACTIVE_CUSTOMERS
 from outreach.vocabulary import CHANNELS
 
+STREAM_FEATURE_TABLE = features_sql.FEATURE_TABLE
+
 STREAM_SESSION_INGEST = """
 SELECT DISTINCT * REPLACE (if(isnan(engagement_score), NULL, engagement_score) AS engagement_score,
                            if(isnan(bounce_rate), NULL, bounce_rate) AS bounce_rate),
