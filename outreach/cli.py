@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outreach.model import QUICK_FOREST, ModelSettings
 from outreach.operators.labels import LabelRules
 from outreach.operators.rule import RuleWeights
+from outreach.operators.table_checks import ShapeLimits
 from outreach.periods import DateWindow, Split
 from outreach.plans import (
     dashboard,
@@ -58,6 +59,7 @@ _READERS: dict[type, Callable[[str], object]] = {
     LabelRules: lambda text: LabelRules(**json.loads(text)),
     sensitivity.Scenario: lambda text: _scenario(**json.loads(text)),
     RuleWeights: lambda text: RuleWeights(**json.loads(text)),
+    ShapeLimits: lambda text: ShapeLimits(**json.loads(text)),
     Pace: lambda text: Pace(**json.loads(text)),
 }
 

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outreach.functions.sql import small_table
+from outreach.operators import table_checks
 from outreach.operators.log_profile import column_shapes
+from outreach.operators.table_checks import Shape, ShapeLimits, TableCheckError
 from outreach.session import in_parallel
 from outreach.sources.csv_parts import PLACE_COLUMNS, read_csv_in_parts
+from outreach.sources.releases import current_release, new_release
 from outreach.sources.schemas import CUSTOMERS, EXPORTED_TABLES, TOUCHPOINT_LINES, Table
 from outreach.sources.storage import scratch_path, scratch_scope, write_table
 from outreach.sources.tables import RawTables, as_declared, export_types
 from outreach.sources.touchpoint_lines import FIELDS, parse_lines
 
+log = logging.getLogger(__name__)
+
 
 def raw_csv_load(
     spark: SparkSession,
@@ -37,6 +45,61 @@ def raw_csv_load(
     return column_shapes({t.name: rows for t, rows in zip(tables, in_parallel(spark, writes))})
 
 
+def checked_table_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[Table] = EXPORTED_TABLES,
+    limits: ShapeLimits = ShapeLimits(),
+    part_bytes: int | None = None,
+) -> DataFrame:
+    """Release an export's tables together, if the shapes measured while writing them are sound.
+
+    CSV or Parquet exports become typed tables in one pass each; `part_bytes` reads large CSV files
+    in parts first. The job stops if a row has no id or if, against the last release, a table is
+    gone, lost too many rows or gained too many nulls. `RawTables.of_release` then still gives the
+    earlier tables. Returns each column's rows and nulls, beside those of the last release if any.
+    """
+    out_dir = out_dir or scratch_path(spark, "tables")
+    exports = RawTables(spark, data_dir, csv_part_bytes=part_bytes)
+    last = current_release(spark, out_dir)
+    earlier = {name: Shape(**own) for name, own in last.facts["shapes"].items()} if last else {}
+    if gone := sorted(earlier.keys() - {table.name for table in tables}):
+        raise TableCheckError(f"{', '.join(gone)} would no longer be in the release")
+
+    with new_release(spark, out_dir) as release:
+        target = RawTables(spark, release.path)
+
+        def load(table: Table) -> tuple[str, Shape]:
+            rows = exports.read(table)
+            return table.name, table_checks.write_measured(rows, target.parquet_path(table))
+
+        with scratch_scope(spark):
+            shapes = dict(in_parallel(spark, (partial(load, table) for table in tables)))
+        found = [
+            fault
+            for t in tables
+            for fault in table_checks.faults(t, shapes[t.name], earlier.get(t.name), limits)
+        ]
+        if found:
+            raise TableCheckError("; ".join(found))
+        release.facts["shapes"] = {name: asdict(shape) for name, shape in shapes.items()}
+    log.info("Released the tables in %s", release.path)
+
+    def figures(shape: Shape | None, column: str) -> tuple:
+        return (shape.n_rows, shape.n_null.get(column)) if shape else (None, None)
+
+    rows = (
+        (name, column, *figures(shape, column), *figures(earlier.get(name), column))
+        for name, shape in shapes.items()
+        for column in shape.n_null
+    )
+    names = ["table_name", "column_name"]
+    counts = ["n_rows", "n_null", "n_rows_before", "n_null_before"]
+    report = small_table(spark, [*names, *counts], rows)
+    return report.selectExpr(*names, *(f"bigint({count}) AS {count}" for count in counts))
+
+
 def customer_csv_ingest(
     spark: SparkSession, path: str, out_dir: str | None = None, part_bytes: int | None = None
 ) -> DataFrame:

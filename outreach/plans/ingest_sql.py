@@ -1,5 +1,7 @@
 """The results of `outreach.plans.ingest`, stated in DuckDB SQL."""
 
+from outreach.sources.schemas import EXPORTED_TABLES
+
 _LINE = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 7)
 _FIELDS = ", ".join(
     f"""nullif(replace(regexp_replace(regexp_extract(raw_line, '^{_LINE}$', {number}),
@@ -24,3 +26,11 @@ FROM checked WHERE status = 'ok'
 UNION ALL BY NAME
 SELECT line_id, status FROM checked WHERE status != 'ok'
 """
+
+CHECKED_TABLE_RELEASE = "\nUNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+    count(*) FILTER ({column} IS NULL{f" OR isnan({column})" * (dtype == "double")}) AS n_null,
+    NULL::BIGINT AS n_rows_before, NULL::BIGINT AS n_null_before FROM {table.name}"""
+    for table in EXPORTED_TABLES
+    for column, dtype in table.columns.items()
+)

@@ -41,9 +41,14 @@ def current_release(spark: SparkSession, folder: str) -> Release | None:
     return current and Release(f"{folder}/{current['name']}", current["facts"])
 
 
-def read_release(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet table that is the current version in `folder`."""
+def released_path(spark: SparkSession, folder: str) -> str:
+    """Where the current version in `folder` is stored."""
     release = current_release(spark, folder)
     if release is None:
         raise FileNotFoundError(f"Nothing has been released in {folder} yet")
-    return spark.read.parquet(release.path)
+    return release.path
+
+
+def read_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet table that is the current version in `folder`."""
+    return spark.read.parquet(released_path(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outreach.functions.numeric import nan_to_null
 from outreach.sources.csv_files import read_csv_by_name
 from outreach.sources.csv_parts import read_csv_in_parts
+from outreach.sources.releases import released_path
 from outreach.sources.schemas import CSV_COLUMN_NAMES, CSV_FILE_NAMES, Table
 from outreach.sources.storage import exists, is_folder
 
@@ -31,6 +32,11 @@ class RawTables:
     single_line_csv: bool = False
     csv_part_bytes: int | None = None
 
+    @classmethod
+    def of_release(cls, spark: SparkSession, folder: str) -> RawTables:
+        """The tables that were last released in `folder`. Later releases leave them as they are."""
+        return cls(spark, released_path(spark, folder))
+
     def read(self, table: Table) -> DataFrame:
         """Read a table from Parquet if it is there, and otherwise from CSV."""
         path = self.parquet_path(table)
