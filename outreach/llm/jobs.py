@@ -165,7 +165,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         whiten(vectors, model)
         .selectExpr("vec_id", f"{deviation} AS deviation", "whitened AS scores")
-        .selectExpr("vec_id", "deviation", "posexplode(scores) AS (place, whitened)")
+        # The inner form would filter on the scores first, and so project every vector twice.
+        .selectExpr("vec_id", "deviation", "posexplode_outer(scores) AS (place, whitened)")
+        .where("place IS NOT NULL")
         .selectExpr(
             "vec_id",
             "place + 1 AS component",

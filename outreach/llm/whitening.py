@@ -1,7 +1,8 @@
 """Whiten embeddings: centre them, and scale their principal components to a variance of 1.
 
-The components come from `lanczos`. Each of its steps is one pass over cached blocks of centred
-rows that returns a single vector, so neither the rows nor a covariance matrix are ever gathered.
+The components come from `lanczos`. Each of its steps is one pass over cached blocks of rows that
+centres them and returns a single vector, so neither the rows nor a covariance matrix are ever
+gathered. Blocks are cached in the narrowest type that holds them exactly, and used as doubles.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.sql import aggregate
+from outreach.functions.sql import aggregate, let
 from outreach.llm.lanczos import leading_axes
 from outreach.llm.vectors import slabs, to_matrix, with_width
 from outreach.session import sum_in_tree
 from outreach.sources.storage import materialize, scratch_scope
 
-_USABLE = "size(embedding) > 0 AND forall(embedding, x -> abs(x) < double('inf'))"
+# The column is named once, because a filter computes a derived one anew for every mention.
+_USABLE = let("v", "embedding", "size(v) > 0 AND forall(v, x -> abs(x) < double('inf'))")
 # A task takes about this many entries, so that small inputs do not pay for many tasks per pass.
 _TASK_CELLS = 1 << 22
 
@@ -49,6 +52,13 @@ class Whitening:
         return self.variances / self.total_variance
 
 
+class _Block(NamedTuple):
+    """Vectors that lie at `cells - base` from the origin."""
+
+    cells: np.ndarray
+    base: np.ndarray
+
+
 def fit_whitening(vectors: DataFrame, n_components: int = 16, seed: int = 42) -> Whitening:
     """Fit on every distinct `embedding` once, so that copies do not pull the components to them.
 
@@ -65,10 +75,12 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, seed: int = 42) ->
         if not n:
             return Whitening(0, np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0, 0.0)
         origin = with_width(np.array([lowest], float), width)[0]
-        shifted = _blocks(distinct.coalesce(math.ceil(n * width / _TASK_CELLS)), origin)
-        sums = _total(shifted, lambda rows: rows.sum(axis=0))
-        centred = shifted.map(lambda rows: rows - sums / n).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = _blocks(distinct.coalesce(math.ceil(n * width / _TASK_CELLS)), origin)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            shifted = blocks.map(lambda block: block.cells - block.base)
+            sums = _total(shifted, lambda rows: rows.sum(axis=0))
+            centred = shifted.map(lambda rows: np.subtract(rows, sums / n, out=rows))
             total = float(_total(centred, lambda rows: np.square(rows).sum()))
             squares, axes = leading_axes(
                 partial(_products, centred), width, total, n_components, seed
@@ -76,7 +88,7 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, seed: int = 42) ->
             axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], 1))
             error = _identity_error(centred, axes.T / np.sqrt(squares / n), n)
         finally:
-            centred.unpersist()
+            blocks.unpersist()
     return Whitening(n, origin, sums, axes, squares / n, total / n, error)
 
 
@@ -98,16 +110,28 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
 
 
 def _blocks(vectors: DataFrame, origin: np.ndarray) -> RDD:
-    """The vectors minus `origin`, as matrices of a bounded size."""
+    """The vectors as blocks of a bounded size."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slabs(len(batch), len(origin)):
-                block = with_width(to_matrix(batch["embedding"][rows]), len(origin)) - origin
+                block = with_width(to_matrix(batch["embedding"][rows]), len(origin))
                 yield pa.record_batch({"cells": [block.tobytes()]})
 
     packed = vectors.mapInArrow(pack, "cells binary").rdd
-    return packed.map(lambda row: np.frombuffer(row.cells).reshape(-1, len(origin)))
+    matrices = packed.map(lambda row: np.frombuffer(row.cells).reshape(-1, len(origin)))
+    return matrices.map(partial(_narrowed, origin=origin))
+
+
+def _narrowed(rows: np.ndarray, origin: np.ndarray) -> _Block:
+    """Quantised vectors take one or two bytes an entry, and those of single precision four."""
+    shifted, plain = _Block(rows - origin, np.zeros_like(origin)), _Block(rows, origin)
+    for block, dtype in ((shifted, np.int8), (shifted, np.int16), (plain, np.float32)):
+        with np.errstate(invalid="ignore", over="ignore"):
+            cells = block.cells.astype(dtype)
+        if np.array_equal(cells, block.cells):
+            return _Block(cells, block.base)
+    return plain
 
 
 def _total(blocks: RDD, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -5,8 +5,9 @@ import pytest
 
 from outreach.llm import jobs
 from outreach.llm.lanczos import leading_axes
-from outreach.llm.whitening import fit_whitening, whiten
+from outreach.llm.whitening import _narrowed, fit_whitening, whiten
 from tests.llm.support import embeddings
+from tests.support import physical_plan
 
 RANDOM = np.random.default_rng(0)
 
@@ -55,6 +56,23 @@ def test_a_falling_spectrum_needs_far_fewer_passes_than_columns():
     assert decompose(with_singular_values(1 / np.arange(1, 401) ** 0.5), 4)[-1] < 80
 
 
+@pytest.mark.parametrize(
+    ("entries", "n_bytes"),
+    [
+        ([1e6, 1e6 + 127, 1e6 - 128], 1),
+        ([1e6, 1e6 + 128], 2),
+        ([1e6, 1e6 + 2**15], 4),
+        (np.float32([0.1, -3e-9]), 4),
+        ([0.1, 0.2], 8),
+        ([0, 1e300], 8),
+    ],
+)
+def test_blocks_are_cached_narrow_without_losing_a_bit(entries, n_bytes):
+    rows = np.array(entries, float)[:, None]
+    cells, base = _narrowed(rows, rows[0])
+    assert cells.itemsize == n_bytes and np.array_equal(cells - base, rows - rows[0])
+
+
 def test_copies_count_once_and_a_huge_offset_costs_no_precision(spark):
     points = RANDOM.integers(0, 9, (60, 3)) * [1, 2, 4] + 2**23
     rows = list(enumerate(points.tolist() + [points[0].tolist()] * 500))
@@ -87,6 +105,7 @@ def test_the_job_equals_a_dense_eigendecomposition(spark, tmp_path):
     rows = [*enumerate(points.tolist()), *odd]
     embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     result = jobs.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
+    assert physical_plan(result).count(") ArrowEvalPython") == 1
     columns = result.toArrow().to_pydict()
     got = {name: np.reshape(cells, (-1, 16)) for name, cells in columns.items()}
 
