@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.draws import random_bits
-from outreach.functions.sql import aggregate, literal
-from outreach.functions.trees import Tree, add_leaves, tree_from_json
+from outreach.functions.sql import aggregate
+from outreach.functions.trees import Tree, tree_from_json
 from outreach.model.rounds import Loss, add_rounds, is_stalled, rounds_to_keep
 from outreach.model.row_blocks import Bins, Path, RowBlock
-from outreach.model.settings import N_CLASSES, ModelSettings
+from outreach.model.scoring import class_scores
+from outreach.model.settings import ModelSettings
 from outreach.session import sum_in_tree
 from outreach.sources.storage import fingerprint, read_json, write_json
 
@@ -37,7 +38,6 @@ _ROUNDS_PER_SAVE = 15
 _MAX_BINS = 32
 # Bin edges are placed by about so many rows. All rows are then binned and fitted.
 _EDGE_ROWS = 50_000
-_NO_SCORES = literal([0.0] * N_CLASSES)
 
 
 class ForeignProgressError(ValueError):
@@ -63,8 +63,8 @@ class BoostedTrees:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector `probability`, as an MLlib classifier does."""
-        odds = f"transform({add_leaves(self.trees, 'x', _NO_SCORES)}, score -> exp(score)) AS odds"
-        scored = rows.withColumn("x", vector_to_array("inputs")).selectExpr(*rows.columns, odds)
+        scores = class_scores(self.trees, vector_to_array("inputs"))
+        scored = rows.withColumn("odds", F.transform(scores, lambda score: F.exp(score)))
         chances = F.expr("transform(odds, odd -> odd / aggregate(odds, 0D, (a, b) -> a + b))")
         return scored.select(*rows.columns, array_to_vector(chances).alias("probability"))
 

@@ -60,7 +60,7 @@ class RowBlock:
     def catch_up(self, trees: Sequence[Tree], first: int = 0) -> RowBlock:
         """Add those of `trees`, which are numbered from `first`, that the scores still lack."""
         for tree in trees[self.n_trees - first :]:
-            self._add(tree, np.arange(len(self.scores)))
+            self.scores += self._leaves_reached(tree)
             self.n_trees, self._errors = self.n_trees + 1, None
         return self
 
@@ -104,13 +104,20 @@ class RowBlock:
         in_bag = (self.lots * dealer).view(np.uint64) / 2.0**64 <= self.settings.row_fraction
         return np.array(sides), figures, in_bag & ~self.validates
 
-    def _add(self, tree: Tree, rows: np.ndarray) -> None:
-        if isinstance(tree, list):
-            self.scores[rows] += tree
-        else:
-            is_low = self.binned[tree.feature].take(rows) <= self._bin(tree.feature, tree.threshold)
-            self._add(tree.low, rows[is_low])
-            self._add(tree.high, rows[~is_low])
+    def _leaves_reached(self, tree: Tree) -> np.ndarray:
+        """Each row's leaf. Testing whole columns of bytes is faster than dividing the rows."""
+        leaves, number = [], np.min_scalar_type(self.settings.max_leaves).type
+
+        def leaf_numbers(node: Tree) -> np.ndarray:
+            if isinstance(node, list):
+                leaves.append(node)
+                return number(len(leaves) - 1)
+            low, high = leaf_numbers(node.low), leaf_numbers(node.high)
+            is_high = self.binned[node.feature] > self._bin(node.feature, node.threshold)
+            return low + (high - low) * is_high
+
+        reached = leaf_numbers(tree)
+        return np.array(leaves).take(reached, axis=0)
 
     def _bin(self, feature: int, threshold: float) -> int:
         return bisect_left(self.bins.edges[feature], threshold)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from outreach.functions.trees import Split
 from outreach.model import ModelSettings, boosting
 from outreach.model.boosting import BLOCK_ROWS_SETTING, ForeignProgressError, fit_boosted
+from outreach.model.scoring import TreeTable
 from outreach.plans.model import resumable_model_fit
 from outreach.plans.workspace import Workspace
 from outreach.vocabulary import CHANNELS_A_TO_Z
@@ -70,6 +71,22 @@ def test_every_round_splits_on_the_errors_of_all_earlier_ones(rows):
         assert loss == pytest.approx(surprise.mean(), abs=1e-6)
 
 
+def test_scores_equal_a_plain_walk_on_thresholds_nan_and_uneven_trees(whole):
+    trees = [*whole.trees, [0.25] * 7]
+    inputs = np.vstack([X, X[::-1] + 0.1, [[np.nan, np.inf, -np.inf, -0.0]]])
+    expected = [sum(np.array(leaf(tree, x)) for tree in trees) for x in inputs]
+    assert np.array_equal(TreeTable(trees).scores(inputs), expected)
+    assert np.array_equal(TreeTable(trees).scores(inputs[:1]), expected[:1])
+    assert np.array_equal(TreeTable([]).scores(X), np.zeros((400, 7)))
+    assert TreeTable(trees).scores(X[:0]).shape == (0, 7)
+
+
+def test_probabilities_are_the_softmax_of_the_leaves(rows, whole):
+    for row in whole.transform(rows).collect():
+        odds = np.exp(np.sum([leaf(tree, row.inputs) for tree in whole.trees], axis=0))
+        assert row.probability.toArray() == pytest.approx(odds / odds.sum(), abs=1e-12)
+
+
 def test_many_blocks_give_the_very_trees_of_one(spark, rows, whole):
     spark.conf.set(BLOCK_ROWS_SETTING, "150")
     try:
