@@ -1,8 +1,12 @@
+import inspect
+
 import pytest
 
 from outreach import DateWindow
 from outreach.cli import build_parser, jobs, main
+from outreach.model import QUICK_FOREST
 from outreach.plans import previews
+from outreach.plans.workspace import Workspace
 from tests.support import data_dir
 
 
@@ -25,3 +29,13 @@ def test_a_job_that_needs_a_model_can_be_previewed(spark, tmp_path):
     assert jobs([previews]).keys() <= jobs().keys()
     with pytest.raises(ValueError, match="no preview"):
         main(["preview", "age_histogram", data_dir("sf0.001")])
+
+
+@pytest.mark.parametrize("name", jobs([previews]))
+def test_a_preview_runs_the_job_of_its_name_with_the_quick_forest(spark, monkeypatch, name):
+    def settings_used(spark, data_dir, workspace=None, settings=None, model_dir=None, **sizes):
+        return data_dir, settings or Workspace(spark, data_dir, workspace or model_dir).settings
+
+    monkeypatch.setattr(inspect.getmodule(jobs()[name]), name, settings_used)
+    monkeypatch.setattr(Workspace, "trained_model", lambda run: run.folder)
+    assert getattr(previews, name)(spark, "raw") == ("raw", QUICK_FOREST)
