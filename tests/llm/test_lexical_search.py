@@ -108,6 +108,21 @@ def test_masks_that_cannot_win_are_never_scored():
     assert (hits.doc_ids.tolist(), hits.scores.tolist(), hits.n_scored) == ([7], [508], 3)
 
 
+def test_stopping_early_never_loses_a_hit_or_a_tie():
+    for seed in range(300):
+        draw = np.random.default_rng(seed)
+        n_terms, n_docs, k = draw.choice([1, 3, 8, 64, 65, 130]), *draw.integers(1, [200, 15])
+        impacts = draw.integers(1, 3, (n_terms, n_docs))
+        impacts *= draw.random(impacts.shape) < draw.choice([0.01, 0.2, 1])
+        impacts[np.arange(n_terms), draw.integers(n_docs, size=n_terms)] = 1
+        terms, docs = np.nonzero(impacts)
+        ids, weights = draw.permutation(n_docs), draw.integers(1, 3, n_terms)
+        shard = Shard(ids, docs, np.searchsorted(terms, range(n_terms + 1)), impacts[terms, docs])
+        hits = shard.best(np.arange(n_terms), weights, k)
+        expected = sorted((-score, i) for score, i in zip(weights @ impacts, ids) if score)[:k]
+        assert list(zip(-hits.scores, hits.doc_ids)) == expected, seed
+
+
 def test_the_job_matches_its_sql(spark):
     tables = {name: pa.Table.from_pylist(stored(name)) for name in ("documents", "benchmark")}
     result = jobs.benchmark_matches(spark, data_dir("sf0.01"))
