@@ -19,11 +19,16 @@ import numpy as np
 
 # One pass over the data: from c, the product X' u and the squared length of u = X c.
 Products = Callable[[np.ndarray], tuple[np.ndarray, float]]
+# Another: from orthonormal rows, the sum of X's squared entries once those directions are removed.
+Remainder = Callable[[np.ndarray], float]
 
 # Residuals count as none below this share of the largest singular value.
 _CONVERGED = 1e-15
-# Squared singular values cannot be told from rounding below this share of their total.
-_NEGLIGIBLE = 1e-13
+# As shares of the total that is searched: squared values that differ by less count as equal, and
+# smaller ones have lost too many digits to be kept.
+_EQUAL, _RESOLVED = 1e-13, 1e-5
+# What remains below this share of all squared entries is rounding.
+_NEGLIGIBLE = 1e-19
 
 
 class Spectrum(NamedTuple):
@@ -33,21 +38,44 @@ class Spectrum(NamedTuple):
     axes: np.ndarray
 
 
-def leading_axes(products: Products, width: int, total: float, k: int, seed: int) -> Spectrum:
+def leading_axes(
+    products: Products, remainder: Remainder, width: int, total: float, k: int, seed: int
+) -> Spectrum:
     """The `k` highest singular pairs that are not 0. `total` is the sum of X's squared entries.
 
+    Beside a dominant value, such as that of an outlier, small ones drown in rounding. They are left
+    to a further search, in which only the `remainder` sets the scale.
+    """
+    random, rest = np.random.default_rng(seed), total
+    found = Spectrum(np.empty(0), np.empty((0, width)))
+    while rest > _NEGLIGIBLE * total:
+        more = _search_beyond(found.axes, products, rest, k - len(found.squares), random)
+        found = Spectrum(*map(np.concatenate, zip(found, more)))
+        is_done = len(found.squares) == min(k, width) or not len(more.squares)
+        rest = 0.0 if is_done else remainder(found.axes)
+    return found
+
+
+def _search_beyond(
+    fixed: np.ndarray, products: Products, total: float, k: int, random: np.random.Generator
+) -> Spectrum:
+    """Up to `k` well resolved pairs orthogonal to the axes `fixed`, which leave over `total`.
+
     One run finds a repeated value only once. So further runs search what is orthogonal to the pairs
     found, until that cannot hold a higher value than the last one wanted.
     """
-    random, noise = np.random.default_rng(seed), _NEGLIGIBLE * total
-    found, hidden = Spectrum(np.empty(0), np.empty((0, width))), total
-    while len(found.squares) < width and hidden > found.squares[k - 1 : k].sum() + noise:
+    found, hidden = Spectrum(np.empty(0), fixed[:0]), total
+    room = fixed.shape[1] - len(fixed)
+    lowest = bar = min(_RESOLVED, 0.5 / room) * total
+    while len(found.squares) < room and hidden > bar:
+        known = Spectrum(found.squares, np.vstack([fixed, found.axes]))
         wanted = max(k - len(found.squares), 1)
-        more, unexplored = _bidiagonalise(products, total, found, wanted, random)
+        more, unexplored = _bidiagonalise(products, total, known, wanted, random)
         squares, axes = map(np.concatenate, zip(found, more))
         order = np.argsort(-squares, kind="stable")
         found, hidden = Spectrum(squares[order], axes[order]), min(more.squares[0], unexplored)
-    kept = np.flatnonzero(found.squares > noise)[:k]
+        bar = max(lowest, found.squares[k - 1 : k].sum() + _EQUAL * total)
+    kept = np.flatnonzero(found.squares > lowest)[:k]
     return Spectrum(found.squares[kept], found.axes[kept])
 
 

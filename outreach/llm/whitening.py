@@ -63,8 +63,9 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, seed: int = 42) ->
     """Fit on every distinct `embedding` once, so that copies do not pull the components to them.
 
     Vectors that are null or empty, or hold a null or non-finite entry, take no part; shorter ones
-    are filled up with zeros. Directions without variance give no component, so fewer than two
-    distinct vectors give none. Components of equal variance are any orthogonal ones.
+    are filled up with zeros. Directions with no variance, or only so little that it is rounding,
+    give no component, so fewer than two distinct vectors give none. Components of equal variance
+    are any orthogonal ones.
     """
     if n_components < 1:
         raise ValueError(f"At least one component must be asked for, got {n_components}")
@@ -82,9 +83,8 @@ def fit_whitening(vectors: DataFrame, n_components: int = 16, seed: int = 42) ->
             sums = _total(shifted, lambda rows: rows.sum(axis=0))
             centred = shifted.map(lambda rows: np.subtract(rows, sums / n, out=rows))
             total = float(_total(centred, lambda rows: np.square(rows).sum()))
-            squares, axes = leading_axes(
-                partial(_products, centred), width, total, n_components, seed
-            )
+            passes = partial(_products, centred), partial(_remainder, centred)
+            squares, axes = leading_axes(*passes, width, total, n_components, seed)
             axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], 1))
             error = _identity_error(centred, axes.T / np.sqrt(squares / n), n)
         finally:
@@ -147,6 +147,10 @@ def _products(centred: RDD, direction: np.ndarray) -> tuple[np.ndarray, float]:
     return summed[:-1], summed[-1]
 
 
+def _remainder(centred: RDD, axes: np.ndarray) -> float:
+    return float(_total(centred, lambda rows: np.square(rows - rows @ axes.T @ axes).sum()))
+
+
 def _identity_error(centred: RDD, projection: np.ndarray, n: int) -> float:
     def scatter(rows: np.ndarray) -> np.ndarray:
         whitened = rows @ projection

@@ -25,7 +25,11 @@ def decompose(x, k):
         passes.append(x @ direction)
         return x.T @ passes[-1], passes[-1] @ passes[-1]
 
-    return *leading_axes(products, x.shape[1], np.square(x).sum(), k, seed=1), len(passes)
+    def remainder(axes):
+        return np.square(x - x @ axes.T @ axes).sum()
+
+    found = leading_axes(products, remainder, x.shape[1], np.square(x).sum(), k, seed=1)
+    return *found, len(passes)
 
 
 MATRICES = {
@@ -52,6 +56,22 @@ def test_bidiagonalisation_equals_a_dense_svd(name):
     assert axes @ x.T @ x == pytest.approx(squares[:, None] * axes, rel=0, abs=scale)
 
 
+@pytest.mark.parametrize("outlier", [0, 10_000])
+def test_random_grids_of_any_rank_are_whitened_to_the_identity(outlier):
+    for seed in range(150):
+        draw = np.random.default_rng(seed)
+        cells = draw.integers(0, draw.integers(2, 20), draw.integers(1, [40, 70]))
+        cells *= draw.random(cells.shape) < draw.choice([0.03, 0.3, 1])
+        cells[0, 0] += outlier
+        x = np.unique(cells, axis=0)
+        x = x - x.mean(axis=0)
+        squares, axes, _ = decompose(x, 16)
+        whitened = x @ axes.T / np.sqrt(squares)
+        rank = min(16, np.linalg.matrix_rank(x, tol=1e-8))
+        assert squares == pytest.approx(np.linalg.svd(x)[1][:rank] ** 2, rel=1e-5), seed
+        assert whitened.T @ whitened == pytest.approx(np.eye(rank), abs=1e-5), seed
+
+
 def test_a_falling_spectrum_needs_far_fewer_passes_than_columns():
     assert decompose(with_singular_values(1 / np.arange(1, 401) ** 0.5), 4)[-1] < 80
 
@@ -83,6 +103,16 @@ def test_copies_count_once_and_a_huge_offset_costs_no_precision(spark):
     assert model.variances == pytest.approx(variances, rel=1e-13)
 
 
+def test_a_far_outlier_costs_the_other_components_no_precision(spark):
+    points = RANDOM.integers(0, 9, (80, 6))
+    points[0] = RANDOM.integers(1, 9, 6) << 27
+    model = fit_whitening(embeddings(spark, list(enumerate(points.astype(float).tolist()))))
+    distinct = np.unique(points, axis=0)
+    values = np.linalg.svd(distinct - distinct.mean(axis=0), compute_uv=False)
+    assert model.variances == pytest.approx(values**2 / len(distinct), rel=1e-6)
+    assert model.identity_error < 1e-6
+
+
 def test_odd_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     odd = [(1, None), (2, []), (3, [1, None]), (4, [nan, 1]), (5, [1, -inf])]
     vectors = embeddings(spark, [*odd, (6, [0, 0]), (7, [4]), (7, [4]), (None, [4])])
