@@ -13,13 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from outreach.functions.numeric import is_finite
-from outreach.functions.sql import aggregate, let, struct_of
+from outreach.functions.sql import aggregate, array_of, let, struct_of
 
 _LIMB_DIGITS = 9
 _BASE = 10**_LIMB_DIGITS
 # A limb that has not been carried yet may fill a decimal, and then spills into this many more.
 _WIDE = "DECIMAL(38, 0)"
 _SPILL_LIMBS = 4
+# A term enters a sum in pieces of so many limbs, which leaves a wide one room for 1e20 of them.
+_PIECE_LIMBS = 2
 
 
 def from_double(value: str) -> str:
@@ -56,6 +58,21 @@ def times(value: str, count: str) -> str:
     return let("num", from_double(value), scaled)
 
 
+def negated(numeral: str) -> str:
+    opposite = struct_of(sign="-num.sign", digits="num.digits", exponent="num.exponent")
+    return let("num", numeral, f"IF(num IS NULL, NULL, {opposite})")
+
+
+def plus(*numerals: str) -> str:
+    """The sum of some numerals of one row."""
+    zero = f"CAST(0 AS {_WIDE})"
+    limb = f"aggregate(pieces, {zero}, (added, one) -> added + IF(one.place = own, one.limb, 0))"
+    entries = f"transform(array_distinct(pieces.place), own -> struct(own, {limb}))"
+    limbs = let("pieces", "flatten(terms)", f"map_from_entries({entries})")
+    terms = f"transform({array_of(numerals)}, term -> {_pieces('term')})"
+    return let("limbs", let("terms", terms, limbs), _carried("limbs"))
+
+
 def rounded(numeral: str, places: int) -> str:
     """A numeral with at most so many decimal places, halves to even."""
     # Adding one raises the last digit of the stem, and turns the nines after it into zeros.
@@ -98,19 +115,15 @@ def quotient(numeral: str, count: str, places: int) -> str:
 
 
 def exact_sums(rows: DataFrame, by: Sequence[str], amount: str, **others: str) -> DataFrame:
-    """Per group, the numeral of its summed finite `amount`, under that name; null without any.
+    """Per group, the sum of the numerals in `amount` that are not null; null without any.
 
     `others` names further columns, each with a function that may be applied twice: sum, min or
     max. Amounts are first added up per limb, with map-side combining, so a group of any size
     reaches the carries as at most about seventy rows. Everyday amounts all share one limb.
     """
-    shifted = f"concat(numeral.digits, repeat('0', pmod(numeral.exponent, {_LIMB_DIGITS})))"
-    terms = rows.selectExpr(*by, *others, f"{from_double(amount)} AS numeral").selectExpr(
-        *by,
-        *others,
-        f"int(floor(numeral.exponent / {_LIMB_DIGITS})) AS place",
-        f"numeral.sign * CAST({shifted} AS DECIMAL(26, 0)) AS limb",
-    )
+    pieces = f"posexplode_outer({_pieces(amount)}) AS (piece_no, piece)"
+    once = (f"IF(piece_no > 0, NULL, {name}) AS {name}" for name in others)
+    terms = rows.selectExpr(*by, *others, pieces).selectExpr(*by, *once, "piece.*")
     figures = [f"{function}({name}) AS {name}" for name, function in others.items()]
     limbs = aggregate(terms, [*by, "place"], "sum(limb) AS limb", *figures)
     listed = "map_from_entries(collect_list(struct(place, limb)) FILTER (WHERE place IS NOT NULL))"
@@ -118,6 +131,19 @@ def exact_sums(rows: DataFrame, by: Sequence[str], amount: str, **others: str) -
     return totals.selectExpr(*by, *others, f"{_carried('limbs')} AS {amount}")
 
 
+def _pieces(numeral: str) -> str:
+    """An array of wide, signed limbs with their places, that add up to the numeral."""
+    width = _PIECE_LIMBS * _LIMB_DIGITS
+    digits = f"right(left(shifted, length(shifted) - {width} * nth), {width})"
+    piece = struct_of(
+        place=f"int(floor(num.exponent / {_LIMB_DIGITS})) + {_PIECE_LIMBS} * nth",
+        limb=f"CAST(num.sign * bigint({digits}) AS {_WIDE})",
+    )
+    pieces = f"transform(sequence(0, int((length(shifted) - 1) DIV {width})), nth -> {piece})"
+    shifted = f"concat(num.digits, repeat('0', pmod(num.exponent, {_LIMB_DIGITS})))"
+    return let("num", numeral, let("shifted", shifted, pieces))
+
+
 def _carried(limbs: str) -> str:
     """The numeral of a map from places to wide limbs of either sign."""
     lowest, highest = (f"array_{end}(map_keys({limbs}))" for end in ("min", "max"))

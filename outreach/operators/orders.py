@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions import decimals
+from outreach.functions.numeric import is_finite
 from outreach.functions.sql import literal
 from outreach.operators.ordered import OrderedGroups, before
 
+_LINE_TOTAL = decimals.rounded(decimals.times("unit_price", "quantity"), 2)
+
 
 def price_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every item of a known order, numbered within it and priced to the cent, halves to even."""
     lines = OrderedGroups(items, ["order_id"], ["order_item_id"])
     headers = lines.spread(orders.select("order_id", "customer_id", "order_timestamp"))
     joined = lines.assign(items).join(headers, ["order_id", "slice_no"])
-    total = decimals.rounded(decimals.times("unit_price", "quantity"), 2)
     return lines.scan_sliced(joined, items, earlier=before("sum", "1")).selectExpr(
         "order_item_id",
         "order_id",
@@ -26,7 +28,45 @@ def price_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_timestamp",
         "product_name",
         "quantity",
-        f"{decimals.to_double(total)} AS total_price",
+        f"{decimals.to_double(_LINE_TOTAL)} AS total_price",
+    )
+
+
+def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order id of either table, with its booked value against the total of its priced lines.
+
+    `difference` is the value less that total, rounded once to the cent. `status` is the first that
+    applies of `no_order`, `no_lines`, `unpriced` (the order or a line has no finite amount),
+    `balanced`, `discounted` (the discount explains the difference), `over` and `under`. Lines are
+    totalled before the join, so an order of any size meets its header as one row.
+    """
+    lines = items.selectExpr(
+        "order_id",
+        f"{_LINE_TOTAL} AS total",
+        "1L AS n_lines",
+        f"IF(quantity IS NOT NULL AND {is_finite('unit_price')}, 0L, 1L) AS n_unpriced",
+    )
+    totals = decimals.exact_sums(lines, ["order_id"], "total", n_lines="sum", n_unpriced="sum")
+    joined = orders.selectExpr("*", "true AS is_booked").join(totals, "order_id", "full")
+    gap = decimals.plus(decimals.from_double("order_value"), decimals.negated("total"))
+    unexplained = decimals.plus("gap", decimals.from_double("discount_amount"))
+    compared = joined.selectExpr("*", f"{gap} AS gap").selectExpr(
+        "*", f"{_to_cents('gap')} AS difference"
+    )
+    return compared.selectExpr(
+        "order_id",
+        "customer_id",
+        "coalesce(n_lines, 0) AS n_lines",
+        "coalesce(n_unpriced, 0) AS n_unpriced",
+        f"IF({is_finite('order_value')}, order_value, NULL) AS booked_value",
+        f"{decimals.to_double('total')} AS lines_total",
+        "difference",
+        f"""CASE WHEN is_booked IS NULL THEN 'no_order'
+                 WHEN n_lines IS NULL THEN 'no_lines'
+                 WHEN n_unpriced > 0 OR difference IS NULL THEN 'unpriced'
+                 WHEN difference = 0 THEN 'balanced'
+                 WHEN {_to_cents(unexplained)} = 0 THEN 'discounted'
+                 WHEN difference > 0 THEN 'over' ELSE 'under' END AS status""",
     )
 
 
@@ -35,7 +75,7 @@ def value_as_of(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFra
     placed = orders.where(f"order_timestamp <= {literal(datetime.combine(as_of, time.max))}")
     purchases = placed.selectExpr(
         "customer_id",
-        "order_value AS total_revenue",
+        f"{decimals.from_double('order_value')} AS total_revenue",
         "1L AS total_orders",
         "order_timestamp AS last_purchase_date",
     )
@@ -52,6 +92,10 @@ def repair_value_fields(customers: DataFrame) -> DataFrame:
     return _value_fields(customers.withColumn("total_revenue", revenue))
 
 
+def _to_cents(numeral: str) -> str:
+    return decimals.to_double(decimals.rounded(numeral, 2))
+
+
 def _value_fields(totals: DataFrame) -> DataFrame:
     """A purchase dated before the customer was acquired moves to one day after that."""
     average = decimals.to_double(decimals.quotient("total_revenue", "total_orders", 2))

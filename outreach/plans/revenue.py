@@ -27,6 +27,12 @@ def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.price_lines(tables.read(ORDERS), tables.read(ORDER_ITEMS))
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each order's booked value against the exact total of its lines, and say what is off."""
+    tables = RawTables(spark, data_dir)
+    return orders.reconcile(tables.read(ORDERS), tables.read(ORDER_ITEMS))
+
+
 def customer_value_as_of(
     spark: SparkSession, data_dir: str, as_of: date = TRAIN.features.last_day
 ) -> DataFrame:

@@ -27,6 +27,29 @@ SELECT order_item_id, order_id,
 FROM order_items JOIN customer_orders USING (order_id)
 """
 
+ORDER_RECONCILIATION = f"""
+WITH lines AS (
+    SELECT order_id, round_even(quantity * {_millionths("unit_price")} / 1e4, 0)::BIGINT AS cents
+    FROM order_items
+), totals AS (
+    SELECT order_id, count(*) AS n, count(cents) AS n_priced, sum(cents) AS cents
+    FROM lines GROUP BY order_id
+), compared AS (
+    SELECT *, {_millionths("order_value")} - cents * 10000 AS gap
+    FROM (SELECT *, true AS is_booked FROM customer_orders) FULL JOIN totals USING (order_id)
+)
+SELECT order_id, customer_id, coalesce(n, 0) AS n_lines, coalesce(n - n_priced, 0) AS n_unpriced,
+    if(isfinite(order_value), order_value, NULL) AS booked_value, cents / 100 AS lines_total,
+    round_even(gap / 1e4, 0) / 100 AS difference,
+    CASE WHEN is_booked IS NULL THEN 'no_order'
+         WHEN n IS NULL THEN 'no_lines'
+         WHEN n_priced < n OR gap IS NULL THEN 'unpriced'
+         WHEN abs(gap) <= 5000 THEN 'balanced'
+         WHEN abs(gap + {_millionths("discount_amount")}) <= 5000 THEN 'discounted'
+         WHEN gap > 0 THEN 'over' ELSE 'under' END AS status
+FROM compared
+"""
+
 CUSTOMER_VALUE_AS_OF = _value_fields(f"""
 SELECT customer_id, acquisition_date, count(order_id) AS n, max(order_timestamp) AS latest,
     sum({_millionths("order_value")}) AS millionths

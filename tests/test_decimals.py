@@ -53,6 +53,26 @@ def test_line_totals(session, tmp_path):
     assert expected[lines.index((10**10 + 1, 0.075))] == 750000000.08
 
 
+def test_orders_against_their_lines(session, tmp_path):
+    draw, counts = random.Random(3), [0, 1, -1, 7, 10**10 + 1, LARGEST, -LARGEST - 1]
+    baskets = [
+        (amount(draw), [(draw.choice(counts), amount(draw)) for _ in range(draw.randint(1, 6))])
+        for _ in range(400)
+    ]
+    baskets += [(0.03, [(LARGEST, 1e280), (1, 0.01), (-LARGEST, 1e280)]), (1e14, [(1, 0.01)] * 900)]
+    orders = [(f"o{k:04d}", value) for k, (value, _) in enumerate(baskets)]
+    items = [(f"o{k:04d}", *line) for k, (_, lines) in enumerate(baskets) for line in lines]
+    write_raw(tmp_path, ORDERS, "order_id order_value", orders)
+    write_raw(tmp_path, ORDER_ITEMS, "order_id quantity unit_price", items)
+    found = sorted(revenue.order_reconciliation(session, str(tmp_path)).collect())
+    for row, (value, lines) in zip(found, baskets, strict=True):
+        prices = (n * Decimal(repr(price)) for n, price in lines)
+        total = sum(price.quantize(Decimal("0.01"), ROUND_HALF_EVEN) for price in prices)
+        expected = len(lines), float(total), cents(Decimal(repr(value)) - total)
+        assert (row.n_lines, row.lines_total, row.difference) == expected, lines
+    assert found[-2].difference == 0.02
+
+
 def test_customer_totals_and_averages(session, tmp_path):
     draw = random.Random(1)
     baskets = [[amount(draw) for _ in range(draw.randint(1, 9))] for _ in range(400)]

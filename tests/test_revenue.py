@@ -17,6 +17,27 @@ def test_lines_of_a_huge_order_are_numbered_and_priced_in_decimal(spark, small_s
     assert [line.item_no for line in lines] == [1, 2, 3, *range(1, 301)]
 
 
+def test_each_order_gets_the_first_status_that_applies(spark, tmp_path):
+    orders = [("a", 0.3, 0.1), ("b", 8.0, 2.0), ("c", 10.01, None), ("d", 7.0, 2.0)]
+    orders += [("e", 10.0), ("f", inf), ("g", 4.0), ("i", 1.0)]
+    items = [("a", 1, 0.1), ("a", 1, 0.2), *((order, 4, 2.5) for order in "bcdefh")]
+    items += [("e", None, 1.0), ("i", 1, inf)]
+    write_raw(tmp_path, ORDERS, "order_id order_value discount_amount", orders)
+    write_raw(tmp_path, ORDER_ITEMS, "order_id quantity unit_price", items)
+    checked = revenue.order_reconciliation(spark, str(tmp_path)).drop("customer_id")
+    assert sorted(checked.collect()) == [
+        ("a", 2, 0, 0.3, 0.3, 0, "balanced"),
+        ("b", 1, 0, 8, 10, -2, "discounted"),
+        ("c", 1, 0, 10.01, 10, 0.01, "over"),
+        ("d", 1, 0, 7, 10, -3, "under"),
+        ("e", 2, 1, 10, 10, 0, "unpriced"),
+        ("f", 1, 0, None, 10, None, "unpriced"),
+        ("g", 0, 0, 4, None, None, "no_lines"),
+        ("h", 1, 0, None, 10, None, "no_order"),
+        ("i", 1, 1, 1, None, None, "unpriced"),
+    ]
+
+
 def test_customer_value_ignores_later_orders_and_moves_early_ones(spark, tmp_path):
     write_raw(tmp_path, CUSTOMERS, "customer_id acquisition_date", [("a", "2023-11-05"), ("b",)])
     orders = [("a", "2023-06-01", 0.25), ("a", "2023-07-01", inf), ("a", "2023-11-01", 9.0)]
