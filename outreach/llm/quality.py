@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate
 from outreach.llm.arrays import text_slices
 from outreach.llm.byte_network import ByteNetwork, probability
 from outreach.llm.corpus import TEXT, bounded_sample, texts_of
-from outreach.sources.storage import materialize, scratch_scope
+from outreach.sources.storage import materialize, read_json, scratch_scope, write_json
 
 # A shard needs about so many examples of the rarer label to learn from.
 _SHARD_EXAMPLES = 50
@@ -29,10 +29,15 @@ _MOMENTUM, _SQUARES_DECAY = 0.9, 0.99
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """How a model is fitted. At most `sample_docs` labelled documents count, half of each label."""
+    """How a model is fitted.
+
+    Different labelled texts are drawn, whole and whatever their length, until they number
+    `sample_docs` or have filled `sample_bytes`. Each label gets half of both.
+    """
 
     network: ByteNetwork = ByteNetwork()
     sample_docs: int = 8_000
+    sample_bytes: int = 1 << 28
     max_shards: int = 6
     n_passes: int = 6
     steps_per_pass: int = 100
@@ -49,21 +54,30 @@ class QualityModel:
     weights: np.ndarray
     prior_log_odds: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, asdict(self) | {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        if (stored := read_json(spark, path)) is None:
+            raise FileNotFoundError(f"No quality model has been saved as {path}")
+        weights = np.array(stored["weights"], np.float32)
+        return cls(ByteNetwork(**stored["network"]), weights, stored["prior_log_odds"])
+
 
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()
 ) -> QualityModel:
     """Learn from the whole texts of the `docs` that `labels` (`doc_id`, `quality`) covers.
 
-    Null labels are left out, a document with several is good only if all say so, and copies of a
-    text count once. Unless both labels occur there is nothing to tell apart, and every text gets
-    the smoothed share of good labels: a half if there are none at all.
+    Null labels are left out, and a document with several is good only if all say so. Copies of a
+    text count once, in the sample and in the odds, and as good if most of them are. Unless both
+    labels occur there is nothing to tell apart, and every text gets the smoothed share of good
+    labels: a half if there are none at all.
     """
-    known = labels.where("quality IS NOT NULL")
-    known = aggregate(known, ["doc_id"], "min(int(quality)) > 0 AS is_good")
     weights = training.network.random_weights(np.random.default_rng(training.seed))
     with scratch_scope(docs.sparkSession):
-        known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+        known = materialize(_labelled_texts(docs, labels), "labels")
         good, bad = _label_counts(known)
         if good and bad:
             weights = _fit(_examples(docs, known, training), weights, training)
@@ -102,12 +116,30 @@ def _label_counts(rows: DataFrame) -> tuple[int, int]:
     return aggregate(rows, [], "count_if(is_good)", "count_if(NOT is_good)").first()
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per different text, its hash, size and label, and the id of one document that holds it."""
+    marks = labels.where("quality IS NOT NULL")
+    marks = aggregate(marks, ["doc_id"], "min(int(quality)) > 0 AS is_good")
+    keys = texts_of(docs).selectExpr(
+        "doc_id", "xxhash64(text) AS text_key", "octet_length(text) AS n_bytes"
+    )
+    return aggregate(
+        keys.join(marks, "doc_id"),
+        ["text_key", "n_bytes"],
+        "min(doc_id) AS doc_id",
+        "2 * count_if(is_good) > count(*) AS is_good",
+    )
+
+
 def _examples(docs: DataFrame, known: DataFrame, training: QualityTraining) -> DataFrame:
     good, bad = (
-        bounded_sample(known.where(side), "doc_id", -(-training.sample_docs // 2), training.seed)
+        bounded_sample(known.where(side), "text_key", -(-training.sample_docs // 2), training.seed)
         for side in ("is_good", "NOT is_good")
     )
-    chosen = texts_of(docs).join(F.broadcast(good.union(bad)), "doc_id")
+    earlier = "sum(n_bytes) OVER (PARTITION BY is_good ORDER BY text_key) - n_bytes AS earlier"
+    has_room = f"2 * earlier <= {training.sample_bytes}"
+    drawn = good.union(bad).selectExpr("*", earlier).where(has_room)
+    chosen = texts_of(docs).join(F.broadcast(drawn), "doc_id").where("xxhash64(text) = text_key")
     return materialize(chosen.select("text", "is_good").distinct(), "examples")
 
 

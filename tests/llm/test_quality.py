@@ -1,12 +1,19 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from outreach.llm import jobs
+from outreach.llm import jobs, quality
 from outreach.llm.byte_network import ByteNetwork
-from outreach.llm.quality import QualityTraining, keep_good, score_quality, train_quality_model
+from outreach.llm.quality import (
+    QualityModel,
+    QualityTraining,
+    keep_good,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, table
 from tests.support import data_dir
 
@@ -60,6 +67,19 @@ def model(examples):
     return train_quality_model(*examples, QUICK)
 
 
+@pytest.fixture
+def sample(monkeypatch):
+    """Collects the texts and labels that training draws, instead of fitting them."""
+    drawn = []
+
+    def collect(examples, weights, training):
+        drawn.extend(examples.collect())
+        return weights
+
+    monkeypatch.setattr(quality, "_fit", collect)
+    return drawn
+
+
 def test_the_network_equals_a_plain_convolution(tiny_weights):
     texts = [*ODD_TEXTS, *(prose(1, 20)[:length] for length in (11, 12, 13, 20, 21, 60))]
     expected = [plain_log_odds(TINY, tiny_weights, text) for text in texts]
@@ -101,6 +121,34 @@ def test_the_model_does_not_depend_on_how_rows_are_divided(examples, model):
     assert model.prior_log_odds == math.log(241 / 121)
 
 
+def test_a_large_group_of_copies_neither_crowds_the_sample_nor_moves_the_odds(spark, sample):
+    rows = [(n, prose(n, 5), n % 2) for n in range(60)]
+    rows += [(n, junk(0, 5), int(n % 10 == 0)) for n in range(60, 3000)]
+    docs = documents(spark, [row[:2] for row in rows])
+    marks = labels(spark, [row[::2] for row in rows])
+    fitted = train_quality_model(docs, marks, replace(QUICK, sample_docs=40))
+    assert sorted(is_good for _, is_good in sample) == [False] * 20 + [True] * 20
+    assert fitted.prior_log_odds == math.log(31 / 32)
+
+
+def test_the_sample_is_bounded_in_bytes_and_holds_whole_texts(spark, sample):
+    texts = [f"{n:04d}" * 250 for n in range(100)]
+    marks = labels(spark, [(n, n % 2) for n in range(100)])
+    training = replace(QUICK, sample_bytes=9_000)
+    train_quality_model(documents(spark, enumerate(texts)), marks, training)
+    assert sorted(is_good for _, is_good in sample) == [False] * 5 + [True] * 5
+    assert {text for text, _ in sample} <= set(texts)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, examples, model, tmp_path):
+    path, (docs, _) = str(tmp_path / "quality.json"), examples
+    with pytest.raises(FileNotFoundError, match="quality.json"):
+        QualityModel.load(spark, path)
+    model.save(spark, path)
+    scores = score_quality(docs, QualityModel.load(spark, path))
+    assert sorted(scores.collect()) == sorted(score_quality(docs, model).collect())
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_every_text_scores_their_share(spark, marks, score):
     docs = documents(spark, [(1, "a"), (2, None)])
