@@ -147,7 +147,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whiten the embeddings on a grid of sixty-fourths: one row per vector and leading component.
 
     The grid makes vectors that differ only by noise count once. `deviation` is a vector's squared
-    distance from the mean times `n` squared, which is a whole number; it is null beyond 64 bits.
+    distance from the mean times `n` squared, which is a whole number. With tens of millions of
+    vectors that passes 64 bits; it is then null, and the decimal `large_deviation` holds it.
     """
     cell = "IF(abs(c) < double('inf'), try_add(floor(64 * double(c)), 1000000), NULL)"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr(
@@ -161,12 +162,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shifted = f"zip_with(embedding, {origin}, (x, o) -> try_subtract(coalesce(x, 0), o))"
     gap = f"try_subtract(try_multiply(x, {model.n_vectors}L), s)"
     gaps = f"zip_with({shifted}, {sums}, (x, s) -> {gap})"
-    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+
+    def deviation(dtype: str) -> str:
+        square = f"try_multiply(CAST(gap AS {dtype}), gap)"
+        return f"aggregate({gaps}, CAST(0 AS {dtype}), (total, gap) -> try_add(total, {square}))"
+
+    large = f"IF(deviation IS NULL, {deviation('DECIMAL(38, 0)')}, NULL) AS large_deviation"
     return (
         whiten(vectors, model)
-        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened AS scores")
+        .selectExpr("*", f"{deviation('BIGINT')} AS deviation")
+        .selectExpr("vec_id", "deviation", large, "whitened AS scores")
         # The inner form would filter on the scores first, and so project every vector twice.
-        .selectExpr("vec_id", "deviation", "posexplode_outer(scores) AS (place, whitened)")
+        .selectExpr("*", "posexplode_outer(scores) AS (place, whitened)")
         .where("place IS NOT NULL")
         .selectExpr(
             "vec_id",
@@ -176,5 +183,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             "whitened",
             f"double({literal(model.explained.tolist())}[place]) AS explained",
             f"{literal(model.identity_error)} AS identity_error",
+            "large_deviation",
         )
     )

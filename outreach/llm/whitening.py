@@ -16,14 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate, let
 from outreach.llm.lanczos import leading_axes
 from outreach.llm.vectors import slabs, to_matrix, with_width
 from outreach.session import sum_in_tree
-from outreach.sources.storage import materialize, scratch_scope
+from outreach.sources.storage import materialize, read_json, scratch_scope, write_json
 
 # The column is named once, because a filter computes a derived one anew for every mention.
 _USABLE = let("v", "embedding", "size(v) > 0 AND forall(v, x -> abs(x) < double('inf'))")
@@ -51,6 +51,18 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model to the bit, so that later vectors can be put in the same space."""
+        write_json(spark, path, {name: np.array(own).tolist() for name, own in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        if (stored := read_json(spark, path)) is None:
+            raise FileNotFoundError(f"No whitening has been saved as {path}")
+        arrays = {name: np.array(own) for name, own in stored.items() if isinstance(own, list)}
+        shape = len(arrays["variances"]), len(arrays["origin"])
+        return cls(**stored | arrays | {"components": arrays["components"].reshape(shape)})
+
 
 class _Block(NamedTuple):
     """Vectors that lie at `cells - base` from the origin."""

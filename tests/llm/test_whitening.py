@@ -5,7 +5,7 @@ import pytest
 
 from outreach.llm import jobs
 from outreach.llm.lanczos import leading_axes
-from outreach.llm.whitening import _narrowed, fit_whitening, whiten
+from outreach.llm.whitening import Whitening, _narrowed, fit_whitening, whiten
 from tests.llm.support import embeddings
 from tests.support import physical_plan
 
@@ -128,6 +128,29 @@ def test_fewer_than_two_distinct_vectors_have_no_components(spark, tmp_path, row
     assert jobs.whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 30])
+def test_a_saved_model_puts_later_vectors_in_the_same_space(spark, tmp_path, n_vectors):
+    draw, path = np.random.default_rng(1), str(tmp_path / "whitening.json")
+    rows = list(enumerate(draw.normal(size=(40, 3)).tolist()))
+    with pytest.raises(FileNotFoundError, match="whitening.json"):
+        Whitening.load(spark, path)
+    model, later = fit_whitening(embeddings(spark, rows[:n_vectors])), embeddings(spark, rows[30:])
+    model.save(spark, path)
+    again = whiten(later, Whitening.load(spark, path))
+    assert sorted(again.collect()) == sorted(whiten(later, model).collect())
+
+
+def test_deviations_are_exact_on_both_sides_of_64_bits(spark, tmp_path):
+    points = [[n, n % 3] for n in range(20)] + [[2**23 + 1, 1]]
+    embeddings(spark, list(enumerate(points))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = sorted(jobs.whitened_embeddings(spark, str(tmp_path)).where("component = 1").collect())
+    x = 64 * np.array(points, object)
+    exact = np.square(len(x) * x - x.sum(axis=0)).sum(axis=1)
+    assert exact[-2] < 2**63 < exact[-1]
+    expected = [*((one, None) for one in exact[:-1]), (None, exact[-1])]
+    assert [(row.deviation, row.large_deviation) for row in rows] == expected
+
+
 def test_the_job_equals_a_dense_eigendecomposition(spark, tmp_path):
     points = RANDOM.normal(0, 0.2, (150, 24)).astype(np.float32)
     points = np.vstack([points, points[:30], np.zeros((1, 24), np.float32)])
