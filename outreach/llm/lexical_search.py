@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
@@ -92,10 +93,24 @@ class LexicalIndex:
 
     @classmethod
     def of(cls, postings: DataFrame) -> LexicalIndex:
-        """The index whose stored table has been read as `postings`."""
+        """The index whose stored table has been read as `postings`. Combine several by `union`."""
         totals = "coalesce(sum(n_docs), 0)", "coalesce(sum(n_uses), 0)"
         return cls(postings, *aggregate(postings.where("term = ''"), [], *totals).first())
 
+    def union(self, *others: LexicalIndex) -> LexicalIndex:
+        """The indexes of several batches of documents as one, so that none is indexed again.
+
+        Postings hold only counts, and weights are worked out per search. The ranking is therefore
+        that of one index over all the documents.
+        """
+        parts = self, *others
+        renumbered = (
+            part.postings.withColumn("shard", F.col("shard") * len(parts) + place)
+            for place, part in enumerate(parts)
+        )
+        sizes = sum(part.n_docs for part in parts), sum(part.n_terms for part in parts)
+        return LexicalIndex(reduce(DataFrame.unionByName, renumbered), *sizes)
+
     def search(
         self,
         queries: DataFrame,

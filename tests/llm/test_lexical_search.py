@@ -93,6 +93,14 @@ def test_a_stored_index_serves_another_ranking(spark, corpus, tmp_path):
     assert found(result) == brute_force(docs, queries, 4, 12, 100)
 
 
+def test_indexes_of_separate_batches_rank_as_one(spark, corpus):
+    docs, queries = corpus
+    batches = docs[:100], [], docs[100:350], docs[350:]
+    first, empty, second, third = (LexicalIndex.build(documents(spark, rows)) for rows in batches)
+    result = first.union(empty, second).union(third).search(items(spark, queries))
+    assert found(result) == brute_force(docs, queries)
+
+
 @pytest.mark.parametrize(
     ("docs", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "?")], [(1, "a")])]
 )
