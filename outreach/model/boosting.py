@@ -123,17 +123,19 @@ def fit_boosted(
     resumed_after = len(trees)
     last = settings.n_rounds if stop_after is None else min(stop_after, settings.n_rounds)
 
-    bins = _place_bins(rows.where(f"pmod(lot, {math.ceil(n_rows / _EDGE_ROWS)}) = 0"))
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-    divided = rows.repartition(math.ceil(n_rows / block_rows), "lot").rdd
-    with _cached(divided.mapPartitions(lambda part: [RowBlock(part, bins, settings)])) as blocks:
-        boost = _boost_in_place if blocks.getNumPartitions() == 1 else _boost_across
-        while len(trees) < last and not is_stalled(losses, settings.patience):
-            until = min(last, len(trees) + _ROUNDS_PER_SAVE)
-            stretch = boost(blocks, tuple(trees), losses, until, bins, settings)
-            if progress:
-                progress.write(len(trees), stretch)
-            trees, losses = [*trees, *stretch.trees], [*losses, *stretch.losses]
+    def is_due() -> bool:
+        return len(trees) < last and not is_stalled(losses, settings.patience)
+
+    if is_due():
+        bins = _place_bins(rows.where(f"pmod(lot, {math.ceil(n_rows / _EDGE_ROWS)}) = 0"))
+        with _cached(_blocks(rows, n_rows, bins, settings)) as blocks:
+            boost = _boost_in_place if blocks.getNumPartitions() == 1 else _boost_across
+            while is_due():
+                until = min(last, len(trees) + _ROUNDS_PER_SAVE)
+                stretch = boost(blocks, tuple(trees), losses, until, bins, settings)
+                if progress:
+                    progress.write(len(trees), stretch)
+                trees, losses = [*trees, *stretch.trees], [*losses, *stretch.losses]
     kept = rounds_to_keep(losses[:last], settings.patience)
     return BoostedTrees(trees[:kept], losses[:last], resumed_after)
 
@@ -153,6 +155,12 @@ def _place_bins(rows: DataFrame) -> Bins:
     return Bins([edges[:-1] for _, edges in sorted(listed)])
 
 
+def _blocks(rows: DataFrame, n_rows: int, bins: Bins, settings: ModelSettings) -> RDD:
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+    divided = rows.repartition(math.ceil(n_rows / block_rows), "lot").rdd
+    return divided.mapPartitions(lambda part: [RowBlock(part, bins, settings)])
+
+
 def _boost_across(blocks: RDD, earlier: Sequence[Tree], *plan) -> BoostedTrees:
     """Fit a stretch of rounds with one job per pass. `plan` is what else `add_rounds` takes."""
     first = len(earlier)

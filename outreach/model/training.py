@@ -138,13 +138,15 @@ class TrainingSet:
         n_train = self.class_sizes(fold_no).total()
         return ChannelModel([stage], self.encoding, settings, {"n_train": n_train})
 
-    def cross_validate(self, settings: ModelSettings | None = None) -> list[FoldScore]:
+    def cross_validate(
+        self, settings: ModelSettings | None = None, stop_after: int | None = None
+    ) -> list[FoldScore]:
         """Score each fold with a model that has seen none of its rows, not even to stop early."""
         folds = sorted({fold_no for fold_no, _, _ in self._cell_sizes})
         if len(folds) < self.settings.n_folds:
             raise ValueError(f"{self.n_rows} rows are too few for {self.settings.n_folds} folds")
-        fits = (partial(self._score_fold, fold_no, settings or self.settings) for fold_no in folds)
-        return in_parallel(self.spark, fits)
+        score = partial(self._score_fold, settings=settings or self.settings, stop_after=stop_after)
+        return in_parallel(self.spark, (partial(score, fold_no) for fold_no in folds))
 
     def fold_report(self) -> DataFrame:
         """`cross_validate` as a table, with the mean and deviation on every row."""
@@ -156,13 +158,24 @@ class TrainingSet:
         )
 
     def search(self, n_rounds: Sequence[int], max_leaves: Sequence[int]) -> DataFrame:
-        """Cross-validate every combination on the same folds. The smallest wins a tie."""
+        """Cross-validate every combination on the same folds. The smallest wins a tie.
+
+        A boosted model is the beginning of any with more rounds. So a fold and tree size take one
+        fit, which is stopped and scored at each of `n_rounds` and resumed from its stored progress.
+        """
         grid = list(product(sorted(n_rounds), sorted(max_leaves)))
         candidates = [replace(self.settings, n_rounds=n, max_leaves=leaves) for n, leaves in grid]
         depths = {candidate.max_depth for candidate in candidates}
         if self.settings.learner == "forest" and len(depths) < len(max_leaves):
             raise ValueError(f"A forest's trees are the same for some of {max_leaves} leaves")
-        spreads = [accuracy_spread(self.cross_validate(candidate)) for candidate in candidates]
+
+        def assess(candidate: ModelSettings) -> list[FoldScore]:
+            if candidate.learner != "boosted":
+                return self.cross_validate(candidate)
+            longest = replace(candidate, n_rounds=max(n_rounds))
+            return self.cross_validate(longest, stop_after=candidate.n_rounds)
+
+        spreads = [accuracy_spread(assess(candidate)) for candidate in candidates]
         best = max(range(len(grid)), key=lambda index: spreads[index][0])
         rows = [(i + 1, *grid[i], *spreads[i], i == best) for i in range(len(grid))]
         sizes = ["candidate_no", "n_rounds", "max_leaves"]
@@ -188,10 +201,13 @@ class TrainingSet:
         variant = zlib.crc32(repr(settings).encode())
         return self.progress_dir and f"{self.progress_dir}/{name}_{variant:08x}"
 
-    def _score_fold(self, fold_no: int, settings: ModelSettings) -> FoldScore:
+    def _score_fold(
+        self, fold_no: int, settings: ModelSettings, stop_after: int | None
+    ) -> FoldScore:
         vectors = self._vectors(fold_no)
         progress_dir = self._trial_dir(f"without_{fold_no}", settings)
-        stages = fit_stages(vectors.where(f"fold_no != {fold_no}"), settings, True, progress_dir)
+        fitted = vectors.where(f"fold_no != {fold_no}")
+        stages = fit_stages(fitted, settings, True, progress_dir, stop_after)
         scored = apply_stages(stages, vectors.where(f"fold_no = {fold_no}"))
         is_hit = "array_position(chances, array_max(chances)) - 1 = label_index"
         n_test, hits = aggregate(scored, [], "count(*)", f"count_if({is_hit})").first()

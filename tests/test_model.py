@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from outreach.functions.trees import Split, splits_of
-from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet, training
+from outreach.model import FULL_SIZE, ChannelModel, ModelSettings, TrainingSet, boosting, training
 from outreach.model.boosting import BoostedTrees
 from outreach.model.classifier import ModelNotTrainedError, read_manifest, record_metrics
 from outreach.model.importance import feature_importance
@@ -71,6 +71,33 @@ def test_the_smallest_of_equally_good_settings_wins(rows):
     assert [(c.n_rounds, c.accuracy_mean, c.is_best) for c in candidates] == [(2, 1, 1), (3, 1, 0)]
 
 
+def test_a_boosted_search_fits_no_round_twice_and_equals_separate_fits(
+    spark, tmp_path, monkeypatch
+):
+    features = spark.range(600).selectExpr(
+        "string(id) AS customer_id", *(f"pmod(hash(id, {n}), 9) AS clue_{n}" for n in range(3))
+    )
+    channel = "array('Email', 'Direct', 'YouTube')[int((clue_0 + clue_1 + clue_2) DIV 9)]"
+    labels = features.selectExpr(
+        "customer_id", f"{channel} AS label_channel", "false AS low_confidence"
+    )
+    settings = replace(SMALL, learner="boosted", learning_rate=0.3)
+    stretches, boost = [], boosting._boost_in_place
+
+    def watched(blocks, earlier, losses, until, *plan):
+        stretches.append((len(earlier), until))
+        return boost(blocks, earlier, losses, until, *plan)
+
+    monkeypatch.setattr(boosting, "_boost_in_place", watched)
+    with TrainingSet(features, labels, settings, str(tmp_path)) as prepared:
+        found = sorted(prepared.search([12, 2], [4]).collect())
+        assert sorted(stretches) == [(0, 2), (0, 2), (2, 12), (2, 12)]
+        for row in found:
+            alone = prepared.cross_validate(replace(settings, n_rounds=row.n_rounds, patience=99))
+            assert (row.accuracy_mean, row.accuracy_std) == training.accuracy_spread(alone)
+    assert [row.is_best for row in found] == [False, True]
+
+
 def test_patience_ends_the_search_for_the_best_round():
     assert best_round([3, 2, 2, 2.5, 1], patience=2) == 2
     assert best_round([3, 2, 2, 2.5, 1], patience=3) == 5
