@@ -125,6 +125,25 @@ def rolling_splits(history: DateWindow, lookback_months: int) -> list[Split]:
     return splits
 
 
+def trailing_windows(history: DateWindow, lookback_months: int) -> dict[str, DateWindow]:
+    """Per month of `history`, the window of so many months that ends with it, cut to `history`."""
+    if lookback_months < 1:
+        raise ValueError(f"A window needs at least one month, got {lookback_months}")
+
+    def ending_with(month: DateWindow) -> DateWindow:
+        start = first_of_month(month.first_day, 1 - lookback_months)
+        return DateWindow(max(history.first_day, start), month.last_day)
+
+    return map_windows(history.months(), ending_with)
+
+
+def months_in(windows: Windows) -> dict[str, DateWindow]:
+    """The calendar months that make up any of `windows`."""
+    if isinstance(windows, DateWindow):
+        return windows.months()
+    return {name: month for window in windows.values() for name, month in window.months().items()}
+
+
 def map_windows(windows: Windows, change: Callable[[DateWindow], DateWindow]) -> Windows:
     if isinstance(windows, DateWindow):
         return change(windows)

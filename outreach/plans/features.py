@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.functions.sql import literal
 from outreach.operators import feature_checks
 from outreach.operators.feature_catalog import MOMENTUM_DAYS, feature_names
 from outreach.operators.features import build_features
 from outreach.operators.monthly_totals import MonthlyTotals
-from outreach.periods import HOLDOUT, SPLITS, TRAIN, DateWindow, Split, Windows, feature_windows
+from outreach.periods import (
+    HOLDOUT,
+    SPLITS,
+    TRAIN,
+    DateWindow,
+    Split,
+    Windows,
+    feature_windows,
+    months_in,
+    trailing_windows,
+)
 from outreach.session import in_parallel
 from outreach.sources.artifacts import read_artifact
 from outreach.sources.csv_files import write_csv
@@ -48,22 +57,29 @@ def incremental_feature_table(
     """
     tables = RawTables(spark, data_dir)
     totals = MonthlyTotals(spark, totals_dir or scratch_path(spark, "totals"), momentum_days)
-    needed = {month for split in splits for month in split.features.months()}
-    totals.update(tables.read, needed - totals.months() | set(refresh.months() if refresh else ()))
-    return merge_features(totals, tables.read(CUSTOMERS), splits)
+    activity = totals.complete(tables.read, feature_windows(*splits), months_in(refresh or {}))
+    return activity.features_for(tables.read(CUSTOMERS))
 
 
-def merge_features(
-    totals: MonthlyTotals, customers: DataFrame, splits: Sequence[Split]
+def feature_history(
+    spark: SparkSession,
+    data_dir: str,
+    totals_dir: str | None = None,
+    history: DateWindow = DateWindow(TRAIN.features.first_day, HOLDOUT.labels.last_day),
+    lookback_months: int = 5,
+    momentum_days: int = MOMENTUM_DAYS,
 ) -> DataFrame:
-    """The rows of `feature_table` for `customers`, from stored totals alone."""
+    """Every customer's behaviour as it stood at each month's end, to train or audit as of then.
 
-    def features_of(split: Split) -> DataFrame:
-        features = totals.activity(split.features).features_for(customers)
-        return features.selectExpr(f"{literal(split.name)} AS split_name", "*")
-
-    merges = (partial(features_of, split) for split in splits)
-    return reduce(DataFrame.union, in_parallel(totals.spark, merges))
+    A snapshot covers `lookback_months`, or fewer at the start of `history`. The logs are read once
+    for all snapshots, and not at all for months that `totals_dir` holds. The CRM's profile fields
+    are left out, since it keeps only their present values.
+    """
+    tables = RawTables(spark, data_dir)
+    totals = MonthlyTotals(spark, totals_dir or scratch_path(spark, "totals"), momentum_days)
+    activity = totals.complete(tables.read, trailing_windows(history, lookback_months))
+    snapshots = activity.features_for(tables.read(CUSTOMERS)).drop(*feature_names("profile"))
+    return snapshots.withColumnRenamed("split_name", "as_of_month")
 
 
 def feature_export(

@@ -8,8 +8,15 @@ SELECT unnest({list(CHANNELS)}) AS channel, unnest(range(1, 8)) AS channel_no
 FEATURE_WINDOWS = """
 SELECT * FROM (VALUES ('train', DATE '2023-06-01', DATE '2023-10-31'),
                       ('holdout', DATE '2023-07-01', DATE '2023-11-30'))
-    AS windows(split_name, first_day, last_day)
+    AS listed(split_name, first_day, last_day)
 """
+_MONTH_END_WINDOWS = """
+SELECT strftime(month, '%Y-%m') AS split_name,
+    greatest((month - INTERVAL 4 MONTH)::DATE, DATE '2023-06-01') AS first_day,
+    last_day(month) AS last_day
+FROM generate_series(DATE '2023-06-01', DATE '2023-12-01', INTERVAL 1 MONTH) AS months(month)
+"""
+_EACH_WINDOW = "unnest((SELECT list(split_name) FROM windows)) AS split_name"
 
 
 def _clean(value: str) -> str:
@@ -19,11 +26,11 @@ def _clean(value: str) -> str:
 def _per_customer(table: str, time: str, columns: str) -> str:
     return f"""
 SELECT split_name, spine.customer_id, {columns}
-FROM (SELECT customer_id, unnest(['train', 'holdout']) AS split_name FROM customers) spine
-JOIN ({FEATURE_WINDOWS}) USING (split_name)
+FROM (SELECT customer_id, {_EACH_WINDOW} FROM customers) spine
+JOIN windows USING (split_name)
 LEFT JOIN {table} e
     ON e.customer_id = spine.customer_id AND {time}::DATE BETWEEN first_day AND last_day
-GROUP BY split_name, spine.customer_id, last_day
+GROUP BY split_name, spine.customer_id, first_day, last_day
 """
 
 
@@ -37,7 +44,7 @@ def _each(column: str, names: tuple[str, ...], templates: dict[str, str]) -> str
 
 
 def _recency(table: str, time: str, source: str) -> str:
-    days = f"coalesce(last_day - (max({time}) {{only}})::DATE, 153)"
+    days = f"coalesce(last_day - (max({time}) {{only}})::DATE, last_day - first_day + 1)"
     prefix = f"recency_{{}}_{source}"
     columns = {f"{prefix}_days": days, f"{prefix}_inv": f"1 / (1 + {days})"}
     return _per_customer(table, time, _each("channel", CHANNELS, columns))
@@ -48,8 +55,13 @@ def _joined(*parts: str) -> str:
     return f"SELECT * FROM ({parts[0]}) {joins}"
 
 
+def _over(windows: str, features: str) -> str:
+    return f"SELECT * FROM (WITH windows AS ({windows}) SELECT * FROM ({features}))"
+
+
 def _train(features: str) -> str:
-    return f"SELECT * EXCLUDE (split_name) FROM ({features}) WHERE split_name = 'train'"
+    both = _over(FEATURE_WINDOWS, features)
+    return f"SELECT * EXCLUDE (split_name) FROM ({both}) WHERE split_name = 'train'"
 
 
 _CRM_NUMBERS = ("age", "total_revenue", "total_orders", "avg_order_value", "lifetime_value")
@@ -59,8 +71,7 @@ SELECT split_name, customer_id, {", ".join(f"{_clean(name)} AS {name}" for name
                          last_day - acquisition_date::DATE + 999)) AS recency_days,
     greatest(0, last_day - acquisition_date::DATE) AS tenure_days,
     {", ".join(CATEGORICAL_FEATURES)}
-FROM (SELECT *, unnest(['train', 'holdout']) AS split_name FROM customers)
-JOIN ({FEATURE_WINDOWS}) USING (split_name)
+FROM (SELECT *, {_EACH_WINDOW} FROM customers) JOIN windows USING (split_name)
 """
 _TOUCHPOINT_COLUMNS = {
     "tp_{}_count": "count(*) {only}",
@@ -111,7 +122,7 @@ WITH totals AS (
         sum(open_count)::BIGINT AS opens, sum(click_count)::BIGINT AS clicks,
         median(if(isnan(time_to_open_minutes), NULL, time_to_open_minutes)) AS own
     FROM email_engagement
-    JOIN ({FEATURE_WINDOWS}) ON event_timestamp::DATE BETWEEN first_day AND last_day
+    JOIN windows ON event_timestamp::DATE BETWEEN first_day AND last_day
     WHERE customer_id IS NOT NULL GROUP BY ALL
 ), imputed AS (
     SELECT *, coalesce(own, median(own) OVER (PARTITION BY split_name), 720) AS wait FROM totals
@@ -122,7 +133,7 @@ SELECT split_name, customer_id,
     coalesce(opens, 0) AS email_opens_total, coalesce(clicks, 0) AS email_clicks_total,
     {_clean("wait")} AS email_time_to_open_med,
     {_clean("1 / nullif(1 + wait, 0)")} AS email_time_to_open_inv
-FROM (SELECT customer_id, unnest(['train', 'holdout']) AS split_name FROM customers)
+FROM (SELECT customer_id, {_EACH_WINDOW} FROM customers)
 LEFT JOIN imputed USING (split_name, customer_id)
 """
 
@@ -134,9 +145,13 @@ EMAIL_FEATURES = _train(_EMAIL)
 SOCIAL_FEATURES = _train(_SOCIAL)
 CONTENT_FEATURES = _train(_CONTENT)
 RECENCY_FEATURES = _train(_RECENCY)
-FEATURE_TABLE = _joined(
-    _PROFILE, _TOUCHPOINT, _MOMENTUM, _SESSION, _EMAIL, _SOCIAL, _CONTENT, _RECENCY
-)
+_BEHAVIOUR = _TOUCHPOINT, _MOMENTUM, _SESSION, _EMAIL, _SOCIAL, _CONTENT, _RECENCY
+FEATURE_TABLE = _over(FEATURE_WINDOWS, _joined(_PROFILE, *_BEHAVIOUR))
+
+FEATURE_HISTORY = f"""
+SELECT split_name AS as_of_month, * EXCLUDE (split_name)
+FROM ({_over(_MONTH_END_WINDOWS, _joined(*_BEHAVIOUR))})
+"""
 
 _NUMBERS = f"COLUMNS(* EXCLUDE (split_name, customer_id, {', '.join(CATEGORICAL_FEATURES)}))"
 NUMERIC_CELLS = f"""

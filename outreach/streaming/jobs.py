@@ -14,8 +14,7 @@ from outreach.operators import features, labels, rule
 from outreach.operators.feature_catalog import MOMENTUM_DAYS
 from outreach.operators.log_profile import daily_activity
 from outreach.operators.monthly_totals import MonthlyTotals
-from outreach.periods import HOLDOUT, SPLITS, TRAIN, DateWindow, Split
-from outreach.plans.features import merge_features
+from outreach.periods import HOLDOUT, SPLITS, TRAIN, DateWindow, Split, feature_windows
 from outreach.plans.workspace import Workspace
 from outreach.session import in_parallel
 from outreach.sources.buckets import in_buckets, rows_for
@@ -145,7 +144,7 @@ def stream_feature_table(
     run(feed.writeStream.foreachBatch(add), out_dir, pace)
     if totals.last_batch() is None:
         add(no_rows(feed), -1)
-    return merge_features(totals, tables.read(CUSTOMERS), splits)
+    return totals.activity(feature_windows(*splits)).features_for(tables.read(CUSTOMERS))
 
 
 def stream_channel_labels(
