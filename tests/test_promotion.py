@@ -3,7 +3,7 @@
 import pytest
 
 from outreach import DateWindow, RawTables
-from outreach.model import ModelSettings
+from outreach.model import ModelSettings, boosting
 from outreach.model.classifier import ModelNotTrainedError
 from outreach.model.registry import Decision, ModelRegistry
 from outreach.operators import evaluation
@@ -16,9 +16,9 @@ from tests.support import data_dir
 SMALL = ModelSettings(n_rounds=10, min_rows_per_leaf=5, learning_rate=0.2)
 
 
-def promote(spark, folder, last_day, settings=SMALL):
+def promote(spark, folder, last_day, settings=SMALL, totals=None):
     source, history = data_dir("sf0.001"), DateWindow.parse(f"2023-06-01..{last_day}")
-    decisions = monthly_model_promotion(spark, source, str(folder), history, 5, settings)
+    decisions = monthly_model_promotion(spark, source, str(folder), history, 5, settings, totals)
     return sorted(decisions.collect())
 
 
@@ -65,5 +65,17 @@ def test_a_restart_adds_only_the_new_month_and_redoes_a_half_saved_version(spark
         promote(spark, folder, "2023-10-31", ModelSettings())
 
 
+def test_a_run_on_monthly_totals_that_died_before_saving_refits_no_round(
+    spark, folder, tmp_path, monkeypatch
+):
+    run = spark, tmp_path / "registry", "2023-09-30", SMALL, str(tmp_path / "totals")
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(ModelRegistry, "save", None)
+        promote(*run)
+    monkeypatch.setattr(boosting, "_boost_in_place", None)
+    (september,) = promote(*run)
+    assert september[:-1] == ModelRegistry(spark, str(folder)).decisions()[0]
+
+
 def test_a_tie_keeps_the_live_version():
     assert not Decision("2023-09", "2023-07", "2023-08", 9, 9, 4, 4).promoted
