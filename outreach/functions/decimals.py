@@ -156,7 +156,10 @@ def _carried(limbs: str) -> str:
         )
         start = struct_of(digits="''", carry=f"CAST(0 AS {_WIDE})")
         places = f"sequence({lowest}, {highest} + {_SPILL_LIMBS})"
-        return f"aggregate({places}, {start}, (step, place) -> {let('total', total, passed_on)})"
+        # Past the last limb, a carry of 0 or -1 would only repeat itself.
+        is_settled = f"place > {highest} AND step.carry IN (0, -1)"
+        next_step = f"IF({is_settled}, step, {let('total', total, passed_on)})"
+        return f"aggregate({places}, {start}, (step, place) -> {next_step})"
 
     # A sum that is still borrowing past its last limb is negative, and its opposite is carried.
     numeral = struct_of(
