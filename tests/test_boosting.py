@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from outreach.functions.trees import Split
 from outreach.model import ModelSettings, boosting
 from outreach.model.boosting import BLOCK_ROWS_SETTING, ForeignProgressError, fit_boosted
+from outreach.model.row_blocks import ROWS, Bins, RowBlock
 from outreach.model.scoring import TreeTable
 from outreach.plans.model import resumable_model_fit
 from outreach.plans.workspace import Workspace
@@ -96,6 +97,34 @@ def test_many_blocks_give_the_very_trees_of_one(spark, rows, whole):
     assert (divided.trees, divided.losses) == (whole.trees[:18], whole.losses[:18])
 
 
+def test_a_pass_over_many_blocks_takes_one_task_per_core(spark):
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    table = spark.range(40 * cores).selectExpr("array(id % 3D)", "0", "1D", "false", "id AS lot")
+    spark.conf.set(BLOCK_ROWS_SETTING, "10")
+    try:
+        blocks = boosting._blocks(table, 40 * cores, Bins([[0.0, 1.0]]), SETTINGS)
+    finally:
+        spark.conf.unset(BLOCK_ROWS_SETTING)
+    lots = [block.lots for block in blocks.collect()]
+    assert blocks.getNumPartitions() == cores and max(map(len, lots)) == 10
+    assert sorted(np.concatenate(lots)) == list(range(40 * cores))
+
+
+def test_related_features_are_added_up_together_into_their_own_histograms():
+    a, b, labels = np.random.default_rng(1).integers(0, [30, 30, 7], (20_000, 3)).T
+    inputs, bins = np.column_stack([a, b, 29 - a, b // 2, 0 * a]), Bins([list(range(29))] * 5)
+    data = ((x, label, 1.0, False, 1) for x, label in zip(inputs, labels))
+    block = RowBlock(data, bins, replace(SETTINGS, row_fraction=1))
+    assert [list(bundle.bins_of) for bundle in block.bundles] == [[0, 2], [1, 3, 4]]
+    _, sums = block.measure([((0, 9, True),), ((4, 0, False),), ((2, 19, True),)])
+    for node, inside in zip(sums, [a <= 9, a < 0, a > 9], strict=True):
+        counts = np.zeros((7, 150), int)
+        np.add.at(counts, (labels[inside, None], inputs[inside] + bins.first_cell), 1)
+        n_rows = counts.sum(axis=0)
+        gradients = counts * round(6 / 7 * 2**28) - (n_rows - counts) * round(2**28 / 7)
+        assert np.array_equal(node[ROWS], n_rows) and np.array_equal(node[:7], gradients)
+
+
 def test_a_fit_that_dies_while_saving_resumes_without_refitting(rows, whole, tmp_path, monkeypatch):
     fit_boosted(rows, SETTINGS, progress_dir=str(tmp_path), stop_after=7)
     fit_boosted(rows, SETTINGS, progress_dir=str(tmp_path), stop_after=30)
