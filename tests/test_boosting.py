@@ -82,6 +82,12 @@ def test_scores_equal_a_plain_walk_on_thresholds_nan_and_uneven_trees(whole):
     assert TreeTable(trees).scores(X[:0]).shape == (0, 7)
 
 
+def test_arrays_of_floats_are_scored_like_vectors(spark, rows, whole):
+    arrays = spark.createDataFrame(list(enumerate(X.tolist())), "id int, inputs array<float>")
+    expected = {int(row.customer_id): row.probability for row in whole.transform(rows).collect()}
+    assert {row.id: row.probability for row in whole.transform(arrays).collect()} == expected
+
+
 def test_probabilities_are_the_softmax_of_the_leaves(rows, whole):
     for row in whole.transform(rows).collect():
         odds = np.exp(np.sum([leaf(tree, row.inputs) for tree in whole.trees], axis=0))
