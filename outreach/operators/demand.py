@@ -8,14 +8,15 @@ near a tie. They are unfolded again before prices could move far enough to chang
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from outreach.session import sum_in_tree
+from outreach.session import UNCOMPRESSED_CACHE, sum_in_tree
 
 # The pool of those who get no seat. It is free, and worth nothing.
 NO_POOL = -1
@@ -65,12 +66,12 @@ class Market:
     """The `offers` of a stored table of customers, cached for the length of a `with` block."""
 
     def __init__(self, customers: DataFrame, n_pools: int) -> None:
-        rows = customers.selectExpr("offers.pool", "offers.worth").rdd
+        rows = customers.selectExpr("offers.pool", "offers.worth").sortWithinPartitions("pool").rdd
         everyone = rows.mapPartitions(lambda part: _blocks(part, n_pools))
         self._folds = [_Fold(everyone, np.zeros(n_pools + 1), np.zeros(n_pools), np.inf)]
 
     def __enter__(self) -> Market:
-        self._folds[0].undecided.persist(StorageLevel.MEMORY_AND_DISK)
+        self._folds[0].undecided.persist(UNCOMPRESSED_CACHE)
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -84,52 +85,61 @@ class Market:
         if 2 * _FOLDING_LEAD * blur < min(self._folds[-1].lead_at(prices), 1):
             self._folds.append(_fold_further(self._folds[-1], prices, _FOLDING_LEAD * blur))
         fold = self._folds[-1]
-        parts = fold.undecided.map(lambda block: _choices(*block, prices, blur))
+        parts = fold.undecided.mapPartitions(lambda blocks: [_all_choices(blocks, prices, blur)])
         counts, pairs, wavering = sum_in_tree(parts, _add_choices)
         sharp, blurred = (counts + fold.takers)[:, :-1]
         return Demand(sharp, blurred, np.array(np.divmod(pairs, len(prices) + 1)), wavering)
 
 
 def _blocks(rows: Iterable[tuple], n_pools: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pools and worths as matrices with a row per customer. A task without any has an empty one."""
-    yield np.empty((0, 1), int), np.empty((0, 1))
-    for some in batched(rows, _BLOCK_ROWS):
-        sizes = np.array([len(pools) for pools, _ in some])
-        is_offered = np.arange(sizes.max()) < sizes[:, None]
-        pools, worths = np.full(is_offered.shape, NO_POOL), np.full(is_offered.shape, -np.inf)
-        pools[is_offered], worths[is_offered] = map(np.concatenate, zip(*some))
-        yield pools % (n_pools + 1), worths
+    """Some pools, and their worths with a row per customer who is offered just these.
+
+    A task without any customer has an empty block.
+    """
+    yield np.array([n_pools]), np.empty((0, 1))
+    for pools, alike in groupby(rows, itemgetter(0)):
+        for worths in batched(map(itemgetter(1), alike), _BLOCK_ROWS):
+            yield np.array(pools) % (n_pools + 1), np.array(worths)
 
 
 def _shortfalls(pools: np.ndarray, worths: np.ndarray, prices: np.ndarray) -> tuple:
     """By how much each offer trails its customer's best, and the pool of that best."""
     gains = worths - np.append(prices, 0)[pools]
     best = np.arange(len(gains)), gains.argmax(axis=1)
-    return gains[best][:, None] - gains, pools[best]
+    return gains[best][:, None] - gains, pools[best[1]]
 
 
 def _fold_further(fold: _Fold, prices: np.ndarray, lead: float) -> _Fold:
     def divide(block: tuple) -> tuple[tuple, np.ndarray]:
-        behind, taken = _shortfalls(*block, prices)
+        pools, worths = block
+        behind, taken = _shortfalls(pools, worths, prices)
         is_close = (behind <= lead).sum(axis=1) > 1
         takers = np.bincount(taken[~is_close], minlength=len(prices) + 1)
-        return tuple(matrix[is_close] for matrix in block), takers
+        return (pools, worths[is_close]), takers
 
     divided = fold.undecided.map(divide)
     takers = fold.takers + sum_in_tree(divided.values(), np.add)
-    return _Fold(divided.keys().persist(StorageLevel.MEMORY_AND_DISK), takers, prices, lead)
+    return _Fold(divided.keys().persist(UNCOMPRESSED_CACHE), takers, prices, lead)
 
 
 def _choices(pools: np.ndarray, worths: np.ndarray, prices: np.ndarray, blur: float) -> tuple:
+    """A block's pools with their takers, sharp and blurred, and its pairs with their wavering."""
     behind, taken = _shortfalls(pools, worths, prices)
     is_possible = behind <= _CERTAIN_LEAD * blur
-    odds = np.exp(-behind / blur) * is_possible
+    odds = np.exp(np.maximum(behind / -blur, -_CERTAIN_LEAD)) * is_possible
     chances, size = odds / odds.sum(axis=1, keepdims=True), len(prices) + 1
-    counts = np.bincount(taken, minlength=size), np.bincount(pools.ravel(), chances.ravel(), size)
-    differ = ~np.eye(pools.shape[1], dtype=bool)
-    row, one, other = np.nonzero(is_possible[:, :, None] & is_possible[:, None] & differ)
-    pairs = pools[row, one] * size + pools[row, other]
-    return np.array(counts), *_sum_by_pair(pairs, chances[row, one] * chances[row, other])
+    products = chances.T @ chances
+    np.fill_diagonal(products, 0)
+    one, other = np.nonzero(products)
+    sharp = np.bincount(taken, minlength=size)[pools]
+    return pools, sharp, chances.sum(axis=0), pools[one] * size + pools[other], products[one, other]
+
+
+def _all_choices(blocks: Iterable[tuple], prices: np.ndarray, blur: float) -> tuple:
+    each = (_choices(*block, prices, blur) for block in blocks)
+    pools, *takers, pairs, wavering = map(np.concatenate, zip(*each))
+    counts = [np.bincount(pools, own, len(prices) + 1) for own in takers]
+    return np.array(counts), *_sum_by_pair(pairs, wavering)
 
 
 def _add_choices(one: tuple, other: tuple) -> tuple:

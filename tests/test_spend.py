@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
-from outreach.operators.demand import NO_POOL, Market
+from outreach.operators.demand import NO_POOL, Market, _blocks, _choices
 from outreach.operators.prices import UnsettledPricesError, clearing_prices
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.operators.spend import assign_campaigns
@@ -102,3 +103,15 @@ def test_folding_settled_customers_never_changes_the_demand(spark):
 def test_customers_that_no_price_can_tell_apart_fail_the_search(spark):
     with market_of(spark, np.full((3, 1), 0.5)) as market, pytest.raises(UnsettledPricesError):
         clearing_prices(market.measure, np.array([1]))
+
+
+def test_demand_is_measured_without_listing_every_customers_pairs_of_pools():
+    worths = np.random.default_rng(0).random((2000, 40))
+    *_, block = _blocks(((list(range(40)), own) for own in worths.tolist()), 40)
+    tracemalloc.start()
+    try:
+        _choices(*block, np.zeros(40), 0.05)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * worths.nbytes
