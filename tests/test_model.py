@@ -1,3 +1,5 @@
+import threading
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -66,6 +68,21 @@ def test_boosted_folds_cover_every_row_once(rows):
     assert all(score.accuracy == 1 and 1 <= score.n_rounds <= 2 for score in scores)
 
 
+def test_folds_take_turns_when_their_rows_would_not_fit_together(spark, rows, monkeypatch):
+    turn = threading.Lock()
+
+    def alone(fold_no, **options):
+        assert turn.acquire(blocking=False)
+        time.sleep(0.2)
+        turn.release()
+        return fold_no
+
+    assert training.fits_at_once(spark, rows.n_rows) >= 5
+    monkeypatch.setattr(rows, "_score_fold", alone)
+    monkeypatch.setattr(rows, "n_rows", 10**10)
+    assert rows.cross_validate() == [1, 2]
+
+
 def test_the_smallest_of_equally_good_settings_wins(rows):
     candidates = sorted(rows.search([3, 2], [4]).collect())
     assert [(c.n_rounds, c.accuracy_mean, c.is_best) for c in candidates] == [(2, 1, 1), (3, 1, 0)]
