@@ -38,7 +38,6 @@ def end_to_end_run(
     stages and redoes half-written ones.
     """
     run = Workspace(spark, data_dir, workspace, settings, train, holdout)
-    run.plan_both_splits()
 
     def checked_features(split: Split) -> DataFrame:
         run_checks(run.tables, run.features(split), split.features)
@@ -153,7 +152,6 @@ def contact_policy_replay(
     revenue that it keeps.
     """
     run = Workspace(spark, data_dir, workspace)
-    run.plan_both_splits()
     by_rule, by_model = run.gather(run.rule_predictions, run.model_predictions)
     likeliest_first = f"{serving.by_probability()}.channel"
     policies = {

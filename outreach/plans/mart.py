@@ -25,7 +25,6 @@ def customer_mart(
     `mart_dir`, by default the workspace's `mart`. Publishing the same rows again changes nothing.
     """
     run = Workspace(spark, data_dir, workspace)
-    run.plan_both_splits()
     stages = {
         "features": run.holdout_features,
         "labels": run.holdout_labels,
