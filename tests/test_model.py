@@ -188,6 +188,20 @@ def test_a_category_never_leaks_its_own_label(noise):
     assert all(score.accuracy < 0.62 for score in noise.cross_validate(SMALL))
 
 
+def test_a_forest_is_scored_in_arrow_batches_exactly_as_mllib_does(spark, noise):
+    model = noise.fit(replace(SMALL, n_rounds=12, max_leaves=16))
+    others = spark.range(300, 900).selectExpr(
+        "string(id) AS customer_id",
+        "string(id) AS city",
+        "hash(id, 1) AS x",
+        "array(NULL, double('NaN'), 1e300D, hash(id, 2))[int(least(id % 9, 3))] AS y",
+    )
+    plain = model.stages[0].transform(model.encoding.vectorize(others, ["customer_id"])).collect()
+    scored = model.chances(others, ["customer_id"])
+    assert dict(scored.collect()) == {row.customer_id: list(row.probability) for row in plain}
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_model_of_full_size_scores_as_its_trees_say(spark):
     random = np.random.default_rng(0)
 
