@@ -129,6 +129,8 @@ def test_related_features_are_added_up_together_into_their_own_histograms():
         n_rows = counts.sum(axis=0)
         gradients = counts * round(6 / 7 * 2**28) - (n_rows - counts) * round(2**28 / 7)
         assert np.array_equal(node[ROWS], n_rows) and np.array_equal(node[:7], gradients)
+    few, many = ((0, 0, True),), ((0, 0, False),)
+    assert np.array_equal(block.measure([few])[1][0], block.measure([few, many])[1][0])
 
 
 def test_a_fit_that_dies_while_saving_resumes_without_refitting(rows, whole, tmp_path, monkeypatch):
