@@ -8,19 +8,22 @@ near a tie. They are unfolded again before prices could move far enough to chang
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outreach.session import UNCOMPRESSED_CACHE, sum_in_tree
 
 # The pool of those who get no seat. It is free, and worth nothing.
 NO_POOL = -1
 
+_RUNS_SCHEMA = "pools array<bigint>, worths binary"
 _BLOCK_ROWS = 10_000
 # An offer that trails by this many blurs has a chance under 1e-12, which is ignored.
 _CERTAIN_LEAD = 28
@@ -66,8 +69,10 @@ class Market:
     """The `offers` of a stored table of customers, cached for the length of a `with` block."""
 
     def __init__(self, customers: DataFrame, n_pools: int) -> None:
-        rows = customers.selectExpr("offers.pool", "offers.worth").sortWithinPartitions("pool").rdd
-        everyone = rows.mapPartitions(lambda part: _blocks(part, n_pools))
+        rows = customers.selectExpr("offers.pool", "offers.worth")
+        packed = rows.sortWithinPartitions(F.xxhash64("pool")).mapInArrow(_runs, _RUNS_SCHEMA)
+        runs = packed.rdd.mapValues(np.frombuffer)
+        everyone = runs.mapPartitions(lambda part: _blocks(part, n_pools))
         self._folds = [_Fold(everyone, np.zeros(n_pools + 1), np.zeros(n_pools), np.inf)]
 
     def __enter__(self) -> Market:
@@ -91,15 +96,35 @@ class Market:
         return Demand(sharp, blurred, np.array(np.divmod(pairs, len(prices) + 1)), wavering)
 
 
-def _blocks(rows: Iterable[tuple], n_pools: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of customers with the same pools, holding the bytes of all their worths."""
+    for batch in filter(len, batches):
+        pools, worths = (column.flatten().to_numpy() for column in batch.columns)
+        sizes = batch["pool"].value_lengths().to_numpy()
+        starts = sizes.cumsum() - sizes
+        differs = pools != pools[np.arange(len(pools)) - sizes.repeat(sizes)]
+        is_first = np.logical_or.reduceat(differs, starts) | (np.diff(sizes, prepend=0) != 0)
+        firsts = starts[is_first]
+        offered = [pools[at : at + size].tolist() for at, size in zip(firsts, sizes[is_first])]
+        packed = [run.tobytes() for run in np.split(worths, firsts[1:])]
+        yield pa.record_batch({"pools": offered, "worths": packed})
+
+
+def _blocks(runs: Iterable[tuple], n_pools: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some pools, and their worths with a row per customer who is offered just these.
 
-    A task without any customer has an empty block.
+    A run has the worths of one or more customers. A task without any has an empty block.
     """
     yield np.array([n_pools]), np.empty((0, 1))
-    for pools, alike in groupby(rows, itemgetter(0)):
-        for worths in batched(map(itemgetter(1), alike), _BLOCK_ROWS):
-            yield np.array(pools) % (n_pools + 1), np.array(worths)
+    for pools, alike in groupby(runs, itemgetter(0)):
+        places, held, n_rows = np.array(pools) % (n_pools + 1), [], 0
+        for _, worths in alike:
+            if n_rows >= _BLOCK_ROWS:
+                yield places, np.concatenate(held)
+                held, n_rows = [], 0
+            held.append(np.reshape(worths, (-1, len(pools))))
+            n_rows += len(held[-1])
+        yield places, np.concatenate(held)
 
 
 def _shortfalls(pools: np.ndarray, worths: np.ndarray, prices: np.ndarray) -> tuple:

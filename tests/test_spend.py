@@ -4,9 +4,10 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from outreach.operators.demand import NO_POOL, Market, _blocks, _choices
+from outreach.operators.demand import NO_POOL, Market, _blocks, _choices, _runs
 from outreach.operators.prices import UnsettledPricesError, clearing_prices
 from outreach.operators.serving import PROBABILITY_COLUMNS
 from outreach.operators.spend import assign_campaigns
@@ -115,3 +116,15 @@ def test_demand_is_measured_without_listing_every_customers_pairs_of_pools():
     finally:
         tracemalloc.stop()
     assert peak < 10 * worths.nbytes
+
+
+def test_customers_with_the_same_pools_reach_python_as_one_row_per_batch():
+    pools = [[0, 1, NO_POOL]] * 25_000 + [[0, 2, NO_POOL]] * 3 + [[NO_POOL]] + [[2, NO_POOL]] * 2
+    worths = [[row + place / 8 for place in range(len(own))] for row, own in enumerate(pools)]
+    batches = pa.table({"pool": pools, "worth": worths}).to_batches(6_000)
+    runs = [run for batch in _runs([batches[0][:0], *batches]) for run in batch.to_pylist()]
+    assert len(runs) == len(batches) + 3
+    blocks = list(_blocks(((run["pools"], np.frombuffer(run["worths"])) for run in runs), 3))
+    assert [len(rows) for _, rows in blocks] == [0, 12_000, 12_000, 1_000, 3, 1, 2]
+    unpacked = [(own.tolist(), row) for own, rows in blocks for row in rows.tolist()]
+    assert unpacked == [([pool % 4 for pool in own], row) for own, row in zip(pools, worths)]
