@@ -6,7 +6,6 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outreach.functions.sql import aggregate, literal
 from outreach.model.classifier import ChannelModel
@@ -20,27 +19,24 @@ def effects_of_logs(
     model: ChannelModel, features: DataFrame, read: Callable[[Table], DataFrame], window: DateWindow
 ) -> DataFrame:
     """Per customer and log, how much of the likeliest channel's probability rests on that log."""
-    blanked = {
-        name: F.expr(f"IF(table_name = {literal(log.name)}, {literal(value)}, {name})")
-        for log in EVENT_LOGS
-        for name, value in values_without_events(features.sparkSession, log, window).items()
-    }
+    blanks = [values_without_events(features.sparkSession, log, window) for log in EVENT_LOGS]
     # The variant without a table name is the customer as they are.
-    names = f"explode({literal([None, *(log.name for log in EVENT_LOGS)])}) AS table_name"
-    variants = features.selectExpr("*", names).withColumns(blanked)
+    table_name = f"{literal([None, *(log.name for log in EVENT_LOGS)])}[variant_no] AS table_name"
     key, channels = ["customer_id", "table_name"], literal(CHANNELS_A_TO_Z)
     actual = "max(IF(table_name IS NULL, struct(best, chances[best] AS chance), NULL))"
     effect = "actual.chance - chances[actual.best]"
     by_effect = f"PARTITION BY customer_id ORDER BY {effect} DESC, table_name"
     return (
-        model.chances(variants, key)
-        .selectExpr("*", "int(array_position(chances, array_max(chances)) - 1) AS best")
+        model.chances_under(features, ["customer_id"], blanks)
         .join(_event_counts(read, window), "customer_id", "left")
+        .selectExpr("customer_id", "events", "posexplode_outer(variants) AS (variant_no, chances)")
+        .selectExpr("*", table_name, "int(array_position(chances, array_max(chances)) - 1) AS best")
+        .selectExpr("*", "coalesce(try_element_at(events, table_name), 0) AS n_events")
         .selectExpr("*", f"{actual} OVER (PARTITION BY customer_id) AS actual")
         .where("table_name IS NOT NULL")
         .selectExpr(
             *key,
-            "coalesce(try_element_at(events, table_name), 0) AS n_events",
+            "n_events",
             f"{channels}[actual.best] AS channel",
             "actual.chance AS probability",
             f"{channels}[best] AS channel_without",
