@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outreach.functions.sql import identifier
 from outreach.session import in_parallel
 from outreach.sources.releases import Release, current_release, new_release
-from outreach.sources.storage import absolute_path, fingerprint
+from outreach.sources.storage import absolute_path, fingerprint, parquet_options
 
 _MIN_BUCKETS, _MAX_BUCKETS, _BUCKET_ROWS = 8, 1 << 16, 500_000
 _PAGE_ROWS = 1_000
@@ -73,6 +73,7 @@ class BucketedTables:
     def _write(self, release: Release, name: str, rows: DataFrame) -> None:
         n_buckets, n_rows = release.facts["n_buckets"], release.facts["tables"][name]["n_rows"]
         options = {
+            **parquet_options(rows),
             "path": absolute_path(self.spark, f"{release.path}/{name}"),
             f"parquet.bloom.filter.enabled#{self.key}": "true",
             f"parquet.bloom.filter.expected.ndv#{self.key}": math.ceil((n_rows + 1) / n_buckets),
