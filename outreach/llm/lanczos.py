@@ -82,7 +82,10 @@ def _search_beyond(
 def _bidiagonalise(
     products: Products, total: float, known: Spectrum, wanted: int, random: np.random.Generator
 ) -> tuple[Spectrum, float]:
-    """The leading pairs beyond `known` that converged, and how much of `total` was never seen."""
+    """The leading pairs beyond `known` that converged, and how high a further value may be.
+
+    That is the part of `total` that was never seen, or a value that was seen but did not converge.
+    """
     width = known.axes.shape[1]
     shift, room = total / width, width - len(known.axes)
     # Rows of the right vectors v, of the c behind each left vector u, and of X' u.
@@ -112,7 +115,8 @@ def _bidiagonalise(
         if settled == len(values) or (
             settled >= wanted and (unexplored <= squares[wanted - 1] or 2 * len(values) < room)
         ):
-            return Spectrum(squares[:settled], mix_right[:settled] @ rights), unexplored
+            further = squares[settled:].max(initial=unexplored)
+            return Spectrum(squares[:settled], mix_right[:settled] @ rights), further
 
 
 def _orthogonal_to(basis: np.ndarray, vector: np.ndarray) -> np.ndarray:
