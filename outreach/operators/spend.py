@@ -5,7 +5,8 @@ on the campaign's channel, and only members of the campaign's audience may take
 the same audience and channel are interchangeable, so their seats form one pool.
 
 Customers choose among the pools open to them, each by their own probabilities, at prices that make
-demand fit the seats (see `prices`). Such an assignment is the best possible.
+demand fit the seats (see `prices`). Such an assignment is the best possible. The search for those
+prices visits only customers who may win a seat, so it grows with the seats, not with the customers.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from outreach.vocabulary import CHANNELS, CHANNELS_A_TO_Z
 
 # Predictions state probabilities in steps of this size.
 _PROBABILITY_STEP = 1e-4
+# The first bars come from a histogram of the probabilities with so many levels.
+_LEVELS = 1_000
+_CHANCES = [f"coalesce({name}, 0)" for name in PROBABILITY_COLUMNS.values()]
+_CHANNEL_NO = f"array_position({literal(CHANNELS_A_TO_Z)}, channel) - 1 AS channel_no"
 
 
 def cost_per_customer(campaigns: DataFrame, touchpoints: DataFrame) -> float | None:
@@ -89,11 +94,7 @@ def fill_seats(predictions: DataFrame, campaigns: DataFrame) -> DataFrame:
     pools = materialize(pools.selectExpr(*key, "int(row_no - 1) AS pool", "n_seats"), "pools")
     supply = np.array([size for _, size in sorted(pools.select("pool", "n_seats").collect())])
 
-    customers = materialize(
-        _offers(predictions, pools, len(supply)).repartition("customer_id"), "offers"
-    )
-    with Market(customers, len(supply)) as market:
-        prices = clearing_prices(market.measure, supply)
+    customers, prices = _clear_market(predictions, pools, supply)
     choices = customers.selectExpr("customer_id", f"inline(array({best_offer(prices)}))")
     takers = choices.where(f"pool != {NO_POOL}").selectExpr("*", "-engagement AS negated")
     queued = number_rows(materialize(takers, "takers"), ["pool"], ["negated", "customer_id"])
@@ -125,6 +126,76 @@ def _seats(campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _clear_market(
+    predictions: DataFrame, pools: DataFrame, supply: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """Prices that fit all customers to the seats, and the `offers` of any who might pay one.
+
+    Only customers whose probability reaches the bar of a pool open to them are priced. If every
+    price ends a step above its bar, the others want no seat, trifle included. If not, bars are
+    lowered to let in whoever might. So the first bars decide only the work, never the result.
+    """
+    columns = "customer_id", "customer_segment", *PROBABILITY_COLUMNS.values()
+    stored = materialize(predictions.select(*columns), "chances")
+    bars = _first_bars(stored, pools, len(supply))
+    while True:
+        offers = _offers(_contenders(stored, pools, bars), pools, len(supply))
+        customers = materialize(offers.repartition("customer_id"), "offers")
+        with Market(customers, len(supply)) as market:
+            prices = clearing_prices(market.measure, supply)
+        if np.all(prices >= bars + _PROBABILITY_STEP):
+            return customers, prices
+        bars = np.minimum(bars, prices - 2 * _PROBABILITY_STEP)
+
+
+def _first_bars(predictions: DataFrame, pools: DataFrame, n_pools: int) -> np.ndarray:
+    """Per pool, a probability that twice as many members reach as its channel has seats for them.
+
+    A channel with few seats counts as an average one, since the others draw on its members too.
+    """
+
+    def open_seats(*within: str) -> str:
+        over = f"OVER (PARTITION BY {', '.join(within)})" if within else "OVER ()"
+        own = f"sum(double(n_seats)) OVER (PARTITION BY {', '.join(['audience', *within])})"
+        common = f"sum(IF(audience = '{EVERYONE}', n_seats, 0D)) {over}"
+        return f"IF(audience = '{EVERYONE}', sum(double(n_seats)) {over}, {own} + {common})"
+
+    n_wanted = f"2 * greatest({open_seats('channel')}, {open_seats()} / {len(CHANNELS)})"
+    wanted = pools.selectExpr("pool", "audience", _CHANNEL_NO, f"{n_wanted} AS n_wanted")
+    levels = array_of(f"floor({chance} * {_LEVELS})" for chance in _CHANCES)
+    cells = predictions.selectExpr("customer_segment", f"posexplode_outer({levels})")
+    members = aggregate(cells, cells.columns, "count(*) AS n").selectExpr(
+        f"explode(array({CUSTOMER_AUDIENCE}, '{EVERYONE}')) AS audience",
+        "pos AS channel_no",
+        "col AS level",
+        "n",
+    )
+    key = ["audience", "channel_no"]
+    ahead = f"sum(n) OVER (PARTITION BY {', '.join(key)} ORDER BY level DESC) AS n_ahead"
+    ranked = aggregate(members, [*key, "level"], "sum(n) AS n").selectExpr("*", ahead)
+    enough = ranked.join(wanted, key).where("n_ahead >= n_wanted")
+    bars = np.full(n_pools, -np.inf)
+    for pool, level in aggregate(enough, ["pool"], "max(level)").collect():
+        bars[pool] = level / _LEVELS - 2 * _PROBABILITY_STEP
+    return bars
+
+
+def _contenders(predictions: DataFrame, pools: DataFrame, bars: np.ndarray) -> DataFrame:
+    """The customers who reach the bar of a pool that is open to them."""
+    if np.isinf(bars).all():
+        return predictions
+    barred = pools.selectExpr("audience", _CHANNEL_NO, f"{literal(bars.tolist())}[pool] AS bar")
+    each = array_of(f"max(bar) FILTER (WHERE channel_no = {k})" for k in range(len(CHANNELS)))
+    lists = aggregate(barred, ["audience"], f"{each} AS bars")
+    audiences = f"{CUSTOMER_AUDIENCE} AS own", f"'{EVERYONE}' AS common"
+    customers = predictions.selectExpr("*", *audiences)
+    for audience in ("own", "common"):
+        open_bars = lists.toDF(audience, f"{audience}_bars")
+        customers = join_lookup(customers, open_bars, [audience], "customer_id")
+    reaches = (f"{one} >= least(own_bars[{k}], common_bars[{k}])" for k, one in enumerate(_CHANCES))
+    return customers.where(" OR ".join(reaches)).select(*predictions.columns)
+
+
 def _offers(predictions: DataFrame, pools: DataFrame, n_pools: int) -> DataFrame:
     """Each customer's `offers`: no seat, or one in a pool for everyone or for their segment.
 
@@ -132,8 +203,7 @@ def _offers(predictions: DataFrame, pools: DataFrame, n_pools: int) -> DataFrame
     could be reached by moving at most one customer per pool, whose trifles add up to less than one
     step of probability, so they never hide it.
     """
-    channel_no = f"array_position({literal(CHANNELS_A_TO_Z)}, channel) - 1 AS channel_no"
-    lists = aggregate(pools, ["audience"], f"collect_list(struct(pool, {channel_no})) AS open")
+    lists = aggregate(pools, ["audience"], f"collect_list(struct(pool, {_CHANNEL_NO})) AS open")
     customers = predictions.selectExpr(
         "customer_id",
         f"{CUSTOMER_AUDIENCE} AS own",

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from outreach.operators import spend
 from outreach.operators.demand import NO_POOL, Market, _blocks, _choices, _runs
 from outreach.operators.prices import UnsettledPricesError, clearing_prices
 from outreach.operators.serving import PROBABILITY_COLUMNS
@@ -78,6 +79,36 @@ def test_the_assignment_is_as_good_as_the_best_of_all(spark, seed):
         assert name not in seats or seats[name].campaign_id in [one[0] for one in options[1:]]
 
 
+def test_only_contenders_are_priced_and_the_first_bars_never_change_the_seats(spark, monkeypatch):
+    draw, channels = random.Random(0), ("Email", "Direct")
+    customers = [
+        (f"c{n}", ("A", "B", None)[n % 3], {c: round(draw.random(), 2) for c in channels})
+        for n in range(1500)
+    ]
+    campaigns = [
+        ("all", "Email", "All Users", 12, 0.5),
+        ("a", "Direct", "A", 9, 0.5),
+        ("rare", "Direct", "C", 4, 0.5),
+    ]
+    customers.append(("alone", "C", {"Direct": 0.01}))
+    priced = []
+
+    def watched(offers, n_pools):
+        priced.append(offers.count())
+        return Market(offers, n_pools)
+
+    def from_bars(bar):
+        priced.clear()
+        monkeypatch.setattr(spend, "_first_bars", lambda *given: np.full(given[-1], bar))
+        return assign(spark, customers, campaigns)
+
+    monkeypatch.setattr(spend, "Market", watched)
+    seats = assign(spark, customers, campaigns)
+    assert len(seats) == 22 and sum(priced) < 100
+    assert from_bars(-np.inf) == seats and priced == [len(customers)]
+    assert from_bars(0.999) == seats and len(priced) > 1
+
+
 def market_of(spark, worths):
     rows = [([*enumerate(own), (NO_POOL, 0.0)],) for own in worths.tolist()]
     offers = spark.createDataFrame(rows, "offers array<struct<pool: int, worth: double>>")
