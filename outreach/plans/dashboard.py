@@ -15,6 +15,7 @@ from outreach.model import ModelSettings
 from outreach.operators import evaluation, serving, spend
 from outreach.operators.budget import DEFAULT_BUDGET, allocate_budget, check_budget
 from outreach.operators.contact_policy import replay_contacts
+from outreach.operators.joins import join_by_id
 from outreach.operators.rule import RANK_COLUMNS
 from outreach.periods import Split
 from outreach.plans.features import run_checks
@@ -208,7 +209,7 @@ def quoted_spend_optimization(
 
 def _predictions_with_segments(run: Workspace) -> DataFrame:
     segments = run.tables.read(CUSTOMERS).select("customer_id", "customer_segment")
-    return run.model_predictions().join(segments, "customer_id")
+    return join_by_id(run.model_predictions(), segments, ["customer_id"])
 
 
 def _holdout_results(run: Workspace) -> list[DataFrame]:
