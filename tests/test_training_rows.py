@@ -3,6 +3,7 @@
 import pytest
 
 from outreach.model import QUICK_FOREST, TrainingSet
+from outreach.operators.joins import MAX_LOOKUP_BYTES_SETTING
 from outreach.sources.storage import materialize
 
 
@@ -36,3 +37,21 @@ def test_features_are_packed_and_shuffled_once_into_their_fixed_order(spark, lar
     with prepared:
         actual = prepared._rows.selectExpr(*places, "numbers[0]").collect()
     assert actual == expected.selectExpr(*places, "float(customer_id)").collect()
+
+
+def test_shares_stay_out_of_the_cache_and_give_the_same_vectors(spark):
+    columns = "string(id) AS customer_id", "id AS clue", "nullif(string(id % 3), '0') AS gender"
+    features = materialize(spark.range(200).selectExpr(*columns), "features")
+    channel = "IF(clue % 4 = 0, 'Email', 'Direct') AS label_channel"
+    labels = features.selectExpr("customer_id", channel, "false AS low_confidence")
+    with TrainingSet(features, labels, QUICK_FOREST) as lean:
+        assert "shares_0" not in lean._rows.columns
+        vectors = lean._vectors(2).collect()
+    assert len(lean.encoding.look_up(features, ["customer_id"]).first().shares_0) == 1
+
+    spark.conf.set(MAX_LOOKUP_BYTES_SETTING, "0")
+    try:
+        with TrainingSet(features, labels, QUICK_FOREST) as shuffled:
+            assert shuffled._vectors(2).collect() == vectors
+    finally:
+        spark.conf.unset(MAX_LOOKUP_BYTES_SETTING)
