@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.sql import one_of
-from outreach.operators.joins import broadcast_if_small
+from outreach.operators.joins import is_small
 
 _BUCKETS = 4096
 
@@ -16,15 +16,19 @@ def in_buckets(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr("*", _bucket(key)).sortWithinPartitions("key_bucket")
 
 
-def rows_for(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def rows_for(stored: DataFrame, wanted: DataFrame, key: str, only: bool = True) -> DataFrame:
     """The rows of a table stored `in_buckets` whose `key` occurs in `wanted`. Nulls match.
 
-    `wanted` is read three times, so it should be stored or cached.
+    `wanted` is read three times, so it should be stored or cached. A caller who joins the rows to
+    `wanted` anyway need not ask for `only` those: others stay if dropping them takes a shuffle.
     """
     buckets = sorted(bucket for (bucket,) in wanted.selectExpr(_bucket(key)).distinct().collect())
     near = stored.where(one_of("key_bucket", buckets)) if len(buckets) < _BUCKETS else stored
-    keys = broadcast_if_small(wanted.selectExpr(f"{key} AS wanted_key"))
-    return near.join(keys, F.expr(f"{key} <=> wanted_key"), "left_semi").drop("key_bucket")
+    keys = wanted.selectExpr(f"{key} AS wanted_key")
+    if (small := is_small(keys)) or only:
+        keys = F.broadcast(keys) if small else keys.hint("merge")
+        near = near.join(keys, F.expr(f"{key} <=> wanted_key"), "left_semi")
+    return near.drop("key_bucket")
 
 
 def _bucket(key: str) -> str:

@@ -250,9 +250,8 @@ def stream_model_scoring(
     constants = read_json(spark, f"{out_dir}/activity.json")
 
     def score(arrivals: DataFrame, batch_id: int) -> DataFrame:
-        theirs = features.Activity(
-            window, None, [rows_for(totals, arrivals, "customer_id")], **constants
-        )
+        fetched = rows_for(totals, arrivals, "customer_id", only=False)
+        theirs = features.Activity(window, None, [fetched], **constants)
         predictions = model.predict(theirs.features_for(arrivals))
         return predictions.select("customer_id", *rule.RANK_COLUMNS[:3], "confidence", "margin")
 
