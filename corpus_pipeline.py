@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input
 all that the stage before it kept. All but the last return the columns they were given,
 whatever further ones there are. Every stage reads texts of any length whole, and gives no rows for
 an empty table.
+
+Stages that pass texts to Python limit the size of the session's Arrow batches. `run` takes the
+limit back when it ends; after a stage called on its own, it stays.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from outreach.llm.corpus import read_table, tokenizer_file
 from outreach.llm.jaccard_join import drop_near_duplicates
 from outreach.llm.jobs import PACKING_VOCABULARY
 from outreach.llm.language_id import keep_identified, train_language_model
+from outreach.llm.memory import limit_batches, limited_batches
 from outreach.llm.packing import pack_documents
 from outreach.llm.secret_examples import starter_findings
 from outreach.llm.secret_scan import redact_secrets, train_secret_model
@@ -35,6 +39,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null, empty and letterless texts go. Repeated rows share their fate, and a text stays from a
     probability of exactly a half.
     """
+    limit_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -43,6 +48,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts score lowest. Repeated rows share their fate, and even odds count as toxic.
     """
+    limit_batches(spark)
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -52,6 +58,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The lowest id stays, once however often its row is repeated. Texts without words, and rows
     without an id, are in no group.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -69,6 +76,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is its end token alone, and a repeated row is packed each time.
     """
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
 
 
@@ -95,7 +103,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if not is_finished(spark, path):
-            with scratch_scope(spark):
+            with scratch_scope(spark), limited_batches(spark):
                 write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs

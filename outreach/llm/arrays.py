@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 1 << 19
-_WINDOW_BYTES = 1 << 25
+_WINDOW_BYTES = 1 << 21
+_KNOWN_BYTES = 1 << 24
+_IDS = pa.list_(pa.int32())
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -54,23 +56,47 @@ def text_slices(
         start += count
 
 
+class KnownWords:
+    """The token ids of the words met so far. It starts afresh when it has grown too large."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def ids(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+        """The ids of each of the different `words`. Only new ones are passed to `encode`."""
+        if self._words.nbytes + self._ids.nbytes > _KNOWN_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        # Known words are looked up among the given ones, whose hash table is the smaller.
+        met = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
+        places = np.full(len(words), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        runs = text_slices(new, max_rows=512)
+        encoded = (pa.array(encode(run.to_pylist()), _IDS) for run in runs)
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+
 def encode_by_segments(
     texts: pa.Array,
     find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray],
     encode: Callable[[list[str]], list[list[int]]],
+    earlier: KnownWords | None = None,
 ) -> Iterator[pa.ListArray]:
     """Token ids per text, in order, encoding each different word of many texts only once.
 
     `find_cuts` takes UTF-8 bytes and the offsets of their texts, and marks the bytes before which a
-    text can be cut without changing its ids.
+    text can be cut without changing its ids. `earlier` carries words over from other calls with the
+    same `encode`.
     """
+    earlier = earlier or KnownWords()
     for window in text_slices(texts, _WINDOW_BYTES):
         parts, firsts = zip(*(_cut(part, find_cuts) for part in text_slices(window)))
         parts = pa.chunked_array(parts).dictionary_encode()
         numbers = pa.chunked_array([part.indices for part in parts.chunks], pa.int32())
-        words = text_slices(parts.chunk(0).dictionary, max_rows=512) if len(parts) else ()
-        encoded = (pa.array(encode(some.to_pylist()), pa.list_(pa.int32())) for some in words)
-        known = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        known = earlier.ids(parts.chunk(0).dictionary, encode) if len(parts) else pa.array([], _IDS)
         for first in firsts:
             ids, numbers = known.take(numbers[: first[-1]].combine_chunks()), numbers[first[-1] :]
             yield pa.ListArray.from_arrays(ids.offsets.take(first), ids.values)

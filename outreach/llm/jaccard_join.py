@@ -32,6 +32,7 @@ from outreach.llm.arrays import offsets_of, pack, unpack
 from outreach.llm.corpus import TEXT, texts_of
 from outreach.llm.jaccard_settings import JaccardSettings
 from outreach.llm.links import TALLY_SCHEMA, LinkTally, assign_classes, connected_components
+from outreach.llm.memory import releasing
 from outreach.llm.shingles import scramble, shared_counts, shingle_sets
 from outreach.operators.joins import broadcast_if_small
 from outreach.session import shuffle_partitions
@@ -159,21 +160,36 @@ def _profiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
 
 
+@releasing
 def _count_shard(shard: pa.Table, settings: JaccardSettings, spare_bits: int) -> pa.Table:
     """In how many of the shard's documents each shingle occurs, packed into a row per bucket."""
-    shingles = np.concatenate(list(shingle_sets(shard["text"], settings.words)))
-    keys, counts = np.unique(shingles >> spare_bits, return_counts=True)
-    buckets, sizes = np.unique((keys >> 32).astype(np.int32), return_counts=True)
+    keys = np.concatenate(list(shingle_sets(shard["text"], settings.words)))
+    # The hashes are larger than their texts, so they are worked on in place.
+    keys >>= spare_bits
+    keys.sort()
+    keys, counts = _runs(keys)
+    tags = keys.astype(np.uint32)
+    keys >>= 32
+    buckets, sizes = _runs(keys)
     return pa.table(
         {
             "shard": pa.repeat(shard["shard"][0], len(buckets)),
-            "bucket": buckets,
-            "tags": pack(keys.astype(np.uint32), offsets_of(sizes)),
-            "counts": pack(counts.astype(np.uint32), offsets_of(sizes)),
+            "bucket": buckets.astype(np.int32),
+            "tags": pack(tags, offsets_of(sizes)),
+            "counts": pack(counts, offsets_of(sizes)),
         }
     )
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a sorted array, and how often each occurs as a 32-bit number."""
+    border = np.ones(len(ordered) + 1, bool)
+    border[1:-1] = ordered[1:] != ordered[:-1]
+    counts = np.diff(np.flatnonzero(border).astype(np.uint32))
+    return ordered[border[:-1]], counts
+
+
+@releasing
 def _total_bucket(bucket: pa.Table) -> pa.Table:
     """Answer each shard with the corpus totals of its shingles that occur more than once."""
     tags, offsets = unpack(bucket["tags"], np.uint32)
@@ -190,6 +206,7 @@ def _total_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(offsets) > 0)
 
 
+@releasing
 def _profile_shard(
     shard: pa.Table, totals: pa.Table, settings: JaccardSettings, spare_bits: int
 ) -> pa.Table:
@@ -255,6 +272,7 @@ def _join_tiles(tiles: GroupedData, settings: JaccardSettings) -> DataFrame:
     return tiles.applyInArrow(lambda tile: _join_tile(tile, settings), TALLY_SCHEMA)
 
 
+@releasing
 def _join_tile(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
     tile = tile.sort_by("node")
     shingles, offsets = unpack(tile["shingles"], np.uint64)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from outreach.functions.sql import aggregate
 from outreach.llm.arrays import offsets_of, pack, unpack
 from outreach.llm.corpus import texts_of
+from outreach.llm.memory import release_memory
 from outreach.llm.tokenization import Vocabulary
 from outreach.operators.joins import broadcast_if_small
 from outreach.sources.storage import materialize
@@ -115,6 +116,9 @@ def _tokenise_partition(
                 }
             )
             done, tokens = done + len(lists), tokens + len(ids)
+    # The tokenizer is most of what the task holds.
+    del encode
+    release_memory()
 
 
 def _partition_starts(tokenised: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from outreach.llm.arrays import encode_by_segments
+from outreach.llm.arrays import KnownWords, encode_by_segments
 
 _UNSURE, _BLANK, _BREAK, _SOLID, _LETTER, _MARK = range(6)
 
@@ -68,12 +68,13 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        known = KnownWords()
 
         def encode_words(words: list[str]) -> list[list[int]]:
             return [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
         def encode(texts: pa.Array) -> Iterator[pa.ListArray]:
-            return encode_by_segments(texts, self._cuts, encode_words)
+            return encode_by_segments(texts, self._cuts, encode_words, known)
 
         return encode
 
