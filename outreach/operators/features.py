rule_rolling_backtest: roll events up before repeating them per month

Symptom: The backtest's scan tasks fill their memory and spill once the event logs are large.
Evidence: Each event was repeated for up to five overlapping windows into a wide row of totals; on 0.09 GB a task already held 218 MB, and 520 MB were shuffled.
Fix: Large logs are first summed into narrow rows per customer, category and period, which are repeated per window only after the last shuffle, in partitions sized from the input.
Effect: at 1 GB of input CPU 2106 -> 2137 s, shuffle 5.31 -> 4.37 GB, spill 0.71 -> 0.00 GB, read 2.00 -> 1.45 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1141 -> 491 MB; at 6 GB of input CPU 9931 -> 9177 s, shuffle 32.31 -> 26.62 GB, spill 13.94 -> 0.00 GB, read 12.04 -> 8.75 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 1678 -> 604 MB; with hot keys, at 1 GB of input CPU 1897 -> 1896 s, shuffle 4.73 -> 3.85 GB, spill 0.14 -> 0.00 GB, read 1.89 -> 1.37 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 940 -> 466 MB.

@@ -3,6 +3,10 @@
 Each event log is filtered in its scan and reduced to one row per customer by a single aggregation.
 Map-side combining shrinks even the busiest account to one row per task before the shuffle, and the
 joins that follow reuse that shuffle's partitioning.
+
+Where many windows overlap, a scan task would hold a wide row per customer for each of them. Large
+logs are then rolled up into narrow rows first, which are repeated per window only after the last
+shuffle.
 """
 
 from __future__ import annotations
@@ -24,9 +28,11 @@ from outreach.operators.feature_catalog import (
     MOMENTUM_DAYS,
     TOTALS,
     Feature,
+    Total,
 )
 from outreach.operators.joins import KEY_HASH, with_key_hash
 from outreach.operators.quantiles import MEDIAN, exact_quantiles
+from outreach.operators.rollups import roll_up, rolled_up_total
 from outreach.periods import (
     DateWindow,
     Windows,
@@ -38,6 +44,7 @@ from outreach.periods import (
     per_window,
     split_key,
 )
+from outreach.session import partitions_for, shuffle_partitions
 from outreach.sources.schemas import (
     CUSTOMERS,
     EMAILS,
@@ -50,6 +57,8 @@ from outreach.sources.schemas import (
 from outreach.sources.storage import materialize
 
 _SHORTEST_MONTH_DAYS = 28
+# Rolling up shuffles an event twice, so it pays only if more windows than that hold the event.
+_ROLL_UP_SHUFFLES = 2
 
 
 @dataclass(frozen=True)
@@ -61,9 +70,13 @@ class Activity:
     # Each has the customer key and one struct, which keeps the joins narrow enough for codegen.
     totals: Sequence[DataFrame]
     usual_minutes: str
+    # Set if the totals are hashed by customer alone, whatever the window, into so many partitions.
+    partitions: int | None = None
 
     def features_for(self, customers: DataFrame) -> DataFrame:
         """The feature rows of `customers`."""
+        if self.partitions:
+            customers = _by_customer(customers, self.partitions)
         table = for_each_window(customers, self.windows)
         key = customer_key(table)
         table = with_key_hash(table, key)
@@ -82,7 +95,7 @@ class Activity:
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), hashed)
         table = per_customer(stacked, *(f"first({log}, true) AS {log}" for log in logs))
         packed = f"struct({', '.join(f'{log}.*' for log in logs)}) AS activity"
-        return replace(self, totals=[table.selectExpr(*key, packed)])
+        return replace(self, totals=[table.selectExpr(*key, packed)], partitions=None)
 
 
 def per_customer(rows: DataFrame, *expressions: str) -> DataFrame:
@@ -114,17 +127,24 @@ def summarize_activity(
 ) -> Activity:
     """The half of `build_features` that does not depend on the customer table."""
     totals, usual_minutes = [], literal(DEFAULT_MINUTES_TO_OPEN)
-    for log in EVENT_LOGS:
-        expressions = total_expressions(log, names)
-        if not expressions:
-            continue
-        events = window_events(read(log), log, windows, momentum_days)
-        packed = f"struct({', '.join(expressions)}) AS {log.name}"
+    logs = [log for log in EVENT_LOGS if _totals(log, names)]
+    tables = [read(log) for log in logs]
+    needs_median = "median_minutes" in _formula_inputs(names)
+    # A median cannot be taken of events that were summed.
+    partitions = None if needs_median else _roll_up_partitions(tables, windows)
+    rolled_up = partitions is not None
+    for log, events in zip(logs, tables):
+        if rolled_up:
+            spans = _spans(log, windows.values(), momentum_days)
+            events = roll_up(events, log, _totals(log, names).values(), spans)
+            events = _by_customer(events, partitions)
+        events = window_events(events, log, windows, momentum_days)
+        packed = f"struct({', '.join(total_expressions(log, names, rolled_up))}) AS {log.name}"
         totals.append(per_customer(events, packed))
-        if log is EMAILS and "median_minutes" in _formula_inputs(names):
+        if log is EMAILS and needs_median:
             medians, usual_minutes = minutes_to_open(events)
             totals.append(medians)
-    return Activity(windows, names, totals, usual_minutes)
+    return Activity(windows, names, totals, usual_minutes, partitions)
 
 
 def window_events(
@@ -181,10 +201,12 @@ def month_events(
     return dated if months is None else dated.where(one_of("split_name", months))
 
 
-def total_expressions(log: EventLog, names: Collection[str] | None = None) -> list[str]:
+def total_expressions(
+    log: EventLog, names: Collection[str] | None = None, rolled_up: bool = False
+) -> list[str]:
     """The aggregates over `window_events` of `log` that the features in `names` need."""
-    inputs = _formula_inputs(names)
-    return [f"{total} AS {name}" for name, total in TOTALS[log.name].items() if name in inputs]
+    spell = rolled_up_total if rolled_up else str
+    return [f"{spell(total)} AS {name}" for name, total in _totals(log, names).items()]
 
 
 def apply_formulas(
@@ -220,6 +242,46 @@ def values_without_events(spark: SparkSession, log: EventLog, window: DateWindow
     return apply_formulas(nobody, window, names).drop("customer_id").first().asDict()
 
 
+def _by_customer(rows: DataFrame, partitions: int) -> DataFrame:
+    """Partition by the id's hash. Unlike `repartition`, this also serves joins on a longer key."""
+    return with_key_hash(rows, ["customer_id"]).repartitionById(partitions, KEY_HASH)
+
+
+def _roll_up_partitions(tables: Sequence[DataFrame], windows: Windows) -> int | None:
+    """In how many partitions to total rolled-up `tables`, or None where rolling up does not pay."""
+    if not tables or _overlap(windows) <= _ROLL_UP_SHUFFLES:
+        return None
+    spark, wanted = tables[0].sparkSession, partitions_for(tables, copies=len(windows))
+    if wanted <= spark.sparkContext.defaultParallelism:
+        # Even repeated for every window, each core's share of the events is small.
+        return None
+    return min(wanted, shuffle_partitions(spark) * len(windows))
+
+
+def _overlap(windows: Windows) -> int:
+    """The largest number of windows that hold the same day."""
+    if isinstance(windows, DateWindow):
+        return 1
+    each = windows.values()
+    counts = (sum(w.first_day <= own.first_day <= w.last_day for w in each) for own in each)
+    return max(counts, default=0)
+
+
+def _spans(
+    log: EventLog, windows: Collection[DateWindow], momentum_days: int
+) -> list[tuple[datetime, datetime]]:
+    """The first and last moment of every stretch of time over which `log` is totalled."""
+    spans = [(window.start, window.end) for window in windows]
+    if log is TOUCHPOINTS:
+        spans += [(_momentum_start(window, momentum_days), window.end) for window in windows]
+    return spans
+
+
+def _totals(log: EventLog, names: Collection[str] | None) -> dict[str, Total]:
+    inputs = _formula_inputs(names)
+    return {name: total for name, total in TOTALS[log.name].items() if name in inputs}
+
+
 def _packed(totals: DataFrame) -> StructField:
     return totals.drop(KEY_HASH).schema[-1]
 

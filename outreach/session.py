@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import RDD, StorageLevel, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -53,6 +53,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(tables: Sequence[DataFrame], copies: int) -> int:
+    """How many partitions of the session's advisory size so many `copies` of `tables` would fill.
+
+    Sizes are Spark's estimates, so nothing is read. An unknown size counts as huge.
+    """
+    spark = tables[0].sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    each = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    size = sum(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for rows in tables)
+    return math.ceil(size * copies / each)
+
+
 def in_parallel(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_PARALLEL_JOBS
 ) -> list[T]:
