@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outreach.functions.numeric import ratio
-from outreach.functions.sql import aggregate, literal
+from outreach.functions.sql import aggregate, literal, one_of
 from outreach.vocabulary import CHANNELS
 
 # Campaigns and customers meet on an audience key: everyone, or one CRM segment. A campaign's
@@ -16,6 +16,9 @@ CAMPAIGN_AUDIENCE = f"""CASE target_audience WHEN 'All Users' THEN '{EVERYONE}'
                                              WHEN 'New Users' THEN 'segment New'
                                              ELSE concat('segment ', target_audience) END"""
 
+# Up to so many campaigns are written into the plan as a filter.
+_MAX_FILTER_IDS = 10_000
+
 
 def performance(campaigns: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Every campaign's reach, clicks and revenue against its budget. Copies count once."""
@@ -28,7 +31,7 @@ def performance(campaigns: DataFrame, touchpoints: DataFrame) -> DataFrame:
         "revenue": "sum(revenue_attributed)",
     }
     totals = aggregate(
-        touchpoints.select(*used).distinct(),
+        _without_unlisted(touchpoints, campaigns).select(*used).distinct(),
         ["campaign_id"],
         *(f"{figure} AS {name}" for name, figure in figures.items()),
     )
@@ -68,3 +71,15 @@ def audiences(campaigns: DataFrame, recommendations: DataFrame) -> DataFrame:
             "own.mean_confidence",
         )
     )
+
+
+def _without_unlisted(touchpoints: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Drop touchpoints of unknown campaigns in their scan, if there are few `campaigns`.
+
+    Ids may be of any length, so their hashes are compared. Whatever passes is still joined by id.
+    """
+    hashed = "xxhash64(string(campaign_id))"
+    listed = [row[0] for row in campaigns.selectExpr(hashed).take(_MAX_FILTER_IDS + 1)]
+    if len(listed) > _MAX_FILTER_IDS:
+        return touchpoints
+    return touchpoints.where(one_of(hashed, listed))
